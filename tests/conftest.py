@@ -5,6 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_shop import odd_tables
+from tests.support import write_tables
+from tillworks.storage.scratch import clear_scratch
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
+    clear_scratch(session)
     session.stop()
 
 
@@ -43,3 +48,18 @@ def medium_shop(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def large_shop(data_root: Path) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def nan_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("nan"), odd_tables(seed=2, with_nan=True))
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -1,14 +1,16 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillworks.sources import schemas
 
@@ -20,18 +22,47 @@ TABLE_SCHEMAS = {feed.table: feed.schema for feed in schemas.FEEDS} | {
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
 
+class Stopped(Exception):
+    """Stands for a job being killed at a chosen moment."""
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def data_files(folder: Path) -> dict[str, int]:
+    """The visible Parquet files below a folder, with the times at which they were written."""
+    files = {str(path.relative_to(folder)): path for path in folder.rglob("*.parquet")}
+    return {name: path.stat().st_mtime_ns for name, path in files.items() if name[0] not in "_."}
+
+
 def write_part(folder: Path, table: str, rows: Iterable[Sequence], part: int = 0) -> None:
     """Add one Parquet file to a table in the folder."""
-    schema = TABLE_SCHEMAS[table]
-    records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
+    # A running stream must not see half a file, so it gets its visible name last.
+    hidden = target / f".part-{part}"
     # Statistics leave NaN out, and a reader that trusted them would skip rows.
-    pyarrow.parquet.write_table(
-        pyarrow.Table.from_pylist(records, to_arrow_schema(schema)),
-        target / f"part-{part}.parquet",
-        write_statistics=False,
-    )
+    content = _arrow_table(rows, TABLE_SCHEMAS[table])
+    pyarrow.parquet.write_table(content, hidden, write_statistics=False)
+    hidden.rename(target / f"part-{part}.parquet")
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
@@ -73,6 +104,11 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(rows_of(frame), expected.fetchall())
 
 
+def _arrow_table(rows: Iterable[Sequence], schema: StructType) -> pyarrow.Table:
+    records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
+    return pyarrow.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -1,34 +1,33 @@
 """Keep a table of the country and tier that each customer had on each day.
 
 The table also keeps, without a version number, the updates that changed nothing: a late update
-for an earlier day can turn one of them into a change. `read_history` leaves them out.
+for an earlier day can turn one of them into a change. `changes.history_of` leaves them out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import changes
 from tillworks.operators.joins import stack, with_match
-from tillworks.storage.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_hash
+from tillworks.storage.partitioned import PartitionedTable, by_hash
 from tillworks.storage.scratch import materialize
 
 
-def history_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> PartitionedTable:
-    return PartitionedTable(spark, path, changes.CUSTOMER_STATES, by_hash("customer_id", buckets))
+def history_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    path = f"{folder}/customer_history"
+    return PartitionedTable(spark, path, changes.CUSTOMER_STATES, by_hash("customer_id"))
 
 
-def start_history(table: PartitionedTable, customers: DataFrame) -> None:
+def start_history(folder: str, customers: DataFrame) -> None:
     """Start the table anew, with one open version for each of the raw customers."""
-    table.overwrite(changes.starting_states(customers))
+    history_table(customers.sparkSession, folder).overwrite(changes.starting_states(customers))
 
 
-def merge_updates(table: PartitionedTable, customer_updates: DataFrame) -> None:
-    """Work updates into the versions of their customers, in any order and any number of times."""
+def merge_updates(folder: str, customer_updates: DataFrame) -> DataFrame:
+    """Work updates into their customers' versions, in any order, and return the whole history."""
+    table = history_table(customer_updates.sparkSession, folder)
     table.recover()
     reported = changes.reported_states(customer_updates)
-    stored = with_match(table.read(), reported, ["customer_id"])
+    stored = with_match(table.rows(), reported, ["customer_id"])
     states = materialize(changes.number_versions(stack([stored, reported])))
     table.replace_keys(states.select("customer_id"), states)
-
-
-def read_history(table: PartitionedTable) -> DataFrame:
-    return changes.history_of(table.read())
+    return changes.history_of(table.rows())

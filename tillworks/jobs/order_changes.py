@@ -1,4 +1,4 @@
-"""Apply a feed of order changes to stored tables, without rebuilding them.
+"""Apply a feed of order changes to the tables of an output folder, without rebuilding them.
 
 Each job replaces rows by ``order_id``, so applying the same feed again changes nothing.
 """
@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import or_zero, settled
+from tillworks.jobs.publish import enriched_table
 from tillworks.operators import changes
 from tillworks.operators.enrichment import Sales, enrich
 from tillworks.operators.joins import splittable_join, stack, with_match
 from tillworks.sources.schemas import CURRENT_ORDERS, LONG, ORDER_ITEMS, TEXT, schema_of
 from tillworks.storage.outputs import write_table
-from tillworks.storage.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_hash, by_month
+from tillworks.storage.partitioned import PartitionedTable, by_hash, by_month
 from tillworks.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -22,43 +23,51 @@ log = logging.getLogger(__name__)
 RELEASED_ITEMS = schema_of(ORDER_ITEMS.schema, customer_id=TEXT, order_date=TEXT, update_id=LONG)
 
 
-def orders_table(spark: SparkSession, path: str) -> PartitionedTable:
+def orders_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The current clean orders by month, each with the update that last changed it."""
-    return PartitionedTable(spark, path, CURRENT_ORDERS, by_month())
+    return PartitionedTable(spark, f"{folder}/orders", CURRENT_ORDERS, by_month())
 
 
-def orphans_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> PartitionedTable:
+def orphans_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The quarantine of items that wait for their order."""
-    return PartitionedTable(spark, path, ORDER_ITEMS.schema, by_hash("order_id", buckets))
+    path = f"{folder}/quarantined_items"
+    return PartitionedTable(spark, path, ORDER_ITEMS.schema, by_hash("order_id"))
 
 
-def released_table(spark: SparkSession, path: str) -> PartitionedTable:
+def released_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The items that have left the quarantine, by the month of their order."""
-    return PartitionedTable(spark, path, RELEASED_ITEMS, by_month())
+    return PartitionedTable(spark, f"{folder}/released_items", RELEASED_ITEMS, by_month())
 
 
-def store_orders(table: PartitionedTable, clean_orders: DataFrame) -> None:
-    """Start an `orders_table` anew from clean orders."""
-    table.overwrite(clean_orders.to(CURRENT_ORDERS))
+def store_orders(folder: str, clean_orders: DataFrame) -> None:
+    """Start the `orders_table` anew from clean orders."""
+    orders_table(clean_orders.sparkSession, folder).overwrite(clean_orders.to(CURRENT_ORDERS))
 
 
-def upsert_orders(table: PartitionedTable, updates: DataFrame, rejected_path: str) -> None:
-    """Insert, replace and delete orders in an `orders_table`, and set unusable updates aside."""
-    rejected = write_table(changes.rejected_updates(updates), rejected_path)
-    log.warning("%d order updates rejected; they are in %s", rejected.count(), rejected_path)
+def upsert_orders(folder: str, updates: DataFrame) -> DataFrame:
+    """Insert, replace and delete orders in the `orders_table`, and return its rows.
+
+    Updates that cannot be applied are set aside in ``rejected_updates``.
+    """
+    rejected = write_table(changes.rejected_updates(updates), f"{folder}/rejected_updates")
+    if count := rejected.count():
+        log.warning("%d order updates rejected for a missing id", count)
+
+    table = orders_table(updates.sparkSession, folder)
     winners = materialize(changes.winning_updates(updates))
-    months = table.replace_keys(winners.select("order_id"), changes.updated_orders(winners))
-    log.info("%d months of %s rewritten", len(months), table.path)
+    table.replace_keys(winners.select("order_id"), changes.updated_orders(winners))
+    return table.rows()
 
 
 def refresh_enriched(
-    table: PartitionedTable, updates: DataFrame, customers: DataFrame, items: DataFrame
+    folder: str, updates: DataFrame, customers: DataFrame, items: DataFrame
 ) -> DataFrame:
     """Enrich the changed orders anew and rewrite only the months that they leave or enter.
 
     ``customers`` and ``items`` are the raw tables. Returns one row per month: whether it was
     rewritten, its rows before and after, and its net amount now.
     """
+    table = enriched_table(updates.sparkSession, folder)
     table.recover()
     month = ["year", "month"]
     before = materialize(table.read().groupBy(*month).agg(F.count("*").alias("rows_before")))
@@ -66,7 +75,6 @@ def refresh_enriched(
     winners = materialize(changes.winning_updates(updates))
     rows = materialize(enrich(Sales.around(changes.updated_orders(winners), customers, items)))
     rewritten = table.replace_keys(winners.select("order_id"), rows)
-    log.info("%d months of %s rewritten", len(rewritten), table.path)
 
     after = table.read().select(*month, "net_amount", F.lit(1).alias("rows_after"))
     return (
@@ -81,21 +89,24 @@ def refresh_enriched(
     )
 
 
-def release_orphans(orphans: PartitionedTable, released: PartitionedTable, updates: DataFrame) -> None:
-    """Move the quarantined items whose order has now arrived to the released table.
+def release_orphans(folder: str, updates: DataFrame) -> DataFrame:
+    """Move quarantined items whose order has arrived to the `released_table`, and return its rows.
 
     Items are added there before they are removed here. A stop in between leaves them in both, and
     the next run merges the two copies, so none is lost or repeated.
     """
+    orphans = orphans_table(updates.sparkSession, folder)
+    released = released_table(updates.sparkSession, folder)
     released.create_if_missing()
     released.recover()
     orphans.recover()
 
     arrived = changes.updated_orders(changes.winning_updates(updates))
     arrived = arrived.withColumnRenamed("last_update_id", "update_id")
-    awaited = materialize(with_match(arrived, orphans.read(), ["order_id"]))
-    items = stack(table.read().select(*ORDER_ITEMS.columns) for table in (orphans, released))
+    awaited = materialize(with_match(arrived, orphans.rows(), ["order_id"]))
+    items = stack([orphans.rows(), released.rows()]).select(*ORDER_ITEMS.columns)
     rows = splittable_join(items, awaited, ["order_id"]).select(*RELEASED_ITEMS.fieldNames())
 
     released.replace_keys(awaited.select("order_id"), materialize(rows.distinct()))
     orphans.remove_keys(awaited.select("order_id"))
+    return released.rows()

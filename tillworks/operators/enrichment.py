@@ -32,6 +32,17 @@ class Sales(NamedTuple):
     def from_raw(cls, orders: DataFrame, customers: DataFrame, items: DataFrame) -> "Sales":
         return cls(clean_orders(orders), clean_customers(customers), clean_items(items))
 
+    @classmethod
+    def named_by(
+        cls, rows: DataFrame, orders: DataFrame, customers: DataFrame, items: DataFrame
+    ) -> "Sales":
+        """The sales of the orders that ``rows`` name, such as the returned ones, from raw tables.
+
+        Narrowing comes first, so the other orders and their items are never deduplicated.
+        """
+        orders, items = (with_match(table, rows, ["order_id"]) for table in (orders, items))
+        return cls.from_raw(orders, customers, items)
+
     @classmethod
     def around(cls, orders: DataFrame, customers: DataFrame, items: DataFrame) -> "Sales":
         """The sales of a batch of clean orders, from the whole raw customers and items.
@@ -73,6 +84,13 @@ def tally(sales: Sales, *columns: str) -> DataFrame:
     return rows.select(*columns, (F.col("accounts") * F.col("lines")).alias(WEIGHT))
 
 
+def condense(enriched: DataFrame, *columns: str) -> DataFrame:
+    """A `tally` of enriched rows that are already joined, such as those of the published table."""
+    if WEIGHT in enriched.columns:
+        return enriched.select(*columns, WEIGHT)
+    return enriched.groupBy(*columns).agg(F.count("*").alias(WEIGHT))
+
+
 def weight(enriched: DataFrame) -> Column:
     """How many enriched rows a row stands for: its count in a `tally`, otherwise one."""
     return F.col(WEIGHT) if WEIGHT in enriched.columns else F.lit(1)

@@ -49,8 +49,7 @@ def publish_enriched_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the enriched rows by year and month, and report what each partition holds."""
-    path = f"{output_dir or scratch_path(spark, 'publish')}/enriched_orders"
-    table = publish.enriched_table(spark, path)
+    table = publish.enriched_table(spark, output_dir or scratch_path(spark, "publish"))
     table.overwrite(enriched_orders(spark, data_dir))
     return publish.partition_summary(table)
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.jobs import publish
 from tillworks.operators import returns
 from tillworks.operators.cleaning import clean_returns
-from tillworks.operators.enrichment import enrich, tally
+from tillworks.operators.enrichment import Sales, enrich, tally
 from tillworks.plans.inputs import load_sales
 from tillworks.sources.tables import Tables
 from tillworks.storage.scratch import scratch_path
@@ -13,8 +13,8 @@ from tillworks.storage.scratch import scratch_path
 
 def flagged_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns joined to the enriched rows, flagged where the refund exceeds the net amount."""
-    sent_back = clean_returns(Tables(spark, data_dir).returns)
-    return returns.flag_returns(sent_back, enrich(load_sales(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    return returns.flag_returns(clean_returns(tables.returns), enrich(_returned_sales(tables)))
 
 
 def unmatched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,9 @@ def unmatched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned item rows and the fraction with excess refunds, by category and tier."""
-    columns = "order_id", "category", "customer_tier", "net_amount"
-    enriched = tally(load_sales(spark, data_dir), *columns)
-    return returns.return_rates(clean_returns(Tables(spark, data_dir).returns), enriched)
+    tables = Tables(spark, data_dir)
+    enriched = tally(_returned_sales(tables), "order_id", "category", "customer_tier", "net_amount")
+    return returns.return_rates(clean_returns(tables.returns), enriched)
 
 
 def return_rates_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +40,10 @@ def top_refund_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the ten customers with the largest refunds, counted per item row, as one CSV file."""
-    enriched = tally(load_sales(spark, data_dir), "order_id", "customer_id")
+    tables = Tables(spark, data_dir)
+    enriched = tally(_returned_sales(tables), "order_id", "customer_id")
     path = f"{output_dir or scratch_path(spark, 'refunds')}/top_refund_customers"
-    return publish.publish_top_refunds(clean_returns(Tables(spark, data_dir).returns), enriched, path)
+    return publish.publish_top_refunds(clean_returns(tables.returns), enriched, path)
 
 
 def top_refund_customers_by_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +63,7 @@ def return_delay_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between order and return for each reason, with exact percentiles."""
     tables = Tables(spark, data_dir)
     return returns.return_delays(tables.returns, tables.orders)
+
+
+def _returned_sales(tables: Tables) -> Sales:
+    return Sales.named_by(tables.returns, tables.orders, tables.customers, tables.items)

@@ -1,6 +1,7 @@
 """Partitioned Parquet tables that are changed by rewriting only the partitions concerned."""
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -14,9 +15,10 @@ from tillworks.sources.schemas import INT, schema_of
 from tillworks.storage import files
 from tillworks.storage.outputs import read_table
 
+log = logging.getLogger(__name__)
+
 Partition = tuple[int | None, ...]
 
-DEFAULT_BUCKETS = 16
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -55,7 +57,7 @@ def by_month(column: str = "order_date") -> Layout:
     return Layout(column, {"year": F.year(day), "month": F.month(day)})
 
 
-def by_hash(column: str, buckets: int) -> Layout:
+def by_hash(column: str, buckets: int = 16) -> Layout:
     """``bucket=`` folders, for tables whose rows have no date."""
     return Layout(column, {"bucket": F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")})
 
@@ -81,6 +83,10 @@ class PartitionedTable:
         """The stored rows, with the partition columns last."""
         return self._read(self.path)
 
+    def rows(self) -> DataFrame:
+        """The stored rows without the partition columns."""
+        return self.read().drop(*self.layout.columns)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything that the folder holds."""
         self._write(self._place(rows), self.path, "static")
@@ -111,6 +117,7 @@ class PartitionedTable:
         note = {"id": uuid.uuid4().hex, "partitions": affected, "batch_id": batch_id}
         files.write_text(self.spark, self._staged("note.json"), json.dumps(note))
         self.recover()
+        log.info("%d partitions of %s rewritten", len(affected), self.path)
         return affected
 
     def remove_keys(self, keys: DataFrame) -> list[Partition]:

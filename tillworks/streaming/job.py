@@ -5,6 +5,7 @@ rows from repeats. Each micro-batch of new rows then goes through the same opera
 run, and is written in a way that makes a replay of the micro-batch harmless.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 _POLL_SECONDS = 1
 
 
@@ -102,7 +104,7 @@ class StreamJob(ABC):
 
     def _launch(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
-        with _state_settings(self.spark):
+        with _STARTING, _state_settings(self.spark):
             self._queries.append(writer.trigger(**self._trigger).start())
 
 

@@ -1,6 +1,7 @@
 """Reports made of sums. Each micro-batch adds its new rows to stored totals and republishes."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from tillworks.functions.dates import parse_day
 from tillworks.functions.money import net_amount
 from tillworks.operators import returns as refunds
 from tillworks.operators import revenue
-from tillworks.operators.cleaning import clean_orders, identified, standardise
+from tillworks.operators.cleaning import identified, standardise
 from tillworks.operators.enrichment import Sales, tally
-from tillworks.operators.joins import with_match, within_range_of
+from tillworks.operators.joins import within_range_of
 from tillworks.sources import schemas
 from tillworks.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, ORDERS, RETURNS, TEXT
 from tillworks.storage import files
@@ -83,8 +84,8 @@ class TopRefundCustomers(_Report):
 
         def handle(arrivals: DataFrame, batch_id: int) -> None:
             arrivals = self._hold(arrivals)
-            named = with_match(within_range_of(orders, arrivals, "order_id"), arrivals, ["order_id"])
-            sales = Sales.around(self._hold(clean_orders(named), "orders"), customers, items)
+            near = partial(within_range_of, others=arrivals, key="order_id")
+            sales = Sales.named_by(arrivals, near(orders), customers, near(items))
             added = refunds.refund_totals(arrivals, tally(sales, "order_id", "customer_id"))
             totals = self._add(added, ["customer_id"], batch_id)
             write_summary(refunds.top_refund_customers(totals), self.path)

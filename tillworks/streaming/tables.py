@@ -32,7 +32,7 @@ class CurrentOrders(StreamJob):
         self._for_each_batch(changes.winning_updates(order_updates), self._apply)
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("year", "month")
+        return self._table.rows()
 
     def _apply(self, winners: DataFrame, batch_id: int) -> None:
         winners = self._hold(winners)
@@ -40,7 +40,7 @@ class CurrentOrders(StreamJob):
 
     @property
     def _table(self) -> PartitionedTable:
-        return orders_table(self.spark, f"{self.folder}/orders")
+        return orders_table(self.spark, self.folder)
 
 
 class RollingOrderCounts(StreamJob):
@@ -55,7 +55,7 @@ class RollingOrderCounts(StreamJob):
         self._for_each_batch(first_arrivals(having(dated, *dated.columns)), self._apply)
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("year", "month")
+        return self._table.rows()
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
         added = self._hold(arrivals.groupBy(*_CUSTOMER_DAY).agg(F.count("*").alias("added")))
