@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
-_CONCURRENT_ACTIONS = 4
+_CONCURRENT_ACTIONS = 6
 
 
 def side_by_side(

@@ -8,7 +8,7 @@ from tillworks.functions.money import ONE_CENT, line_value, or_zero, settled
 from tillworks.operators import entities
 from tillworks.operators.cleaning import clean_items, having, respell
 from tillworks.operators.joins import splittable_join, stack, with_match
-from tillworks.sources.schemas import TEXT, Feed
+from tillworks.sources.schemas import Feed
 
 DOUBLE_ORDER_DAYS = 1
 
@@ -71,7 +71,7 @@ def conflicting_keys(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def column_profile(raw: DataFrame, feed: Feed) -> DataFrame:
     """Nulls, exact distinct values, lengths and ranges of all of a feed's columns, in one scan."""
-    numeric = [field.name for field in feed.schema if field.dataType != TEXT]
+    numeric = list(feed.number_types)
 
     def cell(name: str) -> Column:
         text, number = (F.lit(None), F.col(name)) if name in numeric else (F.col(name), F.lit(None))

@@ -27,17 +27,21 @@ def ingest_order_items_strict(
 
 def ingest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every bad line of the four feeds with its file, raw text and reason."""
-    checked = validation.check_strictly(Tables(spark, data_dir).csv_lines)
     path = f"{output_dir or scratch_path(spark, 'ingest')}/rejected_lines"
-    return ingest.quarantine(checked, path).select("feed", "file_name", "line_text", "reject_reason")
+    rejected = ingest.quarantine(_checked_lines(spark, data_dir), path)
+    return rejected.select("feed", "file_name", "line_text", "reject_reason")
 
 
 def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each file whether its header fits and how many lines pass or fail, by reason."""
-    return validation.file_summary(validation.check_strictly(Tables(spark, data_dir).csv_lines))
+    return validation.file_summary(_checked_lines(spark, data_dir))
 
 
 def csv_drop_etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate, clean, enrich and publish a drop of CSV lines, and read the enriched table back."""
     lines = Tables(spark, data_dir).csv_lines
     return etl.run_drop(lines, output_dir or scratch_path(spark, "drop"))["enriched_orders"]
+
+
+def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_strictly(validation.check_headers(Tables(spark, data_dir).csv_lines))

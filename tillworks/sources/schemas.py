@@ -35,6 +35,11 @@ class Feed:
     def key(self) -> str:
         return self.columns[0]
 
+    @property
+    def number_types(self) -> dict[str, T.DataType]:
+        """The type of each column that is not text."""
+        return {field.name: field.dataType for field in self.schema if field.dataType != TEXT}
+
     @property
     def header(self) -> str:
         """The first line of the feed's CSV files."""

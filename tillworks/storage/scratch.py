@@ -6,12 +6,16 @@ a measured size to plan with.
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.storage.files import locate
 from tillworks.storage.outputs import write_table
 
+# Stores rows and returns them as stored. A stream passes one that reuses its folder in every batch.
+Store = Callable[[DataFrame], DataFrame]
+
 _RUN_FOLDER = f"tillworks-{uuid.uuid4().hex}"
 
 

@@ -49,11 +49,12 @@ class CsvIngest(StreamJob):
         )
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
-        checked = validation.check_strictly(lines)
-        outputs = [(self.quarantine, validation.rejected_lines(checked))]
-        outputs += [
-            (self.table(feed), validation.accepted_rows(checked, feed, "file_name")) for feed in FEEDS
-        ]
+        headed = validation.check_headers(lines, partial(self._hold, name="headers"))
+        outputs = [(self.quarantine, validation.rejected_lines(validation.check_strictly(headed)))]
+        for feed in FEEDS:
+            checked = validation.check_strictly(headed, [feed])
+            records = validation.typed_records(checked, feed, "file_name")
+            outputs.append((self.table(feed), validation.accepted(records)))
         appends = {table.path: partial(table.append, rows, batch_id) for table, rows in outputs}
         side_by_side(self.spark, appends)
 
