@@ -8,7 +8,7 @@ import random
 from collections.abc import Sequence
 from datetime import datetime
 
-from tillworks.sources.schemas import FEEDS
+from tillworks.sources.schemas import FEEDS, Feed
 
 ORDER_IDS = [f"O{number}" for number in range(70)] + ["o1", "O1 ", "", None, None]
 CUSTOMER_IDS = [f"C{number}" for number in range(24)] + ["c1", ' "C, 2" ', "Ç\n3", "", None]
@@ -29,6 +29,7 @@ CATEGORIES = ["toys", "toys", "TOYS", "bed, bath", 'the "best"', "back\\slash\\"
 EMAILS = [f"user{number}@mail.test" for number in range(150)]
 EMAILS += ["USER1@MAIL.TEST", " user2@mail.test ", "\tuser3@mail.test", "none", "", None] * 10
 MOMENTS = [datetime(2024, 3, day, hour, 30) for day in (3, 10, 11) for hour in (0, 2, 23)]
+FIELD_TEXTS = ["plain", "ÉLITE", '"a, b"', '"say ""hi"""', '""""', " pad ", "\\", ""]
 NUMBER_TEXTS = ["1", "2", " 3 ", "+4", "-5", "007", '"6"', "", '""'] * 4 + [
     *("1.5", ".5", "5.", "1e3", "-2E-2", "2147483648", "-2147483648", "1.5d", "NaN", "Infinity"),
     *("0x10", "1_000", '"1,5"', " ", "\t1", "-", ".", "1e", "two", "٣"),
@@ -53,9 +54,10 @@ def odd_tables(seed: int, *, with_nan: bool = False) -> dict[str, list[tuple]]:
 
     order = (CUSTOMER_IDS, DATES, ["sent", "void", None], amounts, DISCOUNTS)
     account = (DATES, COUNTRIES, TIERS, EMAILS)
-    quantities = [1, 1, 2, 3, 0, -1, None]
+    changed_account = (DATES, ["Ardenia", None], TIERS[:2] + [None], EMAILS)
+    item = (PRODUCT_IDS, [1, 1, 2, 3, 0, -1, None], amounts, CATEGORIES)
     orders = rows(130, ORDER_IDS[8:], *order)
-    orders += [("O9", "C9", spelling, "sent", 10.0, 0.0) for spelling in ("2024-03-03", "03/03/2024")]
+    orders += [("O9", "C9", day, "sent", 10.0, 0.0) for day in ("2024-03-03", "03/03/2024")]
     orders += [("O10", "C9", None, None, zero, None) for zero in (0.0, -0.0)] + [(None,) * 6] * 2
     order_updates = [
         (*row[:4], *(None,) * 5) if row[2] else row
@@ -63,28 +65,24 @@ def odd_tables(seed: int, *, with_nan: bool = False) -> dict[str, list[tuple]]:
     ]
     return {
         "shop_orders": orders,
-        "shop_order_items": rows(
-            400, ids("I", 600), ORDER_IDS[:60] + ["", None], PRODUCT_IDS, quantities, amounts, CATEGORIES
-        ),
+        "shop_order_items": rows(400, ids("I", 600), ORDER_IDS[:60] + ["", None], *item),
         "shop_customers": rows(45, CUSTOMER_IDS[3:], *account),
         "shop_returns": rows(80, ids("R", 90), ORDER_IDS, DATES, ["torn", "a\r\nb", None], amounts),
         "order_updates": order_updates,
-        "customer_updates": rows(
-            70, MOMENTS, CUSTOMER_IDS, DATES, ["Ardenia", None], TIERS[:2] + [None], EMAILS, numbered=True
-        ),
+        "customer_updates": rows(70, MOMENTS, CUSTOMER_IDS, *changed_account, numbered=True),
         "csv_lines": _csv_lines(chance),
     }
 
 
 def _csv_lines(chance: random.Random) -> list[tuple]:
-    def field(column: str, is_text: bool) -> str:
-        if not is_text:
+    def field(feed: Feed, column: str) -> str:
+        if column in feed.number_types:
             return chance.choice(NUMBER_TEXTS)
         if column.endswith("_id"):
             return chance.choice(["A", "B", '"B"', "C", "D", "E", " A", "", '""'])
         if column.endswith("_date"):
             return chance.choice(["2024-03-04", "04/03/2024", '"2025-01-31"', "2024-3-4", ""])
-        return chance.choice(["plain", "ÉLITE", '"a, b"', '"say ""hi"""', '""""', " pad ", "\\", ""])
+        return chance.choice(FIELD_TEXTS)
 
     lines = []
     for feed in FEEDS:
@@ -92,8 +90,9 @@ def _csv_lines(chance: random.Random) -> list[tuple]:
         for number, header in enumerate(headers):
             texts = [header, "", "   ", "\t", feed.header]
             for _ in range(60 if number < 2 else 3):
-                text = ",".join(field(f.name, f.dataType.typeName() == "string") for f in feed.schema)
-                damaged = [text + ",", text.rpartition(",")[0], f'"{text}', f'x"{text}', f'""x{text}']
+                text = ",".join(field(feed, column) for column in feed.columns)
+                damaged = [text + ",", text.rpartition(",")[0]]
+                damaged += [stray + text for stray in ('"', 'x"', '""x')]
                 texts.append(chance.choice([text] * 20 + damaged))
             lines += [
                 (f"{feed.name}_{number}.csv", line_no, feed.name, text)

@@ -27,7 +27,8 @@ DATES = [
 @pytest.mark.parametrize("policy", ["CORRECTED", "LEGACY", "EXCEPTION"])
 def test_dates_are_read_alike_under_every_session_setting(spark, ansi, policy):
     texts = frame_of(spark, [row[:1] for row in DATES], "text string")
-    with settings(spark, {"spark.sql.ansi.enabled": ansi, "spark.sql.legacy.timeParserPolicy": policy}):
+    chosen = {"spark.sql.ansi.enabled": ansi, "spark.sql.legacy.timeParserPolicy": policy}
+    with settings(spark, chosen):
         assert_same_rows(rows_of(texts.select("text", iso_date("text"), date_form("text"))), DATES)
 
 
@@ -70,8 +71,8 @@ def test_rows_that_differ_only_in_spelling_both_stay(spark):
 
 def test_nulls_nans_and_signed_zeros_are_repeats_of_each_other(spark):
     prices = [None, None, math.nan, math.nan, 0.0, -0.0]
-    raw = frame_of(spark, [("I1", None, None, 0, price, None) for price in prices], ORDER_ITEMS.schema)
-    cleaned = clean_items(raw)
+    raw = [("I1", None, None, 0, price, None) for price in prices]
+    cleaned = clean_items(frame_of(spark, raw, ORDER_ITEMS.schema))
     assert_same_rows(rows_of(cleaned.select("unit_price")), [(None,), (math.nan,), (0.0,)])
     assert_same_rows(rows_of(clean_items(cleaned)), rows_of(cleaned))
 

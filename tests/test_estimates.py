@@ -47,7 +47,9 @@ def test_order_value_quantiles(spark, data_dir):
 
 
 def test_frequent_products(spark, data_dir):
-    query = "SELECT product_id, count(*) FROM shop_order_items WHERE product_id NOTNULL GROUP BY ALL"
+    query = """
+        SELECT product_id, count(*) FROM shop_order_items WHERE product_id NOTNULL GROUP BY ALL
+    """
     counts = dict(exact(data_dir, query))
     total = sum(counts.values())
     rows = rows_of(estimates.approx_frequent_products(spark, data_dir))

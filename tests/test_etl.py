@@ -23,6 +23,7 @@ RECORDS = {
         "O4,C9,2024-02-01,sent,5,0",
         "O5,,2024-02-01,sent,5,0",
         ",C1,2024-02-01,sent,5,0",
+        ",C1,2024-02-01,sent,5,0",
     ],
     "order_items": [
         'I1,O1,P1,1,150,"bed, bath"',
@@ -59,17 +60,24 @@ def summary_text(tmp_path):
     return file.read_text()
 
 
-def test_a_batch_run_reports_warns_and_is_not_undone_by_a_failed_gate(spark, folders, tmp_path, caplog):
+def test_a_batch_run_reports_warns_and_outlasts_a_failed_gate(spark, folders, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         assert main(["batch", *folders]) == 0
-    assert "orders: 1 rejected as null_key" in caplog.text
+    assert "orders: 2 rejected as null_key" in caplog.text
     assert "negative_net_amount in 1 of 4 rows" in caplog.text
     assert summary_text(tmp_path) == "customer_id,total_refund_amount\nC1,240.0\nC2,1.0\n"
+    rejected = rows_of(spark.read.parquet(f"{folders[1]}/rejected_rows"))
+    assert rejected == [("orders", "null_key", ",C1,2024-02-01,sent,5,0", 2)]
 
     metrics = dict(rows_of(spark.read.parquet(f"{folders[1]}/run_metrics")))
-    sources = {"orders": (7, 1, 4), "order_items": (5, 0, 5), "customers": (2, 0, 2), "returns": (3, 0, 3)}
+    sources = {
+        "orders": [8, 2, 4],
+        "order_items": [5, 0, 5],
+        "customers": [2, 0, 2],
+        "returns": [3, 0, 3],
+    }
     for name, counts in sources.items():
-        assert tuple(metrics.pop(f"{name}_{step}") for step in ("read", "rejected", "clean")) == counts
+        assert [metrics.pop(f"{name}_{step}") for step in ("read", "rejected", "clean")] == counts
     assert metrics == dict(zip(OUTPUTS, [4, 1, 2, 4, 3, 3, 2])) | {
         "top_refund_customers": 2,
         "orders_without_customer": 1,
@@ -84,6 +92,15 @@ def test_a_batch_run_reports_warns_and_is_not_undone_by_a_failed_gate(spark, fol
     assert data_files(tmp_path / "out") == written
 
 
+def test_a_customer_sent_in_two_spellings_can_be_merged(spark, folders, tmp_path):
+    with open(tmp_path / "in/customers.csv", "a") as file:
+        file.write("\nC1,01/01/2023,Ardenia,Gold,")
+    assert main(["batch", *folders]) == 0
+    assert "C1,480.0" in summary_text(tmp_path)
+    assert main(["batch", *folders, "--merge-spellings"]) == 0
+    assert "C1,240.0" in summary_text(tmp_path)
+
+
 def test_a_run_replaces_what_a_stopped_run_left_behind(spark, folders, tmp_path, odd_shop):
     with mock.patch.object(publish, "publish_top_refunds", side_effect=Stopped):
         with pytest.raises(Stopped):
@@ -106,7 +123,7 @@ def test_a_drop_quarantines_bad_lines_and_publishes_the_rest(spark, folders, tmp
         return rows_of(spark.read.parquet(f"{folders[1]}/{name}").select(*columns))
 
     rejects = stored("rejected_lines", "line_no", "reject_reason")
-    assert rejects == [(5, "bad_cast:total_amount"), (8, "null_key")]
+    assert rejects == [(5, "bad_cast:total_amount"), (8, "null_key"), (9, "null_key")]
     assert stored("enriched_orders", "item_id", "month") == [("I1", 1), ("I2", 1), ("I3", 2)]
     assert stored("orphaned_order_items", "item_id") == [("I4",), ("I5",)]
     assert summary_text(tmp_path) == "customer_id,total_refund_amount\nC1,240.0\n"

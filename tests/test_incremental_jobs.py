@@ -31,15 +31,21 @@ def test_an_upsert_that_was_stopped_is_finished_by_the_next(spark, odd_shop, tmp
 
     stored = order_changes.orders_table(spark, str(tmp_path)).rows()
     assert_matches_sql(stored, odd_shop, sql_for("upsert_orders"))
-    rejected = "FROM order_updates WHERE order_id ISNULL OR (NOT is_deleted AND customer_id ISNULL)"
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/rejected_updates").drop("changed_at"), odd_shop, f"SELECT * EXCLUDE (changed_at) {rejected}")
+    unusable = """
+        SELECT * EXCLUDE (changed_at) FROM order_updates
+        WHERE order_id IS NULL OR (NOT is_deleted AND customer_id IS NULL)
+    """
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_updates").drop("changed_at")
+    assert_matches_sql(rejected, odd_shop, unusable)
 
 
 def test_a_refresh_equals_a_rebuild_and_leaves_other_months_alone(spark, small_shop, tmp_path):
     raw, table = Tables(spark, small_shop), enriched_table(spark, str(tmp_path))
     table.overwrite(enriched_orders(spark, small_shop))
     before = data_files(Path(table.path))
-    report = order_changes.refresh_enriched(str(tmp_path), raw.order_updates, raw.customers, raw.items)
+    report = order_changes.refresh_enriched(
+        str(tmp_path), raw.order_updates, raw.customers, raw.items
+    )
     spared = {table.layout.folder(row[:2]) for row in report.collect() if not row.rewritten}
     assert main(["update", small_shop, str(tmp_path), "enriched"]) == 0
 

@@ -15,7 +15,8 @@ from tillworks.operators.ordering import dense_rank_descending, running_totals
 def rows(spark, request):
     chance = random.Random(request.param)
     values = [5.0] * 20 + [None] * 8 + [math.nan, math.inf, 0.0, -0.0] + list(map(float, range(30)))
-    drawn = [(chance.choice(["a", "a", "b", None]), chance.choice(values), key) for key in range(600)]
+    teams = ["a", "a", "b", None]
+    drawn = [(chance.choice(teams), chance.choice(values), key) for key in range(600)]
     slices = {
         "spark.sql.shuffle.partitions": request.param,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -1,4 +1,4 @@
-"""Every plan that SQL can state gives DuckDB's columns and rows, on sample, odd and empty tables."""
+"""Each plan that SQL can state gives DuckDB's result, on sample, odd and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,7 +19,8 @@ def comparisons(request, spark):
     def compare(data_dir, name):
         assert_matches_sql(catalog.plans()[name](spark, data_dir), data_dir, catalog.sql_for(name))
 
-    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["shop"], case["name"]): pool.submit(
@@ -30,8 +31,8 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("shop", SHOPS)
+@pytest.mark.parametrize("name", STATED)
 def test_plan_matches_its_sql(comparisons, shop, name):
     comparisons[shop, name].result()
 
@@ -41,7 +42,9 @@ def test_estimates_and_models_of_an_empty_shop_are_empty(spark, empty_shop, name
     assert catalog.plans()[name](spark, empty_shop).collect() == []
 
 
-@pytest.mark.parametrize("other", [[], [("a", 1.0)] * 2, [("a", 1.0001)], [("a", None)], [("A", 1.0)]])
+@pytest.mark.parametrize(
+    "other", [[], [("a", 1.0)] * 2, [("a", 1.0001)], [("a", None)], [("A", 1.0)]]
+)
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same_rows([("a", 1.0)], other)

@@ -45,7 +45,8 @@ def test_unknown_refunds_count_as_returns_but_not_in_the_flagged_fraction(spark,
     amounts = [100.0, 100.01, None]
     raw = [(f"R{number}", "O1", None, None, amount) for number, amount in enumerate(amounts)]
     sent_back = clean_returns(frame_of(spark, raw, RETURNS.schema))
-    flags = returns.flag_returns(sent_back, enrich(sales)).select("return_id", "refund_exceeds_order")
+    flagged = returns.flag_returns(sent_back, enrich(sales))
+    flags = flagged.select("return_id", "refund_exceeds_order")
     assert dict(rows_of(flags)) == {"R0": False, "R1": True, "R2": None}
     assert rows_of(returns.return_rates(sent_back, enrich(sales))) == [("toys", "gold", 9, 0.5)]
 
@@ -82,4 +83,5 @@ def test_a_month_that_sums_to_zero_has_no_shares(spark):
 def test_equal_refund_totals_go_to_the_smaller_id_and_unknown_ones_last(spark):
     totals = [("A", None), ("C", 0.1 + 0.2), ("B", 0.3), ("D", -1.0)]
     totals = frame_of(spark, totals, "customer_id string, total_refund_amount double")
-    assert [row.customer_id for row in returns.top_refund_customers(totals, 3).collect()] == list("BCD")
+    top_three = returns.top_refund_customers(totals, 3).collect()
+    assert [row.customer_id for row in top_three] == ["B", "C", "D"]

@@ -10,7 +10,13 @@ from tillworks.storage.outputs import write_summary
 from tillworks.storage.partitioned import PartitionedTable, by_month
 
 SCHEMA = schema_of(order_id=TEXT, order_date=TEXT)
-STORED = [("A", "2024-01-05"), ("B", "2024-01-06"), ("C", "2024-02-01"), ("D", "2024-03-01"), ("E", None)]
+STORED = [
+    ("A", "2024-01-05"),
+    ("B", "2024-01-06"),
+    ("C", "2024-02-01"),
+    ("D", "2024-03-01"),
+    ("E", None),
+]
 CHANGED = [("A", "2024-04-01"), ("B", "2024-01-06"), ("D", "2024-03-01")]
 
 
@@ -43,7 +49,8 @@ def test_a_change_rewrites_only_its_months_and_empties_those_it_leaves(spark, ta
 
 def test_a_stop_during_the_copy_loses_no_bystander(spark, table):
     def wipe_january_and_stop(*_):
-        frame_of(spark, [], SCHEMA).write.mode("overwrite").parquet(f"{table.path}/year=2024/month=1")
+        january = f"{table.path}/year=2024/month=1"
+        frame_of(spark, [], SCHEMA).write.mode("overwrite").parquet(january)
         raise Stopped
 
     with mock.patch.object(PartitionedTable, "_copy_into_place", wipe_january_and_stop):

@@ -53,6 +53,7 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
         args.output_dir,
         rules=GATE_MODES[args.gate],
         strict_casts=args.strict_casts,
+        merge_spellings=args.merge_spellings,
         csv_options=dict(args.csv_option),
     )
     metrics.show(metrics.count(), truncate=False)
@@ -126,6 +127,9 @@ def _parser() -> argparse.ArgumentParser:
             "--gate", choices=GATE_MODES, default="default", help="strict stops on negative amounts"
         )
     batch.add_argument("--strict-casts", action="store_true", help="reject rows with bad values")
+    batch.add_argument(
+        "--merge-spellings", action="store_true", help="drop repeats in other spellings too"
+    )
     _add_pairs(batch, "--csv-option", "an option of Spark's CSV reader")
     watch.add_argument("--interval", help='keep running, and look every "5 minutes" for example')
     backfill.add_argument("--months-per-step", type=int, default=Backfill.months_per_step)

@@ -39,3 +39,8 @@ def date_form(column: str) -> Column:
 def year_month(column: str) -> Column:
     """``yyyy-MM`` of a date, or of a date already spelled ``yyyy-MM-dd``."""
     return F.col(column).cast("string").substr(1, 7)
+
+
+def months_apart(earlier: str, later: str) -> Column:
+    """The number of calendar months from one date's month to another's."""
+    return 12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)

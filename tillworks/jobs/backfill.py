@@ -57,7 +57,7 @@ class Backfill:
             run_id = max(finished.values(), default=0) + 1
         wanted = self.months() if months is None else months
         pending = [month for month in wanted if month not in finished]
-        log.info("Backfill run %d: %d months done, %d to write", run_id, len(finished), len(pending))
+        log.info("Backfill %d: %d months done, %d to write", run_id, len(finished), len(pending))
 
         for start in range(0, len(pending), self.months_per_step):
             step = pending[start : start + self.months_per_step]

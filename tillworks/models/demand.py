@@ -92,5 +92,6 @@ def _usual_curve(counts: np.ndarray, fitted_days: np.ndarray, horizon: int) -> n
         waves = (wave(2 * np.pi * cycles * years) for cycles in (1, 2) for wave in (np.sin, np.cos))
         terms += [years, *waves]
     design = np.column_stack(terms)
-    slopes, *_ = np.linalg.lstsq(design[: len(counts)][fitted_days], np.log(counts[fitted_days] + 0.5))
+    logs = np.log(counts[fitted_days] + 0.5)
+    slopes, *_ = np.linalg.lstsq(design[: len(counts)][fitted_days], logs)
     return np.exp(design @ slopes)

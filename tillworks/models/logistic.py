@@ -19,10 +19,8 @@ def fit_probability(training: DataFrame, features: Sequence[Column], label: str)
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
 
-    examples = training.select(
-        array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features"),
-        F.col(label).cast("double").alias("label"),
-    )
+    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    examples = training.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
     # The penalty weighs as much as one example: it steadies a small shop and fades in a large one.
     model = LogisticRegression(regParam=1 / rows, tol=1e-5).fit(examples)
     terms = (float(slope) * feature for slope, feature in zip(model.coefficients, features))

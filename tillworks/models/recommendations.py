@@ -59,7 +59,8 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
         .agg(F.max(F.col("interest") * F.col("buyers")).alias("score"))
         .join(bought, purchase, "anti")
     )
-    best = first_rows(candidates, ["customer_id"], [F.desc("score"), "product_id"], count, "rec_rank")
+    best_first = [F.desc("score"), "product_id"]
+    best = first_rows(candidates, ["customer_id"], best_first, count, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id")
 
 

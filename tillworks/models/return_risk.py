@@ -25,12 +25,14 @@ def score_orders(
     The returns of the scored orders only fill ``was_returned``; no feature sees them.
     """
     outcomes = materialize(_outcomes(orders, customers, returns, cutoff))
-    known, returned = outcomes.where("is_past").agg(F.count("*"), F.count_if("was_returned")).first()
+    past = outcomes.where("is_past")
+    known, returned = past.agg(F.count("*"), F.count_if("was_returned")).first()
     shop_rate = (returned + 1) / (known + 2)
 
     described = _with_past_rate(outcomes, "customer_id", shop_rate)
     described = _with_past_rate(described, "customer_tier", shop_rate)
-    described = materialize(described.join(_baskets(items, outcomes, shop_rate), "order_id", "left"))
+    baskets = _baskets(items, outcomes, shop_rate)
+    described = materialize(described.join(baskets, "order_id", "left"))
 
     def log_odds(rate: str) -> Column:
         filled = F.coalesce(rate, F.lit(shop_rate))
@@ -49,7 +51,9 @@ def score_orders(
     )
 
 
-def _outcomes(orders: DataFrame, customers: DataFrame, returns: DataFrame, cutoff: date) -> DataFrame:
+def _outcomes(
+    orders: DataFrame, customers: DataFrame, returns: DataFrame, cutoff: date
+) -> DataFrame:
     """Each dated order in its earliest version, with its customer's tier and what became of it."""
     version = F.struct("day", "customer_id", "total_amount", "discount_pct")
     first_versions = (

@@ -1,16 +1,23 @@
 """What is wrong with the raw sources, measured before cleaning hides it."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import date_form, parse_day
 from tillworks.functions.money import ONE_CENT, line_value, or_zero, settled
+from tillworks.functions.text import lower_case
 from tillworks.operators import entities
 from tillworks.operators.cleaning import clean_items, having, respell
 from tillworks.operators.joins import splittable_join, stack, with_match
 from tillworks.sources.schemas import Feed
+from tillworks.storage.scratch import materialize
 
 DOUBLE_ORDER_DAYS = 1
+# A day's volume is unusual if it is off by this factor and by this many standard deviations.
+_UNUSUAL_FACTOR = 1.5
+_UNUSUAL_DEVIATIONS = 5
 
 
 def date_forms(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -139,7 +146,8 @@ def double_orders(orders: DataFrame) -> DataFrame:
     with countless equal orders forms no pairs.
     """
     purchase = ["customer_id", "total_amount", "day"]
-    rows = having(entities.placed_orders(orders), *purchase).select("order_id", *purchase).distinct()
+    rows = having(entities.placed_orders(orders), *purchase)
+    rows = rows.select("order_id", *purchase).distinct()
     nearby_days = (
         Window.partitionBy("customer_id", "total_amount")
         .orderBy(F.unix_date("day"))
@@ -156,3 +164,46 @@ def double_orders(orders: DataFrame) -> DataFrame:
         .withColumn("order_date", F.col("day").cast("string"))
         .select("order_id", "customer_id", "order_date", "total_amount", "original_order_id")
     )
+
+
+def repairable_references(raw: DataFrame, key: str, targets: DataFrame) -> DataFrame:
+    """Values of ``key`` that lead nowhere, but fit exactly one target but for case and spaces."""
+    loose = lower_case(F.trim(key))
+    known = having(targets, key).select(key).distinct()
+    references = having(raw, key).groupBy(key).agg(F.count("*").alias("row_count"))
+    broken = materialize(references.join(known, key, "anti").withColumn("loose_id", loose))
+    suggestions = (
+        with_match(known.withColumn("loose_id", loose), broken, ["loose_id"])
+        .groupBy("loose_id")
+        .agg(F.min(key).alias("suggested_id"), F.count("*").alias("fitting"))
+        .where(F.col("fitting") == 1)
+    )
+    return splittable_join(broken, suggestions, ["loose_id"]).select(
+        F.lit(key).alias("column_name"), F.col(key).alias("broken_id"), "suggested_id", "row_count"
+    )
+
+
+def unusual_days(raw: DataFrame, feed: Feed, as_of: date) -> DataFrame:
+    """The days before ``as_of`` with far more or fewer raw rows than usual, even none at all.
+
+    The usual count is the median of the same weekday in the four weeks before. A day is judged if
+    at least three of those have rows, so the start of a feed raises no alarm.
+    """
+    weeks = range(5)
+    daily = (
+        raw.groupBy(feed.date_column)
+        .count()
+        .withColumn("week", F.explode(F.lit(list(weeks))))
+        .groupBy(F.date_add(parse_day(feed.date_column), 7 * F.col("week")).alias("day"))
+        .pivot("week", list(weeks))
+        .sum("count")
+    )
+    count, *earlier = (or_zero(str(week)) for week in weeks)
+    ascending = F.sort_array(F.array(*earlier))
+    usual = (ascending[1] + ascending[2]) / 2
+    is_unusual = ~count.between(usual / _UNUSUAL_FACTOR, usual * _UNUSUAL_FACTOR) & (
+        F.abs(count - usual) > _UNUSUAL_DEVIATIONS * F.sqrt(usual)
+    )
+    return daily.where((F.col("day") < as_of) & (ascending[1] > 0) & is_unusual).select(
+        "day", count.alias("row_count"), usual.alias("usual_count")
+    )

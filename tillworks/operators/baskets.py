@@ -62,7 +62,8 @@ def pair_counts(lines: DataFrame, min_orders: int, block_size: int = BLOCK_SIZE)
         small = without_match(lines, bulk_sizes, ["order_id"])
         bulk = materialize(splittable_join(lines, bulk_sizes, ["order_id"]))
         deferrals = min(min_orders - 1, _MOST_DEFERRED)
-        deferred = first_rows(bulk, ["product_id"], [F.desc("size"), "order_id"], deferrals, "place")
+        largest_first = [F.desc("size"), "order_id"]
+        deferred = first_rows(bulk, ["product_id"], largest_first, deferrals, "place")
         deferred = materialize(deferred.select(*_LINE))
         listed = _blockwise_pairs(bulk.join(deferred, _LINE, "anti"), block_size)
         found = materialize(_count_pairs(stack([_small_basket_pairs(small), listed])))
@@ -71,7 +72,9 @@ def pair_counts(lines: DataFrame, min_orders: int, block_size: int = BLOCK_SIZE)
     return counts.where(F.col("pair_orders") >= min_orders)
 
 
-def frequent_sets(lines: DataFrame, max_size: int, min_orders: int, one_basket_in: int) -> DataFrame:
+def frequent_sets(
+    lines: DataFrame, max_size: int, min_orders: int, one_basket_in: int
+) -> DataFrame:
     """Sets of 2 to ``max_size`` products in at least ``min_orders`` and one in so many baskets.
 
     Sets grow by one product at a time, and only where all their subsets are frequent. They are

@@ -124,22 +124,14 @@ def dropped_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) ->
 def order_facts(
     orders: DataFrame, customers: DataFrame, items: DataFrame, returns: DataFrame
 ) -> DataFrame:
-    """Exactly one row per order from the raw sources, so that sums over it count each order once."""
+    """Exactly one row per order from the raw sources, so that a sum counts each order once."""
     item_counts = (
         having(items, "item_id", "order_id")
         .groupBy("order_id")
         .agg(F.count_distinct("item_id").alias("item_count"))
     )
-    refunds = (
-        entities.refunds(returns)
-        .groupBy("order_id")
-        .agg(
-            F.count_distinct("return_id").alias("return_count"),
-            F.sum("refund_amount").alias("refund_total"),
-        )
-    )
     facts = entities.latest_orders(orders).join(item_counts, "order_id", "left")
-    facts = facts.join(refunds, "order_id", "left")
+    facts = facts.join(entities.refunds_per_order(returns), "order_id", "left")
     facts = splittable_join(facts, entities.customer_profiles(customers), ["customer_id"], "left")
     return facts.select(
         "order_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import parse_day
 from tillworks.functions.money import net_amount
 from tillworks.functions.text import lower_case
-from tillworks.operators.cleaning import identified
+from tillworks.operators.cleaning import having, identified
 from tillworks.sources.schemas import CUSTOMERS, ORDERS, RETURNS
 
 
@@ -42,12 +42,12 @@ def latest_orders(orders: DataFrame) -> DataFrame:
 def order_days(orders: DataFrame) -> DataFrame:
     """One row per dated order, with the earliest ``day`` that it was delivered with."""
     days = placed_orders(orders).groupBy("order_id").agg(F.min("day").alias("day"))
-    return days.where(F.col("day").isNotNull())
+    return having(days, "day")
 
 
 def active_days(orders: DataFrame) -> DataFrame:
     """Each ``customer_id`` and ``day`` on which that customer ordered."""
-    return placed_orders(orders).where(F.col("day").isNotNull()).select("customer_id", "day").distinct()
+    return having(placed_orders(orders), "day").select("customer_id", "day").distinct()
 
 
 def customer_profiles(customers: DataFrame) -> DataFrame:
@@ -64,3 +64,21 @@ def customer_profiles(customers: DataFrame) -> DataFrame:
 def refunds(returns: DataFrame) -> DataFrame:
     """Each return once per order and amount; its date and reason make no second refund."""
     return identified(returns, RETURNS).select("return_id", "order_id", "refund_amount").distinct()
+
+
+def dated_refunds(returns: DataFrame) -> DataFrame:
+    """Each return once per order, ``day`` and amount, for booking it in its own month."""
+    rows = identified(returns, RETURNS).withColumn("day", parse_day("return_date"))
+    return rows.select("return_id", "order_id", "day", "refund_amount").distinct()
+
+
+def refunds_per_order(returns: DataFrame) -> DataFrame:
+    """One row per returned order, with its ``return_count`` and the sum of its `refunds`."""
+    return (
+        refunds(returns)
+        .groupBy("order_id")
+        .agg(
+            F.count_distinct("return_id").alias("return_count"),
+            F.sum("refund_amount").alias("refund_total"),
+        )
+    )

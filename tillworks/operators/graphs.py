@@ -70,9 +70,8 @@ def page_rank(
         F.struct(F.col(other_end).alias("node"), F.col(one_end).alias("target")),
     )
     arcs = materialize(links.select(F.inline(ends), F.col(weight).alias("weight")))
-    nodes = materialize(
-        arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    )
+    degrees = F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
+    nodes = materialize(arcs.groupBy("node").agg(*degrees))
     node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if node_count == 0:
         return nodes.select("node", "neighbours", F.lit(0.0).alias("rank"))

@@ -22,7 +22,8 @@ def splittable_join(
     the keys, matches the same rows and rules out both cases. Small sides are still broadcast.
 
     Only the left side of an outer, semi or anti join can be split. Two sides that both have one
-    row per key need none of this and are better off with a plain join.
+    row per key need none of this and are better off with a plain join. Spark judges skew by
+    compressed size, so rows that are all alike should be counted first and not joined one by one.
     """
     route = F.hash(*keys) > 0
     joined = left.withColumn(_ROUTE, route).join(

@@ -17,7 +17,9 @@ from tillworks.storage.scratch import materialize
 _SLICE = "_slice"
 
 
-def dense_rank_descending(rows: DataFrame, group: str, value: str, key: str, rank: str) -> DataFrame:
+def dense_rank_descending(
+    rows: DataFrame, group: str, value: str, key: str, rank: str
+) -> DataFrame:
     """Add the dense rank of ``value`` within ``group``: greatest first, nulls last.
 
     ``key`` tells tied rows apart, so that a very common value can spread over several slices.
@@ -70,9 +72,9 @@ def running_totals(
     )
 
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumns({f"_own_{name}": F.sum(x).over(so_far) for name, x in amounts.items()})
+    own = {f"_own_{name}": F.sum(amount).over(so_far) for name, amount in amounts.items()}
     running = {name: F.col(f"_before_{name}") + F.col(f"_own_{name}") for name in amounts}
-    return null_safe_join(local, offsets, keys).select(
+    return null_safe_join(sliced.withColumns(own), offsets, keys).select(
         *rows.columns,
         *(total.alias(f"running_{name}") for name, total in running.items()),
         *(f"total_{name}" for name in amounts),

@@ -45,7 +45,8 @@ def monthly_best_sellers(orders: DataFrame, items: DataFrame, count: int) -> Dat
     )
     most_units_first = [F.desc("units"), "product_id"]
     best = first_rows(units, ["month", "category"], most_units_first, count, "units_rank")
-    before = units.withColumn("month", F.add_months("month", 1)).withColumnRenamed("units", "before")
+    before = units.withColumnRenamed("units", "before")
+    before = before.withColumn("month", F.add_months("month", 1))
     return null_safe_join(best, before, ["month", "category", "product_id"], "left").select(
         year_month("month").alias("year_month"),
         "category",

@@ -1,20 +1,25 @@
 """Audits of the raw sources."""
 
 from collections.abc import Callable, Iterable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.concurrency import side_by_side
 from tillworks.operators import audits
 from tillworks.operators.joins import stack
-from tillworks.sources.schemas import FEEDS, Feed
+from tillworks.plans.inputs import REPORTING_DAY
+from tillworks.sources.schemas import FEEDS, REFERENCES, Feed
 from tillworks.sources.tables import Tables
 
+_DATED_FEEDS = [feed for feed in FEEDS if feed.date_column]
+
 
 def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which date spellings each source delivers, and how many dates cleaning would lose."""
-    dated = (feed for feed in FEEDS if feed.date_column)
-    return _for_each_table(Tables(spark, data_dir), audits.date_forms, dated)
+    return _for_each_table(Tables(spark, data_dir), audits.date_forms, _DATED_FEEDS)
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +48,30 @@ def suspected_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.double_orders(Tables(spark, data_dir).orders)
 
 
+def repairable_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order and customer ids that lead nowhere only because of their case or a stray space."""
+    tables = Tables(spark, data_dir)
+
+    def audit(raw: DataFrame, feed: Feed) -> DataFrame:
+        target = REFERENCES[feed.name]
+        return audits.repairable_references(raw, target.key, tables.feed(target))
+
+    return _for_each_table(tables, audit, [feed for feed in FEEDS if feed.name in REFERENCES])
+
+
+def daily_volume_anomalies(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
+) -> DataFrame:
+    """Days on which a source has far more or fewer rows than usual, as after a lost delivery."""
+    audit = partial(audits.unusual_days, as_of=as_of)
+    return _for_each_table(Tables(spark, data_dir), audit, _DATED_FEEDS)
+
+
 def _for_each_table(
     tables: Tables, audit: Callable[[DataFrame, Feed], DataFrame], feeds: Iterable[Feed] = FEEDS
 ) -> DataFrame:
+    actions = {feed.table: partial(audit, tables.feed(feed), feed) for feed in feeds}
     return stack(
-        audit(tables.feed(feed), feed).select(F.lit(feed.table).alias("table_name"), "*")
-        for feed in feeds
+        findings.select(F.lit(table).alias("table_name"), "*")
+        for table, findings in side_by_side(tables.spark, actions).items()
     )

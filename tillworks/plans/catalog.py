@@ -54,7 +54,7 @@ def has_sql(name: str) -> bool:
 
 
 def sql_for(name: str) -> str:
-    """One DuckDB statement for the plan's result, over the raw tables as views under their names."""
+    """One DuckDB statement for the plan's result, over views named like the raw tables."""
     return with_shared_views((_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
 
 

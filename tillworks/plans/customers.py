@@ -52,7 +52,9 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_summary(tables.orders, tables.customers, tables.items, tables.returns)
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def customer_rfm_scores(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
+) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend, against all other buyers."""
     return customers.rfm_scores(customers.rfm_measures(Tables(spark, data_dir).orders, as_of))
 

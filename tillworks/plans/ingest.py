@@ -37,7 +37,9 @@ def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.file_summary(_checked_lines(spark, data_dir))
 
 
-def csv_drop_etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_drop_etl_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate, clean, enrich and publish a drop of CSV lines, and read the enriched table back."""
     lines = Tables(spark, data_dir).csv_lines
     return etl.run_drop(lines, output_dir or scratch_path(spark, "drop"))["enriched_orders"]

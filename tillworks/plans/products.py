@@ -12,7 +12,9 @@ def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.revenue_pareto(tables.orders, tables.items)
 
 
-def top_products_per_category_month(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def top_products_per_category_month(
+    spark: SparkSession, data_dir: str, count: int = 5
+) -> DataFrame:
     """The best-selling products of each category and month, with their units the month before."""
     tables = Tables(spark, data_dir)
     return products.monthly_best_sellers(tables.orders, tables.items, count)

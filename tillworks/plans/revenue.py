@@ -1,10 +1,12 @@
-"""Revenue by month, category, country and tier."""
+"""Revenue by month, category, country and tier, and the figures for closing a month."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import changes, revenue
+from tillworks.operators import changes, finance, revenue
 from tillworks.operators.enrichment import tally
-from tillworks.plans.inputs import load_sales
+from tillworks.plans.inputs import REPORTING_DAY, load_sales
 from tillworks.sources.tables import Tables
 
 
@@ -37,3 +39,32 @@ def revenue_by_tier_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     history = changes.build_history(tables.customers, tables.customer_updates)
     return revenue.revenue_by_tier_at_order(tables.orders, history)
+
+
+def new_and_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's buyers and net revenue, split into first-time and returning customers."""
+    return revenue.new_and_returning(Tables(spark, data_dir).orders)
+
+
+def discount_band_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, discounts given, refunds and the return rate, by the depth of the discount."""
+    tables = Tables(spark, data_dir)
+    return revenue.discount_bands(tables.orders, tables.returns)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain, month by month, why the enriched rows sum to another amount than the raw orders."""
+    tables = Tables(spark, data_dir)
+    return finance.revenue_bridge(tables.orders, tables.customers, tables.items)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the pending order changes would restate each month, before they are merged."""
+    tables = Tables(spark, data_dir)
+    return finance.restatements(tables.orders, tables.order_updates)
+
+
+def refund_reserve(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """The refunds still to be expected for each month's orders, from how late past ones came."""
+    tables = Tables(spark, data_dir)
+    return finance.refund_reserve(tables.orders, tables.returns, as_of)

@@ -11,7 +11,8 @@ WITH cells AS (
 typed AS (
     SELECT table_name, column_name, data_type <> 'VARCHAR' AS is_number,
            cells.table_name IS NOT NULL AS is_row, cell,
-           if(is_number, NULL, cell) AS text, if(is_number, TRY_CAST(cell AS DOUBLE), NULL) AS number
+           if(is_number, NULL, cell) AS text,
+           if(is_number, TRY_CAST(cell AS DOUBLE), NULL) AS number
     FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
     WHERE table_name IN ('shop_orders', 'shop_order_items', 'shop_customers', 'shop_returns')
 )

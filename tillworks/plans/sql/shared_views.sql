@@ -1,5 +1,5 @@
 -- Common table expressions that the other files of this folder build on. DuckDB dialect.
--- These statements are written for plainness, not for scale: they are what the plans are tested against.
+-- They are written for plainness, not for scale: the plans are tested against them.
 WITH
 calendar AS (
     SELECT spelling, CAST(try_strptime(spelling, ['%Y-%m-%d', '%d/%m/%Y']) AS DATE) AS day
@@ -59,6 +59,14 @@ enriched_by_month AS (
     FROM enriched
 ),
 orphans AS (SELECT * FROM clean_items ANTI JOIN placed USING (order_id)),
+latest_orders AS (
+    SELECT * FROM placed
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY day DESC NULLS LAST, total_amount DESC NULLS LAST, discount_pct DESC NULLS LAST,
+                 customer_id DESC
+    ) = 1
+),
 facts AS (
     SELECT order_id, customer_id, order_date, net_amount, country, customer_tier,
            (SELECT count(DISTINCT item_id) FROM clean_items i WHERE i.order_id = o.order_id)
@@ -68,12 +76,7 @@ facts AS (
            round(coalesce(
                (SELECT sum(refund_amount) FROM refunds r WHERE r.order_id = o.order_id), 0
            ), 4) AS refund_total
-    FROM placed o LEFT JOIN profiles USING (customer_id)
-    QUALIFY row_number() OVER (
-        PARTITION BY order_id
-        ORDER BY day DESC NULLS LAST, total_amount DESC NULLS LAST, discount_pct DESC NULLS LAST,
-                 customer_id DESC
-    ) = 1
+    FROM latest_orders o LEFT JOIN profiles USING (customer_id)
 ),
 spend_ranks AS (
     SELECT *, CAST(dense_rank() OVER (

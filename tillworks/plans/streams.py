@@ -13,7 +13,9 @@ from tillworks.streaming.reports import CategoryRevenueShare, TopRefundCustomers
 from tillworks.streaming.tables import CurrentOrders, RollingOrderCounts
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load CSV lines into typed tables and a quarantine, each file once, and count the outcomes."""
     job = CsvIngest(spark, output_dir or scratch_path(spark, "stream"))
     # A limit on the batch size could part a CSV file's header from its other lines.

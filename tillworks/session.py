@@ -7,11 +7,15 @@ from pyspark.sql import SparkSession
 # Supplied only where neither the cluster nor the caller has made a choice.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark picks what to broadcast by its size on disk, and ids and codes compress very well.
+    "spark.sql.sources.fileCompressionFactor": "4",
 }
 
 
-def get_session(app_name: str = "tillworks", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The master and the cluster's sizes come from ``spark-submit``; without it, Spark runs locally."""
+def get_session(
+    app_name: str = "tillworks", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on the cluster that ``spark-submit`` names, or else a local one."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
     for key, value in _SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:

@@ -81,6 +81,8 @@ RETURNS = Feed(
     date_column="return_date",
 )
 FEEDS = (ORDERS, ORDER_ITEMS, CUSTOMERS, RETURNS)
+# The feed that a feed refers to, through a column named like that feed's key.
+REFERENCES = {ORDERS.name: CUSTOMERS, ORDER_ITEMS.name: ORDERS, RETURNS.name: ORDERS}
 
 # Unparsed CSV files, one row per line; line numbers start at 1.
 CSV_LINES = schema_of(file_name=TEXT, line_no=LONG, feed=TEXT, line_text=TEXT)

@@ -1,4 +1,4 @@
-"""Raw tables kept as Parquet in one folder, each as a file or a folder named ``<table>.parquet``."""
+"""Raw tables kept as Parquet in one folder, each a file or a folder named ``<table>.parquet``."""
 
 from dataclasses import dataclass
 

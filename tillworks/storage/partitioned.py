@@ -107,7 +107,8 @@ class PartitionedTable:
         if self.layout.source in keys.columns:
             removed = self.layout.place(keys)
         else:
-            removed = with_match(stored, keys, keys.columns)
+            places = stored.select(*keys.columns, *self.layout.columns).distinct()
+            removed = with_match(places, keys, keys.columns)
         affected = self.layout.partitions_of(removed.unionByName(added, allowMissingColumns=True))
         if not affected:
             return []

@@ -10,7 +10,15 @@ from tillworks.operators import validation
 from tillworks.operators.cleaning import identified, standardise
 from tillworks.operators.joins import stack
 from tillworks.sources import csv_files
-from tillworks.sources.schemas import CLEAN_ORDERS, FEEDS, ORDERS, REJECTED_LINES, TEXT, Feed, schema_of
+from tillworks.sources.schemas import (
+    CLEAN_ORDERS,
+    FEEDS,
+    ORDERS,
+    REJECTED_LINES,
+    TEXT,
+    Feed,
+    schema_of,
+)
 from tillworks.streaming.job import StreamJob, first_arrivals
 from tillworks.streaming.sinks import BatchLog
 
@@ -45,7 +53,10 @@ class CsvIngest(StreamJob):
         return (
             stack([self.quarantine.read(), *accepted])
             .groupBy("feed", outcome)
-            .agg(F.count("*").alias("line_count"), F.count_distinct("file_name").alias("file_count"))
+            .agg(
+                F.count("*").alias("line_count"),
+                F.count_distinct("file_name").alias("file_count"),
+            )
         )
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:

@@ -110,7 +110,7 @@ class StreamJob(ABC):
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session leaves open, just while a query starts and copies them."""
+    """Supply the settings that the session leaves open, while a starting query copies them."""
     unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, _STATE_SETTINGS[key])

@@ -65,7 +65,7 @@ class _OrderMatcher(StreamJob):
 
 
 class EnrichedOrders(_OrderMatcher):
-    """Keep ``enriched_orders`` current, in ``year=/month=`` folders with one part per micro-batch."""
+    """Keep ``enriched_orders`` current, in ``year=/month=`` folders with a part per micro-batch."""
 
     def start(self, orders: DataFrame, items: DataFrame, customers: DataFrame) -> None:
         """``orders`` and ``items`` are raw streams; ``customers`` is the fixed raw table."""
@@ -85,7 +85,8 @@ class EnrichedOrders(_OrderMatcher):
     def _table(self, batch_id: int = 0) -> PartitionedTable:
         months = by_month()
         layout = Layout(months.source, {**months.columns, "batch": F.lit(batch_id)})
-        return PartitionedTable(self.spark, f"{self.folder}/enriched_orders", ENRICHED_ORDERS, layout)
+        path = f"{self.folder}/enriched_orders"
+        return PartitionedTable(self.spark, path, ENRICHED_ORDERS, layout)
 
 
 class ExcessRefundAlerts(_OrderMatcher):

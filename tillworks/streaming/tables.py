@@ -1,4 +1,4 @@
-"""Tables too large to republish, in which a micro-batch rewrites only the months that it touches."""
+"""Tables too large to republish: a micro-batch rewrites only the months that it touches."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ _CUSTOMER_DAY = ["customer_id", "order_date"]
 
 
 class CurrentOrders(StreamJob):
-    """Keep ``orders`` current from a stream of changes, and set unusable ones aside in ``rejected``.
+    """Keep ``orders`` current from a stream of changes; unusable ones go to ``rejected``.
 
     The state store remembers each order's latest change, deletions included, so an older change
     that arrives late neither overwrites nor revives anything.
@@ -36,7 +36,8 @@ class CurrentOrders(StreamJob):
 
     def _apply(self, winners: DataFrame, batch_id: int) -> None:
         winners = self._hold(winners)
-        self._table.replace_keys(winners.select("order_id"), changes.updated_orders(winners), batch_id)
+        orders = changes.updated_orders(winners)
+        self._table.replace_keys(winners.select("order_id"), orders, batch_id)
 
     @property
     def _table(self) -> PartitionedTable:
@@ -69,11 +70,11 @@ class RollingOrderCounts(StreamJob):
                 F.sum("added").alias("added"),
             )
         )
-        frame = customer_frame()
-        days = days.withColumns(
-            {ROLLING_COUNT: F.sum("day_order_count").over(frame), "added": F.sum("added").over(frame)}
-        )
-        revised = self._hold(having(days, "added"), "revised")
+        in_frame = {
+            ROLLING_COUNT: F.sum("day_order_count").over(customer_frame()),
+            "added": F.sum("added").over(customer_frame()),
+        }
+        revised = self._hold(having(days.withColumns(in_frame), "added"), "revised")
         self._table.replace_keys(revised.select(*_CUSTOMER_DAY), revised, batch_id)
 
     def _stored_near(self, added: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ class RollingOrderCounts(StreamJob):
         layout = self._table.layout
         day = F.col("order_date").cast("date")
         ends = F.array(F.date_sub(day, LOOKBACK_DAYS), F.date_add(day, LOOKBACK_DAYS))
-        months = layout.partitions_of(layout.place(added.select(F.explode(ends).alias("order_date"))))
+        frame_ends = added.select(F.explode(ends).alias("order_date"))
+        months = layout.partitions_of(layout.place(frame_ends))
         return with_match(self._table.read().where(layout.within(months)), added, ["customer_id"])
 
     @property
