@@ -11,7 +11,7 @@ from tillworks.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS
 
 
 @pytest.fixture
-def sales(spark):
+def raw(spark):
     orders = [
         ("O1", "C1", "2024-01-05", "sent", 200.0, 50.0),
         ("O2", None, "2024-01-05", "sent", 1.0, 0.0),
@@ -19,25 +19,32 @@ def sales(spark):
     ]
     owners = ["O1", "O1", "O1", "O2", "O3", "O4", None]
     items = [(f"I{number}", order, "P1", 1, 1.0, "toys") for number, order in enumerate(owners)]
-    return Sales.from_raw(
+    return (
         frame_of(spark, orders, ORDERS.schema),
         frame_of(spark, [("C1", None, "X", "Gold", None)], CUSTOMERS.schema),
         frame_of(spark, items, ORDER_ITEMS.schema),
     )
 
 
+@pytest.fixture
+def sales(raw):
+    return Sales.from_raw(*raw)
+
+
 def test_an_order_counts_once_per_item_unless_asked_otherwise(spark, sales):
     enriched = enrich(sales)
     assert rows_of(customers.lifetime_spend(enriched)) == [("X", "C1", 300.0)]
     assert rows_of(customers.lifetime_spend_by_order(enriched)) == [("X", "C1", 100.0)]
 
     sent_back = frame_of(spark, [("R1", "O1", None, None, 40.0)], RETURNS.schema)
-    assert rows_of(returns.refund_totals(sent_back, enriched)) == [("C1", 120.0)]
+    flagged = returns.flag_returns(sent_back, enriched)
+    assert rows_of(returns.refund_totals(flagged)) == [("C1", 120.0)]
     assert rows_of(returns.refund_totals_by_return(sent_back, enriched)) == [("C1", 40.0)]
 
 
-def test_items_of_an_unknown_customer_are_no_orphans(sales):
-    orphans = enrichment.orphaned_items(sales.items, sales.orders)
+def test_items_of_an_unknown_customer_are_no_orphans(raw):
+    orders, _, items = raw
+    orphans = enrichment.orphaned_items(items, orders)
     assert rows_of(orphans.select("order_id")) == [("O2",), ("O4",), (None,)]
 
 
@@ -48,7 +55,9 @@ def test_unknown_refunds_count_as_returns_but_not_in_the_flagged_fraction(spark,
     flagged = returns.flag_returns(sent_back, enrich(sales))
     flags = flagged.select("return_id", "refund_exceeds_order")
     assert dict(rows_of(flags)) == {"R0": False, "R1": True, "R2": None}
-    assert rows_of(returns.return_rates(sent_back, enrich(sales))) == [("toys", "gold", 9, 0.5)]
+    columns = "category", "customer_tier", "net_amount"
+    for form in (flagged, returns.tally_returns(sent_back, enrich(sales), *columns)):
+        assert rows_of(returns.return_rates(form)) == [("toys", "gold", 9, 0.5)]
 
 
 def test_a_tally_counts_the_same_rows_as_the_full_join(spark, odd_shop):

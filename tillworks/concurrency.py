@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,16 +13,18 @@ Result = TypeVar("Result")
 _CONCURRENT_ACTIONS = 6
 
 
-def side_by_side(
-    spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
-) -> dict[Name, Result]:
-    """Run the actions and return their results by name. A failure is raised once all have ended.
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions and return their results in order. A failure is raised once all have ended.
 
     The threads inherit the caller's job group and tags, so cancelling the caller cancels them.
     """
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        started = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
-            for name, action in actions.items()
-        }
-    return {name: future.result() for name, future in started.items()}
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in started]
+
+
+def side_by_side(
+    spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
+) -> dict[Name, Result]:
+    """Run named actions `together`, and return their results by name."""
+    return dict(zip(actions, together(spark, *actions.values())))

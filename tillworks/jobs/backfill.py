@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.jobs.publish import partition_summary
-from tillworks.operators.cleaning import clean_orders, having, standardise
+from tillworks.operators.cleaning import having, standardise
 from tillworks.operators.enrichment import Sales, enrich
 from tillworks.operators.joins import null_safe_join, with_match
 from tillworks.sources.schemas import INT, ORDERS, schema_of
@@ -34,13 +35,13 @@ class Backfill:
     orders: DataFrame
     customers: DataFrame
     items: DataFrame
-    months_per_step: int = 12
+    months_per_step: int = 18
 
     def months(self) -> list[Partition]:
         """Every month that has enriched rows, in time order with the undated one last."""
-        orders = with_match(standardise(self.orders, ORDERS), self.customers, ["customer_id"])
+        orders = with_match(self._orders_by_month(), self.customers, ["customer_id"])
         orders = with_match(orders, having(self.items, "item_id"), ["order_id"])
-        return self.table.layout.partitions_of(self.table.layout.place(orders))
+        return self.table.layout.partitions_of(orders)
 
     def finished(self) -> DataFrame:
         """The record: one row per finished month, with the run that wrote it."""
@@ -68,13 +69,18 @@ class Backfill:
 
     def report(self) -> DataFrame:
         """Each stored month with the run that wrote it, and its rows and orders as read back."""
-        months = null_safe_join(partition_summary(self.table), self.finished(), ["year", "month"])
+        stored = partition_summary(self.table.read())
+        months = null_safe_join(stored, self.finished(), ["year", "month"])
         return months.select(*FINISHED_MONTHS.fieldNames(), "row_count", "order_count")
 
     def _enriched(self, months: Sequence[Partition]) -> DataFrame:
-        layout = self.table.layout
-        orders = materialize(layout.place(clean_orders(self.orders)).where(layout.within(months)))
-        return enrich(Sales.around(orders, self.customers, self.items))
+        orders = self._orders_by_month().where(self.table.layout.within(months)).select("raw.*")
+        return enrich(Sales.around(materialize(orders), self.customers, self.items))
+
+    def _orders_by_month(self) -> DataFrame:
+        """The orders with their month. ``raw`` keeps the spelling by which repeats are judged."""
+        orders = self.orders.withColumn("raw", F.struct(*self.orders.columns))
+        return self.table.layout.place(standardise(orders, ORDERS))
 
     @property
     def _record_path(self) -> str:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import finite, line_value, or_zero
 from tillworks.models.logistic import fit_probability
 from tillworks.operators import entities
-from tillworks.operators.cleaning import clean_items, having
+from tillworks.operators.cleaning import having
 from tillworks.operators.joins import flag_match, null_safe_join, splittable_join
+from tillworks.operators.lanes import Lane, per_key
 from tillworks.storage.scratch import materialize
 
 _FOLDS = 5
@@ -89,13 +90,17 @@ def _with_past_rate(rows: DataFrame, key: str, shop_rate: float) -> DataFrame:
 
 def _baskets(items: DataFrame, outcomes: DataFrame, shop_rate: float) -> DataFrame:
     """Per order: its size, and the return rates of its average line and its dearest category."""
-    portions = (
-        clean_items(items)
-        .groupBy("order_id", "category")
-        .agg(F.count("*").alias("lines"), F.round(F.sum(line_value()), 2).alias("value"))
-    )
     labels = outcomes.select("order_id", "is_past", "fold", "was_returned")
-    portions = materialize(splittable_join(portions, labels, ["order_id"]))
+
+    def labelled_portions(lane: Lane) -> DataFrame:
+        portions = (
+            lane.distinct(having(items, "item_id"))
+            .groupBy("order_id", "category")
+            .agg(F.count("*").alias("lines"), F.round(F.sum(line_value()), 2).alias("value"))
+        )
+        return lane.join(portions, lane.own(labels))
+
+    portions = materialize(per_key("order_id", [items], labelled_portions))
     return (
         _with_past_rate(portions, "category", shop_rate)
         .groupBy("order_id")

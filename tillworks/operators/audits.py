@@ -9,8 +9,9 @@ from tillworks.functions.dates import date_form, parse_day
 from tillworks.functions.money import ONE_CENT, line_value, or_zero, settled
 from tillworks.functions.text import lower_case
 from tillworks.operators import entities
-from tillworks.operators.cleaning import clean_items, having, respell
+from tillworks.operators.cleaning import having, respell
 from tillworks.operators.joins import splittable_join, stack, with_match
+from tillworks.operators.lanes import Lane, per_key
 from tillworks.sources.schemas import Feed
 from tillworks.storage.scratch import materialize
 
@@ -65,15 +66,18 @@ def conflicting_keys(raw: DataFrame, feed: Feed) -> DataFrame:
         partly_null = F.count(column).between(1, F.count("*") - 1)
         return partly_null | (F.min(column) != F.max(column))
 
-    versions = respell(having(raw, feed.key), feed).distinct()
-    # Comparing text makes Spark sort the groups, so the many single versions are set aside first.
-    repeated = versions.groupBy(feed.key).count().where(F.col("count") > 1)
     differing = F.concat_ws(",", *(F.when(differs(name), name) for name in feed.columns[1:]))
-    return (
-        with_match(versions, repeated, [feed.key])
-        .groupBy(F.col(feed.key).alias("key_value"))
-        .agg(F.count("*").alias("version_count"), differing.alias("differing_columns"))
-    )
+
+    def compare_versions(lane: Lane) -> DataFrame:
+        versions = lane.with_totals(lane.distinct(respell(raw, feed)), versions=F.count("*"))
+        # Comparing the columns is slow, so the many keys with one version are set aside first.
+        return (
+            versions.where(F.col("versions") > 1)
+            .groupBy(F.col(feed.key).alias("key_value"))
+            .agg(F.count("*").alias("version_count"), differing.alias("differing_columns"))
+        )
+
+    return per_key(feed.key, [raw], compare_versions)
 
 
 def column_profile(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -118,17 +122,20 @@ def column_profile(raw: DataFrame, feed: Feed) -> DataFrame:
 def unreconciled_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders whose stated total is a cent or more away from the sum of their item lines."""
     stated = having(entities.placed_orders(orders), "total_amount")
-    stated = stated.select("order_id", "total_amount").distinct()
-    lines = (
-        clean_items(items)
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if(line_value().isNull()).alias("unpriced"),
-            F.sum(line_value()).alias("value"),
+
+    def with_lines(lane: Lane) -> DataFrame:
+        lines = (
+            lane.distinct(having(items, "item_id"))
+            .groupBy("order_id")
+            .agg(
+                F.count("*").alias("lines"),
+                F.count_if(line_value().isNull()).alias("unpriced"),
+                F.sum(line_value()).alias("value"),
+            )
         )
-    )
-    compared = splittable_join(stated, lines, ["order_id"], "left").select(
+        return lane.join(lane.distinct(stated.select("order_id", "total_amount")), lines, "left")
+
+    compared = per_key("order_id", [orders, items], with_lines).select(
         "order_id",
         "total_amount",
         or_zero("lines").alias("item_count"),

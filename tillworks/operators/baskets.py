@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.cleaning import having
 from tillworks.operators.graphs import page_rank
 from tillworks.operators.joins import splittable_join, stack, with_match, without_match
+from tillworks.operators.lanes import per_key
 from tillworks.operators.ordering import first_rows
 from tillworks.storage.scratch import materialize
 
@@ -23,7 +24,8 @@ _PAIR = ["product_a", "product_b"]
 
 def basket_lines(items: DataFrame) -> DataFrame:
     """Each distinct order and product of the raw items, stored for the several passes over it."""
-    return materialize(having(items, "item_id", *_LINE).select(*_LINE).distinct())
+    lines = having(items, "item_id", *_LINE).select(*_LINE)
+    return materialize(per_key("order_id", [items], lambda lane: lane.distinct(lines)))
 
 
 def product_pairs(lines: DataFrame, min_orders: int) -> DataFrame:

@@ -4,7 +4,7 @@ Repeats are judged on the raw values, before anything is respelled. Two deliveri
 only in the spelling of a date were sent as different rows, and both stay.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import iso_date
@@ -22,9 +22,15 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def is_identified(feed: Feed) -> Column:
+    """Whether a row of the feed has its key. An order also needs its customer."""
+    has_key = F.col(feed.key).isNotNull()
+    return has_key & F.col("customer_id").isNotNull() if feed is ORDERS else has_key
+
+
 def identified(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that have their key. An order also needs its customer."""
-    return having(rows, feed.key, "customer_id") if feed is ORDERS else having(rows, feed.key)
+    """The rows for which `is_identified` holds."""
+    return rows.where(is_identified(feed))
 
 
 def respell(rows: DataFrame, feed: Feed) -> DataFrame:

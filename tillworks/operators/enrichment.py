@@ -1,5 +1,6 @@
 """Join orders to their customers and items, and account for the rows that do not join."""
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,50 +9,91 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import iso_date
 from tillworks.functions.money import net_amount, or_zero, settled
 from tillworks.operators import entities
-from tillworks.operators.cleaning import clean_customers, clean_items, clean_orders, having
+from tillworks.operators.cleaning import (
+    clean_customers,
+    clean_items,
+    having,
+    identified,
+    standardise,
+)
 from tillworks.operators.joins import (
     flag_match,
     splittable_join,
+    stack,
     with_match,
     within_range_of,
     without_match,
 )
-from tillworks.sources.schemas import ENRICHED_ORDERS
+from tillworks.operators.lanes import HotLane, Lane, lanes_for, per_key
+from tillworks.sources.schemas import CUSTOMERS, ENRICHED_ORDERS, ORDER_ITEMS, ORDERS
 
 WEIGHT = "enriched_rows"
 
 
-class Sales(NamedTuple):
-    """The three clean tables that the enriched layer is made of."""
+class SalesPart(NamedTuple):
+    """The clean orders and items that take one lane."""
 
+    lane: Lane
     orders: DataFrame
-    customers: DataFrame
     items: DataFrame
 
+    @classmethod
+    def from_raw(cls, lane: Lane, orders: DataFrame, items: DataFrame) -> "SalesPart":
+        orders = standardise(lane.distinct(identified(orders, ORDERS)), ORDERS)
+        return cls(lane, orders, lane.distinct(identified(items, ORDER_ITEMS)))
+
+
+class Sales(NamedTuple):
+    """The clean rows that the enriched layer is made of. Each constructor takes raw rows."""
+
+    customers: DataFrame
+    parts: Sequence[SalesPart]
+
     @classmethod
     def from_raw(cls, orders: DataFrame, customers: DataFrame, items: DataFrame) -> "Sales":
-        return cls(clean_orders(orders), clean_customers(customers), clean_items(items))
+        """All sales. Orders and items lose their repeats in the shuffle that joins them."""
+        lanes = lanes_for("order_id", [orders, items])
+        parts = [SalesPart.from_raw(lane, orders, items) for lane in lanes]
+        return cls(clean_customers(customers), parts)
 
     @classmethod
     def named_by(
         cls, rows: DataFrame, orders: DataFrame, customers: DataFrame, items: DataFrame
     ) -> "Sales":
-        """The sales of the orders that ``rows`` name, such as the returned ones, from raw tables.
+        """The sales of the orders that ``rows`` name, such as the returned ones.
 
         Narrowing comes first, so the other orders and their items are never deduplicated.
         """
-        orders, items = (with_match(table, rows, ["order_id"]) for table in (orders, items))
-        return cls.from_raw(orders, customers, items)
+        parts = [
+            SalesPart.from_raw(lane, lane.matching(orders, rows), lane.matching(items, rows))
+            for lane in lanes_for("order_id", [orders, items])
+        ]
+        return cls(clean_customers(customers), parts)
 
     @classmethod
     def around(cls, orders: DataFrame, customers: DataFrame, items: DataFrame) -> "Sales":
-        """The sales of a batch of clean orders, from the whole raw customers and items.
+        """The sales of a stored batch of orders, from the whole tables of customers and items.
 
         The large tables are narrowed to the batch first, so only its own rows are cleaned.
         """
-        own_items = with_match(within_range_of(items, orders, "order_id"), orders, ["order_id"])
-        own_customers = with_match(customers, orders, ["customer_id"])
-        return cls(orders, clean_customers(own_customers), clean_items(own_items))
+        items = within_range_of(items, orders, "order_id")
+        parts = [
+            SalesPart.from_raw(lane, orders, lane.matching(items, orders))
+            for lane in lanes_for("order_id", [orders, items])
+        ]
+        return cls(clean_customers(with_match(customers, orders, ["customer_id"])), parts)
+
+    @classmethod
+    def as_given(cls, orders: DataFrame, customers: DataFrame, items: DataFrame) -> "Sales":
+        """All sales, with no search for repeats: they are gone already, or change no result."""
+        lane = HotLane("order_id", F.lit(True))
+        part = SalesPart(lane, standardise(orders, ORDERS), standardise(items, ORDER_ITEMS))
+        return cls(standardise(customers, CUSTOMERS), [part])
+
+    def with_orders(self, change: Callable[[DataFrame], DataFrame]) -> "Sales":
+        """The same sales, with a change applied to the orders of each lane."""
+        parts = [part._replace(orders=change(part.orders)) for part in self.parts]
+        return self._replace(parts=parts)
 
 
 def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -61,8 +103,10 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def enrich(sales: Sales) -> DataFrame:
     """One row per order item, with its order, its customer and the whole order's net amount."""
-    orders = orders_with_customers(sales.orders, sales.customers)
-    rows = splittable_join(orders.withColumn("net_amount", net_amount()), sales.items, ["order_id"])
+    rows = stack(
+        lane.join(orders_with_customers(orders, sales.customers), items)
+        for lane, orders, items in sales.parts
+    ).withColumn("net_amount", net_amount())
     standard = ENRICHED_ORDERS.fieldNames()
     return rows.select(*standard, *(name for name in rows.columns if name not in standard))
 
@@ -78,9 +122,11 @@ def tally(sales: Sales, *columns: str) -> DataFrame:
         kept = [name for name in rows.columns if name == key or name in columns]
         return rows.groupBy(*kept).agg(F.count("*").alias(count))
 
-    rows = sales.orders.withColumn("net_amount", net_amount())
+    rows = stack(
+        lane.join(orders, counted(items, "order_id", "lines"))
+        for lane, orders, items in sales.parts
+    ).withColumn("net_amount", net_amount())
     rows = orders_with_customers(rows, counted(sales.customers, "customer_id", "accounts"))
-    rows = splittable_join(rows, counted(sales.items, "order_id", "lines"), ["order_id"])
     return rows.select(*columns, (F.col("accounts") * F.col("lines")).alias(WEIGHT))
 
 
@@ -97,11 +143,21 @@ def weight(enriched: DataFrame) -> Column:
 
 
 def orphaned_items(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The clean items that belong to no order with a customer; ``orders`` may be raw or clean."""
-    orphans = without_match(items, having(orders, "customer_id"), ["order_id"])
+    """The clean items that belong to no order with a customer. Only these are deduplicated."""
+    orphans = clean_items(without_match(items, having(orders, "customer_id"), ["order_id"]))
     return orphans.select("order_id", *(name for name in items.columns if name != "order_id"))
 
 
+def item_counts(items: DataFrame) -> DataFrame:
+    """Each order's ``item_count``: its distinct rows among the items that have an id."""
+
+    def count(lane: Lane) -> DataFrame:
+        own = lane.distinct(identified(items, ORDER_ITEMS))
+        return own.groupBy("order_id").agg(F.count("*").alias("item_count"))
+
+    return per_key("order_id", [items], count)
+
+
 def dropped_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """The distinct raw orders that give no enriched row, each with the first reason why."""
     rows = flag_match(orders.distinct(), customers, ["customer_id"], "has_customer")
@@ -125,12 +181,8 @@ def order_facts(
     orders: DataFrame, customers: DataFrame, items: DataFrame, returns: DataFrame
 ) -> DataFrame:
     """Exactly one row per order from the raw sources, so that a sum counts each order once."""
-    item_counts = (
-        having(items, "item_id", "order_id")
-        .groupBy("order_id")
-        .agg(F.count_distinct("item_id").alias("item_count"))
-    )
-    facts = entities.latest_orders(orders).join(item_counts, "order_id", "left")
+    sizes = item_counts(items.select("order_id", "item_id"))
+    facts = entities.latest_orders(orders).join(sizes, "order_id", "left")
     facts = facts.join(entities.refunds_per_order(returns), "order_id", "left")
     facts = splittable_join(facts, entities.customer_profiles(customers), ["customer_id"], "left")
     return facts.select(

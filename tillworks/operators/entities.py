@@ -17,14 +17,15 @@ def placed_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def version_rows(orders: DataFrame) -> DataFrame:
+    """The `placed_orders` in the columns that tell versions apart; status makes no version."""
+    columns = "order_id", "customer_id", "day", "total_amount", "discount_pct"
+    return placed_orders(orders).select(*columns)
+
+
 def order_versions(orders: DataFrame) -> DataFrame:
-    """Each order once per version of its customer, day and amounts; status makes no version."""
-    return (
-        placed_orders(orders)
-        .select("order_id", "customer_id", "day", "total_amount", "discount_pct")
-        .distinct()
-        .withColumn("net_amount", net_amount())
-    )
+    """Each order once per version of its customer, day and amounts."""
+    return version_rows(orders).distinct().withColumn("net_amount", net_amount())
 
 
 def latest_orders(orders: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import months_apart, year_month
 from tillworks.functions.money import finite, net_amount, or_zero, settled
 from tillworks.operators import changes, entities
-from tillworks.operators.cleaning import clean_customers, clean_items, clean_orders, having, respell
+from tillworks.operators.cleaning import clean_customers, clean_orders, having, respell
+from tillworks.operators.enrichment import item_counts
 from tillworks.operators.joins import flag_match, splittable_join, stack
 from tillworks.sources.schemas import ORDERS
 from tillworks.storage.scratch import materialize
@@ -28,15 +29,12 @@ def revenue_bridge(orders: DataFrame, customers: DataFrame, items: DataFrame) ->
     customer and for each further item.
     """
     rows = respell(orders.groupBy(*ORDERS.columns).agg(F.count("*").alias("copies")), ORDERS)
-    for table, key, count in (
-        (clean_customers(customers), "customer_id", "accounts"),
-        (clean_items(items), "order_id", "lines"),
-    ):
-        counts = table.groupBy(key).agg(F.count("*").alias(count))
-        rows = splittable_join(rows, counts, [key], "left")
+    account_counts = clean_customers(customers).groupBy("customer_id").count()
+    rows = splittable_join(rows, account_counts, ["customer_id"], "left")
+    rows = splittable_join(rows, item_counts(items), ["order_id"], "left")
 
     has_ids = F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
-    copies, accounts, lines = map(F.col, ["copies", "accounts", "lines"])
+    copies, accounts, lines = map(F.col, ["copies", "count", "item_count"])
     times_counted = {
         "delivered": copies,
         "repeats": 1 - copies,

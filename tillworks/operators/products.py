@@ -6,17 +6,22 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import year_month
 from tillworks.functions.money import is_priced, line_value, or_zero, settled
 from tillworks.operators import entities
-from tillworks.operators.cleaning import clean_items, having
-from tillworks.operators.joins import flag_match, null_safe_join, splittable_join, with_match
+from tillworks.operators.cleaning import having
+from tillworks.operators.joins import null_safe_join
+from tillworks.operators.lanes import Lane, per_key
 from tillworks.operators.ordering import first_rows, running_totals
 from tillworks.storage.scratch import materialize
 
 
 def revenue_pareto(orders: DataFrame, items: DataFrame) -> DataFrame:
     """All products by item revenue, each with the share that it and the better ones bring in."""
-    priced = clean_items(having(items, "product_id").where(is_priced()))
+    priced = having(items, "item_id", "product_id").where(is_priced())
+
+    def ordered(lane: Lane) -> DataFrame:
+        return lane.matching(lane.distinct(priced), entities.placed_orders(orders))
+
     revenue = (
-        with_match(priced, entities.placed_orders(orders), ["order_id"])
+        per_key("order_id", [items], ordered)
         .groupBy("product_id")
         .agg(settled(F.sum(line_value())).alias("revenue"))
     )
@@ -37,9 +42,13 @@ def revenue_pareto(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def monthly_best_sellers(orders: DataFrame, items: DataFrame, count: int) -> DataFrame:
     """Each category's best-selling products per month, with their units in the month before."""
-    sold = clean_items(having(items, "product_id").where(F.col("quantity") > 0))
+    sold = having(items, "item_id", "product_id").where(F.col("quantity") > 0)
+
+    def dated(lane: Lane) -> DataFrame:
+        return lane.join(lane.distinct(sold), lane.own(entities.order_days(orders)))
+
     units = materialize(
-        splittable_join(sold, entities.order_days(orders), ["order_id"])
+        per_key("order_id", [items], dated)
         .groupBy(F.trunc("day", "month").alias("month"), "category", "product_id")
         .agg(F.sum("quantity").alias("units"))
     )
@@ -62,11 +71,15 @@ def product_return_rates(orders: DataFrame, items: DataFrame, returns: DataFrame
 
     A return names an order and not an item, so it counts for all products of that order.
     """
+    returned = having(returns, "return_id").select("order_id", F.lit(True).alias("returned"))
     order_ids = entities.placed_orders(orders).select("order_id").distinct()
-    outcomes = flag_match(order_ids, having(returns, "return_id"), ["order_id"], "returned")
-    lines = having(items, "item_id", "product_id").select("category", "product_id", "order_id")
-    lines = materialize(splittable_join(lines.distinct(), outcomes, ["order_id"]))
+    outcomes = order_ids.join(returned.distinct(), "order_id", "left")
+    listed = having(items, "item_id", "product_id").select("category", "product_id", "order_id")
+
+    def with_outcome(lane: Lane) -> DataFrame:
+        return lane.join(lane.distinct(listed), lane.own(outcomes))
 
+    lines = per_key("order_id", [items], with_outcome)
     rate = F.count_if("returned") / F.count("*")
     products = lines.groupBy("category", "product_id").agg(
         F.count("*").alias("order_count"),

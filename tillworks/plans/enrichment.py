@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import publish
 from tillworks.operators import enrichment
-from tillworks.operators.cleaning import clean_customers, clean_items, clean_orders
+from tillworks.operators.cleaning import clean_customers, clean_orders
 from tillworks.plans.inputs import load_sales
 from tillworks.sources.tables import Tables
 from tillworks.storage.scratch import scratch_path
@@ -28,7 +28,7 @@ def orphaned_order_items(
     """Write the items that belong to no clean order to an output of their own."""
     tables = Tables(spark, data_dir)
     path = f"{output_dir or scratch_path(spark, 'orphans')}/orphaned_order_items"
-    return publish.publish_orphans(clean_items(tables.items), tables.orders, path)
+    return publish.publish_orphans(tables.items, tables.orders, path)
 
 
 def dropped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +49,8 @@ def publish_enriched_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the enriched rows by year and month, and report what each partition holds."""
-    table = publish.enriched_table(spark, output_dir or scratch_path(spark, "publish"))
-    table.overwrite(enriched_orders(spark, data_dir))
-    return publish.partition_summary(table)
+    folder = output_dir or scratch_path(spark, "publish")
+    return publish.partition_summary(publish.publish_enriched(load_sales(spark, data_dir), folder))
 
 
 def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.enrichment import Sales
+from tillworks.operators.enrichment import Sales, tally
 from tillworks.sources.tables import Tables
 
 # The day after the order history ends. Plans that look back from a day take another as an argument.
@@ -12,5 +12,16 @@ REPORTING_DAY = date(2026, 7, 1)
 
 
 def load_sales(spark: SparkSession, data_dir: str) -> Sales:
+    """The clean orders, customers and items of a folder."""
     tables = Tables(spark, data_dir)
     return Sales.from_raw(tables.orders, tables.customers, tables.items)
+
+
+def enriched_values(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The values that occur together in the enriched rows, each at least once.
+
+    A report on distinct values needs no more, and so reads and shuffles only its own columns.
+    """
+    tables = Tables(spark, data_dir)
+    sales = Sales.as_given(tables.orders, tables.customers, tables.items)
+    return tally(sales, *columns).select(*columns)

@@ -6,7 +6,7 @@ from tillworks.jobs import publish
 from tillworks.operators import returns
 from tillworks.operators.cleaning import clean_returns
 from tillworks.operators.enrichment import Sales, enrich, tally
-from tillworks.plans.inputs import load_sales
+from tillworks.plans.inputs import enriched_values
 from tillworks.sources.tables import Tables
 from tillworks.storage.scratch import scratch_path
 
@@ -25,14 +25,13 @@ def unmatched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned item rows and the fraction with excess refunds, by category and tier."""
-    tables = Tables(spark, data_dir)
-    enriched = tally(_returned_sales(tables), "order_id", "category", "customer_tier", "net_amount")
-    return returns.return_rates(clean_returns(tables.returns), enriched)
+    flagged = _tally_returns(Tables(spark, data_dir), "category", "customer_tier", "net_amount")
+    return returns.return_rates(flagged)
 
 
 def return_rates_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct returns per distinct order, by category and tier."""
-    enriched = tally(load_sales(spark, data_dir), "order_id", "category", "customer_tier")
+    enriched = enriched_values(spark, data_dir, "order_id", "category", "customer_tier")
     return returns.return_rates_by_order(Tables(spark, data_dir).returns, enriched)
 
 
@@ -40,15 +39,13 @@ def top_refund_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the ten customers with the largest refunds, counted per item row, as one CSV file."""
-    tables = Tables(spark, data_dir)
-    enriched = tally(_returned_sales(tables), "order_id", "customer_id")
     path = f"{output_dir or scratch_path(spark, 'refunds')}/top_refund_customers"
-    return publish.publish_top_refunds(clean_returns(tables.returns), enriched, path)
+    return publish.publish_top_refunds(_tally_returns(Tables(spark, data_dir), "customer_id"), path)
 
 
 def top_refund_customers_by_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the largest refunds, counting each return once."""
-    enriched = tally(load_sales(spark, data_dir), "order_id", "customer_id")
+    enriched = enriched_values(spark, data_dir, "order_id", "customer_id")
     totals = returns.refund_totals_by_return(Tables(spark, data_dir).returns, enriched)
     return returns.top_refund_customers(totals)
 
@@ -65,5 +62,10 @@ def return_delay_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.return_delays(tables.returns, tables.orders)
 
 
+def _tally_returns(tables: Tables, *columns: str) -> DataFrame:
+    enriched = tally(_returned_sales(tables), "order_id", *columns)
+    return returns.tally_returns(clean_returns(tables.returns), enriched, *columns)
+
+
 def _returned_sales(tables: Tables) -> Sales:
     return Sales.named_by(tables.returns, tables.orders, tables.customers, tables.items)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import net_amount
-from tillworks.operators.cleaning import clean_customers, having, identified, standardise
+from tillworks.operators.cleaning import having, identified
 from tillworks.operators.enrichment import Sales, enrich
 from tillworks.operators.joins import splittable_join, stack, within_range_of
 from tillworks.operators.returns import exceeds_order
@@ -71,7 +71,7 @@ class EnrichedOrders(_OrderMatcher):
         """``orders`` and ``items`` are raw streams; ``customers`` is the fixed raw table."""
 
         def join(orders: DataFrame, items: DataFrame) -> DataFrame:
-            return enrich(Sales(standardise(orders, ORDERS), clean_customers(customers), items))
+            return enrich(Sales.as_given(orders, customers.distinct(), items))
 
         def write(rows: DataFrame, batch_id: int) -> None:
             self._table(batch_id).overwrite_partitions(rows)

@@ -10,7 +10,7 @@ from tillworks.functions.dates import parse_day
 from tillworks.functions.money import net_amount
 from tillworks.operators import returns as refunds
 from tillworks.operators import revenue
-from tillworks.operators.cleaning import identified, standardise
+from tillworks.operators.cleaning import identified
 from tillworks.operators.enrichment import Sales, tally
 from tillworks.operators.joins import within_range_of
 from tillworks.sources import schemas
@@ -57,7 +57,7 @@ class CategoryRevenueShare(_Report):
         """``orders`` is a raw stream; ``customers`` and ``items`` are the fixed raw tables."""
 
         def handle(arrivals: DataFrame, batch_id: int) -> None:
-            sales = Sales.around(self._hold(standardise(arrivals, ORDERS)), customers, items)
+            sales = Sales.around(self._hold(arrivals), customers, items)
             added = revenue.category_revenue(tally(sales, "order_date", "category", "net_amount"))
             totals = self._add(added, ["year_month", "category"], batch_id)
             write_table(revenue.revenue_shares(totals), self.path)
@@ -86,7 +86,8 @@ class TopRefundCustomers(_Report):
             arrivals = self._hold(arrivals)
             near = partial(within_range_of, others=arrivals, key="order_id")
             sales = Sales.named_by(arrivals, near(orders), customers, near(items))
-            added = refunds.refund_totals(arrivals, tally(sales, "order_id", "customer_id"))
+            enriched = tally(sales, "order_id", "customer_id")
+            added = refunds.refund_totals(refunds.tally_returns(arrivals, enriched, "customer_id"))
             totals = self._add(added, ["customer_id"], batch_id)
             write_summary(refunds.top_refund_customers(totals), self.path)
 

@@ -8,7 +8,7 @@ from tillworks.jobs.order_changes import orders_table
 from tillworks.operators import changes
 from tillworks.operators.cleaning import having
 from tillworks.operators.joins import stack, with_match
-from tillworks.operators.rolling import LOOKBACK_DAYS, ROLLING_COUNT, customer_frame
+from tillworks.operators.rolling import CUSTOMER_DAY, LOOKBACK_DAYS, ROLLING_COUNT, customer_frame
 from tillworks.sources.schemas import LONG, TEXT, schema_of
 from tillworks.storage.partitioned import PartitionedTable, by_month
 from tillworks.streaming.job import StreamJob, first_arrivals
@@ -16,7 +16,6 @@ from tillworks.streaming.job import StreamJob, first_arrivals
 DAILY_ORDER_COUNTS = schema_of(
     customer_id=TEXT, order_date=TEXT, day_order_count=LONG, rolling_7d_order_count=LONG
 )
-_CUSTOMER_DAY = ["customer_id", "order_date"]
 
 
 class CurrentOrders(StreamJob):
@@ -59,12 +58,12 @@ class RollingOrderCounts(StreamJob):
         return self._table.rows()
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        added = self._hold(arrivals.groupBy(*_CUSTOMER_DAY).agg(F.count("*").alias("added")))
+        added = self._hold(arrivals.groupBy(*CUSTOMER_DAY).agg(F.count("*").alias("added")))
         if self._table.recover() == batch_id:
             return
         days = (
             stack([self._stored_near(added), added])
-            .groupBy(*_CUSTOMER_DAY)
+            .groupBy(*CUSTOMER_DAY)
             .agg(
                 F.sum(F.coalesce("day_order_count", "added")).alias("day_order_count"),
                 F.sum("added").alias("added"),
@@ -75,7 +74,7 @@ class RollingOrderCounts(StreamJob):
             "added": F.sum("added").over(customer_frame()),
         }
         revised = self._hold(having(days.withColumns(in_frame), "added"), "revised")
-        self._table.replace_keys(revised.select(*_CUSTOMER_DAY), revised, batch_id)
+        self._table.replace_keys(revised.select(*CUSTOMER_DAY), revised, batch_id)
 
     def _stored_near(self, added: DataFrame) -> DataFrame:
         """The stored days of the same customers, in the months within a frame of an added day."""
