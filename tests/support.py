@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -87,6 +88,14 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(zip(*columns), key=_sort_key)
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan after a run, with the changes that adaptive execution has made."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order. Doubles may differ by the noise of adding in another order."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

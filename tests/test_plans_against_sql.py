@@ -1,10 +1,12 @@
 """Each plan that SQL can state gives DuckDB's result, on sample, odd and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows
+from tillworks.operators import lanes
 from tillworks.plans import catalog
 
 STATED = [name for name in catalog.plans() if catalog.has_sql(name)]
@@ -13,7 +15,21 @@ SHOPS = ["medium_shop", "odd_shop", "nan_shop", "empty_shop"]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
+def hot_lanes_in_the_nan_shop(nan_shop):
+    """No key of a tiny shop is hot. In one of them some are declared so, to run both lanes."""
+    measured = lanes.hot_keys
+    declared = [f"{letter}{number}" for letter in "OICR" for number in range(0, 90, 3)]
+
+    def hot_keys(key, tables):
+        is_nan_shop = any(nan_shop in file for table in tables for file in table.inputFiles())
+        return declared if is_nan_shop else measured(key, tables)
+
+    with mock.patch.object(lanes, "hot_keys", hot_keys):
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, hot_lanes_in_the_nan_shop):
     """Start the selected comparisons a few at a time; one small query alone leaves cores idle."""
 
     def compare(data_dir, name):

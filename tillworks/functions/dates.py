@@ -15,14 +15,15 @@ DAY_FIRST_SHAPE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 def parse_day(column: str) -> Column:
     """The day that the text names, or null unless it is a real day in an accepted spelling."""
     text = F.col(column)
-    year_first = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    iso = F.when(text.rlike(ISO_SHAPE), text).when(text.rlike(DAY_FIRST_SHAPE), year_first)
+    iso = F.when(text.rlike(ISO_SHAPE), text).when(text.rlike(DAY_FIRST_SHAPE), _year_first(text))
     return iso.try_cast("date")
 
 
 def iso_date(column: str) -> Column:
     """The text respelled as ``yyyy-MM-dd``, or null where `parse_day` finds no day."""
-    return parse_day(column).cast("string")
+    text = F.col(column)
+    respelled = F.when(text.contains("/"), _year_first(text)).otherwise(text)
+    return F.when(parse_day(column).isNotNull(), respelled)
 
 
 def date_form(column: str) -> Column:
@@ -44,3 +45,7 @@ def year_month(column: str) -> Column:
 def months_apart(earlier: str, later: str) -> Column:
     """The number of calendar months from one date's month to another's."""
     return 12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)
+
+
+def _year_first(day_first: Column) -> Column:
+    return F.concat_ws("-", day_first.substr(7, 4), day_first.substr(4, 2), day_first.substr(1, 2))

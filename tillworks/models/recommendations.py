@@ -9,73 +9,70 @@ same result as scoring every product for every customer.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.money import or_zero
 from tillworks.operators import entities
 from tillworks.operators.cleaning import having
-from tillworks.operators.joins import splittable_join
+from tillworks.operators.joins import splittable_join, stack
 from tillworks.operators.ordering import first_rows, running_totals
 from tillworks.storage.scratch import materialize
 
 # A customer's taste starts from the shop's, as if they had bought this many products at random.
 PRIOR_PURCHASES = 10
 
-_EVERYTHING = "everything"
+_PURCHASE = ["customer_id", "product_id"]
+# Shelves are numbered by the hash of their category, and this one holds all products.
+_EVERYTHING = 0
 _PLACES_PER_ROW = 1024
 
 
 def purchases_before(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
-    """Who bought which product, and under which category, before ``cutoff``."""
+    """Each customer and product bought before ``cutoff`` once, with a number for its category."""
     placed = entities.placed_orders(orders).where(F.col("day") < cutoff)
     buyers = placed.select("order_id", "customer_id").distinct()
     bought = splittable_join(having(items, "item_id", "product_id"), buyers, ["order_id"])
-    return bought.select("customer_id", "product_id", "category").distinct()
+    return bought.groupBy(*_PURCHASE).agg(F.min(F.xxhash64("category")).alias("category"))
 
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
-    """Each buyer's ``count`` best products among those that they have not bought, best first."""
+    """Each buyer's ``count`` best products among those that they have not bought, best first.
+
+    ``purchases`` has one row per ``customer_id`` and ``product_id``, with a ``category``.
+    """
     purchases = materialize(purchases)
-    purchase = ["customer_id", "product_id"]
-    bought = purchases.select(*purchase).distinct()
     shelves = materialize(_shelves(purchases))
-    purchase_count = shelves.agg(F.max("shelf_buyers")).first()[0] or 1
-
-    tastes = (
-        splittable_join(bought, shelves, ["product_id"])
-        .groupBy("customer_id", "shelf", "shelf_buyers")
-        .agg(F.count("*").alias("owned"))
-    )
-    own_interest = F.when(F.col("shelf") != _EVERYTHING, F.col("owned") / F.col("shelf_buyers"))
-    tastes = tastes.select(
-        "customer_id",
-        "shelf",
-        (own_interest.otherwise(0) + PRIOR_PURCHASES / purchase_count).alias("interest"),
-        (F.col("owned") + count).alias("depth"),
-    )
-    candidates = (
-        splittable_join(_front_places(tastes), shelves, ["shelf", "place"])
-        .groupBy(*purchase)
-        .agg(F.max(F.col("interest") * F.col("buyers")).alias("score"))
-        .join(bought, purchase, "anti")
+    score = F.col("interest") * F.col("buyers")
+
+    # Every shelf offers enough new products down to its depth, so none that scores less is needed.
+    depths = shelves.select("shelf", F.col("place").alias("depth"), "buyers")
+    tastes = splittable_join(_tastes(purchases, shelves, count), depths, ["shelf", "depth"], "left")
+    needed = or_zero(F.max(score).over(Window.partitionBy("customer_id")))
+    tastes = tastes.withColumn("needed", needed).drop("buyers")
+
+    candidates = splittable_join(_front_places(tastes), shelves, ["shelf", "place"])
+    candidates = candidates.where(score >= F.col("needed")).select(*_PURCHASE, score.alias("score"))
+    new_products = (
+        stack([candidates, purchases.select(*_PURCHASE)])
+        .groupBy(*_PURCHASE)
+        .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
+        .where("is_new")
     )
     best_first = [F.desc("score"), "product_id"]
-    best = first_rows(candidates, ["customer_id"], best_first, count, "rec_rank")
+    best = first_rows(new_products, ["customer_id"], best_first, count, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id")
 
 
 def _shelves(purchases: DataFrame) -> DataFrame:
     """Each product's place by number of buyers, in its usual category and among all products."""
-    label = F.concat(F.lit("category:"), F.ifnull("category", F.lit("")))
-    categories = (
-        purchases.groupBy("product_id", label.alias("label"))
+    usual_shelf = F.max(F.struct("count", "shelf"))["shelf"]
+    shelved = (
+        purchases.groupBy("product_id", F.xxhash64("category").alias("shelf"))
         .count()
         .groupBy("product_id")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("label"))
-    )
-    buyers = purchases.groupBy("product_id").agg(F.count_distinct("customer_id").alias("buyers"))
-    shelved = buyers.join(categories, "product_id").select(
-        "product_id", "buyers", F.explode(F.array("label", F.lit(_EVERYTHING))).alias("shelf")
+        .agg(F.sum("count").alias("buyers"), usual_shelf.alias("shelf"))
+        .withColumn("shelf", F.explode(F.array("shelf", F.lit(_EVERYTHING))))
     )
     amounts = {"products": F.lit(1), "buyers": F.col("buyers")}
     return running_totals(shelved, ["shelf"], [F.desc("buyers"), "product_id"], amounts).select(
@@ -85,6 +82,18 @@ def _shelves(purchases: DataFrame) -> DataFrame:
     )
 
 
+def _tastes(purchases: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """A customer's ``interest`` in a shelf, and a ``depth`` that holds ``count`` new products."""
+    owned = F.count("*")
+    own_interest = F.when(F.col("shelf") != _EVERYTHING, owned / F.col("shelf_buyers"))
+    interest = own_interest.otherwise(0) + PRIOR_PURCHASES / max(purchases.count(), 1)
+    return (
+        splittable_join(purchases, shelves, ["product_id"])
+        .groupBy("customer_id", "shelf", "shelf_buyers")
+        .agg(interest.alias("interest"), (owned + count).alias("depth"))
+    )
+
+
 def _front_places(tastes: DataFrame) -> DataFrame:
     """Each row once per ``place`` up to its ``depth``, deep enough to pass all that is owned.
 

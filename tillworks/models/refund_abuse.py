@@ -7,8 +7,8 @@ its peers: orders of the same tier, main category and price band. A score is no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import ONE_CENT, finite, line_value, or_zero, settled
-from tillworks.operators.cleaning import having
+from tillworks.functions.money import ONE_CENT, finite, or_zero, settled
+from tillworks.operators import entities
 from tillworks.operators.joins import null_safe_join
 from tillworks.storage.scratch import materialize
 
@@ -27,7 +27,7 @@ def score_customers(order_facts: DataFrame, items: DataFrame) -> DataFrame:
     orders = materialize(_signals(order_facts, items))
     peers = orders.groupBy(*_PEERS).agg(*(F.avg(name).alias(f"{name}_rate") for name in SIGNALS))
     customers = (
-        null_safe_join(orders, peers, _PEERS)
+        null_safe_join(orders, materialize(peers), _PEERS)
         .groupBy("customer_id", "country", "customer_tier")
         .agg(
             F.count("*").alias("order_count"),
@@ -53,17 +53,11 @@ def score_customers(order_facts: DataFrame, items: DataFrame) -> DataFrame:
 
 def _signals(order_facts: DataFrame, items: DataFrame) -> DataFrame:
     """Each order's peer group, and a 1 or 0 for each signal."""
-    dearest_line = F.max(F.struct(line_value(), "category"))
-    categories = (
-        having(items, "item_id")
-        .groupBy("order_id")
-        .agg(dearest_line["category"].alias("main_category"))
-    )
     returned = F.col("return_count") > 0
     # An order with a negative total is a fault in the data and not the customer's doing.
     balance = settled(finite(F.col("refund_total") - F.abs("net_amount")))
     excess = F.when(returned & (balance >= ONE_CENT), balance)
-    return order_facts.join(categories, "order_id", "left").select(
+    return order_facts.join(entities.main_categories(items), "order_id", "left").select(
         "customer_id",
         "country",
         "customer_tier",

@@ -1,18 +1,20 @@
-"""The chance that an order comes back, from its value, discount, categories and customer."""
+"""The chance that an order comes back, from its value, discount, main category and customer."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import finite, line_value, or_zero
+from tillworks.concurrency import side_by_side
+from tillworks.functions.money import finite
 from tillworks.models.logistic import fit_probability
 from tillworks.operators import entities
 from tillworks.operators.cleaning import having
 from tillworks.operators.joins import flag_match, null_safe_join, splittable_join
-from tillworks.operators.lanes import Lane, per_key
 from tillworks.storage.scratch import materialize
 
+_RATED_KEYS = ("customer_id", "customer_tier", "main_category")
 _FOLDS = 5
 # A return rate starts from the shop's, as if this many orders had shown that.
 _PRIOR_ORDERS = 10
@@ -25,29 +27,28 @@ def score_orders(
 
     The returns of the scored orders only fill ``was_returned``; no feature sees them.
     """
-    outcomes = materialize(_outcomes(orders, customers, returns, cutoff))
+    outcomes = _outcomes(orders, customers, returns, cutoff)
+    outcomes = materialize(outcomes.join(entities.main_categories(items), "order_id", "left"))
     past = outcomes.where("is_past")
     known, returned = past.agg(F.count("*"), F.count_if("was_returned")).first()
     shop_rate = (returned + 1) / (known + 2)
 
-    described = _with_past_rate(outcomes, "customer_id", shop_rate)
-    described = _with_past_rate(described, "customer_tier", shop_rate)
-    baskets = _baskets(items, outcomes, shop_rate)
-    described = materialize(described.join(baskets, "order_id", "left"))
-
-    def log_odds(rate: str) -> Column:
-        filled = F.coalesce(rate, F.lit(shop_rate))
-        return F.log(filled / (1 - filled))
+    described = outcomes
+    learning = {key: partial(_past_odds, outcomes, key, shop_rate) for key in _RATED_KEYS}
+    for key, odds in side_by_side(orders.sparkSession, learning).items():
+        described = null_safe_join(described, odds, [key, "fold"])
 
+    value = F.coalesce(finite(F.col("total_amount")), finite(F.col("main_value")), F.lit(0))
     discount = F.col("discount_pct")
-    features = [
-        F.log1p(F.abs(or_zero(F.coalesce(finite(F.col("total_amount")), "basket_value")))),
-        F.when(discount.between(0, 99), discount).otherwise(0),
-        F.log1p(or_zero("lines")),
-        *map(log_odds, ["customer_id_rate", "customer_tier_rate", "mean_rate", "main_rate"]),
-    ]
-    probability = fit_probability(described.where("is_past"), features, "was_returned")
-    return described.where(~F.col("is_past")).select(
+    features = {
+        "log_value": F.log1p(F.abs(value)),
+        "discount": F.when(discount.between(0, 99), discount).otherwise(0),
+    }
+    names = [*features, *(f"{key}_odds" for key in _RATED_KEYS)]
+    examples = described.withColumns(features).select("order_id", "is_past", "was_returned", *names)
+    examples = materialize(examples)
+    probability = fit_probability(examples.where("is_past"), [*map(F.col, names)], "was_returned")
+    return examples.where(~F.col("is_past")).select(
         "order_id", probability.alias("return_probability"), "was_returned"
     )
 
@@ -70,44 +71,19 @@ def _outcomes(
     return rows.withColumns({"is_past": is_past, "fold": fold})
 
 
-def _with_past_rate(rows: DataFrame, key: str, shop_rate: float) -> DataFrame:
-    """Add ``<key>_rate``: how often past orders with the same key came back.
+def _past_odds(outcomes: DataFrame, key: str, shop_rate: float) -> DataFrame:
+    """Per key and fold, ``<key>_odds``: the log odds with which its past orders came back.
 
-    A past order's own fold is left out, or the model would learn to read its label from the rate.
+    A past order's own fold is left out, or the model would learn to read its label from the odds.
     """
-    folds = rows.groupBy(key, "fold").agg(
-        F.count_if("is_past").alias("orders"),
+    folds = outcomes.groupBy(key, "fold").agg(
         F.count_if(F.col("is_past") & F.col("was_returned")).alias("returned"),
+        F.count_if(F.col("is_past") & ~F.col("was_returned")).alias("kept"),
     )
 
-    def in_other_folds(count: str) -> Column:
-        return F.sum(count).over(Window.partitionBy(key)) - F.col(count)
-
-    returned = in_other_folds("returned") + _PRIOR_ORDERS * shop_rate
-    rate = returned / (in_other_folds("orders") + _PRIOR_ORDERS)
-    return null_safe_join(rows, folds.select(key, "fold", rate.alias(f"{key}_rate")), [key, "fold"])
-
-
-def _baskets(items: DataFrame, outcomes: DataFrame, shop_rate: float) -> DataFrame:
-    """Per order: its size, and the return rates of its average line and its dearest category."""
-    labels = outcomes.select("order_id", "is_past", "fold", "was_returned")
+    def in_other_folds(count: str, prior_share: float) -> Column:
+        everywhere = F.sum(count).over(Window.partitionBy(key))
+        return everywhere - F.col(count) + _PRIOR_ORDERS * prior_share
 
-    def labelled_portions(lane: Lane) -> DataFrame:
-        portions = (
-            lane.distinct(having(items, "item_id"))
-            .groupBy("order_id", "category")
-            .agg(F.count("*").alias("lines"), F.round(F.sum(line_value()), 2).alias("value"))
-        )
-        return lane.join(portions, lane.own(labels))
-
-    portions = materialize(per_key("order_id", [items], labelled_portions))
-    return (
-        _with_past_rate(portions, "category", shop_rate)
-        .groupBy("order_id")
-        .agg(
-            F.sum("lines").alias("lines"),
-            finite(F.sum("value")).alias("basket_value"),
-            (F.sum(F.col("category_rate") * F.col("lines")) / F.sum("lines")).alias("mean_rate"),
-            F.max(F.struct("value", "category_rate"))["category_rate"].alias("main_rate"),
-        )
-    )
+    odds = in_other_folds("returned", shop_rate) / in_other_folds("kept", 1 - shop_rate)
+    return materialize(folds.select(key, "fold", F.log(odds).alias(f"{key}_odds")))

@@ -38,24 +38,19 @@ def date_forms(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def duplicate_counts(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row that follows a feed's rows down to its keys: raw, distinct, respelled, keyed."""
-    copies = raw.groupBy(*feed.columns).agg(F.count("*").alias("rows"))
-    versions = (
-        respell(copies, feed)
-        .groupBy(*feed.columns)
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("spellings"))
-    )
-    keys = versions.groupBy(feed.key).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("spellings").alias("spellings"),
-        F.count("*").alias("versions"),
-    )
-    has_key = F.col(feed.key).isNotNull()
-    return keys.agg(
-        or_zero(F.sum("rows")).alias("raw_rows"),
-        or_zero(F.sum(F.when(~has_key, F.col("rows")))).alias("null_key_rows"),
-        or_zero(F.sum(F.when(has_key, F.col("spellings")))).alias("distinct_rows"),
-        or_zero(F.sum(F.when(has_key, F.col("versions")))).alias("normalised_rows"),
-        F.count(feed.key).alias("distinct_keys"),
+
+    def count_versions(lane: Lane) -> DataFrame:
+        respelled = respell(lane.distinct(raw), feed)
+        versions = lane.grouped(respelled, feed.columns, spellings=F.count("*"))
+        return lane.grouped(versions, [feed.key], kept=F.sum("spellings"), versions=F.count("*"))
+
+    deliveries = raw.select(F.col(feed.key).isNull().alias("lacks_key"))
+    return stack([deliveries, per_key(feed.key, [raw], count_versions)]).agg(
+        F.count("lacks_key").alias("raw_rows"),
+        F.count_if("lacks_key").alias("null_key_rows"),
+        or_zero(F.sum("kept")).alias("distinct_rows"),
+        or_zero(F.sum("versions")).alias("normalised_rows"),
+        F.count("versions").alias("distinct_keys"),
     )
 
 
@@ -154,7 +149,6 @@ def double_orders(orders: DataFrame) -> DataFrame:
     """
     purchase = ["customer_id", "total_amount", "day"]
     rows = having(entities.placed_orders(orders), *purchase)
-    rows = rows.select("order_id", *purchase).distinct()
     nearby_days = (
         Window.partitionBy("customer_id", "total_amount")
         .orderBy(F.unix_date("day"))
@@ -162,14 +156,16 @@ def double_orders(orders: DataFrame) -> DataFrame:
     )
     originals = (
         rows.groupBy(*purchase)
-        .agg(F.min("order_id").alias("smallest_id"))
-        .select(*purchase, F.min("smallest_id").over(nearby_days).alias("original_order_id"))
+        .agg(F.min("order_id").alias("smallest_id"), F.max("order_id").alias("greatest_id"))
+        .withColumn("original_order_id", F.min("smallest_id").over(nearby_days))
+        .where(F.col("original_order_id") < F.col("greatest_id"))
     )
     return (
         splittable_join(rows, originals, purchase)
         .where(F.col("original_order_id") < F.col("order_id"))
         .withColumn("order_date", F.col("day").cast("string"))
         .select("order_id", "customer_id", "order_date", "total_amount", "original_order_id")
+        .distinct()
     )
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.cleaning import having
 from tillworks.operators.graphs import page_rank
-from tillworks.operators.joins import splittable_join, stack, with_match, without_match
-from tillworks.operators.lanes import per_key
+from tillworks.operators.joins import splittable_join, stack, with_match
+from tillworks.operators.lanes import Lane, per_key
 from tillworks.operators.ordering import first_rows
 from tillworks.storage.scratch import materialize
 
@@ -23,9 +23,13 @@ _PAIR = ["product_a", "product_b"]
 
 
 def basket_lines(items: DataFrame) -> DataFrame:
-    """Each distinct order and product of the raw items, stored for the several passes over it."""
+    """Each distinct order and product of the raw items, stored with the ``size`` of its basket."""
     lines = having(items, "item_id", *_LINE).select(*_LINE)
-    return materialize(per_key("order_id", [items], lambda lane: lane.distinct(lines)))
+
+    def sized(lane: Lane) -> DataFrame:
+        return lane.with_totals(lane.distinct(lines), size=F.count("*"))
+
+    return materialize(per_key("order_id", [items], sized))
 
 
 def product_pairs(lines: DataFrame, min_orders: int) -> DataFrame:
@@ -53,16 +57,11 @@ def pair_counts(lines: DataFrame, min_orders: int, block_size: int = BLOCK_SIZE)
     basket of a qualifying pair is then deferred by neither product, so every such pair is found,
     and its deferred baskets are added by looking them up.
     """
-    common = _product_orders(lines).where(F.col("orders") >= min_orders)
-    lines = with_match(lines, common, ["product_id"])
-    sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
-    bulk_sizes = materialize(sizes.where(F.col("size") > block_size))
-
-    if bulk_sizes.isEmpty():
-        counts = _count_pairs(_small_basket_pairs(lines))
+    small = lines.where(F.col("size").between(2, block_size))
+    bulk = lines.where(F.col("size") > block_size)
+    if bulk.isEmpty():
+        counts = _count_pairs(_small_basket_pairs(small))
     else:
-        small = without_match(lines, bulk_sizes, ["order_id"])
-        bulk = materialize(splittable_join(lines, bulk_sizes, ["order_id"]))
         deferrals = min(min_orders - 1, _MOST_DEFERRED)
         largest_first = [F.desc("size"), "order_id"]
         deferred = first_rows(bulk, ["product_id"], largest_first, deferrals, "place")
@@ -106,7 +105,8 @@ def frequent_sets(
 
 
 def _basket_count(lines: DataFrame) -> int:
-    return lines.select("order_id").distinct().count()
+    sizes = lines.groupBy("size").agg(F.count("*").alias("lines"))
+    return sizes.agg(F.sum(F.expr("lines div size"))).first()[0] or 0
 
 
 def _product_orders(lines: DataFrame) -> DataFrame:

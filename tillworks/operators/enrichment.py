@@ -84,8 +84,8 @@ class Sales(NamedTuple):
         return cls(clean_customers(with_match(customers, orders, ["customer_id"])), parts)
 
     @classmethod
-    def as_given(cls, orders: DataFrame, customers: DataFrame, items: DataFrame) -> "Sales":
-        """All sales, with no search for repeats: they are gone already, or change no result."""
+    def from_distinct(cls, orders: DataFrame, customers: DataFrame, items: DataFrame) -> "Sales":
+        """All sales of tables without repeats. With only a join left, one lane serves all keys."""
         lane = HotLane("order_id", F.lit(True))
         part = SalesPart(lane, standardise(orders, ORDERS), standardise(items, ORDER_ITEMS))
         return cls(standardise(customers, CUSTOMERS), [part])
@@ -130,6 +130,27 @@ def tally(sales: Sales, *columns: str) -> DataFrame:
     return rows.select(*columns, (F.col("accounts") * F.col("lines")).alias(WEIGHT))
 
 
+def values_per_order(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, *columns: str
+) -> DataFrame:
+    """From the raw tables, the distinct ``order_id`` and ``columns`` of the enriched rows.
+
+    Repeats change nothing here, so no table has to be read or shuffled in all of its columns.
+    """
+
+    def wanted(rows: DataFrame, key: str) -> DataFrame:
+        return rows.select(*(name for name in rows.columns if name == key or name in columns))
+
+    accounts = wanted(standardise(customers, CUSTOMERS), "customer_id").distinct()
+    heads = wanted(orders_with_customers(standardise(orders, ORDERS), accounts), "order_id")
+    lines = wanted(identified(items, ORDER_ITEMS), "order_id")
+
+    def combine(lane: Lane) -> DataFrame:
+        return lane.join(lane.distinct(heads), lane.distinct(lines))
+
+    return per_key("order_id", [orders, items], combine)
+
+
 def condense(enriched: DataFrame, *columns: str) -> DataFrame:
     """A `tally` of enriched rows that are already joined, such as those of the published table."""
     if WEIGHT in enriched.columns:

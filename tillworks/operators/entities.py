@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import parse_day
-from tillworks.functions.money import net_amount
+from tillworks.functions.money import line_value, net_amount
 from tillworks.functions.text import lower_case
 from tillworks.operators.cleaning import having, identified
 from tillworks.sources.schemas import CUSTOMERS, ORDERS, RETURNS
@@ -51,6 +51,17 @@ def active_days(orders: DataFrame) -> DataFrame:
     return having(placed_orders(orders), "day").select("customer_id", "day").distinct()
 
 
+def main_categories(items: DataFrame) -> DataFrame:
+    """One row per order, with the ``main_category`` and ``main_value`` of its dearest item."""
+    dearest = F.struct(line_value().alias("main_value"), F.col("category").alias("main_category"))
+    return (
+        having(items, "item_id", "order_id")
+        .groupBy("order_id")
+        .agg(F.max(dearest).alias("dearest"))
+        .select("order_id", "dearest.*")
+    )
+
+
 def customer_profiles(customers: DataFrame) -> DataFrame:
     """One row per customer. Of conflicting deliveries, the greatest country and tier pair wins."""
     profile = F.struct("country", lower_case("customer_tier").alias("customer_tier"))

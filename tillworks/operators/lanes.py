@@ -25,7 +25,10 @@ _LEAST_SAMPLED_ROWS = 10
 
 @dataclass(frozen=True)
 class Lane(ABC):
-    """The values of the column ``key`` for which ``takes`` holds, and a way to work on them."""
+    """The values of the column ``key`` for which ``takes`` holds, and a way to work on them.
+
+    Each of the ``totals`` that a method takes is one aggregate function, such as a sum or a count.
+    """
 
     key: str
     takes: Column
@@ -42,6 +45,10 @@ class Lane(ABC):
     def distinct(self, rows: DataFrame) -> DataFrame:
         """The rows that take this lane, each once."""
 
+    @abstractmethod
+    def grouped(self, rows: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
+        """The rows that take this lane, aggregated by some columns that include the key."""
+
     @abstractmethod
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows of this lane on the key."""
@@ -59,10 +66,18 @@ class OrdinaryLane(Lane):
         return self.own(rows).join(others.select(self.key).distinct(), self.key, "semi")
 
     def distinct(self, rows: DataFrame) -> DataFrame:
+        if rows.columns == [self.key]:
+            return self.own(rows).distinct()
+        return self.grouped(rows, rows.columns)
+
+    def grouped(self, rows: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
+        in_order = Window.partitionBy(self.key).orderBy(*columns)
+        equals = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+        named = (total.over(equals).alias(name) for name, total in totals.items())
         # Equal rows share a rank, and only the first of them has it for its number as well.
-        in_order = Window.partitionBy(self.key).orderBy(*rows.columns)
         is_first = F.row_number().over(in_order) == F.rank().over(in_order)
-        return self.own(rows).withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+        marked = self.own(rows).select(*columns, *named, is_first.alias("_is_first"))
+        return marked.where("_is_first").drop("_is_first")
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         return left.join(right.hint("merge"), self.key, how)
@@ -81,12 +96,15 @@ class HotLane(Lane):
     def distinct(self, rows: DataFrame) -> DataFrame:
         return self.own(rows).distinct()
 
+    def grouped(self, rows: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
+        named = (total.alias(name) for name, total in totals.items())
+        return self.own(rows).groupBy(*columns).agg(*named)
+
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         return splittable_join(left, right, [self.key], how)
 
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
-        named = (total.alias(name) for name, total in totals.items())
-        return self.join(rows, rows.groupBy(self.key).agg(*named))
+        return self.join(rows, self.grouped(rows, [self.key], **totals))
 
 
 def per_key(key: str, tables: Sequence[DataFrame], work: Callable[[Lane], DataFrame]) -> DataFrame:

@@ -24,27 +24,20 @@ def dense_rank_descending(
 
     ``key`` tells tied rows apart, so that a very common value can spread over several slices.
     """
-    sliced = _slice(rows, [group, F.desc(value), key])
+    within_slice = Window.partitionBy(_SLICE, group).orderBy(F.desc(value))
+    sliced = _slice(rows, [group, F.desc(value), key], {rank: F.dense_rank().over(within_slice)})
     # Inside a struct a null value takes part in min, max and equality.
-    summary = (
-        sliced.select(_SLICE, group, value)
-        .distinct()
-        .groupBy(_SLICE, group)
-        .agg(
-            F.count("*").alias("values"),
-            F.max(F.struct(value)).alias("first"),
-            F.min(F.struct(value)).alias("last"),
-        )
+    summary = sliced.groupBy(_SLICE, group).agg(
+        F.max(rank).alias("values"),
+        F.max(F.struct(value)).alias("first"),
+        F.min(F.struct(value)).alias("last"),
     )
     along_slices = Window.partitionBy(group).orderBy(_SLICE)
     continues_a_tie = F.col("first").eqNullSafe(F.lag("last").over(along_slices))
     summary = summary.withColumn("new_values", F.col("values") - continues_a_tie.cast("int"))
     offset = F.sum("new_values").over(along_slices) - F.col("values")
     offsets = summary.select(_SLICE, group, offset.alias("_offset"))
-
-    within_slice = Window.partitionBy(_SLICE, group).orderBy(F.desc(value))
-    ranked = sliced.withColumn(rank, F.dense_rank().over(within_slice))
-    return null_safe_join(ranked, offsets, [_SLICE, group]).select(
+    return null_safe_join(sliced, offsets, [_SLICE, group]).select(
         *rows.columns, (F.col(rank) + F.col("_offset")).cast("int").alias(rank)
     )
 
@@ -61,7 +54,10 @@ def running_totals(
     and ``total_<name>``, the sum over its whole group.
     """
     keys = [_SLICE, *groups]
-    sliced = _slice(rows, [*groups, *order])
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    own = {f"_own_{name}": F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    sliced = _slice(rows, [*groups, *order], own)
+
     summary = sliced.groupBy(*keys).agg(*(F.sum(x).alias(name) for name, x in amounts.items()))
     whole_group = Window.partitionBy(*groups)
     earlier_slices = whole_group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -70,11 +66,8 @@ def running_totals(
         *(or_zero(F.sum(name).over(earlier_slices)).alias(f"_before_{name}") for name in amounts),
         *(F.sum(name).over(whole_group).alias(f"total_{name}") for name in amounts),
     )
-
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    own = {f"_own_{name}": F.sum(amount).over(so_far) for name, amount in amounts.items()}
     running = {name: F.col(f"_before_{name}") + F.col(f"_own_{name}") for name in amounts}
-    return null_safe_join(sliced.withColumns(own), offsets, keys).select(
+    return null_safe_join(sliced, offsets, keys).select(
         *rows.columns,
         *(total.alias(f"running_{name}") for name, total in running.items()),
         *(f"total_{name}" for name in amounts),
@@ -93,6 +86,12 @@ def first_rows(
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
-def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number even ranges of the order. The bounds are sampled, so the result has to be stored."""
-    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+def _slice(
+    rows: DataFrame, order: Sequence[Column | str], within_slice: Mapping[str, Column]
+) -> DataFrame:
+    """Number even ranges of the order, and add columns that are computed within each of them.
+
+    The bounds are sampled, so the result has to be stored before it is read twice.
+    """
+    sliced = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    return materialize(sliced.withColumns(dict(within_slice)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import customers, rolling
 from tillworks.operators.enrichment import tally
-from tillworks.plans.inputs import REPORTING_DAY, enriched_values, load_sales
+from tillworks.plans.inputs import REPORTING_DAY, load_order_values, load_sales
 from tillworks.sources.tables import Tables
 
 
@@ -18,8 +18,8 @@ def customer_lifetime_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_lifetime_rank_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all customers within their country by net spend, counting each order once."""
-    columns = "country", "customer_id", "order_id", "total_amount", "discount_pct"
-    enriched = enriched_values(spark, data_dir, *columns)
+    columns = "country", "customer_id", "total_amount", "discount_pct"
+    enriched = load_order_values(spark, data_dir, *columns)
     return customers.rank_by_spend(customers.lifetime_spend_by_order(enriched))
 
 
@@ -36,8 +36,8 @@ def rolling_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_order_counts_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enriched order with its customer's rolling seven-day count of orders."""
-    enriched = enriched_values(spark, data_dir, "order_id", "customer_id", "order_date")
-    return rolling.rolling_counts_by_order(enriched)
+    orders = load_order_values(spark, data_dir, "customer_id", "order_date")
+    return rolling.with_rolling_counts(orders)
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.operators import estimates
 from tillworks.operators.customers import lifetime_spend
 from tillworks.operators.enrichment import tally
-from tillworks.plans.inputs import enriched_values, load_sales
+from tillworks.plans.inputs import load_order_values, load_sales
 from tillworks.sources.tables import Tables
 from tillworks.storage.outputs import write_table
 from tillworks.storage.scratch import scratch_path
@@ -17,7 +17,7 @@ def approx_distinct_buyers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Distinct buyers by month and category with subtotals, from stored sketches."""
-    enriched = enriched_values(spark, data_dir, "order_date", "category", "customer_id")
+    enriched = load_order_values(spark, data_dir, "order_date", "category", "customer_id")
     path = f"{output_dir or scratch_path(spark, 'buyers')}/buyer_sketches"
     return estimates.distinct_buyers(write_table(estimates.buyer_sketches(enriched), path))
 

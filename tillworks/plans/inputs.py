@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.enrichment import Sales, tally
+from tillworks.operators.enrichment import Sales, values_per_order
 from tillworks.sources.tables import Tables
 
 # The day after the order history ends. Plans that look back from a day take another as an argument.
@@ -17,11 +17,7 @@ def load_sales(spark: SparkSession, data_dir: str) -> Sales:
     return Sales.from_raw(tables.orders, tables.customers, tables.items)
 
 
-def enriched_values(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The values that occur together in the enriched rows, each at least once.
-
-    A report on distinct values needs no more, and so reads and shuffles only its own columns.
-    """
+def load_order_values(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each enriched order of a folder, once for each of its values in some enriched columns."""
     tables = Tables(spark, data_dir)
-    sales = Sales.as_given(tables.orders, tables.customers, tables.items)
-    return tally(sales, *columns).select(*columns)
+    return values_per_order(tables.orders, tables.customers, tables.items, *columns)

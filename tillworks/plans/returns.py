@@ -6,7 +6,7 @@ from tillworks.jobs import publish
 from tillworks.operators import returns
 from tillworks.operators.cleaning import clean_returns
 from tillworks.operators.enrichment import Sales, enrich, tally
-from tillworks.plans.inputs import enriched_values
+from tillworks.plans.inputs import load_order_values
 from tillworks.sources.tables import Tables
 from tillworks.storage.scratch import scratch_path
 
@@ -31,7 +31,7 @@ def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_rates_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct returns per distinct order, by category and tier."""
-    enriched = enriched_values(spark, data_dir, "order_id", "category", "customer_tier")
+    enriched = load_order_values(spark, data_dir, "category", "customer_tier")
     return returns.return_rates_by_order(Tables(spark, data_dir).returns, enriched)
 
 
@@ -45,7 +45,7 @@ def top_refund_customers(
 
 def top_refund_customers_by_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the largest refunds, counting each return once."""
-    enriched = enriched_values(spark, data_dir, "order_id", "customer_id")
+    enriched = load_order_values(spark, data_dir, "customer_id")
     totals = returns.refund_totals_by_return(Tables(spark, data_dir).returns, enriched)
     return returns.top_refund_customers(totals)
 

@@ -1,8 +1,8 @@
 """What the streaming jobs share.
 
-No row may be dropped for being late, so there are no watermarks. Spark's state store tells new
-rows from repeats. Each micro-batch of new rows then goes through the same operators as a batch
-run, and is written in a way that makes a replay of the micro-batch harmless.
+No row may be dropped for being late, so there are no watermarks. In the jobs on a single stream,
+Spark's state store tells new rows from repeats. Each micro-batch of new rows then goes through the
+same operators as a batch run, and is written in a way that makes a replay of it harmless.
 """
 
 import threading

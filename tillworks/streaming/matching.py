@@ -1,8 +1,9 @@
 """Join a stream of orders to a second stream, whichever side arrives first and however late.
 
-Spark's own stream-stream join would hold both histories in the state store, with all rows of a
-hot order in one task. Here the distinct rows of each side are kept as Parquet instead, and each
-micro-batch is joined to them by an ordinary join that can be split.
+With no limit on lateness, Spark's own stream-stream join would hold both whole histories in the
+state store, and all rows of a hot order in one task. Here each side is logged as Parquet instead.
+A micro-batch looks up the logged rows of the orders that it names, and one ordinary shuffle then
+tells new rows from repeats and joins them.
 """
 
 from collections.abc import Callable
@@ -11,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import net_amount
-from tillworks.operators.cleaning import having, identified
-from tillworks.operators.enrichment import Sales, enrich
-from tillworks.operators.joins import splittable_join, stack, within_range_of
+from tillworks.operators.cleaning import clean_customers, having, identified, standardise
+from tillworks.operators.enrichment import Sales, SalesPart, enrich
+from tillworks.operators.joins import stack, within_range_of
+from tillworks.operators.lanes import Lane, per_key
 from tillworks.operators.returns import exceeds_order
 from tillworks.sources.schemas import DOUBLE, ENRICHED_ORDERS, ORDER_ITEMS, ORDERS, TEXT, schema_of
 from tillworks.storage.partitioned import Layout, PartitionedTable, by_month
-from tillworks.streaming.job import StreamJob, first_arrivals
+from tillworks.streaming.job import StreamJob
 from tillworks.streaming.sinks import BatchLog
 
 REFUND_ALERTS = schema_of(
@@ -36,32 +38,33 @@ class _OrderMatcher(StreamJob):
         self,
         orders: DataFrame,
         others: DataFrame,
-        join: Callable[[DataFrame, DataFrame], DataFrame],
+        join: Callable[[Lane, DataFrame, DataFrame], DataFrame],
         write: Callable[[DataFrame, int], None],
     ) -> None:
         """Join each distinct order to each distinct other row once, when the later one arrives."""
         both = stack([orders.withColumn("is_order", F.lit(True)), others])
+        is_order = F.col("is_order").isNotNull()
         seen = BatchLog(self.spark, f"{self.folder}/_work/seen", both.schema)
 
-        def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-            return (
-                rows.where(F.col("is_order").isNotNull()).select(*orders.columns),
-                rows.where(F.col("is_order").isNull()).select(*others.columns),
-            )
-
         def handle(arrivals: DataFrame, batch_id: int) -> None:
             # In this order, Parquet's statistics let later batches skip the ids they do not need.
-            seen.append(arrivals.sortWithinPartitions("is_order", "order_id"), batch_id)
-            new_orders, new_others = sides(seen.read(first_batch=batch_id))
-            _, all_others = sides(seen.read())
-            pairs = join(new_orders, within_range_of(all_others, new_orders, "order_id"))
-            if batch_id > 0:
-                old_orders, _ = sides(seen.read(last_batch=batch_id - 1))
-                late = join(within_range_of(old_orders, new_others, "order_id"), new_others)
-                pairs = pairs.unionByName(late)
-            write(pairs, batch_id)
+            seen.append(arrivals.sortWithinPartitions("order_id"), batch_id)
+            new, old = seen.read(first_batch=batch_id), seen.read(last_batch=batch_id - 1)
+            old = within_range_of(old, new, "order_id") if batch_id > 0 else old.limit(0)
+
+            def new_pairs(lane: Lane) -> DataFrame:
+                rows = stack([new, lane.matching(old, new).withColumn("is_old", F.lit(True))])
+                old_copies = F.count("is_old")
+                pairs = join(
+                    lane,
+                    lane.grouped(rows.where(is_order), orders.columns, old_orders=old_copies),
+                    lane.grouped(rows.where(~is_order), others.columns, old_others=old_copies),
+                )
+                return pairs.where((F.col("old_orders") == 0) | (F.col("old_others") == 0))
+
+            write(per_key("order_id", [new, old], new_pairs), batch_id)
 
-        self._for_each_batch(first_arrivals(having(both, "order_id")), handle)
+        self._for_each_batch(having(both, "order_id"), handle)
 
 
 class EnrichedOrders(_OrderMatcher):
@@ -70,8 +73,9 @@ class EnrichedOrders(_OrderMatcher):
     def start(self, orders: DataFrame, items: DataFrame, customers: DataFrame) -> None:
         """``orders`` and ``items`` are raw streams; ``customers`` is the fixed raw table."""
 
-        def join(orders: DataFrame, items: DataFrame) -> DataFrame:
-            return enrich(Sales.as_given(orders, customers.distinct(), items))
+        def join(lane: Lane, orders: DataFrame, items: DataFrame) -> DataFrame:
+            part = SalesPart(lane, standardise(orders, ORDERS), items)
+            return enrich(Sales(clean_customers(customers), [part]))
 
         def write(rows: DataFrame, batch_id: int) -> None:
             self._table(batch_id).overwrite_partitions(rows)
@@ -95,8 +99,8 @@ class ExcessRefundAlerts(_OrderMatcher):
     def start(self, orders: DataFrame, returns: DataFrame) -> None:
         """``orders`` and ``returns`` are raw streams."""
 
-        def join(orders: DataFrame, returns: DataFrame) -> DataFrame:
-            pairs = splittable_join(returns, orders, ["order_id"])
+        def join(lane: Lane, orders: DataFrame, returns: DataFrame) -> DataFrame:
+            pairs = lane.join(returns, orders)
             return pairs.withColumn("net_amount", net_amount()).where(exceeds_order())
 
         # Only what an alert shows tells rows apart, and a row that lacks any of it cannot alert.
