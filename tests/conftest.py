@@ -6,39 +6,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_tables
-from tests.support import write_tables
+from tests.support import start_session, write_tables
 from tillworks.storage.scratch import clear_scratch
 
-# The tables are tiny, so the time goes into compiling code, clearing memory pages and making files.
-SMALL_TABLE_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.buffer.pageSize": "1m",
-    "spark.shuffle.sort.bypassMergeThreshold": "1",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    # A zone with daylight saving, to show that no result depends on the session's.
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config(map=SMALL_TABLE_SETTINGS)
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    session = start_session(tmp_path_factory.mktemp("checkpoints"))
     yield session
     clear_scratch(session)
     session.stop()

@@ -116,8 +116,10 @@ def test_a_run_replaces_what_a_stopped_run_left_behind(spark, folders, tmp_path,
 
 
 def test_a_drop_quarantines_bad_lines_and_publishes_the_rest(spark, folders, tmp_path):
-    for _ in range(2):
-        assert main(["drop", *folders]) == 0
+    assert main(["drop", *folders]) == 0
+    assert summary_text(tmp_path) == "customer_id,total_refund_amount\nC1,240.0\n"
+    (tmp_path / "in/returns.csv").write_text("\n".join(RECORDS["returns"]))
+    assert main(["drop", *folders, "--mend-headers"]) == 0
 
     def stored(name, *columns):
         return rows_of(spark.read.parquet(f"{folders[1]}/{name}").select(*columns))

@@ -54,7 +54,7 @@ def test_plan_matches_its_sql(comparisons, shop, name):
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_estimates_and_models_of_an_empty_shop_are_empty(spark, empty_shop, name):
+def test_the_other_plans_give_no_rows_for_an_empty_shop(spark, empty_shop, name):
     assert catalog.plans()[name](spark, empty_shop).collect() == []
 
 

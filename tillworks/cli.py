@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tillworks.jobs import etl, history, order_changes, publish
 from tillworks.jobs.backfill import Backfill
+from tillworks.operators.headers import mend_headers
 from tillworks.operators.quality import GATE_MODES, QualityGateError
 from tillworks.plans import catalog
 from tillworks.session import get_session
@@ -61,7 +62,10 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _drop(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate a folder of CSV files line by line, and publish what passes."""
-    etl.run_drop(read_lines(spark, args.data_dir), args.output_dir, rules=GATE_MODES[args.gate])
+    lines = read_lines(spark, args.data_dir)
+    if args.mend_headers:
+        lines = mend_headers(lines)
+    etl.run_drop(lines, args.output_dir, rules=GATE_MODES[args.gate])
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
         "--merge-spellings", action="store_true", help="drop repeats in other spellings too"
     )
     _add_pairs(batch, "--csv-option", "an option of Spark's CSV reader")
+    drop.add_argument(
+        "--mend-headers", action="store_true", help="take files with swapped columns or no header"
+    )
     watch.add_argument("--interval", help='keep running, and look every "5 minutes" for example')
     backfill.add_argument("--months-per-step", type=int, default=Backfill.months_per_step)
     update.add_argument("table", choices=("orders", "enriched", "orphans", "history"))

@@ -9,6 +9,11 @@ def lower_case(text: Column | str) -> Column:
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
+def loose_text(text: Column | str) -> Column:
+    """The text without the differences that typing makes: case and surrounding spaces."""
+    return lower_case(F.trim(text))
+
+
 def email_address(column: str) -> Column:
     """An email in the form in which it is compared, or null if it is no address."""
-    return F.when(F.col(column).contains("@"), lower_case(F.trim(column)))
+    return F.when(F.col(column).contains("@"), loose_text(column))

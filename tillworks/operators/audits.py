@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import date_form, parse_day
 from tillworks.functions.money import ONE_CENT, line_value, or_zero, settled
-from tillworks.functions.text import lower_case
+from tillworks.functions.text import loose_text
 from tillworks.operators import entities
 from tillworks.operators.cleaning import having, respell
 from tillworks.operators.joins import splittable_join, stack, with_match
@@ -171,7 +171,7 @@ def double_orders(orders: DataFrame) -> DataFrame:
 
 def repairable_references(raw: DataFrame, key: str, targets: DataFrame) -> DataFrame:
     """Values of ``key`` that lead nowhere, but fit exactly one target but for case and spaces."""
-    loose = lower_case(F.trim(key))
+    loose = loose_text(key)
     known = having(targets, key).select(key).distinct()
     references = having(raw, key).groupBy(key).agg(F.count("*").alias("row_count"))
     broken = materialize(references.join(known, key, "anti").withColumn("loose_id", loose))
@@ -186,6 +186,16 @@ def repairable_references(raw: DataFrame, key: str, targets: DataFrame) -> DataF
     )
 
 
+def label_variants(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Labels that differ from a more common one only in case or spaces, and so split its group."""
+    labels = having(raw.unpivot([], list(feed.label_columns), "column_name", "label"), "label")
+    counts = labels.groupBy("column_name", "label").agg(F.count("*").alias("row_count"))
+    spellings = Window.partitionBy("column_name", loose_text("label"))
+    usual = F.first("label").over(spellings.orderBy(F.desc("row_count"), "label"))
+    variants = counts.select("column_name", "label", usual.alias("usual_label"), "row_count")
+    return variants.where(F.col("label") != F.col("usual_label"))
+
+
 def unusual_days(raw: DataFrame, feed: Feed, as_of: date) -> DataFrame:
     """The days before ``as_of`` with far more or fewer raw rows than usual, even none at all.
 

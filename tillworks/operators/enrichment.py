@@ -24,7 +24,7 @@ from tillworks.operators.joins import (
     within_range_of,
     without_match,
 )
-from tillworks.operators.lanes import HotLane, Lane, lanes_for, per_key
+from tillworks.operators.lanes import Lane, lanes_for, per_key
 from tillworks.sources.schemas import CUSTOMERS, ENRICHED_ORDERS, ORDER_ITEMS, ORDERS
 
 WEIGHT = "enriched_rows"
@@ -85,10 +85,11 @@ class Sales(NamedTuple):
 
     @classmethod
     def from_distinct(cls, orders: DataFrame, customers: DataFrame, items: DataFrame) -> "Sales":
-        """All sales of tables without repeats. With only a join left, one lane serves all keys."""
-        lane = HotLane("order_id", F.lit(True))
-        part = SalesPart(lane, standardise(orders, ORDERS), standardise(items, ORDER_ITEMS))
-        return cls(standardise(customers, CUSTOMERS), [part])
+        """All sales of tables whose repeats are already gone."""
+        orders, items = standardise(orders, ORDERS), standardise(items, ORDER_ITEMS)
+        lanes = lanes_for("order_id", [orders, items])
+        parts = [SalesPart(lane, lane.own(orders), lane.own(items)) for lane in lanes]
+        return cls(standardise(customers, CUSTOMERS), parts)
 
     def with_orders(self, change: Callable[[DataFrame], DataFrame]) -> "Sales":
         """The same sales, with a change applied to the orders of each lane."""
@@ -181,7 +182,7 @@ def item_counts(items: DataFrame) -> DataFrame:
 
 def dropped_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """The distinct raw orders that give no enriched row, each with the first reason why."""
-    rows = flag_match(orders.distinct(), customers, ["customer_id"], "has_customer")
+    rows = flag_match(orders, customers, ["customer_id"], "has_customer")
     rows = flag_match(rows, having(items, "item_id"), ["order_id"], "has_items")
     reason = (
         F.when(F.col("order_id").isNull(), "null_order_id")
@@ -189,7 +190,8 @@ def dropped_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) ->
         .when(~F.col("has_customer"), "unknown_customer")
         .when(~F.col("has_items"), "no_items")
     )
-    return rows.where(reason.isNotNull()).select(
+    dropped = rows.where(reason.isNotNull()).distinct()
+    return dropped.select(
         "order_id",
         "customer_id",
         iso_date("order_date").alias("order_date"),

@@ -71,9 +71,9 @@ def product_return_rates(orders: DataFrame, items: DataFrame, returns: DataFrame
 
     A return names an order and not an item, so it counts for all products of that order.
     """
-    returned = having(returns, "return_id").select("order_id", F.lit(True).alias("returned"))
+    returned = having(returns, "return_id").select("order_id").distinct()
     order_ids = entities.placed_orders(orders).select("order_id").distinct()
-    outcomes = order_ids.join(returned.distinct(), "order_id", "left")
+    outcomes = order_ids.join(returned.withColumn("returned", F.lit(True)), "order_id", "left")
     listed = having(items, "item_id", "product_id").select("category", "product_id", "order_id")
 
     def with_outcome(lane: Lane) -> DataFrame:

@@ -59,6 +59,11 @@ def repairable_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_table(tables, audit, [feed for feed in FEEDS if feed.name in REFERENCES])
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries, categories and other labels that reports split up because of case or spaces."""
+    return _for_each_table(Tables(spark, data_dir), audits.label_variants)
+
+
 def daily_volume_anomalies(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import etl, ingest
-from tillworks.operators import validation
+from tillworks.operators import headers, validation
 from tillworks.sources.schemas import ORDER_ITEMS, ORDERS
 from tillworks.sources.tables import Tables
 from tillworks.storage.scratch import scratch_path
@@ -37,6 +37,11 @@ def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.file_summary(_checked_lines(spark, data_dir))
 
 
+def header_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which files with a bad header can be mended, and how many lines that would win back."""
+    return headers.repair_summary(headers.mend_headers(Tables(spark, data_dir).csv_lines))
+
+
 def csv_drop_etl_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -15,8 +15,12 @@ _SQL_DEFAULTS = {
 def get_session(
     app_name: str = "tillworks", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session on the cluster that ``spark-submit`` names, or else a local one."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """A session on the cluster that ``spark-submit`` names, or else a local one.
+
+    It serves no web page unless ``settings`` turn on ``spark.ui.enabled``.
+    """
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
     for key, value in _SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -21,10 +21,14 @@ def schema_of(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class Feed:
-    """One of the shop's four sources. Its first column is its key; dates arrive as text."""
+    """One of the shop's four sources. Its first column is its key; dates arrive as text.
+
+    ``label_columns`` are those that reports group by.
+    """
 
     name: str
     schema: T.StructType
+    label_columns: tuple[str, ...]
     date_column: str | None = None
 
     @property
@@ -62,6 +66,7 @@ ORDERS = Feed(
         total_amount=DOUBLE,
         discount_pct=DOUBLE,
     ),
+    label_columns=("status",),
     date_column="order_date",
 )
 ORDER_ITEMS = Feed(
@@ -69,15 +74,18 @@ ORDER_ITEMS = Feed(
     schema_of(
         item_id=TEXT, order_id=TEXT, product_id=TEXT, quantity=INT, unit_price=DOUBLE, category=TEXT
     ),
+    label_columns=("category",),
 )
 CUSTOMERS = Feed(
     "customers",
     schema_of(customer_id=TEXT, signup_date=TEXT, country=TEXT, customer_tier=TEXT, email=TEXT),
+    label_columns=("country", "customer_tier"),
     date_column="signup_date",
 )
 RETURNS = Feed(
     "returns",
     schema_of(return_id=TEXT, order_id=TEXT, return_date=TEXT, reason=TEXT, refund_amount=DOUBLE),
+    label_columns=("reason",),
     date_column="return_date",
 )
 FEEDS = (ORDERS, ORDER_ITEMS, CUSTOMERS, RETURNS)
