@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame_of, rows_of, settings
+from tillworks.operators.enrichment import Sales, enrich
 from tillworks.operators.lanes import HotLane, OrdinaryLane, hot_keys, per_key
 from tillworks.plans import catalog
+from tillworks.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
 
 
 @pytest.fixture(params=[OrdinaryLane, HotLane])
@@ -57,6 +59,15 @@ def test_only_a_key_that_would_overload_a_task_is_hot(spark):
     assert rows_of(sizes.agg(F.count("*"), F.sum("size"))) == rows_of(expected)
 
 
+def test_a_customer_with_countless_versions_sends_all_orders_to_the_hot_lane(spark):
+    orders = frame_of(spark, [("O1", "C1", None, None, 1.0, 0.0)] * 2, ORDERS.schema)
+    items = frame_of(spark, [("I1", "O1", "P1", 1, 1.0, None)] * 2, ORDER_ITEMS.schema)
+    versions = spark.range(30_000).selectExpr("'C1' AS customer_id", "string(id) AS email")
+    sales = Sales.from_raw(orders, versions.to(CUSTOMERS.schema), items)
+    assert [type(part.lane) for part in sales.parts] == [HotLane]
+    assert enrich(sales).count() == 30_000
+
+
 @pytest.mark.parametrize(
     "name", ["enriched_orders", "category_revenue_share", "order_total_reconciliation"]
 )

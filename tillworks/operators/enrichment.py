@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.concurrency import together
 from tillworks.functions.dates import iso_date
 from tillworks.functions.money import net_amount, or_zero, settled
 from tillworks.operators import entities
@@ -24,7 +25,7 @@ from tillworks.operators.joins import (
     within_range_of,
     without_match,
 )
-from tillworks.operators.lanes import Lane, lanes_for, per_key
+from tillworks.operators.lanes import HotLane, Lane, hot_keys, lanes_for, per_key
 from tillworks.sources.schemas import CUSTOMERS, ENRICHED_ORDERS, ORDER_ITEMS, ORDERS
 
 WEIGHT = "enriched_rows"
@@ -52,7 +53,7 @@ class Sales(NamedTuple):
     @classmethod
     def from_raw(cls, orders: DataFrame, customers: DataFrame, items: DataFrame) -> "Sales":
         """All sales. Orders and items lose their repeats in the shuffle that joins them."""
-        lanes = lanes_for("order_id", [orders, items])
+        lanes = order_lanes(customers, [orders, items])
         parts = [SalesPart.from_raw(lane, orders, items) for lane in lanes]
         return cls(clean_customers(customers), parts)
 
@@ -66,7 +67,7 @@ class Sales(NamedTuple):
         """
         parts = [
             SalesPart.from_raw(lane, lane.matching(orders, rows), lane.matching(items, rows))
-            for lane in lanes_for("order_id", [orders, items])
+            for lane in order_lanes(customers, [orders, items])
         ]
         return cls(clean_customers(customers), parts)
 
@@ -79,7 +80,7 @@ class Sales(NamedTuple):
         items = within_range_of(items, orders, "order_id")
         parts = [
             SalesPart.from_raw(lane, orders, lane.matching(items, orders))
-            for lane in lanes_for("order_id", [orders, items])
+            for lane in order_lanes(customers, [orders, items])
         ]
         return cls(clean_customers(with_match(customers, orders, ["customer_id"])), parts)
 
@@ -87,7 +88,7 @@ class Sales(NamedTuple):
     def from_distinct(cls, orders: DataFrame, customers: DataFrame, items: DataFrame) -> "Sales":
         """All sales of tables whose repeats are already gone."""
         orders, items = standardise(orders, ORDERS), standardise(items, ORDER_ITEMS)
-        lanes = lanes_for("order_id", [orders, items])
+        lanes = order_lanes(customers, [orders, items])
         parts = [SalesPart(lane, lane.own(orders), lane.own(items)) for lane in lanes]
         return cls(standardise(customers, CUSTOMERS), parts)
 
@@ -97,6 +98,20 @@ class Sales(NamedTuple):
         return self._replace(parts=parts)
 
 
+def order_lanes(customers: DataFrame, tables: Sequence[DataFrame]) -> list[Lane]:
+    """The lanes by ``order_id`` on which tables of orders and items can be enriched.
+
+    A customer with very many versions multiplies each of their orders into a hot key that no
+    sample of the tables shows. If there is one, all orders take the hot lane.
+    """
+    lanes, hot_customers = together(
+        customers.sparkSession,
+        lambda: lanes_for("order_id", tables),
+        lambda: hot_keys("customer_id", [customers]),
+    )
+    return [HotLane("order_id", F.col("order_id").isNotNull())] if hot_customers else lanes
+
+
 def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each clean order with each version of its customer; orders of unknown customers drop out."""
     return splittable_join(orders, customers, ["customer_id"])

@@ -132,6 +132,7 @@ def hot_keys(key: str, tables: Sequence[DataFrame]) -> list:
     counts = keys.sample(_SAMPLED_SHARE, seed=0).rollup(key).count()
     common = counts.where(F.col("count") >= _LEAST_SAMPLED_ROWS)
     sampled = dict(common.orderBy(F.desc("count")).limit(most + 1).collect())
+    # The rollup gives the size of the whole sample under a null key.
     total = sampled.pop(None, 0)
     return sorted(value for value, count in sampled.items() if count * most >= total)
 

@@ -6,16 +6,17 @@ A micro-batch looks up the logged rows of the orders that it names, and one ordi
 tells new rows from repeats and joins them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import net_amount
 from tillworks.operators.cleaning import clean_customers, having, identified, standardise
-from tillworks.operators.enrichment import Sales, SalesPart, enrich
+from tillworks.operators.enrichment import Sales, SalesPart, enrich, order_lanes
 from tillworks.operators.joins import stack, within_range_of
-from tillworks.operators.lanes import Lane, per_key
+from tillworks.operators.lanes import Lane, lanes_for
 from tillworks.operators.returns import exceeds_order
 from tillworks.sources.schemas import DOUBLE, ENRICHED_ORDERS, ORDER_ITEMS, ORDERS, TEXT, schema_of
 from tillworks.storage.partitioned import Layout, PartitionedTable, by_month
@@ -38,6 +39,7 @@ class _OrderMatcher(StreamJob):
         self,
         orders: DataFrame,
         others: DataFrame,
+        find_lanes: Callable[[Sequence[DataFrame]], Sequence[Lane]],
         join: Callable[[Lane, DataFrame, DataFrame], DataFrame],
         write: Callable[[DataFrame, int], None],
     ) -> None:
@@ -62,7 +64,7 @@ class _OrderMatcher(StreamJob):
                 )
                 return pairs.where((F.col("old_orders") == 0) | (F.col("old_others") == 0))
 
-            write(per_key("order_id", [new, old], new_pairs), batch_id)
+            write(stack(map(new_pairs, find_lanes([new, old]))), batch_id)
 
         self._for_each_batch(having(both, "order_id"), handle)
 
@@ -81,7 +83,8 @@ class EnrichedOrders(_OrderMatcher):
             self._table(batch_id).overwrite_partitions(rows)
 
         self._table().create_if_missing()
-        self._match(identified(orders, ORDERS), identified(items, ORDER_ITEMS), join, write)
+        sides = identified(orders, ORDERS), identified(items, ORDER_ITEMS)
+        self._match(*sides, partial(order_lanes, customers), join, write)
 
     def result(self) -> DataFrame:
         return self._table().read().drop("batch")
@@ -107,7 +110,7 @@ class ExcessRefundAlerts(_OrderMatcher):
         orders = orders.select("order_id", "customer_id", "total_amount", "discount_pct")
         returns = returns.select("return_id", "order_id", "refund_amount")
         complete = (having(rows, *rows.columns) for rows in (orders, returns))
-        self._match(*complete, join, self._alerts.append)
+        self._match(*complete, partial(lanes_for, "order_id"), join, self._alerts.append)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
