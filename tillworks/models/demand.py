@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import or_zero
 from tillworks.operators import entities
 from tillworks.operators.cleaning import having
-from tillworks.operators.lanes import Lane, per_key
+from tillworks.operators.lanes import distinct_join
 from tillworks.storage.scratch import materialize
 
 _YEAR_DAYS = 365.25
@@ -29,11 +29,7 @@ def daily_demand(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The number of distinct ``orders`` of each ``day`` that hold an item of each ``category``."""
     days = having(entities.placed_orders(orders), "day").select("order_id", "day")
     categories = having(items, "item_id", "category").select("order_id", "category")
-
-    def dated(lane: Lane) -> DataFrame:
-        return lane.join(lane.distinct(categories), lane.distinct(days))
-
-    joined = per_key("order_id", [orders, items], dated)
+    joined = distinct_join(days, categories, "order_id")
     return joined.groupBy("category", "day").agg(F.count("*").alias("orders"))
 
 

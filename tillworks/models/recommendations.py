@@ -16,7 +16,7 @@ from tillworks.functions.money import or_zero
 from tillworks.operators import entities
 from tillworks.operators.cleaning import having
 from tillworks.operators.joins import splittable_join, stack
-from tillworks.operators.lanes import Lane, per_key
+from tillworks.operators.lanes import distinct_join
 from tillworks.operators.ordering import first_rows, running_totals
 from tillworks.storage.scratch import materialize
 
@@ -32,12 +32,8 @@ _PLACES_PER_ROW = 1024
 def purchases_before(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
     """Each customer and product bought before ``cutoff`` once, with a number for its category."""
     placed = entities.placed_orders(orders).where(F.col("day") < cutoff)
-    lines = having(items, "item_id", "product_id")
-
-    def with_buyers(lane: Lane) -> DataFrame:
-        return lane.join(lane.own(lines), lane.distinct(placed.select("order_id", "customer_id")))
-
-    bought = per_key("order_id", [orders, items], with_buyers)
+    lines = having(items, "item_id", "product_id").select("order_id", "product_id", "category")
+    bought = distinct_join(placed.select("order_id", "customer_id"), lines, "order_id")
     return bought.groupBy(*_PURCHASE).agg(F.min(F.xxhash64("category")).alias("category"))
 
 

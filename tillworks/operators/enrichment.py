@@ -19,10 +19,10 @@ from tillworks.operators.cleaning import (
 )
 from tillworks.operators.joins import (
     flag_match,
+    narrow_to,
     splittable_join,
     stack,
     with_match,
-    within_range_of,
     without_match,
 )
 from tillworks.operators.lanes import HotLane, Lane, hot_keys, lanes_for, per_key
@@ -77,7 +77,7 @@ class Sales(NamedTuple):
 
         The large tables are narrowed to the batch first, so only its own rows are cleaned.
         """
-        items = within_range_of(items, orders, "order_id")
+        items = narrow_to(items, orders, "order_id")
         parts = [
             SalesPart.from_raw(lane, orders, lane.matching(items, orders))
             for lane in order_lanes(customers, [orders, items])

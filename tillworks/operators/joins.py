@@ -10,6 +10,13 @@ BROADCAST_LIMIT_BYTES = 128 * 2**20
 _BYTES_PER_FIELD = 16
 _ROUTE = "_route"
 
+# A Bloom filter is broadcast as one row per word, so it takes at most 32 MB of data.
+_MOST_FILTER_WORDS = 2**21
+_WORD_BITS = 64
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 3
+_FEW_KEYS = 250_000
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -60,14 +67,18 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key lies between the least and the greatest key of ``others``.
+def narrow_to(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Without a shuffle, drop most of the rows whose key a stored batch lacks, and no others.
 
-    Put before a join with a small batch, this loses no match. The filter reaches the scan, so
-    where ids grow with time most of a large Parquet table is skipped by its statistics.
+    The batch's range of keys reaches the scan, so where ids grow with time Parquet's statistics
+    skip much of a large table. Of the rest, a Bloom filter keeps little but the batch's own rows.
+    It is left out if Spark can broadcast the batch's keys themselves, or if they would fill it up.
     """
-    least, greatest = others.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(least, greatest))
+    least, greatest, keys = batch.agg(F.min(key), F.max(key), F.count(key)).first()
+    in_range = rows.where(F.col(key).between(least, greatest))
+    if not _FEW_KEYS < keys < _WORD_BITS * _MOST_FILTER_WORDS:
+        return in_range
+    return _bloom_filtered(in_range, batch, key, min(keys // _KEYS_PER_WORD, _MOST_FILTER_WORDS))
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -84,3 +95,14 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
+
+
+def _bloom_filtered(rows: DataFrame, batch: DataFrame, key: str, words: int) -> DataFrame:
+    """Each key of the batch sets a few bits of one word. Keep the rows whose bits are all set."""
+    word = F.pmod(F.xxhash64(key), F.lit(words))
+    places = (F.pmod(F.hash(key, F.lit(seed)), F.lit(_WORD_BITS)) for seed in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, one: some.bitwiseOR(one), bits)
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), passes, "semi")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import splittable_join, stack, with_match
+from tillworks.operators.joins import broadcast_if_small, splittable_join, stack, with_match
 
 _SAMPLED_SHARE = 0.002
 # A key is hot if it would fill a quarter of a shuffle partition, and is no fluke of the sample.
@@ -51,7 +51,7 @@ class Lane(ABC):
 
     @abstractmethod
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows of this lane on the key."""
+        """Join rows of this lane on the key. An inner join has its smaller table on the left."""
 
     @abstractmethod
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
@@ -101,10 +101,12 @@ class HotLane(Lane):
         return self.own(rows).groupBy(*columns).agg(*named)
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        return splittable_join(left, right, [self.key], how)
+        # A key is mostly hot on one side only. If the other is small, the large one stays in place.
+        measured = broadcast_if_small(left) if how == "inner" else left
+        return splittable_join(measured, right, [self.key], how)
 
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
-        return self.join(rows, self.grouped(rows, [self.key], **totals))
+        return splittable_join(rows, self.grouped(rows, [self.key], **totals), [self.key])
 
 
 def per_key(key: str, tables: Sequence[DataFrame], work: Callable[[Lane], DataFrame]) -> DataFrame:
@@ -112,6 +114,15 @@ def per_key(key: str, tables: Sequence[DataFrame], work: Callable[[Lane], DataFr
     return stack(map(work, lanes_for(key, tables)))
 
 
+def distinct_join(smaller: DataFrame, larger: DataFrame, key: str) -> DataFrame:
+    """The inner join of the distinct rows of two tables, for one shuffle of each."""
+
+    def join(lane: Lane) -> DataFrame:
+        return lane.join(lane.distinct(smaller), lane.distinct(larger))
+
+    return per_key(key, [smaller, larger], join)
+
+
 def lanes_for(key: str, tables: Sequence[DataFrame]) -> list[Lane]:
     """The ordinary lane, and a hot one if some key of the tables needs it."""
     hot = hot_keys(key, tables)

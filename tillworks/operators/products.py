@@ -45,7 +45,7 @@ def monthly_best_sellers(orders: DataFrame, items: DataFrame, count: int) -> Dat
     sold = having(items, "item_id", "product_id").where(F.col("quantity") > 0)
 
     def dated(lane: Lane) -> DataFrame:
-        return lane.join(lane.distinct(sold), lane.own(entities.order_days(orders)))
+        return lane.join(lane.own(entities.order_days(orders)), lane.distinct(sold))
 
     units = materialize(
         per_key("order_id", [items], dated)
@@ -77,7 +77,7 @@ def product_return_rates(orders: DataFrame, items: DataFrame, returns: DataFrame
     listed = having(items, "item_id", "product_id").select("category", "product_id", "order_id")
 
     def with_outcome(lane: Lane) -> DataFrame:
-        return lane.join(lane.distinct(listed), lane.own(outcomes))
+        return lane.join(lane.own(outcomes), lane.distinct(listed))
 
     lines = per_key("order_id", [items], with_outcome)
     rate = F.count_if("returned") / F.count("*")

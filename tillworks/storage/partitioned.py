@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.operators.joins import with_match, without_match
+from tillworks.operators.joins import narrow_to, with_match, without_match
 from tillworks.sources.schemas import INT, schema_of
 from tillworks.storage import files
 from tillworks.storage.outputs import read_table
@@ -107,7 +107,8 @@ class PartitionedTable:
         if self.layout.source in keys.columns:
             removed = self.layout.place(keys)
         else:
-            places = stored.select(*keys.columns, *self.layout.columns).distinct()
+            candidates = narrow_to(stored, keys, keys.columns[0])
+            places = candidates.select(*keys.columns, *self.layout.columns).distinct()
             removed = with_match(places, keys, keys.columns)
         affected = self.layout.partitions_of(removed.unionByName(added, allowMissingColumns=True))
         if not affected:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import net_amount
 from tillworks.operators.cleaning import clean_customers, having, identified, standardise
 from tillworks.operators.enrichment import Sales, SalesPart, enrich, order_lanes
-from tillworks.operators.joins import stack, within_range_of
+from tillworks.operators.joins import narrow_to, stack
 from tillworks.operators.lanes import Lane, lanes_for
 from tillworks.operators.returns import exceeds_order
 from tillworks.sources.schemas import DOUBLE, ENRICHED_ORDERS, ORDER_ITEMS, ORDERS, TEXT, schema_of
@@ -52,7 +52,7 @@ class _OrderMatcher(StreamJob):
             # In this order, Parquet's statistics let later batches skip the ids they do not need.
             seen.append(arrivals.sortWithinPartitions("order_id"), batch_id)
             new, old = seen.read(first_batch=batch_id), seen.read(last_batch=batch_id - 1)
-            old = within_range_of(old, new, "order_id") if batch_id > 0 else old.limit(0)
+            old = narrow_to(old, new, "order_id") if batch_id > 0 else old.limit(0)
 
             def new_pairs(lane: Lane) -> DataFrame:
                 rows = stack([new, lane.matching(old, new).withColumn("is_old", F.lit(True))])
@@ -103,7 +103,7 @@ class ExcessRefundAlerts(_OrderMatcher):
         """``orders`` and ``returns`` are raw streams."""
 
         def join(lane: Lane, orders: DataFrame, returns: DataFrame) -> DataFrame:
-            pairs = lane.join(returns, orders)
+            pairs = lane.join(orders, returns)
             return pairs.withColumn("net_amount", net_amount()).where(exceeds_order())
 
         # Only what an alert shows tells rows apart, and a row that lacks any of it cannot alert.

@@ -12,7 +12,7 @@ from tillworks.operators import returns as refunds
 from tillworks.operators import revenue
 from tillworks.operators.cleaning import identified
 from tillworks.operators.enrichment import Sales, tally
-from tillworks.operators.joins import within_range_of
+from tillworks.operators.joins import narrow_to
 from tillworks.sources import schemas
 from tillworks.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, ORDERS, RETURNS, TEXT
 from tillworks.storage import files
@@ -84,7 +84,7 @@ class TopRefundCustomers(_Report):
 
         def handle(arrivals: DataFrame, batch_id: int) -> None:
             arrivals = self._hold(arrivals)
-            near = partial(within_range_of, others=arrivals, key="order_id")
+            near = partial(narrow_to, batch=arrivals, key="order_id")
             sales = Sales.named_by(arrivals, near(orders), customers, near(items))
             enriched = tally(sales, "order_id", "customer_id")
             added = refunds.refund_totals(refunds.tally_returns(arrivals, enriched, "customer_id"))
