@@ -13,6 +13,8 @@ from tillworks.sources.schemas import FEEDS, Feed
 ORDER_IDS = [f"O{number}" for number in range(70)] + ["o1", "O1 ", "", None, None]
 CUSTOMER_IDS = [f"C{number}" for number in range(24)] + ["c1", ' "C, 2" ', "Ç\n3", "", None]
 PRODUCT_IDS = [f"P{number}" for number in range(7)] + ["p1", "￮", "\U0001f6d2", "", None]
+# No key of a tiny shop is hot. Tests declare these to be, so that both lanes run.
+HOT_KEYS = [f"{letter}{number}" for letter in "OICR" for number in range(0, 90, 3)]
 DATES = [
     *(f"2024-03-{day:02}" for day in (3, 4, 9, 10, 11, 12, 31)),
     *("03/03/2024", "10/03/2024", "01/04/2024", "2024-04-07", "29/02/2024", "2024-10-28"),

@@ -2,17 +2,20 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillworks.plans.catalog import with_shared_views
 from tillworks.sources import schemas
 
 TABLE_SCHEMAS = {feed.table: feed.schema for feed in schemas.FEEDS} | {
@@ -77,6 +80,22 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def started_ahead(
+    request: pytest.FixtureRequest, check: Callable[..., None]
+) -> Iterator[dict[str, Future]]:
+    """Start ``check`` with the parameters of each selected test that uses the calling fixture.
+
+    One small query alone leaves cores idle, so a few run at a time. The outcomes go by test name.
+    """
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    pool = ThreadPoolExecutor(8)
+    try:
+        yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(_arrow_table(rows, schema), schema)
@@ -116,6 +135,11 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def exact(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query that may use the shared views."""
+    return run_sql(data_dir, with_shared_views(query)).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     columns = (column.to_pylist() for column in frame.toArrow().columns)

@@ -3,9 +3,8 @@
 import numpy as np
 import pytest
 
-from tests.support import rows_of, run_sql
+from tests.support import exact, rows_of
 from tillworks.plans import estimates
-from tillworks.plans.catalog import with_shared_views
 
 
 @pytest.fixture(params=["large_shop", "nan_shop"])
@@ -13,10 +12,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(data_dir, query):
-    return run_sql(data_dir, with_shared_views(query)).fetchall()
-
-
 def test_distinct_buyers(spark, data_dir):
     query = """
         SELECT grouping(year_month, category), year_month, category, count(DISTINCT customer_id)

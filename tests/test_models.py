@@ -8,12 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame_of, rows_of, run_sql, write_tables
+from tests.support import exact, frame_of, rows_of, write_tables
 from tillworks.functions.dates import parse_day
 from tillworks.models import demand, recommendations, repeat_purchase, return_risk, segments
 from tillworks.operators import entities
 from tillworks.plans import predictions
-from tillworks.plans.catalog import with_shared_views
 from tillworks.sources.tables import Tables
 
 MEASURES = ["recency_days", "frequency", "monetary"]
@@ -23,10 +22,6 @@ def table_of(frame):
     return frame.toArrow().to_pandas()
 
 
-def exact(data_dir, query):
-    return run_sql(data_dir, with_shared_views(query)).fetchall()
-
-
 def area_under_roc(scores, outcomes):
     positives = outcomes.sum()
     wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2

@@ -1,11 +1,11 @@
 """Each plan that SQL can state gives DuckDB's result, on sample, odd and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.odd_shop import HOT_KEYS
+from tests.support import assert_matches_sql, assert_same_rows, started_ahead
 from tillworks.operators import lanes
 from tillworks.plans import catalog
 
@@ -15,42 +15,27 @@ SHOPS = ["medium_shop", "odd_shop", "nan_shop", "empty_shop"]
 
 
 @pytest.fixture(scope="module")
-def hot_lanes_in_the_nan_shop(nan_shop):
-    """No key of a tiny shop is hot. In one of them some are declared so, to run both lanes."""
-    measured = lanes.hot_keys
-    declared = [f"{letter}{number}" for letter in "OICR" for number in range(0, 90, 3)]
+def comparisons(request, spark):
+    folders = {shop: request.getfixturevalue(shop) for shop in SHOPS}
+    measured_hot_keys = lanes.hot_keys
 
     def hot_keys(key, tables):
-        is_nan_shop = any(nan_shop in file for table in tables for file in table.inputFiles())
-        return declared if is_nan_shop else measured(key, tables)
+        files = [file for table in tables for file in table.inputFiles()]
+        is_nan_shop = any(folders["nan_shop"] in file for file in files)
+        return HOT_KEYS if is_nan_shop else measured_hot_keys(key, tables)
 
-    with mock.patch.object(lanes, "hot_keys", hot_keys):
-        yield
+    def compare(shop, name):
+        result = catalog.plans()[name](spark, folders[shop])
+        assert_matches_sql(result, folders[shop], catalog.sql_for(name))
 
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, hot_lanes_in_the_nan_shop):
-    """Start the selected comparisons a few at a time; one small query alone leaves cores idle."""
-
-    def compare(data_dir, name):
-        assert_matches_sql(catalog.plans()[name](spark, data_dir), data_dir, catalog.sql_for(name))
-
-    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
-    cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["shop"], case["name"]): pool.submit(
-            compare, request.getfixturevalue(case["shop"]), case["name"]
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with mock.patch.object(lanes, "hot_keys", hot_keys), started_ahead(request, compare) as started:
+        yield started
 
 
 @pytest.mark.parametrize("shop", SHOPS)
 @pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_sql(comparisons, shop, name):
-    comparisons[shop, name].result()
+def test_plan_matches_its_sql(request, comparisons, shop, name):
+    comparisons[request.node.name].result()
 
 
 @pytest.mark.parametrize("name", UNSTATED)

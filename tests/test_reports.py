@@ -5,7 +5,7 @@ import pytest
 from tests.support import assert_same_rows, frame_of, rows_of
 from tillworks.operators import customers, enrichment, returns, revenue, rolling
 from tillworks.operators.cleaning import clean_returns
-from tillworks.operators.enrichment import Sales, condense, enrich, tally
+from tillworks.operators.enrichment import Sales, enrich, tally
 from tillworks.plans.inputs import load_sales
 from tillworks.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS
 
@@ -64,7 +64,7 @@ def test_a_tally_counts_the_same_rows_as_the_full_join(spark, odd_shop):
     sales = load_sales(spark, odd_shop)
     columns = ["order_date", "country", "category"]
     counted = tally(sales, *columns).groupBy(*columns).sum()
-    assert_same_rows(rows_of(counted), rows_of(condense(enrich(sales), *columns)))
+    assert_same_rows(rows_of(counted), rows_of(enrich(sales).groupBy(*columns).count()))
 
 
 def test_the_rolling_frame_spans_eight_days_also_across_a_clock_change(spark):

@@ -7,9 +7,10 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.odd_shop import odd_tables
-from tests.support import Stopped, assert_matches_sql, rows_of, write_part
+from tests.odd_shop import HOT_KEYS, odd_tables
+from tests.support import Stopped, assert_matches_sql, rows_of, started_ahead, write_part
 from tillworks.cli import main
+from tillworks.operators import lanes
 from tillworks.plans import catalog, streams
 from tillworks.sources.schemas import RETURNS
 from tillworks.sources.tables import TableStreams
@@ -31,13 +32,15 @@ DELIVERIES = 3
 
 
 def stopping_before_the_commit():
-    """Let a micro-batch write everything and then fail, so that Spark replays it on restart."""
-    for_each_batch = StreamJob._for_each_batch
+    """Let each job's second micro-batch write everything and fail once, so that it is replayed."""
+    for_each_batch, stopped = StreamJob._for_each_batch, set()
 
     def start_doomed(job, stream, handle):
         def handle_and_stop(rows, batch_id):
             handle(rows, batch_id)
-            raise Stopped
+            if job.folder.endswith("replayed") and batch_id == 1 and job.folder not in stopped:
+                stopped.add(job.folder)
+                raise Stopped
 
         for_each_batch(job, stream, handle_and_stop)
 
@@ -51,21 +54,31 @@ def delivery(table, rows, number):
     return rows[number::DELIVERIES]
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_three_deliveries_with_a_replay_end_like_one_batch(spark, tmp_path, name):
-    tables, data = odd_tables(seed=3), tmp_path / "data"
-    for table in tables.keys() - STREAMED_TABLES[name]:
-        write_part(data, table, tables[table])
+@pytest.fixture(scope="module")
+def replays(request, spark, tmp_path_factory):
+    tables, folder = odd_tables(seed=3), tmp_path_factory.mktemp("deliveries")
 
-    def deliver_and_run(number):
+    def deliver_and_run(name, number):
         for table in STREAMED_TABLES[name]:
-            write_part(data, table, delivery(table, tables[table], number), number)
-        return catalog.plans()[name](spark, str(data), str(tmp_path / "output"))
+            write_part(folder / name, table, delivery(table, tables[table], number), number)
+        return catalog.plans()[name](spark, f"{folder}/{name}", f"{folder}/{name}/replayed")
+
+    def replay(name):
+        for table in tables.keys() - STREAMED_TABLES[name]:
+            write_part(folder / name, table, tables[table])
+        deliver_and_run(name, 0)
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            deliver_and_run(name, 1)
+        assert_matches_sql(deliver_and_run(name, 2), f"{folder}/{name}", catalog.sql_for(name))
+
+    on_both_lanes = mock.patch.object(lanes, "hot_keys", return_value=HOT_KEYS)
+    with stopping_before_the_commit(), on_both_lanes, started_ahead(request, replay) as started:
+        yield started
 
-    deliver_and_run(0)
-    with stopping_before_the_commit(), pytest.raises(StreamingQueryException, match="Stopped"):
-        deliver_and_run(1)
-    assert_matches_sql(deliver_and_run(2), str(data), catalog.sql_for(name))
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_three_deliveries_with_a_replay_end_like_one_batch(request, replays, name):
+    replays[request.node.name].result()
 
 
 def test_an_old_change_does_not_revive_a_deleted_order_but_a_new_one_does(spark, tmp_path):

@@ -167,13 +167,6 @@ def values_per_order(
     return per_key("order_id", [orders, items], combine)
 
 
-def condense(enriched: DataFrame, *columns: str) -> DataFrame:
-    """A `tally` of enriched rows that are already joined, such as those of the published table."""
-    if WEIGHT in enriched.columns:
-        return enriched.select(*columns, WEIGHT)
-    return enriched.groupBy(*columns).agg(F.count("*").alias(WEIGHT))
-
-
 def weight(enriched: DataFrame) -> Column:
     """How many enriched rows a row stands for: its count in a `tally`, otherwise one."""
     return F.col(WEIGHT) if WEIGHT in enriched.columns else F.lit(1)

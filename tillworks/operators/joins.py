@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 128 * 2**20
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
 _ROUTE = "_route"
 
