@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.plans.catalog import with_shared_views
+from tillworks.session import one_machine
 from tillworks.sources import schemas
 
 TABLE_SCHEMAS = {feed.table: feed.schema for feed in schemas.FEEDS} | {
@@ -24,13 +25,19 @@ TABLE_SCHEMAS = {feed.table: feed.schema for feed in schemas.FEEDS} | {
     "customer_updates": schemas.CUSTOMER_UPDATES,
 }
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
-# The tables are tiny, so the time goes into compiling code, clearing memory pages and making files.
-_SMALL_TABLE_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
+_SESSION_SETTINGS = one_machine(cores=8) | {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "4g",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A zone with daylight saving, to show that no result depends on the session's.
+    "spark.sql.session.timeZone": "America/New_York",
+    # The tables are tiny, so the time goes into compiling code and making files.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.sql.files.openCostInBytes": "4m",
     "spark.sql.ui.explainMode": "simple",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.buffer.pageSize": "1m",
     "spark.shuffle.sort.bypassMergeThreshold": "1",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -47,17 +54,8 @@ class Stopped(Exception):
 
 
 def start_session(checkpoints: Path) -> SparkSession:
-    """A local session in a zone with daylight saving, to show that no result depends on that."""
-    spark = (
-        SparkSession.builder.master("local[*]")
-        .config(map=_SMALL_TABLE_SETTINGS)
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    """A local session, with ``checkpoints`` for its shared folder unless it has one already."""
+    spark = SparkSession.builder.config(map=_SESSION_SETTINGS).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(str(checkpoints))

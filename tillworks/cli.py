@@ -13,7 +13,7 @@ from tillworks.jobs.backfill import Backfill
 from tillworks.operators.headers import mend_headers
 from tillworks.operators.quality import GATE_MODES, QualityGateError
 from tillworks.plans import catalog
-from tillworks.session import get_session
+from tillworks.session import get_session, one_machine
 from tillworks.sources.csv_files import read_lines
 from tillworks.sources.tables import Tables
 from tillworks.storage.outputs import write_table
@@ -35,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
-    spark = get_session(f"tillworks {args.command}", dict(args.conf))
+    settings = one_machine(args.cores) if args.cores else {}
+    spark = get_session(f"tillworks {args.command}", settings | dict(args.conf))
     try:
         args.run(spark, args)
     except QualityGateError as error:
@@ -120,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for path in paths:
             command.add_argument(path)
+        command.add_argument("--cores", type=int, help="run on so many cores of this machine")
         _add_pairs(command, "--conf", "a Spark setting")
         return command
 

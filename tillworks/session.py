@@ -12,6 +12,24 @@ _SQL_DEFAULTS = {
 }
 
 
+def one_machine(cores: int) -> dict[str, str]:
+    """Settings for a short run on a single machine. Spark's defaults are made for a cluster."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Keep all cores busy even on a few megabytes, and give a task no more than it can use.
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.buffer.pageSize": "4m",
+        # Compile generated code once for the whole process, and build plans without call sites.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+
+
 def get_session(
     app_name: str = "tillworks", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
