@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame_of, rows_of, settings
 from tillworks.operators.enrichment import Sales, enrich
-from tillworks.operators.lanes import HotLane, OrdinaryLane, hot_keys, per_key
+from tillworks.operators.lanes import HotLane, OrdinaryLane, hot_keys, per_key, without_mass_copies
 from tillworks.plans import catalog
 from tillworks.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
 
@@ -59,6 +59,15 @@ def test_only_a_key_that_would_overload_a_task_is_hot(spark):
     assert rows_of(sizes.agg(F.count("*"), F.sum("size"))) == rows_of(expected)
 
 
+def test_mass_copies_go_even_without_a_key_while_rare_ones_stay(spark):
+    number = F.col("id")
+    key = F.when(number < 1000, (number % 500).cast("string")).when(number % 2 == 0, "common")
+    rows = spark.range(60_000).select(key.alias("key"))
+    thinned = without_mass_copies(rows, "key")
+    assert thinned.count() == 1002
+    assert rows_of(thinned.distinct()) == rows_of(rows.distinct())
+
+
 def test_a_customer_with_countless_versions_sends_all_orders_to_the_hot_lane(spark):
     orders = frame_of(spark, [("O1", "C1", None, None, 1.0, 0.0)] * 2, ORDERS.schema)
     items = frame_of(spark, [("I1", "O1", "P1", 1, 1.0, None)] * 2, ORDER_ITEMS.schema)

@@ -11,7 +11,7 @@ from tillworks.functions.text import loose_text
 from tillworks.operators import entities
 from tillworks.operators.cleaning import having, respell
 from tillworks.operators.joins import splittable_join, stack, with_match
-from tillworks.operators.lanes import Lane, per_key
+from tillworks.operators.lanes import Lane, per_key, without_mass_copies
 from tillworks.sources.schemas import Feed
 from tillworks.storage.scratch import materialize
 
@@ -149,6 +149,7 @@ def double_orders(orders: DataFrame) -> DataFrame:
     """
     purchase = ["customer_id", "total_amount", "day"]
     rows = having(entities.placed_orders(orders), *purchase)
+    rows = without_mass_copies(rows.select("order_id", *purchase), "order_id")
     nearby_days = (
         Window.partitionBy("customer_id", "total_amount")
         .orderBy(F.unix_date("day"))

@@ -25,7 +25,14 @@ from tillworks.operators.joins import (
     with_match,
     without_match,
 )
-from tillworks.operators.lanes import HotLane, Lane, hot_keys, lanes_for, per_key
+from tillworks.operators.lanes import (
+    HotLane,
+    Lane,
+    hot_keys,
+    lanes_for,
+    per_key,
+    without_mass_copies,
+)
 from tillworks.sources.schemas import CUSTOMERS, ENRICHED_ORDERS, ORDER_ITEMS, ORDERS
 
 WEIGHT = "enriched_rows"
@@ -82,6 +89,7 @@ class Sales(NamedTuple):
             SalesPart.from_raw(lane, orders, lane.matching(items, orders))
             for lane in order_lanes(customers, [orders, items])
         ]
+        customers = without_mass_copies(customers, "customer_id")
         return cls(clean_customers(with_match(customers, orders, ["customer_id"])), parts)
 
     @classmethod
@@ -154,11 +162,13 @@ def values_per_order(
     Repeats change nothing here, so no table has to be read or shuffled in all of its columns.
     """
 
-    def wanted(rows: DataFrame, key: str) -> DataFrame:
-        return rows.select(*(name for name in rows.columns if name == key or name in columns))
+    def wanted(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.select(*(name for name in rows.columns if name in keys + columns))
 
     accounts = wanted(standardise(customers, CUSTOMERS), "customer_id").distinct()
-    heads = wanted(orders_with_customers(standardise(orders, ORDERS), accounts), "order_id")
+    placed = wanted(standardise(orders, ORDERS), "order_id", "customer_id")
+    placed = without_mass_copies(placed, "order_id")
+    heads = wanted(orders_with_customers(placed, accounts), "order_id")
     lines = wanted(identified(items, ORDER_ITEMS), "order_id")
 
     def combine(lane: Lane) -> DataFrame:
@@ -174,6 +184,7 @@ def weight(enriched: DataFrame) -> Column:
 
 def orphaned_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The clean items that belong to no order with a customer. Only these are deduplicated."""
+    items = without_mass_copies(identified(items, ORDER_ITEMS), "item_id")
     orphans = clean_items(without_match(items, having(orders, "customer_id"), ["order_id"]))
     return orphans.select("order_id", *(name for name in items.columns if name != "order_id"))
 
@@ -190,7 +201,8 @@ def item_counts(items: DataFrame) -> DataFrame:
 
 def dropped_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """The distinct raw orders that give no enriched row, each with the first reason why."""
-    rows = flag_match(orders, customers, ["customer_id"], "has_customer")
+    rows = without_mass_copies(orders, "order_id")
+    rows = flag_match(rows, customers, ["customer_id"], "has_customer")
     rows = flag_match(rows, having(items, "item_id"), ["order_id"], "has_items")
     reason = (
         F.when(F.col("order_id").isNull(), "null_order_id")

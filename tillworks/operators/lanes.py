@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import broadcast_if_small, splittable_join, stack, with_match
+from tillworks.operators.joins import broadcast_if_small, splittable_join, stack
 
 _SAMPLED_SHARE = 0.002
 # A key is hot if it would fill a quarter of a shuffle partition, and is no fluke of the sample.
@@ -91,7 +91,8 @@ class HotLane(Lane):
     """No step brings the rows of a key together, so a key may be of any size."""
 
     def matching(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        return with_match(self.own(rows), others, [self.key])
+        keys = broadcast_if_small(self.distinct(others.select(self.key)))
+        return splittable_join(self.own(rows), keys, [self.key], "semi")
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         return self.own(rows).distinct()
@@ -123,6 +124,19 @@ def distinct_join(smaller: DataFrame, larger: DataFrame, key: str) -> DataFrame:
     return per_key(key, [smaller, larger], join)
 
 
+def without_mass_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The rows, with repeats removed only under the hot values of a text column, null included.
+
+    It goes before a join after which the few rows left are deduplicated. Copies compress so well
+    that Spark would not take a partition full of them for a skewed one.
+    """
+    filled = F.ifnull(key, F.lit(""))
+    hot = hot_keys(key, [rows.withColumn(key, filled)])
+    if not hot:
+        return rows
+    return stack([rows.where(~filled.isin(hot)), rows.where(filled.isin(hot)).distinct()])
+
+
 def lanes_for(key: str, tables: Sequence[DataFrame]) -> list[Lane]:
     """The ordinary lane, and a hot one if some key of the tables needs it."""
     hot = hot_keys(key, tables)
