@@ -1,7 +1,7 @@
 """Products that are bought together. A basket is the set of distinct products of one order.
 
 All counts are exact and baskets of every size count in full, yet no task ever holds a large
-basket and the pairs of the very largest are never listed.
+basket and the pairs of the very largest are never listed. ``lines`` are always `basket_lines`.
 """
 
 import math
