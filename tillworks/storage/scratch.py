@@ -35,10 +35,15 @@ def clear_scratch(spark: SparkSession) -> None:
     file_system.delete(location, True)
 
 
-def _run_root(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a single machine can do without the setting."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         shared = tempfile.gettempdir()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    return shared.rstrip("/")
+
+
+def _run_root(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}"
