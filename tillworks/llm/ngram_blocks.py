@@ -1,0 +1,111 @@
+"""Tokens and trigrams of a slice of texts, and the compressed blocks in which they are shuffled.
+
+A Spark row for each n-gram would cost far more than the n-gram itself. A block holds all that one
+slice has for one shard, in a few bytes each.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+
+from tillworks.llm.arrays import run_offsets
+from tillworks.llm.ngram_trie import WORD_BITS, WORD_MASK
+from tillworks.llm.texts import Words, split_at_white_space
+
+# The ids before those of the vocabulary. `RARE` stands for every word outside of it.
+START, END, RARE = range(3)
+FIRST_WORD = 3
+
+_COMPRESSION_LEVEL = 1
+
+
+class Tokens(NamedTuple):
+    """Texts as one series of ids, each from `START` to `END`, and the words that `RARE` hides."""
+
+    ids: np.ndarray
+    rare_rows: np.ndarray
+    rare_words: pa.Array
+
+
+def words_of(texts: pa.Array) -> Words:
+    return split_at_white_space(pc.ascii_lower(texts))
+
+
+def tokens_of(texts: pa.Array, vocabulary: pa.Array) -> Tokens:
+    words = words_of(texts)
+    # The slice's own words make the smaller hash table, so the vocabulary is looked up in them.
+    places = pc.index_in(vocabulary, words.distinct).fill_null(len(words.distinct)).to_numpy()
+    distinct_ids = np.full(len(words.distinct) + 1, RARE, np.int32)
+    distinct_ids[places] = np.arange(FIRST_WORD, FIRST_WORD + len(vocabulary))
+    ids = distinct_ids[words.indices]
+
+    rare = np.flatnonzero(ids == RARE)
+    rare_rows = np.searchsorted(words.offsets, rare, "right").astype(np.int32) - 1
+    marked = np.insert(ids, np.repeat(words.offsets, 2)[1:-1], np.tile([START, END], len(texts)))
+    return Tokens(marked, rare_rows, words.distinct.take(words.indices[rare]))
+
+
+def trigram_keys(ids: np.ndarray) -> np.ndarray:
+    """The trigram around each token. Any text follows an `END` and comes before a `START`."""
+    ids = ids.astype(np.int64)
+    return (np.roll(ids, 1) << WORD_BITS | ids) << WORD_BITS | np.roll(ids, -1)
+
+
+def trigram_blocks(
+    ids: np.ndarray, first_keys: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each shard that is concerned, its number and its distinct ascending keys with counts."""
+    keys = np.sort(trigram_keys(ids))
+    runs = run_offsets(keys)
+    keys, counts = keys[runs[:-1]], np.diff(runs)
+    shards = (np.searchsorted(first_keys, keys, "right") - 1).clip(min=0)
+    blocks = run_offsets(shards)
+    for start, stop in zip(blocks, blocks[1:]):
+        yield int(shards[start]), keys[start:stop], counts[start:stop]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress integers with their bytes grouped by significance, where the high ones are zero."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return compress(planes)
+
+
+def unpack(block: bytes, dtype: type) -> np.ndarray:
+    planes = decompress(block, np.dtype(dtype).itemsize)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys, with each word as a step from the key before while the words before agree."""
+    previous = np.append(0, keys[:-1])
+    differences = keys ^ previous
+    in_first, in_second = differences >> 2 * WORD_BITS > 0, differences >> WORD_BITS > 0
+    plain_bits = WORD_BITS * (in_first.astype(np.int64) + in_second)
+    return pack(keys - (previous >> plain_bits << plain_bits))
+
+
+def unpack_keys(block: bytes) -> np.ndarray:
+    steps = unpack(block, np.int64)
+    keys = np.zeros(len(steps), np.int64)
+    for shift in (2 * WORD_BITS, WORD_BITS, 0):
+        step = steps >> shift & WORD_MASK
+        total = np.cumsum(step)
+        restarts = steps >> shift > WORD_MASK
+        keys |= total - np.maximum.accumulate((total - step) * restarts) << shift
+    return keys
+
+
+def compress(rows: np.ndarray) -> bytes:
+    """A matrix of bytes. Each row is coded on its own, since rows differ in what is common."""
+    stream = zstandard.ZstdCompressor(_COMPRESSION_LEVEL).compressobj(rows.size)
+    end_of_row = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    coded = [stream.compress(row.tobytes()) + stream.flush(end_of_row) for row in rows]
+    return b"".join(coded) + stream.flush()
+
+
+def decompress(block: bytes, rows: int) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(block), np.uint8).reshape(rows, -1)
