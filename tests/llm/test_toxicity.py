@@ -76,7 +76,7 @@ def test_an_insult_counts_anywhere_in_a_text_and_comes_with_evidence(spark, scor
     assert rude.score > 0.9 and all(row.score < 0.1 for row in clean)
     assert all(near.toxic == 1 for near in rude.evidence)
     order = [(-near.cosine, near.example_id) for near in rude.evidence]
-    assert len(order) == 15 and order == sorted(order)
+    assert len(order) == scorer.neighbours and order == sorted(order)
 
 
 def test_the_words_of_a_much_copied_text_do_not_become_telling(scorer):

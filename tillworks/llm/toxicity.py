@@ -3,8 +3,8 @@
 A few words make a long text toxic, and a cosine over all its words would find texts on the same
 topic instead. The TF-IDF vectors therefore cover the words that tell the labels apart (Yang and
 Pedersen, "A Comparative Study on Feature Selection in Text Categorization", 1997). The nearest
-examples by exact cosine vote with their similarity, and a sigmoid that was fitted on the examples,
-each left out of its own vote, turns the votes into a probability.
+examples by exact cosine vote, each with less weight the further it is. A sigmoid that was fitted on
+the examples, each left out of its own vote, turns the votes into a probability.
 
 The index holds at most ``max_examples`` times ``max_terms`` postings. Scoring needs no shuffle.
 """
@@ -34,6 +34,8 @@ _VERDICT_TYPE = (
 _SKETCH_SHINGLES = 16
 # Each side starts with this vote, so that a few distant neighbours decide little.
 _PRIOR_VOTE = 0.5
+# A cosine that rests on few words is often chance. With this many in a text it counts half.
+_HALF_TRUSTED_TERMS = 5
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,7 @@ class ToxicityScorer:
     index: BlockMaxIndex
     example_ids: np.ndarray
     is_toxic: np.ndarray
+    trust: np.ndarray
     neighbours: int
     slope: float = 1.0
     intercept: float = 0.0
@@ -63,20 +66,26 @@ class ToxicityScorer:
         return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
-        nearest = self.index.search(count_terms(texts, self.terms).tf_idf(self.idf), self.neighbours)
+        vectors = count_terms(texts, self.terms).tf_idf(self.idf)
+        nearest = self.index.search(vectors, self.neighbours)
         found = nearest.filled
         evidence = as_struct(
             example_id=self.example_ids[nearest.ids[found]],
             toxic=self.is_toxic[nearest.ids[found]].astype(np.int32),
             cosine=nearest.scores[found].clip(max=1),
         )
-        scores = sigmoid(self.slope * self.margins(nearest.ids, nearest.scores) + self.intercept)
-        return as_struct(score=scores, evidence=as_lists(offsets_of(found.sum(axis=1)), evidence))
+        margins = self.margins(vectors, nearest.ids, nearest.scores)
+        return as_struct(
+            score=sigmoid(self.slope * margins + self.intercept),
+            evidence=as_lists(offsets_of(found.sum(axis=1)), evidence),
+        )
 
-    def margins(self, examples: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """For each row of neighbours, the log odds of their votes, which fall with distance."""
-        votes = cosines**2
+    def margins(self, vectors: SparseRows, examples: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """For each vector, the log odds of the votes of its row of neighbouring ``examples``."""
+        # A vacant place in a row points past the last example.
         is_toxic = np.append(self.is_toxic, False).take(examples, mode="clip")
+        trust = np.append(self.trust, 0).take(examples, mode="clip") * _trust(vectors)[:, None]
+        votes = cosines * trust
         toxic, clean = (votes * is_toxic).sum(axis=1), (votes * ~is_toxic).sum(axis=1)
         return np.log((toxic + _PRIOR_VOTE) / (clean + _PRIOR_VOTE))
 
@@ -86,14 +95,15 @@ def fit_toxicity_scorer(
     labels: DataFrame,
     max_examples: int = 16_000,
     max_terms: int = 2_048,
-    min_association: float = 20.0,
-    neighbours: int = 15,
+    min_association: float = 10.83,
+    neighbours: int = 30,
 ) -> ToxicityScorer:
     """Learn from the documents that ``labels`` marks with a ``toxic`` of 0 or 1.
 
     At most ``max_examples`` whole texts become examples, half of them from each label. Of their
     words, the ``max_terms`` with the greatest G statistic against the label are used, if it is at
-    least ``min_association``. Document frequencies come from every row of ``docs``.
+    least ``min_association``; chance reaches the default once in a thousand times. Document
+    frequencies come from every row of ``docs``.
 
     Labels that are null or lead to no document are ignored, and a document with both labels is
     toxic. Without any example, every score is 0.
@@ -118,6 +128,7 @@ def fit_toxicity_scorer(
         BlockMaxIndex(vectors, len(terms)),
         example_ids=fetched["doc_id"].to_numpy().astype(np.int64),
         is_toxic=fetched["toxic"].to_numpy() == 1,
+        trust=_trust(vectors),
         neighbours=neighbours,
     )
     return _calibrated(scorer, vectors, sample.population)
@@ -132,6 +143,11 @@ def count_terms(texts: pa.Array, terms: pa.Array) -> SparseRows:
     return SparseRows.count(cells, len(texts), len(terms))
 
 
+def _trust(vectors: SparseRows) -> np.ndarray:
+    terms = np.diff(vectors.offsets)
+    return terms / (terms + _HALF_TRUSTED_TERMS)
+
+
 def _original_examples(docs: DataFrame, sampled: DataFrame) -> DataFrame:
     """The sampled texts and their ``words``, without those that mostly repeat an earlier one.
 
@@ -185,7 +201,7 @@ def _calibrated(
     nearest = scorer.index.search(vectors, scorer.neighbours + 1)
     is_left_out = nearest.ids == np.arange(len(vectors))[:, None]
     is_left_out[:, -1] |= ~is_left_out.any(axis=1)
-    margins = scorer.margins(nearest.ids, nearest.scores * ~is_left_out)
+    margins = scorer.margins(vectors, nearest.ids, nearest.scores * ~is_left_out)
     slope, intercept = fit_sigmoid(margins, scorer.is_toxic)
 
     # The sample overstates the rarer label, so the odds go back to those among all labels.
