@@ -76,3 +76,24 @@ def test_the_reserve_is_close_to_the_refunds_that_came_later(spark, large_shop):
     paid_then, reserved = totals(revenue.refund_reserve(spark, large_shop, date(2026, 1, 1)))
     paid_in_the_end, _ = totals(revenue.refund_reserve(spark, large_shop))
     assert reserved == pytest.approx(paid_in_the_end - paid_then, rel=0.15)
+
+
+def test_long_delays_count_in_full_and_placeholder_dates_not_at_all(spark):
+    def day(month):
+        return date(2024 + month // 12, month % 12 + 1, 5).isoformat()
+
+    orders = [(f"O{month}", "C1", day(month), "sent", 100.0, 0.0) for month in range(24)]
+    returns = [(f"R{month}", f"O{month}", day(month + 8), None, 10.0) for month in range(24)]
+    orders.append(("undated", "C1", "1970-01-01", "sent", 100.0, 0.0))
+    returns.append(("R", "undated", day(3), None, 90.0))
+    reserve = finance.refund_reserve(
+        frame_of(spark, orders, ORDERS.schema),
+        frame_of(spark, returns, RETURNS.schema),
+        as_of=date(2026, 1, 1),
+    )
+    assert [row[-1] for row in rows_of(reserve)] == [0] * 16 + [10] * 8
+
+
+def test_months_older_than_any_delay_need_no_reserve(spark, large_shop):
+    reserved = revenue.refund_reserve(spark, large_shop).where(F.col("reserve") != 0)
+    assert min(row.year_month for row in reserved.collect()) == "2026-03"

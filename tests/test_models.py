@@ -127,6 +127,12 @@ def test_a_yearly_sale_is_expected_again():
     np.testing.assert_allclose(demand.extend_series(counts[:872], 28), counts[872:], rtol=0.02)
 
 
+def test_one_more_day_of_history_never_upends_the_forecast():
+    counts = 200 * np.exp(0.5 * np.sin(2 * np.pi * np.arange(400) / 365.25))
+    in_four_weeks = np.array([demand.extend_series(counts[:n], 28)[-1] for n in range(30, 400)])
+    assert np.abs(np.diff(np.log(in_four_weeks))).max() < 0.03
+
+
 @pytest.mark.parametrize("counts", [[0, 0], [3], [5] + [0] * 800, [1] + [0] * 400 + [10**7]])
 def test_a_thin_history_gives_a_finite_forecast(counts):
     forecast = demand.extend_series(np.array(counts, float), 28)

@@ -4,12 +4,16 @@ The sources mix ``yyyy-MM-dd`` with ``dd/MM/yyyy``. Checking the shape and then
 than parsing by pattern, gives the same answer under every time zone, ANSI mode and parser policy.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The two accepted spellings. The calendar has no year 0000.
 ISO_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DAY_FIRST_SHAPE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
+# Valid days that the sources write for "not known".
+PLACEHOLDER_DAYS = (date(1970, 1, 1), date(2099, 12, 31))
 
 
 def parse_day(column: str) -> Column:
@@ -19,6 +23,11 @@ def parse_day(column: str) -> Column:
     return iso.try_cast("date")
 
 
+def is_known_day(column: str) -> Column:
+    """Whether a date is neither null nor one of the `PLACEHOLDER_DAYS`."""
+    return F.col(column).isNotNull() & ~F.col(column).isin(*PLACEHOLDER_DAYS)
+
+
 def iso_date(column: str) -> Column:
     """The text respelled as ``yyyy-MM-dd``, or null where `parse_day` finds no day."""
     text = F.col(column)

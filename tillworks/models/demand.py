@@ -23,6 +23,8 @@ _SHARE_HALF_LIFE_DAYS = 90
 # A sale day has this many times the usual demand, and lies this many standard deviations above it.
 _SALE_UPLIFT = 2
 _SALE_DEVIATIONS = 5
+# Holds trend and season near zero while the history is too short to show them, and fades with it.
+_SLOW_TERM_PENALTY = 3.0
 
 
 def daily_demand(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -84,14 +86,13 @@ def extend_series(counts: np.ndarray, horizon: int) -> np.ndarray:
 
 
 def _usual_curve(counts: np.ndarray, fitted_days: np.ndarray, horizon: int) -> np.ndarray:
-    """A log-linear fit on the weekday, and with a year of history on trend and season too."""
+    """A log-linear fit on weekday, trend and season, with a ridge penalty on the last two."""
     days = np.arange(len(counts) + horizon)
-    terms = [np.ones(len(days)), *(days % 7 == weekday for weekday in range(1, 7))]
-    if len(counts) > _YEAR_DAYS:
-        years = days / _YEAR_DAYS
-        waves = (wave(2 * np.pi * cycles * years) for cycles in (1, 2) for wave in (np.sin, np.cos))
-        terms += [years, *waves]
-    design = np.column_stack(terms)
-    logs = np.log(counts[fitted_days] + 0.5)
-    slopes, *_ = np.linalg.lstsq(design[: len(counts)][fitted_days], logs)
+    years = days / _YEAR_DAYS
+    weekly = [np.ones(len(days)), *(days % 7 == weekday for weekday in range(1, 7))]
+    waves = (wave(2 * np.pi * cycles * years) for cycles in (1, 2) for wave in (np.sin, np.cos))
+    design = np.column_stack([*weekly, years, *waves])
+    penalties = np.sqrt(_SLOW_TERM_PENALTY) * np.eye(design.shape[1])[len(weekly) :]
+    logs = np.append(np.log(counts[fitted_days] + 0.5), np.zeros(len(penalties)))
+    slopes, *_ = np.linalg.lstsq(np.vstack([design[: len(counts)][fitted_days], penalties]), logs)
     return np.exp(design @ slopes)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import date_form, parse_day
+from tillworks.functions.dates import date_form, is_known_day, parse_day
 from tillworks.functions.money import ONE_CENT, line_value, or_zero, settled
 from tillworks.functions.text import loose_text
 from tillworks.operators import entities
@@ -19,6 +19,8 @@ DOUBLE_ORDER_DAYS = 1
 # A day's volume is unusual if it is off by this factor and by this many standard deviations.
 _UNUSUAL_FACTOR = 1.5
 _UNUSUAL_DEVIATIONS = 5
+# A day with less than this share of the median day holds stray dates, and no delivery.
+_STRAY_SHARE = 0.05
 
 
 def date_forms(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -197,27 +199,37 @@ def label_variants(raw: DataFrame, feed: Feed) -> DataFrame:
     return variants.where(F.col("label") != F.col("usual_label"))
 
 
-def unusual_days(raw: DataFrame, feed: Feed, as_of: date) -> DataFrame:
-    """The days before ``as_of`` with far more or fewer raw rows than usual, even none at all.
+def unusual_days(raw: DataFrame, feed: Feed, as_of: date | None = None) -> DataFrame:
+    """The days with far more or fewer raw rows than usual, even none at all.
 
-    The usual count is the median of the same weekday in the four weeks before. A day is judged if
-    at least three of those have rows, so the start of a feed raises no alarm.
+    The usual count is the median of the last four deliveries on the same weekday, however long ago,
+    so an outage of any length shows in full. A day is judged once there are three, so the start of
+    a feed raises no alarm. The audit ends with the last delivery. Give ``as_of`` to have it end on
+    the day before that instead, which also shows an outage that still lasts.
     """
-    weeks = range(5)
+    # Every window here runs over one row per day, which the calendar bounds.
+    count, all_days = F.col("row_count"), Window.partitionBy()
     daily = (
         raw.groupBy(feed.date_column)
         .count()
-        .withColumn("week", F.explode(F.lit(list(weeks))))
-        .groupBy(F.date_add(parse_day(feed.date_column), 7 * F.col("week")).alias("day"))
-        .pivot("week", list(weeks))
-        .sum("count")
+        .groupBy(parse_day(feed.date_column).alias("day"))
+        .agg(F.sum("count").alias("row_count"))
+        .where(is_known_day("day"))
+        .withColumn("delivered", count >= _STRAY_SHARE * F.median(count).over(all_days))
     )
-    count, *earlier = (or_zero(str(week)) for week in weeks)
-    ascending = F.sort_array(F.array(*earlier))
-    usual = (ascending[1] + ascending[2]) / 2
-    is_unusual = ~count.between(usual / _UNUSUAL_FACTOR, usual * _UNUSUAL_FACTOR) & (
-        F.abs(count - usual) > _UNUSUAL_DEVIATIONS * F.sqrt(usual)
-    )
-    return daily.where((F.col("day") < as_of) & (ascending[1] > 0) & is_unusual).select(
-        "day", count.alias("row_count"), usual.alias("usual_count")
+    delivery_day = F.when(F.col("delivered"), F.col("day"))
+    last_day = F.date_sub(F.lit(as_of), 1) if as_of else F.max(delivery_day)
+    span = daily.agg(F.min(delivery_day).alias("first"), last_day.alias("last"))
+    calendar = span.where("first <= last").select(F.explode(F.sequence("first", "last")).alias("day"))
+
+    same_weekday = Window.partitionBy(F.weekday("day")).orderBy("day")
+    earlier = F.collect_list(F.when(F.col("delivered"), count))
+    earlier = earlier.over(same_weekday.rowsBetween(Window.unboundedPreceding, -1))
+    ascending = F.sort_array(F.slice(F.reverse(earlier), 1, 4))
+    median = F.when(F.size(ascending) >= 3, (ascending[1] + F.element_at(ascending, -2)) / 2)
+    judged = calendar.join(daily, "day", "left").select(
+        "day", or_zero(count).alias("row_count"), median.alias("usual_count")
     )
+    usual = F.col("usual_count")
+    is_far_off = ~count.between(usual / _UNUSUAL_FACTOR, usual * _UNUSUAL_FACTOR)
+    return judged.where(is_far_off & (F.abs(count - usual) > _UNUSUAL_DEVIATIONS * F.sqrt(usual)))

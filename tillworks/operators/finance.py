@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import months_apart, year_month
+from tillworks.functions.dates import is_known_day, months_apart, year_month
 from tillworks.functions.money import finite, net_amount, or_zero, settled
 from tillworks.operators import changes, entities
 from tillworks.operators.cleaning import clean_customers, clean_orders, having, respell
@@ -17,9 +17,6 @@ from tillworks.operators.joins import flag_match, splittable_join, stack
 from tillworks.sources.schemas import ORDERS
 from tillworks.storage.scratch import materialize
 
-# Refunds that come more than this many months after their order are counted at this delay.
-LONGEST_DELAY_MONTHS = 6
-
 
 def revenue_bridge(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """Per month, the steps from the net amount of the raw orders to that of the enriched rows.
@@ -78,37 +75,36 @@ def refund_reserve(orders: DataFrame, returns: DataFrame, as_of: date) -> DataFr
     Only the months before that of ``as_of`` are known. For each delay in months, the order months
     that are old enough show which part of their revenue was refunded then; the younger ones are
     expected to follow. This is the additive method of loss reserving.
+
+    A delay of any length counts as it is, and a refund dated before its order as immediate. Orders
+    and refunds with a missing or placeholder date have no delay, and take no part.
     """
     open_month = F.lit(as_of.replace(day=1))
+    is_booked = is_known_day("day") & (F.col("day") < open_month)
     sales = materialize(
         entities.latest_orders(orders)
-        .where(F.col("day") < open_month)
+        .where(is_booked)
         .select("order_id", F.trunc("day", "month").alias("month"), "net_amount")
     )
-    known_refunds = entities.dated_refunds(returns).where(F.col("day") < open_month)
-    delay = F.least(F.greatest(months_apart("month", "day"), F.lit(0)), F.lit(LONGEST_DELAY_MONTHS))
+    known_refunds = having(entities.dated_refunds(returns).where(is_booked), "order_id")
     refunded = (
-        splittable_join(having(known_refunds, "order_id"), sales, ["order_id"])
-        .groupBy("month", delay.alias("delay"))
+        splittable_join(known_refunds, sales, ["order_id"])
+        .groupBy("month", F.greatest(months_apart("month", "day"), F.lit(0)).alias("delay"))
         .agg(_total(F.col("refund_amount")).alias("refunded"))
     )
-    cells = (
-        sales.groupBy("month")
-        .agg(_total(F.col("net_amount")).alias("net_revenue"))
-        .withColumn("delay", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_DELAY_MONTHS))))
-        .join(refunded, ["month", "delay"], "left")
-    )
-
-    is_known = F.add_months("month", F.col("delay")) < open_month
-    same_delay = Window.partitionBy("delay")
-    usual_part = F.try_divide(
-        F.sum("refunded").over(same_delay),
-        F.sum(F.when(is_known, F.col("net_revenue"))).over(same_delay),
-    )
+    # A month stands at the first delay that it has not lived through. All revenue at a greater
+    # delay has therefore shown its refunds at this one. The calendar bounds both windows.
+    months = sales.groupBy("month").agg(_total(F.col("net_amount")).alias("net_revenue"))
+    months = months.withColumn("delay", F.months_between(open_month, "month").cast("int"))
+    longest_first = Window.orderBy(F.desc("delay"))
+    exposed = F.sum("net_revenue").over(longest_first.rangeBetween(Window.unboundedPreceding, -1))
     return (
-        cells.withColumn("expected", F.when(~is_known, F.col("net_revenue") * usual_part))
-        .groupBy(year_month("month").alias("year_month"), "net_revenue")
+        stack([months, refunded])
+        .withColumn("usual_part", F.try_divide("refunded", exposed))
+        .withColumn("expected", F.col("net_revenue") * F.sum("usual_part").over(longest_first))
+        .groupBy(year_month("month").alias("year_month"))
         .agg(
+            F.max("net_revenue").alias("net_revenue"),
             _total(F.col("refunded")).alias("refunds_so_far"),
             _total(F.col("expected")).alias("reserve"),
         )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillworks.concurrency import side_by_side
 from tillworks.operators import audits
 from tillworks.operators.joins import stack
-from tillworks.plans.inputs import REPORTING_DAY
 from tillworks.sources.schemas import FEEDS, REFERENCES, Feed
 from tillworks.sources.tables import Tables
 
@@ -65,7 +64,7 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_anomalies(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Days on which a source has far more or fewer rows than usual, as after a lost delivery."""
     audit = partial(audits.unusual_days, as_of=as_of)
