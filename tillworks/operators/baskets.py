@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.cleaning import having
 from tillworks.operators.graphs import page_rank
-from tillworks.operators.joins import splittable_join, stack, with_match
+from tillworks.operators.joins import flag_match, splittable_join, stack, with_match
 from tillworks.operators.lanes import Lane, per_key
 from tillworks.operators.ordering import first_rows
 from tillworks.storage.scratch import materialize
@@ -20,6 +20,7 @@ BLOCK_SIZE = 256
 _MOST_DEFERRED = 8
 _LINE = ["order_id", "product_id"]
 _PAIR = ["product_a", "product_b"]
+_MAY_GAIN = "may_gain"
 
 
 def basket_lines(items: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def pair_counts(lines: DataFrame, min_orders: int, block_size: int = BLOCK_SIZE)
     A basket of up to ``block_size`` products lists its own pairs. Larger ones are bulk baskets,
     and each product defers the largest few that it is in, fewer than ``min_orders``. The smallest
     basket of a qualifying pair is then deferred by neither product, so every such pair is found,
-    and its deferred baskets are added by looking them up.
+    and its deferred baskets are added by looking them up. Only a pair of two products from bulk
+    baskets can gain that way, so all other pairs below the threshold go before anything is stored.
     """
     small = lines.where(F.col("size").between(2, block_size))
     bulk = lines.where(F.col("size") > block_size)
@@ -67,8 +69,11 @@ def pair_counts(lines: DataFrame, min_orders: int, block_size: int = BLOCK_SIZE)
         deferred = first_rows(bulk, ["product_id"], largest_first, deferrals, "place")
         deferred = materialize(deferred.select(*_LINE))
         listed = _blockwise_pairs(bulk.join(deferred, _LINE, "anti"), block_size)
-        found = materialize(_count_pairs(stack([_small_basket_pairs(small), listed])))
-        counts = stack([found, _count_pairs(_deferred_pairs(found, deferred, bulk))])
+        pairs = stack([_marked_pairs(small, bulk), listed.withColumn(_MAY_GAIN, F.lit(True))])
+        found = pairs.groupBy(*_PAIR, _MAY_GAIN).agg(F.count("*").alias("pair_orders"))
+        found = materialize(found.where(F.col(_MAY_GAIN) | (F.col("pair_orders") >= min_orders)))
+        gains = _count_pairs(_deferred_pairs(found.where(_MAY_GAIN), deferred, bulk))
+        counts = stack([found, gains])
         counts = counts.groupBy(*_PAIR).agg(F.sum("pair_orders").alias("pair_orders"))
     return counts.where(F.col("pair_orders") >= min_orders)
 
@@ -124,6 +129,14 @@ def _small_basket_pairs(lines: DataFrame) -> DataFrame:
     return firsts.select("product_a", F.explode(later).alias("product_b"))
 
 
+def _marked_pairs(small: DataFrame, bulk: DataFrame) -> DataFrame:
+    """The pairs of small baskets, marked where both products also lie in bulk baskets."""
+    lines = flag_match(small.select(*_LINE), bulk, ["product_id"], "in_bulk")
+    pairs = _small_basket_pairs(lines.withColumn("product_id", F.struct("product_id", "in_bulk")))
+    both_in_bulk = (F.col("product_a.in_bulk") & F.col("product_b.in_bulk")).alias(_MAY_GAIN)
+    return pairs.select(*(F.col(end)["product_id"].alias(end) for end in _PAIR), both_in_bulk)
+
+
 def _blockwise_pairs(bulk: DataFrame, block_size: int) -> DataFrame:
     """Pairs of bulk lines. A basket is cut into blocks, and each two blocks meet in some task."""
     blocks = (
