@@ -83,6 +83,13 @@ def test_a_summary_is_one_headed_file_in_order(spark, tmp_path):
     assert file.read_text() == "id\n99\n98\n97\n"
 
 
+def test_only_a_scratch_table_is_freed_when_it_is_superseded(spark, table):
+    first = scratch.supersede(table.rows(), table.rows())
+    first_files = first.inputFiles()
+    assert rows_of(scratch.supersede(first, first)) == rows_of(table.rows()) == STORED
+    assert first_files and not any(files.exists(spark, file) for file in first_files)
+
+
 def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import splittable_join, stack
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, supersede
 
 _STEPS_PER_SAVE = 6
 
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     edges = materialize(links.select(*ends).where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = supersede(edges, _small_star(_large_star(edges)))
     return edges
 
 
@@ -84,12 +84,12 @@ def page_rank(
 
     floor = (1 - damping) / node_count
     guess = floor + damping * F.col("strength") / total_strength
-    ranks = nodes.select("node", guess.alias("rank"), guess.alias("previous"))
+    ranks = saved = nodes.select("node", guess.alias("rank"), guess.alias("previous"))
     boosts = _chebyshev_boosts(damping)
     while True:
         for boost in islice(boosts, _STEPS_PER_SAVE):
             ranks = _rank_step(ranks, moves, floor, damping, boost)
-        ranks = materialize(ranks.join(nodes, "node"))
+        ranks = saved = supersede(saved, ranks.join(nodes, "node"))
         if _previous_is_accurate(ranks, floor, damping, tolerance):
             return ranks.select("node", "neighbours", F.col("previous").alias("rank"))
 

@@ -7,6 +7,7 @@ a measured size to plan with.
 import tempfile
 import uuid
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from tillworks.storage.outputs import write_table
 Store = Callable[[DataFrame], DataFrame]
 
 _RUN_FOLDER = f"tillworks-{uuid.uuid4().hex}"
+_STORED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -26,7 +28,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a table that can be read many times."""
-    return write_table(rows, scratch_path(rows.sparkSession, "step"))
+    path = scratch_path(rows.sparkSession, "step")
+    stored = write_table(rows, path)
+    _STORED_AT[stored] = path
+    return stored
+
+
+def supersede(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """`materialize` an iteration's next state, then free the last one if `materialize` made it."""
+    successor = materialize(rows)
+    if path := _STORED_AT.pop(stored, None):
+        file_system, location = locate(rows.sparkSession, path)
+        file_system.delete(location, True)
+    return successor
 
 
 def clear_scratch(spark: SparkSession) -> None:
