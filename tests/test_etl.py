@@ -8,7 +8,7 @@ import pytest
 from tests.odd_shop import odd_tables
 from tests.support import Stopped, assert_matches_sql, data_files, frame_of, rows_of
 from tillworks.cli import main
-from tillworks.jobs import etl, publish
+from tillworks.jobs import etl
 from tillworks.operators import quality
 from tillworks.plans import catalog
 from tillworks.sources.schemas import FEEDS
@@ -64,6 +64,7 @@ def test_a_batch_run_reports_warns_and_outlasts_a_failed_gate(spark, folders, tm
     with caplog.at_level(logging.WARNING):
         assert main(["batch", *folders]) == 0
     assert "orders: 2 rejected as null_key" in caplog.text
+    assert "orders: 1 values of total_amount read as null" in caplog.text
     assert "negative_net_amount in 1 of 4 rows" in caplog.text
     assert summary_text(tmp_path) == "customer_id,total_refund_amount\nC1,240.0\nC2,1.0\n"
     rejected = rows_of(spark.read.parquet(f"{folders[1]}/rejected_rows"))
@@ -101,8 +102,18 @@ def test_a_customer_sent_in_two_spellings_can_be_merged(spark, folders, tmp_path
     assert "C1,240.0" in summary_text(tmp_path)
 
 
+def test_a_quoted_line_break_stops_the_run_unless_it_is_allowed(spark, folders, tmp_path, caplog):
+    with open(tmp_path / "in/returns.csv", "a") as file:
+        file.write('\nR4,O3,2024-02-09,"torn\nbox",5')
+    assert main(["batch", *folders]) == 1
+    assert "returns.csv ends inside a quoted field" in caplog.text
+    assert not (tmp_path / "out").exists()
+    assert main(["batch", *folders, "--multi-line"]) == 0
+    assert "C2,6.0" in summary_text(tmp_path)
+
+
 def test_a_run_replaces_what_a_stopped_run_left_behind(spark, folders, tmp_path, odd_shop):
-    with mock.patch.object(publish, "publish_top_refunds", side_effect=Stopped):
+    with mock.patch.object(etl, "write_summary", side_effect=Stopped):
         with pytest.raises(Stopped):
             etl.run_batch(spark, *folders)
 

@@ -68,13 +68,27 @@ def test_mass_copies_go_even_without_a_key_while_rare_ones_stay(spark):
     assert rows_of(thinned.distinct()) == rows_of(rows.distinct())
 
 
-def test_a_customer_with_countless_versions_sends_all_orders_to_the_hot_lane(spark):
-    orders = frame_of(spark, [("O1", "C1", None, None, 1.0, 0.0)] * 2, ORDERS.schema)
-    items = frame_of(spark, [("I1", "O1", "P1", 1, 1.0, None)] * 2, ORDER_ITEMS.schema)
-    versions = spark.range(30_000).selectExpr("'C1' AS customer_id", "string(id) AS email")
-    sales = Sales.from_raw(orders, versions.to(CUSTOMERS.schema), items)
-    assert [type(part.lane) for part in sales.parts] == [HotLane]
-    assert enrich(sales).count() == 30_000
+def test_a_customer_with_countless_versions_is_spread_and_moves_no_other_order(spark):
+    placed = [(f"O{number}", f"C{number}", None, None, 1.0, 0.0) for number in (1, 1, 2)]
+    lines = [(f"I{number}", f"O{number}", "P1", 1, 1.0, None) for number in (1, 1, 2)]
+    accounts = spark.range(30_001)
+    versions = accounts.selectExpr("if(id = 0, 'C2', 'C1') AS customer_id", "string(id) AS email")
+    sales = Sales.from_raw(
+        frame_of(spark, placed, ORDERS.schema),
+        versions.to(CUSTOMERS.schema),
+        frame_of(spark, lines, ORDER_ITEMS.schema),
+    )
+    assert sales.hot_customers == ["C1"]
+    assert [type(part.lane) for part in sales.parts] == [OrdinaryLane]
+    sizes = [size for _, size in enrich(sales).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_001 and max(sizes) < 15_000
+
+
+def test_rolling_counts_read_items_that_were_deduplicated_once(spark, small_shop):
+    counts = catalog.plans()["rolling_order_counts"](spark, small_shop)
+    assert not any(small_shop in file for file in counts.inputFiles())
+    shuffled_columns = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", final_plan(counts))
+    assert not any("item_id" in names and "customer_id" in names for names in shuffled_columns)
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,7 @@ from tillworks.operators.headers import mend_headers
 from tillworks.operators.quality import GATE_MODES, QualityGateError
 from tillworks.plans import catalog
 from tillworks.session import get_session, one_machine
-from tillworks.sources.csv_files import read_lines
+from tillworks.sources.csv_files import OpenQuoteError, read_lines
 from tillworks.sources.tables import Tables
 from tillworks.storage.outputs import write_table
 from tillworks.storage.scratch import clear_scratch
@@ -22,7 +22,7 @@ from tillworks.streaming.ingest import CsvIngest
 
 log = logging.getLogger(__name__)
 
-_OPTION_TYPES = {date: date.fromisoformat, int: int, float: float}
+_OPTION_TYPES = {date: date.fromisoformat, date | None: date.fromisoformat, int: int, float: float}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session(f"tillworks {args.command}", settings | dict(args.conf))
     try:
         args.run(spark, args)
-    except QualityGateError as error:
+    except (OpenQuoteError, QualityGateError) as error:
         log.error("%s", error)
         return 1
     finally:
@@ -55,6 +55,7 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
         args.output_dir,
         rules=GATE_MODES[args.gate],
         strict_casts=args.strict_casts,
+        multi_line=args.multi_line,
         merge_spellings=args.merge_spellings,
         csv_options=dict(args.csv_option),
     )
@@ -133,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
             "--gate", choices=GATE_MODES, default="default", help="strict stops on negative amounts"
         )
     batch.add_argument("--strict-casts", action="store_true", help="reject rows with bad values")
+    batch.add_argument("--multi-line", action="store_true", help="allow line breaks in fields")
     batch.add_argument(
         "--merge-spellings", action="store_true", help="drop repeats in other spellings too"
     )

@@ -220,7 +220,8 @@ def unusual_days(raw: DataFrame, feed: Feed, as_of: date | None = None) -> DataF
     delivery_day = F.when(F.col("delivered"), F.col("day"))
     last_day = F.date_sub(F.lit(as_of), 1) if as_of else F.max(delivery_day)
     span = daily.agg(F.min(delivery_day).alias("first"), last_day.alias("last"))
-    calendar = span.where("first <= last").select(F.explode(F.sequence("first", "last")).alias("day"))
+    each_day = F.explode(F.sequence("first", "last")).alias("day")
+    calendar = span.where(F.col("first") <= F.col("last")).select(each_day)
 
     same_weekday = Window.partitionBy(F.weekday("day")).orderBy("day")
     earlier = F.collect_list(F.when(F.col("delivered"), count))

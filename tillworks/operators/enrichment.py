@@ -1,6 +1,6 @@
 """Join orders to their customers and items, and account for the rows that do not join."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,21 +18,18 @@ from tillworks.operators.cleaning import (
     standardise,
 )
 from tillworks.operators.joins import (
+    crowded_keys,
     flag_match,
+    join_in_parts,
     narrow_to,
+    salted_join,
+    shuffle_partitions,
     splittable_join,
     stack,
     with_match,
     without_match,
 )
-from tillworks.operators.lanes import (
-    HotLane,
-    Lane,
-    hot_keys,
-    lanes_for,
-    per_key,
-    without_mass_copies,
-)
+from tillworks.operators.lanes import Lane, hot_keys, lanes_for, per_key, without_mass_copies
 from tillworks.sources.schemas import CUSTOMERS, ENRICHED_ORDERS, ORDER_ITEMS, ORDERS
 
 WEIGHT = "enriched_rows"
@@ -52,17 +49,21 @@ class SalesPart(NamedTuple):
 
 
 class Sales(NamedTuple):
-    """The clean rows that the enriched layer is made of. Each constructor takes raw rows."""
+    """The clean rows that the enriched layer is made of. Each constructor takes raw rows.
+
+    ``hot_customers`` have so many rows that they would turn each of their orders into a hot key.
+    """
 
     customers: DataFrame
     parts: Sequence[SalesPart]
+    hot_customers: list[str]
 
     @classmethod
     def from_raw(cls, orders: DataFrame, customers: DataFrame, items: DataFrame) -> "Sales":
         """All sales. Orders and items lose their repeats in the shuffle that joins them."""
-        lanes = order_lanes(customers, [orders, items])
+        lanes, hot_customers = _skew_of(orders, customers, items)
         parts = [SalesPart.from_raw(lane, orders, items) for lane in lanes]
-        return cls(clean_customers(customers), parts)
+        return cls(clean_customers(customers), parts, hot_customers)
 
     @classmethod
     def named_by(
@@ -72,11 +73,12 @@ class Sales(NamedTuple):
 
         Narrowing comes first, so the other orders and their items are never deduplicated.
         """
+        lanes, hot_customers = _skew_of(orders, customers, items)
         parts = [
             SalesPart.from_raw(lane, lane.matching(orders, rows), lane.matching(items, rows))
-            for lane in order_lanes(customers, [orders, items])
+            for lane in lanes
         ]
-        return cls(clean_customers(customers), parts)
+        return cls(clean_customers(customers), parts, hot_customers)
 
     @classmethod
     def around(cls, orders: DataFrame, customers: DataFrame, items: DataFrame) -> "Sales":
@@ -85,39 +87,10 @@ class Sales(NamedTuple):
         The large tables are narrowed to the batch first, so only its own rows are cleaned.
         """
         items = narrow_to(items, orders, "order_id")
-        parts = [
-            SalesPart.from_raw(lane, orders, lane.matching(items, orders))
-            for lane in order_lanes(customers, [orders, items])
-        ]
-        customers = without_mass_copies(customers, "customer_id")
-        return cls(clean_customers(with_match(customers, orders, ["customer_id"])), parts)
-
-    @classmethod
-    def from_distinct(cls, orders: DataFrame, customers: DataFrame, items: DataFrame) -> "Sales":
-        """All sales of tables whose repeats are already gone."""
-        orders, items = standardise(orders, ORDERS), standardise(items, ORDER_ITEMS)
-        lanes = order_lanes(customers, [orders, items])
-        parts = [SalesPart(lane, lane.own(orders), lane.own(items)) for lane in lanes]
-        return cls(standardise(customers, CUSTOMERS), parts)
-
-    def with_orders(self, change: Callable[[DataFrame], DataFrame]) -> "Sales":
-        """The same sales, with a change applied to the orders of each lane."""
-        parts = [part._replace(orders=change(part.orders)) for part in self.parts]
-        return self._replace(parts=parts)
-
-
-def order_lanes(customers: DataFrame, tables: Sequence[DataFrame]) -> list[Lane]:
-    """The lanes by ``order_id`` on which tables of orders and items can be enriched.
-
-    A customer with very many versions multiplies each of their orders into a hot key that no
-    sample of the tables shows. If there is one, all orders take the hot lane.
-    """
-    lanes, hot_customers = together(
-        customers.sparkSession,
-        lambda: lanes_for("order_id", tables),
-        lambda: hot_keys("customer_id", [customers]),
-    )
-    return [HotLane("order_id", F.col("order_id").isNotNull())] if hot_customers else lanes
+        lanes, hot_customers = _skew_of(orders, customers, items)
+        parts = [SalesPart.from_raw(lane, orders, lane.matching(items, orders)) for lane in lanes]
+        buyers = with_match(without_mass_copies(customers, "customer_id"), orders, ["customer_id"])
+        return cls(clean_customers(buyers), parts, hot_customers)
 
 
 def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -127,12 +100,29 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def enrich(sales: Sales) -> DataFrame:
     """One row per order item, with its order, its customer and the whole order's net amount."""
-    rows = stack(
-        lane.join(orders_with_customers(orders, sales.customers), items)
-        for lane, orders, items in sales.parts
-    ).withColumn("net_amount", net_amount())
-    standard = ENRICHED_ORDERS.fieldNames()
-    return rows.select(*standard, *(name for name in rows.columns if name not in standard))
+    is_hot = F.col("customer_id").isin(sales.hot_customers)
+    usual = sales.customers.where(~is_hot) if sales.hot_customers else sales.customers
+    joined = []
+    for lane, orders, items in sales.parts:
+        joined.append(lane.join(orders_with_customers(orders, usual), items))
+        if sales.hot_customers:
+            # Their orders meet the items first, and only then the customer's many rows.
+            lines, versions = lane.join(orders.where(is_hot), items), sales.customers.where(is_hot)
+            parts = dict.fromkeys(sales.hot_customers, shuffle_partitions(lines.sparkSession))
+            joined.append(join_in_parts(versions, lines, "customer_id", parts))
+    return _as_enriched(stack(joined))
+
+
+def join_items(
+    heads: DataFrame, items: DataFrame, how: str = "inner", stored_heads: DataFrame | None = None
+) -> DataFrame:
+    """The enriched rows from stored clean items and stored `orders_with_customers`.
+
+    A left join also keeps the items of no order. If ``heads`` only adds columns to a stored table,
+    name that as ``stored_heads``, so that finding the crowded orders repeats no work.
+    """
+    parts = crowded_keys("order_id", heads if stored_heads is None else stored_heads, items)
+    return _as_enriched(salted_join(items, heads, "order_id", parts, how))
 
 
 def tally(sales: Sales, *columns: str) -> DataFrame:
@@ -239,3 +229,17 @@ def order_facts(
         or_zero("return_count").alias("return_count"),
         settled(or_zero("refund_total")).alias("refund_total"),
     )
+
+
+def _skew_of(orders: DataFrame, customers: DataFrame, items: DataFrame) -> list[list]:
+    """The lanes by ``order_id``, and the hot customers."""
+    return together(
+        customers.sparkSession,
+        lambda: lanes_for("order_id", [orders, items]),
+        lambda: hot_keys("customer_id", [customers]),
+    )
+
+
+def _as_enriched(joined: DataFrame) -> DataFrame:
+    rows, standard = joined.withColumn("net_amount", net_amount()), ENRICHED_ORDERS.fieldNames()
+    return rows.select(*standard, *(name for name in rows.columns if name not in standard))

@@ -1,21 +1,19 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
 _ROUTE = "_route"
 
-# A Bloom filter is broadcast as one row per word, so it takes at most 32 MB of data.
-_MOST_FILTER_WORDS = 2**21
-_WORD_BITS = 64
-_KEYS_PER_WORD = 4
-_BITS_PER_KEY = 3
-_FEW_KEYS = 250_000
+# With few rows on one side, a key's pairs stay in proportion to what Spark sees and splits.
+_FEW_ROWS = 32
+_PAIRS_PER_PART = 50_000
+_MOST_CROWDED_KEYS = 1_000
 
 
 def splittable_join(
@@ -33,10 +31,58 @@ def splittable_join(
     compressed size, so rows that are all alike should be counted first and not joined one by one.
     """
     route = F.hash(*keys) > 0
-    joined = left.withColumn(_ROUTE, route).join(
-        right.withColumn(_ROUTE, route), [*keys, _ROUTE], how
-    )
-    return joined.drop(_ROUTE)
+    return _routed_join(left, route, right, route, keys, how)
+
+
+def crowded_keys(key: str, smaller: DataFrame, larger: DataFrame) -> dict[object, int]:
+    """The keys with many rows in both tables, each with the parts that `salted_join` needs for it.
+
+    Adaptive execution looks at what a task reads, so it misses a key that multiplies. The larger
+    table is read only if the smaller one has such a key, and then only for those.
+    """
+    counts = smaller.where(F.col(key).isNotNull()).groupBy(key).count()
+    most_first = counts.where(F.col("count") > _FEW_ROWS).orderBy(F.desc("count"))
+    many = dict(most_first.limit(_MOST_CROWDED_KEYS).collect())
+    if not many:
+        return {}
+    others = larger.where(F.col(key).isin(list(many))).groupBy(key).count().collect()
+    most = 4 * shuffle_partitions(smaller.sparkSession)
+    parts = {value: min(many[value] * rows // _PAIRS_PER_PART, most) for value, rows in others}
+    return {value: count for value, count in parts.items() if count > 1}
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, parts: Mapping[object, int], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join: `join_in_parts` for the `crowded_keys`, a plain one for the rest."""
+    if not parts:
+        return splittable_join(left, right, [key], how)
+    is_crowded = F.col(key).isin(list(parts))
+    is_other = F.col(key).isNull() | ~is_crowded
+    crowded = join_in_parts(left.where(is_crowded), right.where(is_crowded), key, parts, how)
+    others = splittable_join(left.where(is_other), right.where(is_other), [key], how)
+    return stack([others, crowded])
+
+
+def join_in_parts(
+    left: DataFrame, right: DataFrame, key: str, parts: Mapping[object, int], how: str = "inner"
+) -> DataFrame:
+    """Deal each key's left rows into its number of ``parts``, and give each all its right rows."""
+    count = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))[F.col(key)]
+
+    def dealt(rows: DataFrame, part: Column) -> DataFrame:
+        # Left to itself, Spark would merge or broadcast so few rows and undo the salt.
+        tasks = shuffle_partitions(rows.sparkSession)
+        return rows.withColumn(_ROUTE, part).repartition(tasks, key, _ROUTE).hint("merge")
+
+    salted = dealt(left, F.pmod(F.hash(*left.columns), count))
+    copied = dealt(right, F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted.join(copied, [key, _ROUTE], how).drop(_ROUTE)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,13 +92,13 @@ def with_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataF
 
 def without_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``, which includes rows with a null key."""
-    return splittable_join(rows, others.select(*keys).distinct(), keys, "anti").select(rows.columns)
+    return _keeping_nulls(rows, others.select(*keys).distinct(), keys, "anti").select(rows.columns)
 
 
 def flag_match(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """All rows, with a boolean column that tells whether their keys occur in ``others``."""
     present = others.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return splittable_join(rows, present, keys, "left").withColumn(flag, F.col(flag).isNotNull())
+    return _keeping_nulls(rows, present, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def null_safe_join(
@@ -68,21 +114,16 @@ def null_safe_join(
 
 
 def narrow_to(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Without a shuffle, drop most of the rows whose key a stored batch lacks, and no others.
+    """The rows whose key lies between the least and the greatest key of a stored batch.
 
-    The batch's range of keys reaches the scan, so where ids grow with time Parquet's statistics
-    skip much of a large table. Of the rest, a Bloom filter keeps little but the batch's own rows.
-    It is left out if Spark can broadcast the batch's keys themselves, or if they would fill it up.
+    The range reaches the scan, so where ids grow with time Parquet's statistics skip much of a
+    large table. Tables that are looked up again and again belong in `tillworks.storage.keyed`.
     """
-    least, greatest, keys = batch.agg(F.min(key), F.max(key), F.count(key)).first()
-    in_range = rows.where(F.col(key).between(least, greatest))
-    if not _FEW_KEYS < keys < _WORD_BITS * _MOST_FILTER_WORDS:
-        return in_range
-    return _bloom_filtered(in_range, batch, key, min(keys // _KEYS_PER_WORD, _MOST_FILTER_WORDS))
+    return rows.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure the rows and mark them for broadcast if they fit; otherwise leave them to a shuffle.
+    """Measure stored rows and mark them for broadcast if they fit; else leave them to a shuffle.
 
     Adaptive execution would find out too, but only after shuffling the large side of the join.
     """
@@ -97,12 +138,20 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
-def _bloom_filtered(rows: DataFrame, batch: DataFrame, key: str, words: int) -> DataFrame:
-    """Each key of the batch sets a few bits of one word. Keep the rows whose bits are all set."""
-    word = F.pmod(F.xxhash64(key), F.lit(words))
-    places = (F.pmod(F.hash(key, F.lit(seed)), F.lit(_WORD_BITS)) for seed in range(_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    mask = reduce(lambda some, one: some.bitwiseOR(one), bits)
-    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), passes, "semi")
+def _keeping_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A `splittable_join` in which rows with a null key, which match nothing, go to any task."""
+    route = (F.hash(*keys) > 0).cast("int")
+    scattered = (F.when(F.isnull(key), F.hash(*left.columns)) for key in keys)
+    return _routed_join(left, F.coalesce(*scattered, route), right, route, keys, how)
+
+
+def _routed_join(
+    left: DataFrame,
+    left_route: Column,
+    right: DataFrame,
+    right_route: Column,
+    keys: Sequence[str],
+    how: str,
+) -> DataFrame:
+    left, right = left.withColumn(_ROUTE, left_route), right.withColumn(_ROUTE, right_route)
+    return left.join(right, [*keys, _ROUTE], how).drop(_ROUTE)

@@ -12,10 +12,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import broadcast_if_small, splittable_join, stack
+from tillworks.operators.joins import broadcast_if_small, shuffle_partitions, splittable_join, stack
+from tillworks.storage.scratch import materialize
 
 _SAMPLED_SHARE = 0.002
 # A key is hot if it would fill a quarter of a shuffle partition, and is no fluke of the sample.
@@ -91,7 +92,7 @@ class HotLane(Lane):
     """No step brings the rows of a key together, so a key may be of any size."""
 
     def matching(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        keys = broadcast_if_small(self.distinct(others.select(self.key)))
+        keys = broadcast_if_small(materialize(self.distinct(others.select(self.key))))
         return splittable_join(self.own(rows), keys, [self.key], "semi")
 
     def distinct(self, rows: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ class HotLane(Lane):
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         # A key is mostly hot on one side only. If the other is small, the large one stays in place.
-        measured = broadcast_if_small(left) if how == "inner" else left
+        measured = broadcast_if_small(materialize(left)) if how == "inner" else left
         return splittable_join(measured, right, [self.key], how)
 
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
@@ -152,7 +153,7 @@ def hot_keys(key: str, tables: Sequence[DataFrame]) -> list:
     This scans the key column, so the tables should be stored ones or plain filters on them.
     Shares add up to one, which bounds the number of hot keys whatever the size of the tables.
     """
-    most = _KEYS_PER_PARTITION * _shuffle_partitions(tables[0].sparkSession)
+    most = _KEYS_PER_PARTITION * shuffle_partitions(tables[0].sparkSession)
     keys = stack(table.select(key) for table in tables).where(F.col(key).isNotNull())
     counts = keys.sample(_SAMPLED_SHARE, seed=0).rollup(key).count()
     common = counts.where(F.col("count") >= _LEAST_SAMPLED_ROWS)
@@ -160,8 +161,3 @@ def hot_keys(key: str, tables: Sequence[DataFrame]) -> list:
     # The rollup gives the size of the whole sample under a null key.
     total = sampled.pop(None, 0)
     return sorted(value for value, count in sampled.items() if count * most >= total)
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

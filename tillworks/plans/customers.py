@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import customers, rolling
-from tillworks.operators.enrichment import tally
+from tillworks.operators.cleaning import clean_customers, clean_items, clean_orders
+from tillworks.operators.enrichment import orders_with_customers, tally
 from tillworks.plans.inputs import REPORTING_DAY, load_order_values, load_sales
 from tillworks.sources.tables import Tables
+from tillworks.storage.scratch import materialize
 
 
 def customer_lifetime_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,9 @@ def top_customers_per_country(spark: SparkSession, data_dir: str, ranks: int = 3
 
 def rolling_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enriched row with its customer's rolling seven-day count of enriched rows."""
-    return rolling.enrich_with_rolling_counts(load_sales(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    heads = orders_with_customers(clean_orders(tables.orders), clean_customers(tables.customers))
+    return rolling.enrich_with_rolling_counts(heads, materialize(clean_items(tables.items)))
 
 
 def rolling_order_counts_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
