@@ -2,6 +2,7 @@
 
 import io
 import math
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -114,6 +115,8 @@ def write_part(folder: Path, table: str, rows: Iterable[Sequence], part: int = 0
     # Statistics leave NaN out, and a reader that trusted them would skip rows.
     content = _arrow_table(rows, TABLE_SCHEMAS[table])
     pyarrow.parquet.write_table(content, hidden, write_statistics=False)
+    # A stream takes files in the order of their times, which a fast disk would leave tied.
+    os.utime(hidden, (hidden.stat().st_mtime + part,) * 2)
     hidden.rename(target / f"part-{part}.parquet")
 
 

@@ -15,17 +15,18 @@ from tillworks.jobs.publish import enriched_table
 from tillworks.plans import changes
 from tillworks.plans.catalog import sql_for, with_shared_views
 from tillworks.plans.enrichment import enriched_orders
-from tillworks.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS
+from tillworks.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES
 from tillworks.sources.tables import Tables
+from tillworks.storage.keyed import KeyedTable
 from tillworks.storage.partitioned import PartitionedTable
 
 
-def stopping_at(method):
-    return mock.patch.object(PartitionedTable, method, side_effect=Stopped)
+def stopping_at(kind_of_table, method):
+    return mock.patch.object(kind_of_table, method, side_effect=Stopped)
 
 
 def test_an_upsert_that_was_stopped_is_finished_by_the_next(spark, odd_shop, tmp_path):
-    with stopping_at("_copy_into_place"), pytest.raises(Stopped):
+    with stopping_at(PartitionedTable, "_copy_into_place"), pytest.raises(Stopped):
         changes.upsert_orders(spark, odd_shop, str(tmp_path))
     assert main(["update", odd_shop, str(tmp_path), "orders"]) == 0
 
@@ -39,6 +40,28 @@ def test_an_upsert_that_was_stopped_is_finished_by_the_next(spark, odd_shop, tmp
     assert_matches_sql(rejected, odd_shop, unusable)
 
 
+def test_an_older_change_in_a_later_feed_changes_nothing(spark, tmp_path):
+    folder = str(tmp_path)
+    customers = frame_of(spark, [("C1", None, None, None, None)], CUSTOMERS.schema)
+    items = frame_of(spark, [("I1", "O1", "P1", 1, 1.0, None)], ORDER_ITEMS.schema)
+    tables = order_changes.orders_table(spark, folder), enriched_table(spark, folder)
+    for table in tables:
+        table.create_if_missing()
+
+    def deliver(number, is_deleted):
+        order = ("O1", "C1", "2024-01-05", "sent", float(number), 0.0)
+        update = (number, datetime(2026, 7, number), is_deleted, *order)
+        feed = frame_of(spark, [update], ORDER_UPDATES)
+        order_changes.upsert_orders(folder, feed)
+        order_changes.refresh_enriched(folder, feed, customers, items)
+        return [row.total_amount for table in tables for row in table.rows().collect()]
+
+    assert deliver(1, False) == [1, 1]
+    assert deliver(2, True) == []
+    assert deliver(1, False) == []
+    assert deliver(3, False) == [3, 3]
+
+
 def test_a_refresh_equals_a_rebuild_and_leaves_other_months_alone(spark, small_shop, tmp_path):
     raw, table = Tables(spark, small_shop), enriched_table(spark, str(tmp_path))
     table.overwrite(enriched_orders(spark, small_shop))
@@ -60,7 +83,7 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_months_alone(spark, small_s
 
 
 def test_a_stop_between_release_and_removal_repeats_no_item(spark, odd_shop, tmp_path):
-    with stopping_at("remove_keys"), pytest.raises(Stopped):
+    with stopping_at(KeyedTable, "remove"), pytest.raises(Stopped):
         changes.recover_orphaned_items(spark, odd_shop, str(tmp_path))
     for _ in range(2):
         assert main(["update", odd_shop, str(tmp_path), "orphans"]) == 0
@@ -96,6 +119,18 @@ def test_history_is_the_same_in_any_order_of_overlapping_deliveries(spark, odd_s
     assert_matches_sql(merged, odd_shop, sql_for("customer_history"))
 
 
+def test_a_few_updates_rewrite_no_stored_history(spark, medium_shop, tmp_path):
+    raw = Tables(spark, medium_shop)
+    history.start_history(str(tmp_path), raw.customers)
+    before = data_files(tmp_path)
+    history.merge_updates(str(tmp_path), raw.customer_updates.where("update_id <= 100"))
+
+    after = data_files(tmp_path)
+    assert before.items() < after.items()
+    added = spark.read.parquet(*(str(tmp_path / name) for name in after.keys() - before.keys()))
+    assert added.count() <= 200
+
+
 def test_a_late_update_turns_a_repeat_into_a_change(spark, tmp_path):
     def merge(update_id, day, tier):
         update = (update_id, datetime(2024, 1, day), "C1", None, "X", tier, None)

@@ -1,6 +1,8 @@
 """Streams end like a batch run, whatever the order of arrival and wherever they are stopped."""
 
 import logging
+import re
+from collections import defaultdict
 from datetime import datetime
 from unittest import mock
 
@@ -8,14 +10,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_shop import HOT_KEYS, odd_tables
-from tests.support import Stopped, assert_matches_sql, rows_of, started_ahead, write_part
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    rows_of,
+    started_ahead,
+    write_part,
+    write_tables,
+)
 from tillworks.cli import main
 from tillworks.operators import lanes
 from tillworks.plans import catalog, streams
 from tillworks.sources.schemas import RETURNS
 from tillworks.sources.tables import TableStreams
+from tillworks.storage import keyed
 from tillworks.streaming.ingest import CleanOrders, CsvIngest
 from tillworks.streaming.job import StreamJob
+from tillworks.streaming.matching import ExcessRefundAlerts
 
 STREAMED_TABLES = {
     "stream_csv_ingest": ["csv_lines"],
@@ -81,6 +92,63 @@ def test_three_deliveries_with_a_replay_end_like_one_batch(request, replays, nam
     replays[request.node.name].result()
 
 
+def test_each_batch_reads_only_the_id_ranges_that_it_names(spark, tmp_path):
+    batches, width = 11, keyed.NARROWEST_RANGE
+    for batch in range(batches):
+        # Three returns in a hundred are late, for the orders of a batch about half as old.
+        own = [f"O{batch * width + number}" for number in range(100)]
+        named = own[3:] + [f"O{batch // 2 * width + number}" for number in range(3)]
+        orders = [(key, "C1", None, None, 1.0, 0.0) for key in own]
+        returns = [(f"R{batch}", key, None, None, 2.0) for key in named]
+        write_part(tmp_path, "shop_orders", orders, batch)
+        write_part(tmp_path, "shop_returns", returns, batch)
+
+    near, ranges_read = keyed.RangeLog.near, defaultdict(set)
+
+    def watched(log, keys, before):
+        rows = near(log, keys, before)
+        ranges_read[before] |= set(map(int, re.findall(r"id_range=(\d+)", str(rows.inputFiles()))))
+        return rows
+
+    one_file_at_a_time = TableStreams(spark, str(tmp_path), batch_bytes=1)
+    with mock.patch.object(keyed.RangeLog, "near", watched):
+        job = ExcessRefundAlerts(spark, f"{tmp_path}/output")
+        alerts = job.catch_up(one_file_at_a_time.orders, one_file_at_a_time.returns)
+    assert ranges_read == {0: set()} | {batch: {batch // 2} for batch in range(1, batches)}
+    assert alerts.count() == 100 * batches
+
+
+def test_a_negative_refund_lets_an_unchanged_customer_into_the_top_ten(spark, tmp_path):
+    numbers = range(1, 12)
+    fixed = {
+        "shop_orders": [(f"O{n}", f"C{n}", None, None, 1.0, 0.0) for n in numbers],
+        "shop_customers": [(f"C{n}", None, None, None, None) for n in numbers],
+        "shop_order_items": [(f"I{n}", f"O{n}", None, None, None, None) for n in numbers],
+    }
+    write_tables(tmp_path, fixed)
+
+    def deliver(part, amounts):
+        returns = [(f"R{part}", f"O{n}", None, None, float(amount)) for n, amount in amounts]
+        write_part(tmp_path, "shop_returns", returns, part)
+        leaders = streams.stream_top_refund_customers(spark, str(tmp_path), f"{tmp_path}/output")
+        return [row.total_refund_amount for row in leaders.collect()]
+
+    assert deliver(1, zip(numbers, numbers)) == [*range(11, 1, -1)]
+    assert deliver(2, [(11, -20)]) == [*range(10, 0, -1)]
+    assert deliver(3, [(11, 30)]) == [21, *range(10, 1, -1)]
+
+
+def test_a_backlog_is_loaded_in_batches_that_part_files_from_their_headers(spark, tmp_path):
+    headers_last = sorted(odd_tables(seed=3)["csv_lines"], key=lambda line: -line[1])
+    write_tables(tmp_path, {})
+    third = len(headers_last) // 3 + 1
+    for part in range(3):
+        write_part(tmp_path, "csv_lines", headers_last[part * third :][:third], part)
+    counts = streams.stream_csv_ingest(spark, str(tmp_path), f"{tmp_path}/output", batch_bytes=1)
+    assert len(list((tmp_path / "output/orders").glob("batch=*"))) == 3
+    assert_matches_sql(counts, str(tmp_path), catalog.sql_for("stream_csv_ingest"))
+
+
 def test_an_old_change_does_not_revive_a_deleted_order_but_a_new_one_does(spark, tmp_path):
     def deliver(update_id, day, is_deleted, customer="C1"):
         order = ("O1", customer, "2024-01-05", "sent", 1.0, 0.0)

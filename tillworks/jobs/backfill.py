@@ -1,21 +1,24 @@
-"""Fill the enriched table some months at a time, so that a stopped run need not start over."""
+"""Fill the enriched table month by month, so that a stopped run need not start over."""
 
+import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.concurrency import together
 from tillworks.jobs.publish import partition_summary
 from tillworks.operators.cleaning import having, standardise
 from tillworks.operators.enrichment import Sales, enrich
 from tillworks.operators.joins import null_safe_join, with_match
 from tillworks.sources.schemas import INT, ORDERS, schema_of
 from tillworks.storage import files
-from tillworks.storage.outputs import read_table, report_rows
+from tillworks.storage.outputs import write_table
 from tillworks.storage.partitioned import Partition, PartitionedTable
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -26,16 +29,17 @@ FINISHED_MONTHS = schema_of(year=INT, month=INT, written_by_run=INT)
 class Backfill:
     """A backfill of an enriched table from the raw orders, customers and items.
 
-    After each step its months are recorded inside the table's folder, and that record is all that
-    a later run goes by. A stop costs at most one step, but each step scans the sources again:
-    ``months_per_step`` weighs the one against the other.
+    A run joins the sources once, into scratch space by month. It then copies each month into place
+    and records it inside the table's folder, and that record is all that a later run goes by. To
+    lose less of the join in a stop, let it cover only ``months_per_step`` months at a time; each
+    such step scans the sources again.
     """
 
     table: PartitionedTable
     orders: DataFrame
     customers: DataFrame
     items: DataFrame
-    months_per_step: int = 18
+    months_per_step: int | None = None
 
     def months(self) -> list[Partition]:
         """Every month that has enriched rows, in time order with the undated one last."""
@@ -46,7 +50,9 @@ class Backfill:
     def finished(self) -> DataFrame:
         """The record: one row per finished month, with the run that wrote it."""
         files.make_folder(self.table.spark, self._record_path)
-        return read_table(self.table.spark, self._record_path, FINISHED_MONTHS)
+        # A stop may have left half an entry, and then its month is not finished.
+        reader = self.table.spark.read.schema(FINISHED_MONTHS).option("mode", "DROPMALFORMED")
+        return reader.json(self._record_path)
 
     def run(self, months: Sequence[Partition] | None = None, run_id: int | None = None) -> None:
         """Write the unfinished among ``months``, by default all, over whatever their folders hold.
@@ -60,12 +66,13 @@ class Backfill:
         pending = [month for month in wanted if month not in finished]
         log.info("Backfill %d: %d months done, %d to write", run_id, len(finished), len(pending))
 
-        for start in range(0, len(pending), self.months_per_step):
-            step = pending[start : start + self.months_per_step]
-            self.table.overwrite_partitions(self._enriched(step))
-            record = [(*month, run_id) for month in step]
-            rows = report_rows(self.table.spark, record, FINISHED_MONTHS)
-            rows.write.mode("append").parquet(self._record_path)
+        staged = replace(self.table, path=scratch_path(self.table.spark, "backfill"))
+        while pending:
+            step = pending[: self.months_per_step or None]
+            staged.overwrite(self._enriched(step))
+            copies = (partial(self._finish, staged, month, run_id) for month in step)
+            together(staged.spark, *copies)
+            pending = pending[len(step) :]
 
     def report(self) -> DataFrame:
         """Each stored month with the run that wrote it, and its rows and orders as read back."""
@@ -73,6 +80,12 @@ class Backfill:
         months = null_safe_join(stored, self.finished(), ["year", "month"])
         return months.select(*FINISHED_MONTHS.fieldNames(), "row_count", "order_count")
 
+    def _finish(self, staged: PartitionedTable, month: Partition, run_id: int) -> None:
+        rows = staged.read([month]).drop(*staged.layout.columns)
+        write_table(rows, f"{self.table.path}/{staged.layout.folder(month)}")
+        entry = json.dumps(dict(zip(FINISHED_MONTHS.fieldNames(), (*month, run_id))))
+        files.write_text(staged.spark, f"{self._record_path}/{month[0]}-{month[1]}.json", entry)
+
     def _enriched(self, months: Sequence[Partition]) -> DataFrame:
         orders = self._orders_by_month().where(self.table.layout.within(months)).select("raw.*")
         return enrich(Sales.around(materialize(orders), self.customers, self.items))

@@ -7,27 +7,28 @@ for an earlier day can turn one of them into a change. `changes.history_of` leav
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import changes
-from tillworks.operators.joins import stack, with_match
-from tillworks.storage.partitioned import PartitionedTable, by_hash
+from tillworks.operators.joins import stack
+from tillworks.storage.keyed import KeyedTable
 from tillworks.storage.scratch import materialize
 
 
-def history_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def history_table(spark: SparkSession, folder: str) -> KeyedTable:
     path = f"{folder}/customer_history"
-    return PartitionedTable(spark, path, changes.CUSTOMER_STATES, by_hash("customer_id"))
+    return KeyedTable(spark, path, changes.CUSTOMER_STATES, "customer_id", ["valid_from"])
 
 
 def start_history(folder: str, customers: DataFrame) -> None:
     """Start the table anew, with one open version for each of the raw customers."""
-    history_table(customers.sparkSession, folder).overwrite(changes.starting_states(customers))
+    states = materialize(changes.starting_states(customers))
+    history_table(customers.sparkSession, folder).start(states)
 
 
 def merge_updates(folder: str, customer_updates: DataFrame) -> DataFrame:
-    """Work updates into their customers' versions, in any order, and return the whole history."""
+    """Work updates into their customers' versions, in any order, and return the whole history.
+
+    Only the states of the customers concerned are written.
+    """
     table = history_table(customer_updates.sparkSession, folder)
-    table.recover()
     reported = changes.reported_states(customer_updates)
-    stored = with_match(table.rows(), reported, ["customer_id"])
-    states = materialize(changes.number_versions(stack([stored, reported])))
-    table.replace_keys(states.select("customer_id"), states)
+    table.add(materialize(changes.number_versions(stack([table.near(reported), reported]))))
     return changes.history_of(table.rows())

@@ -1,9 +1,12 @@
 """Apply a feed of order changes to the tables of an output folder, without rebuilding them.
 
-Each job replaces rows by ``order_id``, so applying the same feed again changes nothing.
+Each table remembers the last change that it took for each order, deletions included. So a feed can
+be applied again, and feeds can come in any order: only newer changes take effect.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +16,16 @@ from tillworks.jobs.publish import enriched_table
 from tillworks.operators import changes
 from tillworks.operators.enrichment import Sales, enrich
 from tillworks.operators.joins import splittable_join, stack, with_match
-from tillworks.sources.schemas import CURRENT_ORDERS, LONG, ORDER_ITEMS, TEXT, schema_of
+from tillworks.sources.schemas import CURRENT_ORDERS, LONG, ORDER_ITEMS, TEXT, TIMESTAMP, schema_of
+from tillworks.storage.keyed import KeyedTable
 from tillworks.storage.outputs import write_table
-from tillworks.storage.partitioned import PartitionedTable, by_hash, by_month
+from tillworks.storage.partitioned import PartitionedTable, by_month
 from tillworks.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 RELEASED_ITEMS = schema_of(ORDER_ITEMS.schema, customer_id=TEXT, order_date=TEXT, update_id=LONG)
+_APPLIED_CHANGES = schema_of(order_id=TEXT, changed_at=TIMESTAMP, update_id=LONG)
 
 
 def orders_table(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -28,10 +33,10 @@ def orders_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/orders", CURRENT_ORDERS, by_month())
 
 
-def orphans_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """The quarantine of items that wait for their order."""
-    path = f"{folder}/quarantined_items"
-    return PartitionedTable(spark, path, ORDER_ITEMS.schema, by_hash("order_id"))
+def orphans_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The quarantine of items that wait for their order. An item is told by all of its values."""
+    path, values = f"{folder}/quarantined_items", set(ORDER_ITEMS.columns) - {"order_id"}
+    return KeyedTable(spark, path, ORDER_ITEMS.schema, "order_id", sorted(values))
 
 
 def released_table(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -54,8 +59,8 @@ def upsert_orders(folder: str, updates: DataFrame) -> DataFrame:
         log.warning("%d order updates rejected for a missing id", count)
 
     table = orders_table(updates.sparkSession, folder)
-    winners = materialize(changes.winning_updates(updates))
-    table.replace_keys(winners.select("order_id"), changes.updated_orders(winners))
+    with _newer_changes(table, updates) as winners:
+        table.replace_keys(winners.select("order_id"), changes.updated_orders(winners))
     return table.rows()
 
 
@@ -72,9 +77,9 @@ def refresh_enriched(
     month = ["year", "month"]
     before = materialize(table.read().groupBy(*month).agg(F.count("*").alias("rows_before")))
 
-    winners = materialize(changes.winning_updates(updates))
-    rows = materialize(enrich(Sales.around(changes.updated_orders(winners), customers, items)))
-    rewritten = table.replace_keys(winners.select("order_id"), rows)
+    with _newer_changes(table, updates) as winners:
+        rows = materialize(enrich(Sales.around(changes.updated_orders(winners), customers, items)))
+        rewritten = table.replace_keys(winners.select("order_id"), rows)
 
     after = table.read().select(*month, "net_amount", F.lit(1).alias("rows_after"))
     return (
@@ -99,14 +104,29 @@ def release_orphans(folder: str, updates: DataFrame) -> DataFrame:
     released = released_table(updates.sparkSession, folder)
     released.create_if_missing()
     released.recover()
-    orphans.recover()
 
-    arrived = changes.updated_orders(changes.winning_updates(updates))
-    arrived = arrived.withColumnRenamed("last_update_id", "update_id")
-    awaited = materialize(with_match(arrived, orphans.rows(), ["order_id"]))
-    items = stack([orphans.rows(), released.rows()]).select(*ORDER_ITEMS.columns)
-    rows = splittable_join(items, awaited, ["order_id"]).select(*RELEASED_ITEMS.fieldNames())
-
-    released.replace_keys(awaited.select("order_id"), materialize(rows.distinct()))
-    orphans.remove_keys(awaited.select("order_id"))
+    with _newer_changes(orphans, updates) as winners:
+        arrived = changes.updated_orders(winners).withColumnRenamed("last_update_id", "update_id")
+        leaving = materialize(orphans.near(arrived))
+        already_there = with_match(released.rows(), leaving, ["order_id"])
+        items = stack([leaving, already_there]).select(*ORDER_ITEMS.columns).distinct()
+        rows = materialize(splittable_join(items, arrived, ["order_id"]))
+        released.replace_keys(leaving.select("order_id"), rows)
+        orphans.remove(leaving)
     return released.rows()
+
+
+@contextmanager
+def _newer_changes(table: PartitionedTable | KeyedTable, updates: DataFrame) -> Iterator[DataFrame]:
+    """The winning updates that the table has yet to take. They count as taken once the block ends.
+
+    The record lies within the table's folder, so starting the table anew clears it.
+    """
+    path = f"{table.path}/_applied/changes"
+    applied = KeyedTable(table.spark, path, _APPLIED_CHANGES, "order_id")
+    moment = F.struct("changed_at", "update_id")
+    last = applied.near(updates).select("order_id", moment.alias("last"))
+    winners = changes.winning_updates(updates).join(last, "order_id", "left")
+    winners = materialize(winners.where(F.isnull("last") | (moment > F.col("last"))).drop("last"))
+    yield winners
+    applied.add(winners)

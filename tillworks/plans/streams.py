@@ -5,7 +5,7 @@ Called again with the same ``output_dir``, each of these resumes and takes in on
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.sources.tables import Tables, TableStreams
+from tillworks.sources.tables import MICRO_BATCH_BYTES, Tables, TableStreams
 from tillworks.storage.scratch import scratch_path
 from tillworks.streaming.ingest import CleanOrders, CsvIngest
 from tillworks.streaming.matching import EnrichedOrders, ExcessRefundAlerts
@@ -14,12 +14,15 @@ from tillworks.streaming.tables import CurrentOrders, RollingOrderCounts
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = MICRO_BATCH_BYTES,
 ) -> DataFrame:
     """Load CSV lines into typed tables and a quarantine, each file once, and count the outcomes."""
     job = CsvIngest(spark, output_dir or scratch_path(spark, "stream"))
-    # A limit on the batch size could part a CSV file's header from its other lines.
-    return job.catch_up(TableStreams(spark, data_dir, batch_bytes=None).csv_lines)
+    lines = TableStreams(spark, data_dir, batch_bytes).csv_lines
+    return job.catch_up(lines, lambda: Tables(spark, data_dir).csv_lines)
 
 
 def stream_clean_orders(

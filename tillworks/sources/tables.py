@@ -55,17 +55,11 @@ class Tables:
 
 @dataclass(frozen=True)
 class TableStreams(Tables):
-    """The same tables as streams of their files.
+    """The same tables as streams of their files, in micro-batches of about ``batch_bytes``."""
 
-    A backlog is worked off in micro-batches of about ``batch_bytes``; ``None`` takes everything
-    that has arrived at once.
-    """
-
-    batch_bytes: int | None = MICRO_BATCH_BYTES
+    batch_bytes: int = MICRO_BATCH_BYTES
 
     def read(self, table: str, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.schema(schema)
-        if self.batch_bytes is not None:
-            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
         # A file source refuses the plain path of a single file, but takes it as a pattern.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")

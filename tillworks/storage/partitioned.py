@@ -13,13 +13,14 @@ from pyspark.sql.types import StructType
 from tillworks.operators.joins import narrow_to, with_match, without_match
 from tillworks.sources.schemas import INT, schema_of
 from tillworks.storage import files
-from tillworks.storage.outputs import read_table
+from tillworks.storage.outputs import read_table, report_rows
 
 log = logging.getLogger(__name__)
 
 Partition = tuple[int | None, ...]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_MOST_ID_RANGES = 8_192
 
 
 @dataclass(frozen=True)
@@ -57,9 +58,14 @@ def by_month(column: str = "order_date") -> Layout:
     return Layout(column, {"year": F.year(day), "month": F.month(day)})
 
 
-def by_hash(column: str, buckets: int = 16) -> Layout:
-    """``bucket=`` folders, for tables whose rows have no date."""
-    return Layout(column, {"bucket": F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")})
+def by_id_range(column: str, ids_per_range: int) -> Layout:
+    """``id_range=`` folders by the first number in a text id. Ids without one share a folder.
+
+    The ranges wrap around, which bounds the folders even if the numbers are random.
+    """
+    number = F.regexp_extract(column, "[0-9]{1,18}", 0).try_cast("long")
+    id_range = F.call_function("div", number, F.lit(ids_per_range)) % _MOST_ID_RANGES
+    return Layout(column, {"id_range": id_range.cast("int")})
 
 
 @dataclass(frozen=True)
@@ -67,7 +73,7 @@ class PartitionedTable:
     """A plain partitioned Parquet folder that any reader can open. It takes one writer at a time.
 
     Overwriting a partition from its own rows would lose them if the job stopped halfway. So
-    `replace_keys` first writes the new partitions below ``_staged`` with a note of what they
+    `replace_partitions` first writes the new partitions below ``_staged`` with a note of what they
     replace, and only then copies them into place. `recover` repeats an unfinished copy.
     """
 
@@ -79,9 +85,19 @@ class PartitionedTable:
     def create_if_missing(self) -> None:
         files.make_folder(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The stored rows, with the partition columns last."""
-        return self._read(self.path)
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The stored rows, with the partition columns last.
+
+        If ``partitions`` are named, the other folders are not even listed.
+        """
+        if partitions is None:
+            return self._read(self.path)
+        folders = (f"{self.path}/{self.layout.folder(partition)}" for partition in partitions)
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not present:
+            return report_rows(self.spark, [], self._placed_schema)
+        reader = self.spark.read.schema(self._placed_schema).option("basePath", self.path)
+        return reader.parquet(*present)
 
     def rows(self) -> DataFrame:
         """The stored rows without the partition columns."""
@@ -95,6 +111,10 @@ class PartitionedTable:
         """Replace the partitions in which the rows lie. The rows must not come from this table."""
         self._write(self._place(rows), self.path, "dynamic")
 
+    def append(self, rows: DataFrame) -> None:
+        gathered = self._place(rows).hint("rebalance", *self.layout.columns)
+        gathered.write.mode("append").partitionBy(*self.layout.columns).parquet(self.path)
+
     def replace_keys(
         self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None
     ) -> list[Partition]:
@@ -115,16 +135,18 @@ class PartitionedTable:
             return []
 
         kept = without_match(stored.where(self.layout.within(affected)), keys, keys.columns)
-        self._write(kept.unionByName(added), self._staged("rows"), "static")
-        note = {"id": uuid.uuid4().hex, "partitions": affected, "batch_id": batch_id}
-        files.write_text(self.spark, self._staged("note.json"), json.dumps(note))
-        self.recover()
-        log.info("%d partitions of %s rewritten", len(affected), self.path)
+        self.replace_partitions(affected, kept.unionByName(added), batch_id)
         return affected
 
-    def remove_keys(self, keys: DataFrame) -> list[Partition]:
+    def replace_partitions(
+        self, partitions: list[Partition], rows: DataFrame, batch_id: int | None = None
+    ) -> None:
+        """Make ``rows``, which may come from this table, all that the partitions hold."""
+        self._write(self._place(rows), self._staged("rows"), "static")
+        note = {"id": uuid.uuid4().hex, "partitions": partitions, "batch_id": batch_id}
+        files.write_text(self.spark, self._staged("note.json"), json.dumps(note))
         self.recover()
-        return self.replace_keys(keys, self.read().limit(0))
+        log.info("%d partitions of %s rewritten", len(partitions), self.path)
 
     def recover(self) -> int | None:
         """Finish a staged change, if there is one, and return the latest change's ``batch_id``.
@@ -156,9 +178,12 @@ class PartitionedTable:
     def _staged(self, name: str) -> str:
         return f"{self.path}/_staged/{name}"
 
+    @property
+    def _placed_schema(self) -> StructType:
+        return schema_of(self.schema, **dict.fromkeys(self.layout.columns, INT))
+
     def _read(self, path: str) -> DataFrame:
-        schema = schema_of(self.schema, **dict.fromkeys(self.layout.columns, INT))
-        return read_table(self.spark, path, schema)
+        return read_table(self.spark, path, self._placed_schema)
 
     def _write(self, placed: DataFrame, path: str, mode: str, rebalance: bool = True) -> None:
         if rebalance:

@@ -1,6 +1,7 @@
 """Load and clean rows as they land."""
 
-from functools import partial
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +31,26 @@ class CsvIngest(StreamJob):
         """Load the CSV files that are moved into a folder, each named after its feed."""
 
         def load(lines: DataFrame, batch_id: int) -> None:
-            self._load(csv_files.number_lines(lines, self._hold), batch_id)
+            numbered = csv_files.number_lines(lines, self._hold)
+            self._load(numbered, numbered, batch_id)
 
         self._for_each_batch(csv_files.stream_lines(self.spark, landing_folder), load)
 
-    def start(self, lines: DataFrame) -> None:
-        """Load a stream of numbered lines in which each CSV file arrives within one micro-batch."""
-        self._for_each_batch(lines, self._load)
+    def start(self, lines: DataFrame, read_backlog: Callable[[], DataFrame]) -> None:
+        """Load a stream of numbered lines. ``read_backlog`` reads the same source as a table.
+
+        A backlog is cut into micro-batches anywhere, so the first lines of all its files are looked
+        up once, when the first batch runs. A file that arrives later has to arrive as a whole.
+        """
+
+        @cache
+        def backlog_headers() -> DataFrame:
+            return self._hold(read_backlog().where(F.col("line_no") == 1), "first_lines")
+
+        def load(batch: DataFrame, batch_id: int) -> None:
+            self._load(batch, stack([batch, backlog_headers()]).distinct(), batch_id)
+
+        self._for_each_batch(lines, load)
 
     def table(self, feed: Feed) -> BatchLog:
         schema = schema_of(feed.schema, file_name=TEXT)
@@ -59,11 +73,11 @@ class CsvIngest(StreamJob):
             )
         )
 
-    def _load(self, lines: DataFrame, batch_id: int) -> None:
-        headed = validation.check_headers(lines, partial(self._hold, name="headers"))
-        outputs = [(self.quarantine, validation.rejected_lines(validation.check_strictly(headed)))]
+    def _load(self, lines: DataFrame, first_lines: DataFrame, batch_id: int) -> None:
+        headed = validation.check_headers(lines, partial(self._hold, name="headers"), first_lines)
+        checked = self._hold(validation.outcomes(validation.check_strictly(headed)), "parsed")
+        outputs = [(self.quarantine, validation.rejected_lines(checked))]
         for feed in FEEDS:
-            checked = validation.check_strictly(headed, [feed])
             records = validation.typed_records(checked, feed, "file_name")
             outputs.append((self.table(feed), validation.accepted(records)))
         appends = {table.path: partial(table.append, rows, batch_id) for table, rows in outputs}

@@ -5,15 +5,20 @@ Spark's state store tells new rows from repeats. Each micro-batch of new rows th
 same operators as a batch run, and is written in a way that makes a replay of it harmless.
 """
 
+import hashlib
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from tillworks.storage import files
+from tillworks.storage.keyed import RangeLog
 from tillworks.storage.outputs import read_table
 
 # State without a watermark outgrows the heap, so it is kept in RocksDB and saved as changes.
@@ -54,14 +59,14 @@ class StreamJob(ABC):
         self._queries: list[StreamingQuery] = []
 
     @abstractmethod
-    def start(self, *inputs: DataFrame) -> None:
+    def start(self, *inputs: Any) -> None:
         """Start the job's queries and return at once."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def catch_up(self, *inputs: DataFrame) -> DataFrame:
+    def catch_up(self, *inputs: Any) -> DataFrame:
         """Start the job, wait for it to end and return its result."""
         try:
             self.start(*inputs)
@@ -102,6 +107,20 @@ class StreamJob(ABC):
         rows.write.mode("overwrite").parquet(path)
         return read_table(self.spark, path, rows.schema)
 
+    def _prepare(
+        self, lookup: RangeLog, sources: Sequence[DataFrame], build: Callable[[], DataFrame]
+    ) -> None:
+        """Fill a lookup from fixed tables, unless an earlier start did so from the same files."""
+        names = sorted(name for table in sources for name in table.inputFiles())
+        digest = hashlib.sha256("\n".join(names).encode()).hexdigest()
+        marker = f"{lookup.path}/_sources"
+        if not names or files.read_text(self.spark, marker) != digest:
+            lookup.start(self._hold(build(), "lookup"))
+            files.write_text(self.spark, marker, digest)
+
+    def _log(self, name: str, schema: StructType, key: str) -> RangeLog:
+        return RangeLog(self.spark, f"{self.folder}/_work/{name}", schema, key)
+
     def _launch(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
         with _STARTING, _state_settings(self.spark):

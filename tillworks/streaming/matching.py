@@ -1,24 +1,31 @@
 """Join a stream of orders to a second stream, whichever side arrives first and however late.
 
 With no limit on lateness, Spark's own stream-stream join would hold both whole histories in the
-state store, and all rows of a hot order in one task. Here each side is logged as Parquet instead.
-A micro-batch looks up the logged rows of the orders that it names, and one ordinary shuffle then
-tells new rows from repeats and joins them.
+state store, and all rows of a hot order in one task. Here the distinct rows of both sides are
+logged as Parquet instead, by range of order ids. A micro-batch reads only the ranges that it names,
+tells its new rows from repeats, joins them and adds them to the log.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.concurrency import together
 from tillworks.functions.money import net_amount
 from tillworks.operators.cleaning import clean_customers, having, identified, standardise
-from tillworks.operators.enrichment import Sales, SalesPart, enrich, order_lanes
-from tillworks.operators.joins import narrow_to, stack
-from tillworks.operators.lanes import Lane, lanes_for
+from tillworks.operators.enrichment import join_items, orders_with_customers
+from tillworks.operators.joins import crowded_keys, salted_join, stack
 from tillworks.operators.returns import exceeds_order
-from tillworks.sources.schemas import DOUBLE, ENRICHED_ORDERS, ORDER_ITEMS, ORDERS, TEXT, schema_of
+from tillworks.sources.schemas import (
+    CUSTOMERS,
+    DOUBLE,
+    ENRICHED_ORDERS,
+    ORDER_ITEMS,
+    ORDERS,
+    TEXT,
+    schema_of,
+)
 from tillworks.storage.partitioned import Layout, PartitionedTable, by_month
 from tillworks.streaming.job import StreamJob
 from tillworks.streaming.sinks import BatchLog
@@ -39,32 +46,27 @@ class _OrderMatcher(StreamJob):
         self,
         orders: DataFrame,
         others: DataFrame,
-        find_lanes: Callable[[Sequence[DataFrame]], Sequence[Lane]],
-        join: Callable[[Lane, DataFrame, DataFrame], DataFrame],
+        join: Callable[[DataFrame, DataFrame], DataFrame],
         write: Callable[[DataFrame, int], None],
     ) -> None:
         """Join each distinct order to each distinct other row once, when the later one arrives."""
         both = stack([orders.withColumn("is_order", F.lit(True)), others])
-        is_order = F.col("is_order").isNotNull()
-        seen = BatchLog(self.spark, f"{self.folder}/_work/seen", both.schema)
+        is_order, is_new = F.col("is_order").isNotNull(), F.col("is_old").isNull()
+        seen = self._log("seen", both.schema, "order_id")
 
         def handle(arrivals: DataFrame, batch_id: int) -> None:
-            # In this order, Parquet's statistics let later batches skip the ids they do not need.
-            seen.append(arrivals.sortWithinPartitions("order_id"), batch_id)
-            new, old = seen.read(first_batch=batch_id), seen.read(last_batch=batch_id - 1)
-            old = narrow_to(old, new, "order_id") if batch_id > 0 else old.limit(0)
-
-            def new_pairs(lane: Lane) -> DataFrame:
-                rows = stack([new, lane.matching(old, new).withColumn("is_old", F.lit(True))])
-                old_copies = F.count("is_old")
-                pairs = join(
-                    lane,
-                    lane.grouped(rows.where(is_order), orders.columns, old_orders=old_copies),
-                    lane.grouped(rows.where(~is_order), others.columns, old_others=old_copies),
-                )
-                return pairs.where((F.col("old_orders") == 0) | (F.col("old_others") == 0))
-
-            write(stack(map(new_pairs, find_lanes([new, old]))), batch_id)
+            old = seen.near(arrivals, before=batch_id).withColumn("is_old", F.lit(True))
+            rows = stack([old, arrivals]).groupBy(*both.columns)
+            rows = self._hold(rows.agg(F.max("is_old").alias("is_old")))
+            pairs = join(
+                rows.where(is_order).select(*orders.columns, is_new.alias("is_new_order")),
+                rows.where(~is_order).select(*others.columns, is_new.alias("is_new_other")),
+            )
+            together(
+                self.spark,
+                lambda: write(pairs.where("is_new_order OR is_new_other"), batch_id),
+                lambda: seen.add(rows.where(is_new), batch_id),
+            )
 
         self._for_each_batch(having(both, "order_id"), handle)
 
@@ -74,17 +76,19 @@ class EnrichedOrders(_OrderMatcher):
 
     def start(self, orders: DataFrame, items: DataFrame, customers: DataFrame) -> None:
         """``orders`` and ``items`` are raw streams; ``customers`` is the fixed raw table."""
+        accounts = self._log("accounts", CUSTOMERS.schema, "customer_id")
+        self._prepare(accounts, [customers], lambda: clean_customers(customers))
 
-        def join(lane: Lane, orders: DataFrame, items: DataFrame) -> DataFrame:
-            part = SalesPart(lane, standardise(orders, ORDERS), items)
-            return enrich(Sales(clean_customers(customers), [part]))
+        def join(orders: DataFrame, items: DataFrame) -> DataFrame:
+            heads = orders_with_customers(standardise(orders, ORDERS), accounts.near(orders))
+            return join_items(self._hold(heads, "heads"), items)
 
         def write(rows: DataFrame, batch_id: int) -> None:
             self._table(batch_id).overwrite_partitions(rows)
 
         self._table().create_if_missing()
         sides = identified(orders, ORDERS), identified(items, ORDER_ITEMS)
-        self._match(*sides, partial(order_lanes, customers), join, write)
+        self._match(*sides, join, write)
 
     def result(self) -> DataFrame:
         return self._table().read().drop("batch")
@@ -102,15 +106,16 @@ class ExcessRefundAlerts(_OrderMatcher):
     def start(self, orders: DataFrame, returns: DataFrame) -> None:
         """``orders`` and ``returns`` are raw streams."""
 
-        def join(lane: Lane, orders: DataFrame, returns: DataFrame) -> DataFrame:
-            pairs = lane.join(orders, returns)
+        def join(orders: DataFrame, returns: DataFrame) -> DataFrame:
+            parts = crowded_keys("order_id", returns, orders)
+            pairs = salted_join(returns, orders, "order_id", parts)
             return pairs.withColumn("net_amount", net_amount()).where(exceeds_order())
 
         # Only what an alert shows tells rows apart, and a row that lacks any of it cannot alert.
         orders = orders.select("order_id", "customer_id", "total_amount", "discount_pct")
         returns = returns.select("return_id", "order_id", "refund_amount")
         complete = (having(rows, *rows.columns) for rows in (orders, returns))
-        self._match(*complete, partial(lanes_for, "order_id"), join, self._alerts.append)
+        self._match(*complete, join, self._alerts.append)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -1,21 +1,21 @@
 """Reports made of sums. Each micro-batch adds its new rows to stored totals and republishes."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import parse_day
-from tillworks.functions.money import net_amount
+from tillworks.functions.money import net_amount, settled
 from tillworks.operators import returns as refunds
 from tillworks.operators import revenue
-from tillworks.operators.cleaning import identified
-from tillworks.operators.enrichment import Sales, tally
-from tillworks.operators.joins import narrow_to
+from tillworks.operators.cleaning import clean_customers, clean_items, identified, standardise
+from tillworks.operators.enrichment import WEIGHT, Sales, orders_with_customers, tally
+from tillworks.operators.joins import splittable_join, stack
 from tillworks.sources import schemas
 from tillworks.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, ORDERS, RETURNS, TEXT
 from tillworks.storage import files
+from tillworks.storage.keyed import KeyedTable
 from tillworks.storage.outputs import read_summary, read_table, write_summary, write_table
 from tillworks.streaming.job import StreamJob, first_arrivals
 from tillworks.streaming.sinks import add_to_totals
@@ -33,6 +33,9 @@ UPDATE_METRICS = schemas.schema_of(
     negative_net_count=LONG,
     alert=BOOLEAN,
 )
+_CATEGORY_LINES = schemas.schema_of(order_id=TEXT, category=TEXT, lines=LONG)
+_ACCOUNT_COUNTS = schemas.schema_of(customer_id=TEXT, accounts=LONG)
+_ORDER_OWNERS = schemas.schema_of(order_id=TEXT, customer_id=TEXT, **{WEIGHT: LONG})
 # A day alerts when more than one in this many of its updates lack a key.
 TOLERATED_ONE_IN = 10
 
@@ -55,10 +58,20 @@ class CategoryRevenueShare(_Report):
 
     def start(self, orders: DataFrame, customers: DataFrame, items: DataFrame) -> None:
         """``orders`` is a raw stream; ``customers`` and ``items`` are the fixed raw tables."""
+        lines = self._log("lines", _CATEGORY_LINES, "order_id")
+        accounts = self._log("accounts", _ACCOUNT_COUNTS, "customer_id")
+        line_counts = clean_items(items).groupBy("order_id", "category").count()
+        versions = clean_customers(customers).groupBy("customer_id").count()
+        self._prepare(lines, [items], lambda: line_counts.withColumnRenamed("count", "lines"))
+        self._prepare(accounts, [customers], lambda: versions.toDF("customer_id", "accounts"))
 
         def handle(arrivals: DataFrame, batch_id: int) -> None:
-            sales = Sales.around(self._hold(arrivals), customers, items)
-            added = revenue.category_revenue(tally(sales, "order_date", "category", "net_amount"))
+            placed = self._hold(standardise(arrivals, ORDERS))
+            heads = orders_with_customers(placed, accounts.near(placed))
+            enriched = splittable_join(heads, lines.near(placed), ["order_id"]).withColumns(
+                {"net_amount": net_amount(), WEIGHT: F.col("accounts") * F.col("lines")}
+            )
+            added = revenue.category_revenue(enriched)
             totals = self._add(added, ["year_month", "category"], batch_id)
             write_table(revenue.revenue_shares(totals), self.path)
 
@@ -72,7 +85,8 @@ class CategoryRevenueShare(_Report):
 class TopRefundCustomers(_Report):
     """Keep the CSV file of the ten largest refund customers current.
 
-    Every customer's total is kept, because a negative refund can push a leader off the list.
+    Every customer's total is kept, because a negative refund can push a leader off the list. A
+    micro-batch stores only the totals that it changes, and reads all others only if a leader falls.
     """
 
     output = "top_refund_customers"
@@ -82,14 +96,21 @@ class TopRefundCustomers(_Report):
     ) -> None:
         """``returns`` is a raw stream; the other three are the fixed raw tables."""
 
+        def count_owners() -> DataFrame:
+            return tally(Sales.from_raw(orders, customers, items), "order_id", "customer_id")
+
+        owners = self._log("owners", _ORDER_OWNERS, "order_id")
+        self._prepare(owners, [orders, customers, items], count_owners)
+
         def handle(arrivals: DataFrame, batch_id: int) -> None:
             arrivals = self._hold(arrivals)
-            near = partial(narrow_to, batch=arrivals, key="order_id")
-            sales = Sales.named_by(arrivals, near(orders), customers, near(items))
-            enriched = tally(sales, "order_id", "customer_id")
-            added = refunds.refund_totals(refunds.tally_returns(arrivals, enriched, "customer_id"))
-            totals = self._add(added, ["customer_id"], batch_id)
-            write_summary(refunds.top_refund_customers(totals), self.path)
+            flagged = refunds.tally_returns(arrivals, owners.near(arrivals), "customer_id")
+            added = self._hold(refunds.refund_totals(flagged), "added")
+            total = F.sum("total_refund_amount").alias("total_refund_amount")
+            changed = stack([added, self._totals.near(added, before=batch_id)])
+            changed = self._hold(changed.groupBy("customer_id").agg(total), "changed")
+            self._totals.add(changed, batch_id)
+            write_summary(refunds.top_refund_customers(self._leaders(changed, batch_id)), self.path)
 
         files.make_folder(self.spark, self.path)
         self._for_each_batch(first_arrivals(identified(returns, RETURNS)), handle)
@@ -97,6 +118,27 @@ class TopRefundCustomers(_Report):
     def result(self) -> DataFrame:
         return read_summary(self.spark, self.path, schemas.REFUND_TOTALS)
 
+    def _leaders(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Store the leaders after a batch. Those before it stay in a second folder, for a replay.
+
+        While no leader's total falls, only a customer whose total has changed can pass one.
+        """
+        before, after = (f"{self.folder}/_work/leaders/{(batch_id + n) % 2}" for n in (1, 0))
+        contenders = changed
+        if batch_id > 0:
+            earlier = read_table(self.spark, before, schemas.REFUND_TOTALS)
+            compared = changed.join(earlier.toDF("customer_id", "before"), "customer_id")
+            if compared.where(settled(F.col("total_refund_amount")) < F.col("before")).isEmpty():
+                contenders = stack([changed, earlier.join(changed, "customer_id", "anti")])
+            else:
+                contenders = self._totals.rows()
+        return write_table(refunds.top_refund_customers(contenders), after)
+
+    @property
+    def _totals(self) -> KeyedTable:
+        path = f"{self.folder}/_work/totals"
+        return KeyedTable(self.spark, path, schemas.REFUND_TOTALS, "customer_id")
+
 
 class UpdateQuality(_Report):
     """Count the faults of each day's order updates, and alert when missing keys surge."""

@@ -24,19 +24,17 @@ class BatchLog:
         rows = rows.select(*self.schema.fieldNames())
         rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-    def read(self, first_batch: int = 0, last_batch: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         files.make_folder(self.spark, self.path)
-        rows = read_table(self.spark, self.path, schema_of(self.schema, batch=LONG))
-        if last_batch is not None:
-            rows = rows.where(F.col("batch") <= last_batch)
-        return rows.where(F.col("batch") >= first_batch).drop("batch")
+        return read_table(self.spark, self.path, schema_of(self.schema, batch=LONG)).drop("batch")
 
 
 def add_to_totals(amounts: DataFrame, keys: Sequence[str], path: str, batch_id: int) -> DataFrame:
     """Add a micro-batch's amounts to the totals by ``keys``, and return the new totals.
 
     Even and odd batches write to two folders in turn. The totals that a batch starts from are
-    therefore still there if it is replayed. This has to be called for every batch.
+    therefore still there if it is replayed. This has to be called for every batch. It rewrites all
+    totals, so it suits keys that the calendar bounds.
     """
     rows = amounts
     if batch_id > 0:

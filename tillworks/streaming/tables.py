@@ -1,15 +1,15 @@
-"""Tables too large to republish: a micro-batch rewrites only the months that it touches."""
+"""Tables too large to republish: a micro-batch changes only the part that it touches."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import iso_date
-from tillworks.jobs.order_changes import orders_table
 from tillworks.operators import changes
 from tillworks.operators.cleaning import having
 from tillworks.operators.joins import stack, with_match
 from tillworks.operators.rolling import CUSTOMER_DAY, LOOKBACK_DAYS, ROLLING_COUNT, customer_frame
-from tillworks.sources.schemas import LONG, TEXT, schema_of
+from tillworks.sources.schemas import CURRENT_ORDERS, LONG, TEXT, schema_of
+from tillworks.storage.keyed import KeyedTable
 from tillworks.storage.partitioned import PartitionedTable, by_month
 from tillworks.streaming.job import StreamJob, first_arrivals
 
@@ -22,11 +22,11 @@ class CurrentOrders(StreamJob):
     """Keep ``orders`` current from a stream of changes; unusable ones go to ``rejected``.
 
     The state store remembers each order's latest change, deletions included, so an older change
-    that arrives late neither overwrites nor revives anything.
+    that arrives late neither overwrites nor revives anything. A micro-batch appends its winners and
+    reads no stored order.
     """
 
     def start(self, order_updates: DataFrame) -> None:
-        self._table.create_if_missing()
         self._set_aside(changes.rejected_updates(order_updates), "rejected")
         self._for_each_batch(changes.winning_updates(order_updates), self._apply)
 
@@ -35,12 +35,12 @@ class CurrentOrders(StreamJob):
 
     def _apply(self, winners: DataFrame, batch_id: int) -> None:
         winners = self._hold(winners)
-        orders = changes.updated_orders(winners)
-        self._table.replace_keys(winners.select("order_id"), orders, batch_id)
+        deleted = winners.where("is_deleted").select("order_id")
+        self._table.change(changes.updated_orders(winners), deleted, batch_id)
 
     @property
-    def _table(self) -> PartitionedTable:
-        return orders_table(self.spark, self.folder)
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/orders", CURRENT_ORDERS, "order_id")
 
 
 class RollingOrderCounts(StreamJob):
