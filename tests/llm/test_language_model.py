@@ -11,7 +11,7 @@ from tests.llm.support import ODD_ROWS, documents, fold_of, plain_words, prose,
 from tests.support import assert_same_rows, rows_of
 from tillworks.llm import ngram_blocks, queries
 from tillworks.llm.elias_fano import EliasFano
-from tillworks.llm.language_model import train_trigram_model
+from tillworks.llm.language_model import TrigramModel, train_trigram_model
 from tillworks.llm.ngram_trie import PROBABILITIES, quantise
 
 START, END, RARE = object(), object(), object()
@@ -44,7 +44,8 @@ class PlainModel:
     def probability(self, first, second, word):
         name = self.name(word)
         of_name = self.rare / self.total if name is RARE else self.alone(word)
-        two, three = (p and self.rounded(p) for p in map(self.own, [(second, name), (first, second, name)]))
+        shares = self.own((second, name)), self.own((first, second, name))
+        two, three = (share and self.rounded(share) for share in shares)
         after_one = two + (1 - self.spent[second,]) * of_name
         after_two = three + self.rounded(1 - self.spent[first, second]) * after_one
         return min(1, after_two) * self.alone(word) / of_name
@@ -57,7 +58,7 @@ class PlainModel:
     def score(self, text):
         tokens = [*plain_words(text), END]
         history = [None, START, *map(self.name, tokens)]
-        return math.fsum(math.log10(self.probability(*g)) for g in zip(history, history[1:], tokens))
+        return math.fsum(map(math.log10, map(self.probability, history, history[1:], tokens)))
 
 
 def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, corpus):
@@ -89,7 +90,8 @@ def test_many_shards_and_a_small_vocabulary_give_the_plain_model(spark, odd_docs
     rows = [*enumerate(texts[190:], 100), *ODD_ROWS]
     docs = documents(spark, rows[:30]).unionByName(odd_docs, allowMissingColumns=True)
     expected = [(doc_id, *plain.base_figures(text), plain.score(text)) for doc_id, text in rows]
-    assert_same_rows(rows_of(model.score(docs)), expected)
+    reopened = TrigramModel.open(spark, str(tmp_path / "a model"))
+    assert_same_rows(rows_of(reopened.score(docs)), expected)
 
 
 def test_the_probabilities_after_any_context_add_up_to_one():

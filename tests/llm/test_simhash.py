@@ -80,7 +80,7 @@ def test_no_link_is_lost_or_invented_at_any_distance(spark, distance):
 def test_a_chain_that_is_spread_over_many_tasks_is_one_component(spark):
     chain = random.Random(1).sample(range(300), 300)
     links = frame_of(spark, zip(chain, chain[1:]), LINK_SCHEMA)
-    nodes = frame_of(spark, [(node, 1000 - node) for node in range(301)], "node long, first_id long")
+    nodes = frame_of(spark, [(at, 1000 - at) for at in range(301)], "node long, first_id long")
     labels = label_components(nodes, links, links_per_task=40).select("node", "component_id")
     assert dict(labels.collect()) == dict.fromkeys(range(300), 701) | {300: 700}
 

@@ -58,7 +58,8 @@ def test_hits_come_from_the_cache_even_if_it_repeats_them(spark, tmp_path):
     count_tokens(docs, tokenizer, str(tmp_path / "real"))
     altered = spark.read.parquet(str(tmp_path / "real")).withColumn("n_tokens", F.lit(2**40))
     altered.union(altered).write.partitionBy("tokenizer").parquet(str(tmp_path / "altered"))
-    assert rows_of(count_tokens(docs, tokenizer, str(tmp_path / "altered"))) == [(1, 3, 2**40, True)]
+    counts = count_tokens(docs, tokenizer, str(tmp_path / "altered"))
+    assert rows_of(counts) == [(1, 3, 2**40, True)]
 
 
 def test_bytes_that_are_no_utf8_are_mended(spark, tmp_path):

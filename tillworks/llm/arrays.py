@@ -1,4 +1,4 @@
-"""Ragged arrays as a flat array plus offsets, the form in which numpy and Arrow handle them fast."""
+"""Ragged arrays as a flat array plus offsets, the form that numpy and Arrow handle fast."""
 
 from collections.abc import Iterator
 

@@ -63,7 +63,8 @@ class BallTree:
                 positions = self._order[ball.points]
                 scores = vectors.astype(exact) @ self._points[positions].astype(exact).T
                 scores = scores.astype(np.int64)
-                scores[(positions == own[asking, None]) | (scores < floors[asking, None])] = NO_SCORE
+                is_ignored = (positions == own[asking, None]) | (scores < floors[asking, None])
+                scores[is_ignored] = NO_SCORE
                 leaders.offer(asking, scores, positions)
                 self.products_computed += scores.size
         return leaders

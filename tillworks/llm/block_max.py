@@ -57,7 +57,8 @@ class BlockMaxIndex:
         lists = block * self._width + queries.features
         lengths = self._offsets[lists + 1] - self._offsets[lists]
         postings = ranges(self._offsets[lists], lengths)
-        cells = np.repeat(owners(queries.offsets) * len(examples), lengths) + self._members[postings]
+        askers = np.repeat(owners(queries.offsets), lengths)
+        cells = askers * len(examples) + self._members[postings]
         products = np.repeat(queries.values.astype(np.float64), lengths) * self._weights[postings]
         self.postings_read += len(postings)
         scores = np.bincount(cells, products, minlength=len(queries) * len(examples))

@@ -1,7 +1,8 @@
 """Elias-Fano coding of monotone sequences, read in place for many positions at a time.
 
 Each value keeps its low bits as they are. The rest of it is a one in a bit vector, at the sum of
-those high bits and the value's position. ``n`` values below ``u`` take ``2 + log2(u / n)`` bits each.
+those high bits and the value's position. Each of ``n`` values below ``u`` takes about
+``2 + log2(u / n)`` bits.
 """
 
 from functools import cached_property
@@ -13,8 +14,9 @@ from tillworks.llm.arrays import offsets_of
 _HEADER_WORDS = 3
 _EACH_BYTE = np.uint64(0x0101010101010101)
 _TOP_BITS = _EACH_BYTE << 7
+_BITS_OF_BYTE = np.arange(256)[:, None] >> np.arange(8) & 1
 # Entry ``8 * byte + rank`` is the place of the set bit of that rank in that byte.
-_SELECT_IN_BYTE = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), kind="stable").ravel()
+_SELECT_IN_BYTE = np.argsort(-_BITS_OF_BYTE, kind="stable").ravel()
 
 
 class EliasFano:

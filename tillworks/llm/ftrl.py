@@ -36,8 +36,8 @@ class Ftrl:
                 errors[label] -= 1
                 gradients = np.outer(values, errors)
                 widened = np.sqrt(spread * spread + gradients * gradients)
-                pulls[features] = pull + gradients - (widened - spread) / self.learning_rate * weights
-                spreads[features] = widened
+                anchor = (widened - spread) / self.learning_rate * weights
+                pulls[features], spreads[features] = pull + gradients - anchor, widened
         return np.ascontiguousarray(self._leader(pulls, spreads).T)
 
     def _leader(self, pull: np.ndarray, spread: np.ndarray) -> np.ndarray:

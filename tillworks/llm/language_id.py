@@ -99,13 +99,13 @@ def fit_language_identifier(
     labelled = docs.select("lang", "text").dropna()
     idf = inverse_document_frequencies(labelled, count_grams, BUCKETS)
     sample = balanced_sample(labelled, "lang", "text", max_examples)
-    languages = tuple(sorted(sample.population))
 
     def vectorise(texts: pa.Array) -> pa.Array:
         return count_grams(texts).tf_idf(idf).to_arrow()
 
     vector = over_texts(docs.sparkSession, vectorise, VECTOR_TYPE).alias("vector")
     fetched = sample.rows.orderBy("draw", "lang").select("lang", vector).toArrow()
+    languages = tuple(sorted(fetched["lang"].unique().to_pylist()))
     labels = np.array([languages.index(name) for name in fetched["lang"].to_pylist()], np.int64)
     examples = SparseRows.from_arrow(fetched["vector"])
     seen = np.flatnonzero(np.bincount(examples.features))
@@ -117,14 +117,13 @@ def fit_language_identifier(
     temperature = fit_temperature(examples.take(calibrating).times(weights), labels[calibrating])
 
     used = weights.any(axis=0)
-    sampled = np.bincount(labels, minlength=len(languages)).clip(min=1)
     return LanguageIdentifier(
         languages,
         idf,
         places=_places_of(seen[used]),
         weights=np.pad(weights[:, used], ((0, 0), (0, 1))),
         temperature=temperature,
-        log_priors=np.log([sample.population[name] for name in languages] / sampled),
+        log_priors=np.log([sample.weights[name] for name in languages]),
     )
 
 

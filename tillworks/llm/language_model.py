@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm import ngram_blocks as blocks
+from tillworks.llm.array_files import open_arrays, save_arrays
 from tillworks.llm.arrays import (
     as_lists,
     as_struct,
@@ -40,6 +41,8 @@ PSEUDO_COUNT = 0.1
 _SLICE_BYTES = 8 * 2**20
 _LONGEST_FREQUENT_WORD = 48
 _KEYS_AT_ONCE = 2**17
+_WORD_COUNTS = "word string, count long"
+_SUMMARY_FILE = "summary.arrow"
 # No word is empty, so that spelling is free for the end of a text.
 _END_WORD = ""
 
@@ -88,6 +91,19 @@ class TrigramModel:
     backoffs: np.ndarray
     shards: Shards
 
+    @classmethod
+    def open(cls, spark: SparkSession, model_dir: str) -> "TrigramModel":
+        """The model that `train_trigram_model` has left in a folder."""
+        folder = full_uri(spark, model_dir)
+        words, *numbers = open_arrays(f"{folder}/{_SUMMARY_FILE}")
+        counts, (distinct_tokens,), backoffs, first_keys = (each.to_numpy() for each in numbers)
+        return cls(
+            spark.read.schema(_WORD_COUNTS).parquet(f"{model_dir}/words"),
+            Vocabulary(words, counts, int(distinct_tokens)),
+            backoffs,
+            Shards(folder, first_keys),
+        )
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for each row.
 
@@ -120,19 +136,17 @@ class TrigramModel:
 
         texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
         schema = "doc_ids array<long>, tokens binary, rare array<struct<row: int, word: string>>"
-        return map_batches(texts, encode, schema).withColumn("slice", F.monotonically_increasing_id())
+        slices = map_batches(texts, encode, schema)
+        return slices.withColumn("slice", F.monotonically_increasing_id())
 
     def _look_up(self, slices: DataFrame) -> DataFrame:
-        """For each slice and shard, the ``codes`` of the slice's distinct trigrams in that shard."""
+        """For each slice and shard, the ``codes`` of the slice's distinct trigrams there."""
         shards = slices.sparkSession.sparkContext.broadcast(self.shards)
 
         def ask(batches: Batches) -> Batches:
             for batch in batches:
                 for number, tokens in zip(batch["slice"].to_pylist(), batch["tokens"]):
-                    ids = blocks.unpack(tokens.as_py(), np.int32)
-                    asked = blocks.trigram_blocks(ids, shards.value.first_keys)
-                    rows = [(number, at, len(keys), blocks.pack_keys(keys)) for at, keys, _ in asked]
-                    yield pa.record_batch(list(zip(*rows)), names=["slice", "shard", "size", "keys"])
+                    yield _requests(number, blocks.unpack(tokens.as_py(), np.int32), shards.value)
 
         def answer(batches: Batches) -> Batches:
             for batch in batches:
@@ -191,21 +205,23 @@ def train_trigram_model(
     if max_words > 2**WORD_BITS - FIRST_WORD:
         raise ValueError(f"At most {2**WORD_BITS - FIRST_WORD} words fit into a trigram's key.")
     spark, texts = docs.sparkSession, docs.select(whole_text("text").alias("text"))
-    tallies = map_batches(texts, _count_words, "word string, count long")
-    totals = tallies.groupBy("word").agg(F.sum("count").alias("count"))
-    totals.write.parquet(f"{model_dir}/words")
-    word_counts = spark.read.schema(totals.schema).parquet(f"{model_dir}/words")
+    tallies = map_batches(texts, _count_words, _WORD_COUNTS)
+    tallies.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(f"{model_dir}/words")
+    word_counts = spark.read.schema(_WORD_COUNTS).parquet(f"{model_dir}/words")
 
     vocabulary = _frequent_words(word_counts, max_words, smoothing.min_count)
     planned = Shards(full_uri(spark, model_dir), _even_key_ranges(vocabulary.counts, shard_tokens))
     built = _build_tries(texts, vocabulary, planned, smoothing, shard_tokens).sort_by("shard")
     shards, words, spent = (column.to_numpy() for column in built.columns)
     backoffs = 1 - np.bincount(words, spent, minlength=len(vocabulary.counts))
-    filled = Shards(planned.folder, planned.first_keys[np.unique(shards)])
+    first_keys = planned.first_keys[np.unique(shards)]
     if len(built) == 0:
-        no_keys, filled = np.zeros(0, np.int64), planned
+        no_keys, first_keys = np.zeros(0, np.int64), planned.first_keys
         Trie.build(no_keys, no_keys, vocabulary.counts, smoothing)[0].save(planned.file(0))
-    return TrigramModel(word_counts, vocabulary, backoffs, filled)
+
+    numbers = vocabulary.counts, np.array([vocabulary.distinct_tokens]), backoffs, first_keys
+    save_arrays(f"{planned.folder}/{_SUMMARY_FILE}", [vocabulary.words, *numbers])
+    return TrigramModel.open(spark, model_dir)
 
 
 def _in_slices(batches: Batches) -> Batches:
@@ -253,12 +269,17 @@ def _even_key_ranges(counts: np.ndarray, shard_tokens: int) -> np.ndarray:
     before = offsets_of(counts)
     cuts = np.arange(shard_tokens, before[-1], shard_tokens)
     first = np.searchsorted(before, cuts, "right") - 1
-    second = np.searchsorted(before, (cuts - before[first]) / counts[first] * before[-1], "right") - 1
+    share_of_first = (cuts - before[first]) / counts[first]
+    second = np.searchsorted(before, share_of_first * before[-1], "right") - 1
     return np.unique(np.append(0, (first << WORD_BITS | second) << WORD_BITS))
 
 
 def _build_tries(
-    texts: DataFrame, vocabulary: Vocabulary, shards: Shards, smoothing: Smoothing, shard_tokens: int
+    texts: DataFrame,
+    vocabulary: Vocabulary,
+    shards: Shards,
+    smoothing: Smoothing,
+    shard_tokens: int,
 ) -> pa.Table:
     """Write each shard's trie. Returns ``shard``, first ``word`` and what that word has ``spent``.
 
@@ -291,8 +312,8 @@ def _total_counts(batches: Batches, merge_from: int) -> tuple[np.ndarray, np.nda
     """Add up blocks as they come, so that memory follows the distinct keys and not the blocks."""
     parts, pending = [], 0
     for batch in batches:
-        for keys, counts in zip(batch["keys"], batch["counts"]):
-            parts.append((blocks.unpack_keys(keys.as_py()), blocks.unpack(counts.as_py(), np.int64)))
+        for keys, counts in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist()):
+            parts.append((blocks.unpack_keys(keys), blocks.unpack(counts, np.int64)))
             pending += len(parts[-1][0])
             if pending > merge_from:
                 parts, pending = [_merged(parts)], 0
@@ -307,6 +328,12 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[runs[:-1]], run_sums(counts[order], runs)
 
 
+def _requests(slice_number: int, ids: np.ndarray, shards: Shards) -> pa.RecordBatch:
+    asked = blocks.trigram_blocks(ids, shards.first_keys)
+    rows = [(slice_number, shard, len(keys), blocks.pack_keys(keys)) for shard, keys, _ in asked]
+    return pa.record_batch(list(zip(*rows)), names=["slice", "shard", "size", "keys"])
+
+
 def _answers(trie: Trie, requests: pa.RecordBatch) -> Batches:
     for part in bounded_slices(offsets_of(requests["size"].to_numpy()), _KEYS_AT_ONCE):
         asked = requests[part]

@@ -9,13 +9,11 @@ Probabilities are smoothed by interpolated absolute discounting. An n-gram keeps
 of its context, and the context keeps the ``backoff`` share that it leaves to the shorter context.
 """
 
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 
+from tillworks.llm.array_files import open_arrays, save_arrays
 from tillworks.llm.arrays import offsets_of, run_offsets, run_sums
 from tillworks.llm.elias_fano import EliasFano
 
@@ -113,10 +111,11 @@ class Trie:
         spent = run_sums(bigram_own, bigrams)
 
         has_word, has_bigram, has_trigram = spent > 0, bigram_own > 0, trigram_own > 0
+        thirds = keys[has_trigram] & WORD_MASK
         levels = (
             _Level.build(firsts[has_word], np.array([has_word.sum()])),
             _Level.build(pairs[has_bigram] & WORD_MASK, run_sums(has_bigram, bigrams)[has_word]),
-            _Level.build(keys[has_trigram] & WORD_MASK, run_sums(has_trigram, trigrams)[has_bigram]),
+            _Level.build(thirds, run_sums(has_trigram, trigrams)[has_bigram]),
         )
         trie = cls(
             levels,
@@ -136,31 +135,14 @@ class Trie:
         return np.stack(codes)
 
     def save(self, uri: str) -> None:
-        """Write an Arrow file. It gets its name last, so a repeated task never shows half of it."""
-        arrays = [each.words for level in self.levels for each in (level.pointers, level.values)]
-        arrays += [self.bigram_own, self.bigram_backoff, self.trigram_own]
-        columns = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
-        batch = pa.record_batch(columns, names=[str(number) for number in range(len(columns))])
-        file_system, path = _locate(uri)
-        attempt = f"{path}.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(attempt) as sink:
-            with pa.ipc.new_file(sink, batch.schema) as writer:
-                writer.write_batch(batch)
-        file_system.move(attempt, path)
+        sequences = [each.words for level in self.levels for each in (level.pointers, level.values)]
+        save_arrays(uri, [*sequences, self.bigram_own, self.bigram_backoff, self.trigram_own])
 
     @classmethod
     def open(cls, uri: str) -> "Trie":
-        """Map the file if its folder is mounted; a remote store can only be read into memory."""
-        file_system, path = _locate(uri)
-        is_mounted = isinstance(file_system, LocalFileSystem)
-        with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as source:
-            columns = pa.ipc.open_file(source).get_batch(0).columns
-        *sequences, bigram_own, bigram_backoff, trigram_own = (c.values.to_numpy() for c in columns)
+        """A view of a saved trie. Its sequences are searched where they lie, and never decoded."""
+        arrays = (array.to_numpy() for array in open_arrays(uri))
+        *sequences, bigram_own, bigram_backoff, trigram_own = arrays
         sequences = list(map(EliasFano, sequences))
         levels = tuple(map(_Level, sequences[0::2], sequences[1::2]))
         return cls(levels, bigram_own, bigram_backoff, trigram_own)
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Arrow knows Hadoop's ``s3a`` as ``s3``."""
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

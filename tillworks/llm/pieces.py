@@ -96,7 +96,8 @@ class PieceCodec:
         texts = from_bytes(data, offsets[list_offsets(ids)], pa.binary())
         if not self._model.drops_first_blank:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_first_byte = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_first_byte, texts)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = utf8_bytes(words)

@@ -32,7 +32,7 @@ def replace_personal_data(
     A surrogate keeps the script, case and separators of its mention, the gender of a name, and
     valid check digits. Given names change places within a fixed list. If a format has no free
     value left, the entity becomes a keyed tag like ``<ipv4:3fa9...>``. The same ``key`` and corpus
-    give the same result. The key is part of the query plan, so guard event logs like the key itself.
+    give the same result. The key is part of the query plan, so guard event logs as you guard it.
 
     Where a text changes, ``length_column`` gets its new number of characters. Null and empty texts
     stay as they are, repeated rows stay repeated, and no rows give none.
@@ -110,7 +110,7 @@ def _replace(docs: DataFrame, key: bytes) -> DataFrame:
     )
     cut_up = materialize(cut_up)
 
-    pieces = F.zip_with("gaps", "replacements", lambda gap, new: F.concat_ws("", gap, new.surrogate))
+    pieces = F.zip_with("gaps", "replacements.surrogate", lambda gap, x: F.concat_ws("", gap, x))
     replaced = cut_up.join(_replacements(cut_up, key), "number", "left")
     replaced = replaced.withColumn("replacements", F.coalesce("replacements", none))
     replaced = replaced.select("row", F.array_join(pieces, "").alias("text"), "replacements")

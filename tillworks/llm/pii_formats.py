@@ -102,14 +102,15 @@ def with_check_digits(value: Column, kind: Column) -> Column:
     weighted = F.transform(
         F.split(F.reverse(payload), ""), lambda digit, at: digit.cast("int") * (2 - at % 2)
     )
-    luhn_sum = F.aggregate(weighted, F.lit(0), lambda total, x: total + x % 10 + (x > 9).cast("int"))
+    zero = F.lit(0).cast("long")
+    luhn_sum = F.aggregate(weighted, zero, lambda total, x: total + x % 10 + F.floor(x / 10))
     card = F.concat(payload, F.pmod(-luhn_sum, F.lit(10)).cast("string"))
 
     country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
     rearranged = F.split(F.concat(account, country, F.lit("00")), "")
     remainder = F.aggregate(
         F.transform(rearranged, lambda character: F.conv(character, 36, 10).cast("int")),
-        F.lit(0),
+        zero,
         lambda rest, x: (rest * F.when(x > 9, 100).otherwise(10) + x) % 97,
     )
     iban = F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)

@@ -67,7 +67,7 @@ SELF_EVIDENT = (
     Kind(IPV4, rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Kind(IPV6, rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
     Kind(IBAN, r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?", kept_start=".."),
-    # Check digits are not asked for, since a mistyped number is private too. Lists of years go free.
+    # Check digits are not asked for, as a mistyped number is private too. Lists of years go free.
     Kind(
         CARD,
         r"(?<!\d\.)(?!(?:(?:19|20)\d\d[ -]){3})"

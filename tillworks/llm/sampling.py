@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.ordering import first_rows
 
-MOST_LABELS = 1_000
+MOST_LABELS = 500
 
 # A few more rows than needed pass the filter, so that chance rarely leaves a quota unfilled.
 _OVERSAMPLING = 1.5
 
 
 class Sample(NamedTuple):
-    """The sampled rows with their ``draw``, and how many rows each label has in all."""
+    """The sampled rows with their ``draw``, and by label how many rows each stands for."""
 
     rows: DataFrame
-    population: dict[Any, int]
+    weights: dict[Any, float]
 
 
 def balanced_sample(rows: DataFrame, label: str, key: str, max_rows: int) -> Sample:
     """Up to ``max_rows`` distinct pairs of ``label`` and ``key``, shared evenly among the labels.
 
-    The pairs with the smallest hashes of the key are taken, and at least one for each label. Rows
-    without a label or key are left out. Only rows that stand a chance are shuffled.
+    The pairs with the smallest hashes of the key are taken. Rows without a label or key are left
+    out. Only rows that stand a chance are shuffled.
     """
     rows = rows.select(label, key).dropna()
     population = dict(rows.groupBy(label).count().take(MOST_LABELS + 1))
@@ -37,4 +37,5 @@ def balanced_sample(rows: DataFrame, label: str, key: str, max_rows: int) -> Sam
     )
     drawn = rows.withColumn("draw", F.xxhash64(key) / 2.0**64 + 0.5)
     likely = drawn.where(F.col("draw") <= F.coalesce(*chances, F.lit(0.0))).distinct()
-    return Sample(first_rows(likely, [label], ["draw", key], quota, "turn").drop("turn"), population)
+    sampled = first_rows(likely, [label], ["draw", key], quota, "turn").drop("turn")
+    return Sample(sampled, {value: max(1.0, count / quota) for value, count in population.items()})

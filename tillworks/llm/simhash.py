@@ -99,8 +99,8 @@ def link_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     shared = segments.where(F.col("members") > 1).select("segment", F.col("segment").alias("other"))
     matches = stack([shared, _one_bit_apart(segments, -(-_BITS // count))])
     tiles = splittable_join(splittable_join(matches, sides, ["segment"]), other_sides, ["other"])
-    tiles = tiles.where((F.col("segment") != F.col("other")) | (F.col("part") <= F.col("other_part")))
-    tiles = tiles.repartition("segment", "other", "part", "other_part")
+    is_mirrored = (F.col("segment") == F.col("other")) & (F.col("part") > F.col("other_part"))
+    tiles = tiles.where(~is_mirrored).repartition("segment", "other", "part", "other_part")
     verify = partial(_verify, max_distance=max_distance)
     return map_batches(tiles.select("nodes", "other_nodes"), verify, LINK_SCHEMA)
 

@@ -70,7 +70,7 @@ class SparseRows:
         return SparseRows(self.offsets, self.features, values)
 
     def times(self, vectors: np.ndarray) -> np.ndarray:
-        """The inner products with dense vectors: one row for each row, one column for each vector."""
+        """The inner products with dense vectors: a row for each row, a column for each vector."""
         products = np.zeros((len(self), len(vectors)))
         for column, vector in enumerate(vectors):
             products[:, column] = run_sums(vector.take(self.features) * self.values, self.offsets)
@@ -80,7 +80,7 @@ class SparseRows:
 def inverse_document_frequencies(
     docs: DataFrame, count_features: Callable[[pa.Array], SparseRows], width: int
 ) -> np.ndarray:
-    """``1 + ln((1 + documents) / (1 + documents with the feature))``, over every row of ``docs``."""
+    """``1 + ln((1 + documents) / (1 + documents with the feature))``, over all of ``docs``."""
 
     def tally(batches: Batches) -> Batches:
         # The place after the last feature counts the documents.

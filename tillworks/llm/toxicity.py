@@ -131,7 +131,7 @@ def fit_toxicity_scorer(
         trust=_trust(vectors),
         neighbours=neighbours,
     )
-    return _calibrated(scorer, vectors, sample.population)
+    return _calibrated(scorer, vectors, sample.weights)
 
 
 def count_terms(texts: pa.Array, terms: pa.Array) -> SparseRows:
@@ -166,7 +166,8 @@ def _original_examples(docs: DataFrame, sampled: DataFrame) -> DataFrame:
         "words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
     )
     sketch = F.slice(F.array_distinct(F.sort_array(shingles)), 1, _SKETCH_SHINGLES)
-    examples = materialize(texts.withColumns({"sketch": sketch, "words": F.array_distinct("words")}))
+    examples = texts.withColumns({"sketch": sketch, "words": F.array_distinct("words")})
+    examples = materialize(examples)
 
     hashes = examples.select("doc_id", "toxic", F.explode("sketch").alias("shingle"))
     first_uses = hashes.groupBy("toxic", "shingle").agg(F.min("doc_id").alias("doc_id"))
@@ -194,7 +195,7 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_association: float)
 
 
 def _calibrated(
-    scorer: ToxicityScorer, vectors: SparseRows, population: dict[int, int]
+    scorer: ToxicityScorer, vectors: SparseRows, weights: dict[int, float]
 ) -> ToxicityScorer:
     if len(vectors) == 0:
         return replace(scorer, intercept=-math.inf)
@@ -205,6 +206,5 @@ def _calibrated(
     slope, intercept = fit_sigmoid(margins, scorer.is_toxic)
 
     # The sample overstates the rarer label, so the odds go back to those among all labels.
-    sampled = np.bincount(scorer.is_toxic, minlength=2)
-    clean, toxic = ((population.get(label, 0) + 1) / (sampled[label] + 1) for label in (0, 1))
+    clean, toxic = weights.get(0, 1.0), weights.get(1, 1.0)
     return replace(scorer, slope=slope, intercept=intercept + math.log(toxic / clean))
