@@ -32,6 +32,8 @@ _VERDICT_TYPE = (
     "struct<score: double, evidence: array<struct<example_id: long, toxic: int, cosine: double>>>"
 )
 _SKETCH_SHINGLES = 16
+# Among many examples even a slight lean is significant. A telling word leans this many times over.
+_LEAST_LIFT = 4
 # Each side starts with this vote, so that a few distant neighbours decide little.
 _PRIOR_VOTE = 0.5
 # A cosine that rests on few words is often chance. With this many in a text it counts half.
@@ -100,10 +102,10 @@ def fit_toxicity_scorer(
 ) -> ToxicityScorer:
     """Learn from the documents that ``labels`` marks with a ``toxic`` of 0 or 1.
 
-    At most ``max_examples`` whole texts become examples, half of them from each label. Of their
-    words, the ``max_terms`` with the greatest G statistic against the label are used, if it is at
-    least ``min_association``; chance reaches the default once in a thousand times. Document
-    frequencies come from every row of ``docs``.
+    At most ``max_examples`` whole texts become examples, half of them from each label. Of the
+    words that are far more common in the toxic ones, the ``max_terms`` with the greatest G
+    statistic are used, if it is at least ``min_association``; chance reaches the default once in a
+    thousand times. Document frequencies come from every row of ``docs``.
 
     Labels that are null or lead to no document are ignored, and a document with both labels is
     toxic. Without any example, every score is 0.
@@ -188,8 +190,9 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_association: float)
         - information(F.count("*"), total - F.count("*"), all_toxic, all_clean)
     )
     uses = examples.select("toxic", F.explode("words").alias("term"))
-    ranked = uses.groupBy("term").agg(g_statistic.alias("association"))
-    telling = ranked.where(F.col("association") >= min_association)
+    leans_toxic = (toxic * all_clean >= _LEAST_LIFT * clean * all_toxic).alias("leans_toxic")
+    ranked = uses.groupBy("term").agg(g_statistic.alias("association"), leans_toxic)
+    telling = ranked.where(F.col("leans_toxic") & (F.col("association") >= min_association))
     best = telling.orderBy(F.desc("association"), "term").limit(max_terms)
     return pa.array([row.term for row in best.collect()], pa.string())
 
