@@ -1,6 +1,8 @@
 import math
 import random
 from collections import Counter
+from functools import partial
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -9,10 +11,11 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, documents, fold_of, plain_words, prose, stored_rows
 from tests.support import assert_same_rows, rows_of
-from tillworks.llm import ngram_blocks, queries
+from tillworks.llm import language_model, queries
 from tillworks.llm.elias_fano import EliasFano
 from tillworks.llm.language_model import TrigramModel, train_trigram_model
 from tillworks.llm.ngram_trie import PROBABILITIES, quantise
+from tillworks.llm.packed_shuffle import Route
 
 START, END, RARE = object(), object(), object()
 
@@ -74,6 +77,7 @@ def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, co
     assert sum(row.base_score for row in held_out) < sum(row.score for row in held_out) < 0
 
 
+@mock.patch.object(language_model, "Route", partial(Route, fan_out=4))
 def test_many_shards_and_a_small_vocabulary_give_the_plain_model(spark, odd_docs, tmp_path):
     chance = random.Random(1)
     texts = [f"the {prose(chance, 60, 'a b c d')} of the of the" for _ in range(220)]
@@ -126,10 +130,3 @@ def test_elias_fano_gives_back_values_and_successors(numbers, data):
 def test_elias_fano_needs_two_bits_more_than_the_average_gap():
     values = np.cumsum(np.random.default_rng(3).integers(0, 512, 100_000))
     assert 64 * len(EliasFano.encode(values).words) / len(values) < 8 + 2.1
-
-
-@settings(deadline=None, database=None)
-@given(st.sets(st.tuples(*[st.sampled_from([0, 1, 2, 300, 2**21 - 1])] * 3), min_size=1))
-def test_packed_keys_come_back(trigrams):
-    keys = np.array(sorted(first << 42 | second << 21 | third for first, second, third in trigrams))
-    assert np.array_equal(ngram_blocks.unpack_keys(ngram_blocks.pack_keys(keys)), keys)

@@ -9,7 +9,6 @@ Only the vocabulary of frequent words is broadcast, and it is bounded. In an n-g
 are one class. Their exact counts stay in a table and divide the probability of that class.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,18 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm import ngram_blocks as blocks
 from tillworks.llm.array_files import open_arrays, save_arrays
-from tillworks.llm.arrays import (
-    as_lists,
-    as_struct,
-    bounded_slices,
-    offsets_of,
-    run_offsets,
-    run_sums,
+from tillworks.llm.arrays import as_lists, as_struct, offsets_of, run_offsets, run_sums
+from tillworks.llm.ngram_tokens import (
+    END,
+    FIRST_WORD,
+    RARE,
+    START,
+    tokens_of,
+    trigram_keys,
+    words_of,
 )
-from tillworks.llm.ngram_blocks import END, FIRST_WORD, RARE, START
-from tillworks.llm.ngram_trie import PROBABILITIES, WORD_BITS, Smoothing, Trie
+from tillworks.llm.ngram_trie import WORD_BITS, Smoothing, Trie, shares
+from tillworks.llm.packed_shuffle import BLOCK_SCHEMA, Route, gathered, pack, receive, unpack
 from tillworks.llm.workers import Batches, map_batches, text_slices, whole_text
 from tillworks.operators.joins import splittable_join
 from tillworks.storage.files import full_uri
@@ -40,7 +40,10 @@ PSEUDO_COUNT = 0.1
 
 _SLICE_BYTES = 8 * 2**20
 _LONGEST_FREQUENT_WORD = 48
-_KEYS_AT_ONCE = 2**17
+# This bounds the list of their first keys, which is broadcast. Beyond it, shards grow instead.
+_MOST_SHARDS = 2**23
+# An answer finds its way back by the number of its slice, above its place among the slice's keys.
+_PLACE_BITS = 31
 _WORD_COUNTS = "word string, count long"
 _SUMMARY_FILE = "summary.arrow"
 # No word is empty, so that spelling is free for the end of a text.
@@ -81,6 +84,15 @@ class Shards:
     def file(self, shard: int) -> str:
         return f"{self.folder}/trie-{self.first_keys[shard]:016x}.arrow"
 
+    def route(self, spark: SparkSession) -> Route:
+        """The way of trigram keys to their shards."""
+        later_firsts = spark.sparkContext.broadcast(self.first_keys[1:])
+
+        def shard_of(keys: np.ndarray) -> np.ndarray:
+            return np.searchsorted(later_firsts.value, keys, "right")
+
+        return Route(shard_of, len(self.first_keys))
+
 
 @dataclass(frozen=True)
 class TrigramModel:
@@ -112,8 +124,9 @@ class TrigramModel:
         or blank text is just an end. Repeated rows and rows without an id each get their result,
         and no rows give none.
         """
-        slices = materialize(self._slices(docs))
-        texts = self._score_ids(slices.select("slice", "doc_ids", "tokens"))
+        slices, slice_numbers = _numbered(self._slices(docs))
+        answers = self._look_up(slices.select("slice", "tokens"), slice_numbers)
+        texts = self._score_ids(slices.select("slice", "doc_ids", "tokens"), answers)
         texts = texts.join(self._score_rare_words(slices), ["slice", "row"], "left")
         base_score = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))
         return texts.select(
@@ -129,39 +142,35 @@ class TrigramModel:
 
         def encode(batches: Batches) -> Batches:
             for texts in _in_slices(batches):
-                tokens = blocks.tokens_of(texts["text"], vocabulary.value)
+                tokens = tokens_of(texts["text"], vocabulary.value)
                 rare = as_struct(row=tokens.rare_rows, word=tokens.rare_words)
-                columns = _one_list(texts["doc_id"]), [blocks.pack(tokens.ids)], _one_list(rare)
+                columns = _one_list(texts["doc_id"]), [pack(tokens.ids)], _one_list(rare)
                 yield pa.record_batch(list(columns), names=["doc_ids", "tokens", "rare"])
 
         texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
         schema = "doc_ids array<long>, tokens binary, rare array<struct<row: int, word: string>>"
-        slices = map_batches(texts, encode, schema)
-        return slices.withColumn("slice", F.monotonically_increasing_id())
+        return map_batches(texts, encode, schema)
 
-    def _look_up(self, slices: DataFrame) -> DataFrame:
-        """For each slice and shard, the ``codes`` of the slice's distinct trigrams there."""
+    def _look_up(self, slices: DataFrame, slice_numbers: int) -> DataFrame:
+        """Blocks for each slice, with the codes of its distinct trigrams."""
         shards = slices.sparkSession.sparkContext.broadcast(self.shards)
+        there = self.shards.route(slices.sparkSession)
+        back = Route(lambda origins: origins >> _PLACE_BITS, slice_numbers)
 
         def ask(batches: Batches) -> Batches:
             for batch in batches:
                 for number, tokens in zip(batch["slice"].to_pylist(), batch["tokens"]):
-                    yield _requests(number, blocks.unpack(tokens.as_py(), np.int32), shards.value)
+                    keys, _ = _count_trigrams(unpack(tokens.as_py(), np.int32))
+                    yield there.send(keys, (number << _PLACE_BITS) + np.arange(len(keys)))
 
         def answer(batches: Batches) -> Batches:
-            for batch in batches:
-                runs = run_offsets(batch["shard"].to_numpy())
-                for start, stop in zip(runs, runs[1:]):
-                    trie = Trie.open(shards.value.file(batch["shard"][start].as_py()))
-                    yield from _answers(trie, batch[start:stop])
-
-        schema = "slice long, shard long, size long, keys binary"
-        requests = map_batches(slices.select("slice", "tokens"), ask, schema)
-        # Any task can open any shard, so Spark is free to split one that is much in demand.
-        requests = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-        return map_batches(requests, answer, "slice long, shard long, codes binary")
-
-    def _score_ids(self, slices: DataFrame) -> DataFrame:
+            for shard, keys, origins in receive(batches):
+                yield back.send(origins, Trie.open(shards.value.file(shard)).look_up(keys))
+
+        requests = gathered(there.relay(map_batches(slices, ask, BLOCK_SCHEMA)))
+        return back.relay(map_batches(requests, answer, BLOCK_SCHEMA))
+
+    def _score_ids(self, slices: DataFrame, answers: DataFrame) -> DataFrame:
         by_id = self.vocabulary.probabilities(), self.backoffs, self.vocabulary.counts > 0
         shared = slices.sparkSession.sparkContext.broadcast(by_id)
 
@@ -172,8 +181,8 @@ class TrigramModel:
             "slice long, row int, doc_id long, n_tokens long, n_frequent long,"
             " frequent_score double, context_gain double"
         )
-        answers = self._look_up(slices).groupBy("slice")
-        return slices.groupBy("slice").cogroup(answers).applyInArrow(combine, schema)
+        answered = slices.groupBy("slice").cogroup(answers.groupBy("target"))
+        return answered.applyInArrow(combine, schema)
 
     def _score_rare_words(self, slices: DataFrame) -> DataFrame:
         uses = slices.select("slice", F.inline("rare"))
@@ -211,7 +220,7 @@ def train_trigram_model(
 
     vocabulary = _frequent_words(word_counts, max_words, smoothing.min_count)
     planned = Shards(full_uri(spark, model_dir), _even_key_ranges(vocabulary.counts, shard_tokens))
-    built = _build_tries(texts, vocabulary, planned, smoothing, shard_tokens).sort_by("shard")
+    built = _build_tries(texts, vocabulary, planned, smoothing).sort_by("shard")
     shards, words, spent = (column.to_numpy() for column in built.columns)
     backoffs = 1 - np.bincount(words, spent, minlength=len(vocabulary.counts))
     first_keys = planned.first_keys[np.unique(shards)]
@@ -230,13 +239,26 @@ def _in_slices(batches: Batches) -> Batches:
             yield batch[part]
 
 
+def _numbered(slices: DataFrame) -> tuple[DataFrame, int]:
+    """Store the rows with a number ``slice``, and say below what it stays. It has few gaps."""
+    stored = materialize(slices.withColumn("slice", F.monotonically_increasing_id()))
+    # Spark's ids have the task above bit 33, and below it the row's place in that task.
+    task, place = F.shiftright("slice", 33), F.col("slice") % 2**33
+    tasks, places = (1 + (last or 0) for last in stored.agg(F.max(task), F.max(place)).first())
+    return stored.withColumn("slice", task * places + place), tasks * places
+
+
+def _count_trigrams(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(trigram_keys(ids), return_counts=True)
+
+
 def _one_list(values: pa.Array) -> pa.ListArray:
     return as_lists(np.array([0, len(values)]), values)
 
 
 def _count_words(batches: Batches) -> Batches:
     for texts in _in_slices(batches):
-        words = blocks.words_of(texts["text"])
+        words = words_of(texts["text"])
         yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.indices)})
         yield pa.record_batch({"word": [_END_WORD], "count": [len(texts)]})
 
@@ -267,7 +289,8 @@ def _even_key_ranges(counts: np.ndarray, shard_tokens: int) -> np.ndarray:
     A frequent first word is cut by its second word, as if words were independent.
     """
     before = offsets_of(counts)
-    cuts = np.arange(shard_tokens, before[-1], shard_tokens)
+    step = max(shard_tokens, before[-1] // _MOST_SHARDS)
+    cuts = np.arange(step, before[-1], step)
     first = np.searchsorted(before, cuts, "right") - 1
     share_of_first = (cuts - before[first]) / counts[first]
     second = np.searchsorted(before, share_of_first * before[-1], "right") - 1
@@ -275,11 +298,7 @@ def _even_key_ranges(counts: np.ndarray, shard_tokens: int) -> np.ndarray:
 
 
 def _build_tries(
-    texts: DataFrame,
-    vocabulary: Vocabulary,
-    shards: Shards,
-    smoothing: Smoothing,
-    shard_tokens: int,
+    texts: DataFrame, vocabulary: Vocabulary, shards: Shards, smoothing: Smoothing
 ) -> pa.Table:
     """Write each shard's trie. Returns ``shard``, first ``word`` and what that word has ``spent``.
 
@@ -287,60 +306,35 @@ def _build_tries(
     """
     context = texts.sparkSession.sparkContext
     shared_vocabulary, shared_shards = context.broadcast(vocabulary), context.broadcast(shards)
+    route = shards.route(texts.sparkSession)
 
     def count(batches: Batches) -> Batches:
         for texts in _in_slices(batches):
-            ids = blocks.tokens_of(texts["text"], shared_vocabulary.value.words).ids
-            counted = blocks.trigram_blocks(ids, shared_shards.value.first_keys)
-            rows = [(at, blocks.pack_keys(keys), blocks.pack(n)) for at, keys, n in counted]
-            yield pa.record_batch(list(zip(*rows)), names=["shard", "keys", "counts"])
+            ids = tokens_of(texts["text"], shared_vocabulary.value.words).ids
+            yield route.send(*_count_trigrams(ids))
 
     def build(
         shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        number, (keys, counts) = shard[0].as_py(), _total_counts(batches, shard_tokens)
+        number, (keys, counts) = shard[0].as_py(), _total_counts(batches)
         trie, words, spent = Trie.build(keys, counts, shared_vocabulary.value.counts, smoothing)
         trie.save(shared_shards.value.file(number))
         yield pa.record_batch({"shard": np.full(len(words), number), "word": words, "spent": spent})
 
-    counted = map_batches(texts, count, "shard long, keys binary, counts binary")
-    built = counted.groupBy("shard").applyInArrow(build, "shard long, word long, spent double")
+    counted = route.relay(map_batches(texts, count, BLOCK_SCHEMA))
+    built = counted.groupBy("target").applyInArrow(build, "shard long, word long, spent double")
     return built.toArrow()
 
 
-def _total_counts(batches: Batches, merge_from: int) -> tuple[np.ndarray, np.ndarray]:
+def _total_counts(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
     """Add up blocks as they come, so that memory follows the distinct keys and not the blocks."""
-    parts, pending = [], 0
-    for batch in batches:
-        for keys, counts in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist()):
-            parts.append((blocks.unpack_keys(keys), blocks.unpack(counts, np.int64)))
-            pending += len(parts[-1][0])
-            if pending > merge_from:
-                parts, pending = [_merged(parts)], 0
-    return _merged(parts)
-
-
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys)
-    keys = keys[order]
-    runs = run_offsets(keys)
-    return keys[runs[:-1]], run_sums(counts[order], runs)
-
-
-def _requests(slice_number: int, ids: np.ndarray, shards: Shards) -> pa.RecordBatch:
-    asked = blocks.trigram_blocks(ids, shards.first_keys)
-    rows = [(slice_number, shard, len(keys), blocks.pack_keys(keys)) for shard, keys, _ in asked]
-    return pa.record_batch(list(zip(*rows)), names=["slice", "shard", "size", "keys"])
-
-
-def _answers(trie: Trie, requests: pa.RecordBatch) -> Batches:
-    for part in bounded_slices(offsets_of(requests["size"].to_numpy()), _KEYS_AT_ONCE):
-        asked = requests[part]
-        keys = np.concatenate([blocks.unpack_keys(block) for block in asked["keys"].to_pylist()])
-        answers = np.hsplit(trie.look_up(keys), np.cumsum(asked["size"].to_numpy())[:-1])
-        codes = pa.array([blocks.compress(answer) for answer in answers])
-        yield asked.select(["slice", "shard"]).append_column("codes", codes)
+    keys = counts = np.zeros(0, np.int64)
+    for _, more_keys, more_counts in receive(batches):
+        keys, counts = np.append(keys, more_keys), np.append(counts, more_counts)
+        order = np.argsort(keys, kind="stable")
+        runs = run_offsets(keys[order])
+        keys, counts = keys[order[runs[:-1]]], run_sums(counts[order], runs)
+    return keys, counts
 
 
 def _score_slice(
@@ -351,17 +345,17 @@ def _score_slice(
     is_known: np.ndarray,
 ) -> pa.Table:
     """The figures of each text, apart from the unigram probabilities of its rare words."""
-    ids = blocks.unpack(own_row["tokens"][0].as_py(), np.int32)
-    in_key_order = answers.sort_by("shard")["codes"].to_pylist()
-    codes = np.hstack([blocks.decompress(block, 3) for block in in_key_order])
-    _, trigrams = np.unique(blocks.trigram_keys(ids), return_inverse=True)
-    bigram_own, bigram_backoff, trigram_own = codes.take(trigrams, axis=1)
+    ids = unpack(own_row["tokens"][0].as_py(), np.int32)
+    keys, trigrams = np.unique(trigram_keys(ids), return_inverse=True)
+    codes = np.empty(len(keys), np.int32)
+    for _, origins, answered in receive(answers.to_batches()):
+        codes[origins % 2**_PLACE_BITS] = answered
+    bigram_own, bigram_backoff, trigram_own = shares(codes[trigrams])
 
     # The trigram around a token starts with the bigram that predicts it, and predicts the next.
     alone, previous = unigrams[ids], np.roll(ids, 1)
-    after_one = PROBABILITIES[bigram_own] + backoffs[previous] * alone
-    after_two = PROBABILITIES[np.roll(bigram_backoff, 1)] * after_one
-    after_two += PROBABILITIES[np.roll(trigram_own, 1)]
+    after_one = bigram_own + backoffs[previous] * alone
+    after_two = np.roll(trigram_own, 1) + np.roll(bigram_backoff, 1) * after_one
     in_context = np.where(previous == START, after_one, after_two).clip(max=1)
 
     is_token = ids != START

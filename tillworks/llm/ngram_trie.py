@@ -26,6 +26,8 @@ _DECADES = 14
 _CERTAIN, _IMPOSSIBLE = 0, 255
 PROBABILITIES = np.append(10 ** -(_DECADES * np.linspace(0, 1, _IMPOSSIBLE) ** 2), 0.0)
 
+_KEYS_AT_ONCE = 2**16
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -48,6 +50,11 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(depth * (_IMPOSSIBLE - 1)).astype(np.uint8)
 
 
+def shares(codes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The own share and the backoff of a trigram's first two words, and the own share of all."""
+    return tuple(PROBABILITIES.take(codes >> shift & 0xFF) for shift in (16, 8, 0))
+
+
 @dataclass(frozen=True)
 class _Level:
     """``values`` starts with a zero, so that a child's value lies one place after its position."""
@@ -126,13 +133,17 @@ class Trie:
         return trie, firsts, spent
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """Three rows of codes: own share and backoff of the first two words, own share of all."""
+        """For each trigram, three codes in one integer that `shares` takes apart."""
+        parts = np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1)
+        return np.concatenate([self._codes(part) for part in parts])
+
+    def _codes(self, keys: np.ndarray) -> np.ndarray:
         first, second, third = self.levels
         words = first.find(np.zeros(len(keys), np.int64), keys >> 2 * WORD_BITS)
         bigrams = second.find(words, keys >> WORD_BITS & WORD_MASK)
         trigrams = third.find(bigrams, keys & WORD_MASK)
-        codes = self.bigram_own[bigrams], self.bigram_backoff[bigrams], self.trigram_own[trigrams]
-        return np.stack(codes)
+        of_bigram = self.bigram_own[bigrams].astype(np.int32) << 8 | self.bigram_backoff[bigrams]
+        return of_bigram << 8 | self.trigram_own[trigrams]
 
     def save(self, uri: str) -> None:
         sequences = [each.words for level in self.levels for each in (level.pointers, level.values)]
