@@ -94,8 +94,7 @@ def _uncontested(entities: DataFrame, attempts: range, taken: DataFrame) -> Data
 def _replace(docs: DataFrame, key: bytes) -> DataFrame:
     """Each ``row`` as it was, with its new ``text`` and its ``replacements``."""
     rows, text = docs.select(F.struct("*").alias("row")), F.col("row.text")
-    anything = _standing_alone(F.lit(f"{patterns.IDENTIFIER}|{patterns.PERSON}"))
-    is_affected = F.coalesce(F.regexp_like(text, anything), F.lit(False))
+    is_affected = F.coalesce(~text.rlike(patterns.WITHOUT_MENTION), F.lit(False))
     none = F.array().cast(_REPLACEMENTS).alias("replacements")
     unaffected = rows.where(~is_affected).select("row", text.alias("text"), none)
 

@@ -106,3 +106,7 @@ PERSON = (
     rf"(?:(?:{_TITLE} ){{1,3}}{NAME_WORD}(?: {NAME_WORD})?"
     rf"|(?<given>{_GIVEN}) (?!\k<given>{AFTER})(?:{_GIVEN} |\p{{Lu}}\. )?{NAME_WORD})"
 )
+
+# A text that holds no mention. None starts in a plain lower-case word, so those are passed whole.
+_PLAIN_WORD = r"\p{Ll}++[,.]?+\s++"
+WITHOUT_MENTION = rf"\A(?:{_PLAIN_WORD}|(?!{BEFORE}(?:{IDENTIFIER}|{PERSON}){AFTER})(?s:.))*+\z"
