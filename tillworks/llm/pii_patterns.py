@@ -44,6 +44,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 # The prefixes by which well-known services mark their access keys.
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[oprsu]_|sk-|sk_live_|sk_test_|xox[abprs]-)"
+_KEY_BODY = r"(?![a-z-]{1,255}+(?!\w))[\w-]{16,255}"
 _SECRET_LABEL = r"""(?i:api[_-]?key|passwd|password|secret|token)["']? {0,2}[=:] {0,2}["']?"""
 NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,2}+"
 
@@ -96,7 +97,7 @@ _LABELLED_SECRETS = (
 # One cheap look ahead rules out ordinary words before any shape is tried.
 _HAS_DIGIT_OR_AT = r"(?=[^\s\d@]{0,64}+[\d@])"
 _SHAPES = "|".join([*(kind.shape for kind in SELF_EVIDENT), *_LABELLED_SECRETS])
-IDENTIFIER = rf"{_HAS_DIGIT_OR_AT}(?:{_SHAPES})|{_KEY_PREFIX}(?![a-z-]++(?!\w))[\w-]{{16,255}}"
+IDENTIFIER = rf"{_HAS_DIGIT_OR_AT}(?:{_SHAPES})|{_KEY_PREFIX}{_KEY_BODY}"
 
 _TITLE = rf"(?:(?:{'|'.join(_SHORT_TITLES)})\.?|{'|'.join(_FULL_TITLES)})"
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
@@ -108,5 +109,5 @@ PERSON = (
 )
 
 # A text that holds no mention. None starts in a plain lower-case word, so those are passed whole.
-_PLAIN_WORD = r"\p{Ll}++[,.]?+\s++"
+_PLAIN_WORD = r"\p{Ll}{1,40}+[,.]?+\s++"
 WITHOUT_MENTION = rf"\A(?:{_PLAIN_WORD}|(?!{BEFORE}(?:{IDENTIFIER}|{PERSON}){AFTER})(?s:.))*+\z"

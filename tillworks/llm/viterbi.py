@@ -76,8 +76,9 @@ class MergeOrder:
         slots = (pairs.view(np.uint64) * np.uint64(_MIXER) >> (64 - _MEMO_BITS)).view(np.int64)
         answers = self._memo.take(slots)
         new = np.flatnonzero(answers >> 1 != pairs)
-        answers[new] = pairs[new] << 1 | self._replay(left[new], right[new])
-        self._memo[slots[new]] = answers[new]
+        if len(new):
+            answers[new] = pairs[new] << 1 | self._replay(left[new], right[new])
+            self._memo[slots[new]] = answers[new]
         return (answers & 1).astype(bool)
 
     def _record(self, piece: int, symbols: list[str], ids: dict, scores: dict) -> None:
