@@ -3,11 +3,13 @@
 import math
 import random
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame_of, rows_of, settings
+from tillworks.operators import lanes
 from tillworks.operators.enrichment import Sales, enrich
 from tillworks.operators.lanes import HotLane, OrdinaryLane, hot_keys, per_key, without_mass_copies
 from tillworks.plans import catalog
@@ -80,12 +82,15 @@ def test_a_customer_with_countless_versions_is_spread_and_moves_no_other_order(s
     )
     assert sales.hot_customers == ["C1"]
     assert [type(part.lane) for part in sales.parts] == [OrdinaryLane]
-    sizes = [size for _, size in enrich(sales).groupBy(F.spark_partition_id()).count().collect()]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = enrich(sales).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [size for _, size in tasks]
     assert sum(sizes) == 30_001 and max(sizes) < 15_000
 
 
-def test_rolling_counts_read_items_that_were_deduplicated_once(spark, small_shop):
-    counts = catalog.plans()["rolling_order_counts"](spark, small_shop)
+def test_with_a_hot_order_rolling_counts_read_items_that_were_cleaned_once(spark, small_shop):
+    with mock.patch.object(lanes, "hot_keys", return_value=["O0000000001"]):
+        counts = catalog.plans()["rolling_order_counts"](spark, small_shop)
     assert not any(small_shop in file for file in counts.inputFiles())
     shuffled_columns = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", final_plan(counts))
     assert not any("item_id" in names and "customer_id" in names for names in shuffled_columns)

@@ -1,6 +1,6 @@
 """Join orders to their customers and items, and account for the rows that do not join."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +18,12 @@ from tillworks.operators.cleaning import (
     standardise,
 )
 from tillworks.operators.joins import (
+    FEW_ROWS,
     crowded_keys,
     flag_match,
-    join_in_parts,
     narrow_to,
+    parts_for,
     salted_join,
-    shuffle_partitions,
     splittable_join,
     stack,
     with_match,
@@ -31,6 +31,7 @@ from tillworks.operators.joins import (
 )
 from tillworks.operators.lanes import Lane, hot_keys, lanes_for, per_key, without_mass_copies
 from tillworks.sources.schemas import CUSTOMERS, ENRICHED_ORDERS, ORDER_ITEMS, ORDERS
+from tillworks.storage.scratch import materialize
 
 WEIGHT = "enriched_rows"
 
@@ -107,22 +108,33 @@ def enrich(sales: Sales) -> DataFrame:
         joined.append(lane.join(orders_with_customers(orders, usual), items))
         if sales.hot_customers:
             # Their orders meet the items first, and only then the customer's many rows.
-            lines, versions = lane.join(orders.where(is_hot), items), sales.customers.where(is_hot)
-            parts = dict.fromkeys(sales.hot_customers, shuffle_partitions(lines.sparkSession))
-            joined.append(join_in_parts(versions, lines, "customer_id", parts))
+            lines = materialize(lane.join(orders.where(is_hot), items))
+            versions = sales.customers.where(is_hot)
+            parts = crowded_keys("customer_id", versions, lines)
+            joined.append(salted_join(lines, versions, "customer_id", parts))
     return _as_enriched(stack(joined))
 
 
+def tally_orders(heads: DataFrame, items: DataFrame) -> DataFrame:
+    """A `tally` with one row for each of the `orders_with_customers` that has clean items."""
+    lines = items.groupBy("order_id").agg(F.count("*").alias(WEIGHT))
+    return splittable_join(heads, lines, ["order_id"]).withColumn("net_amount", net_amount())
+
+
+def crowded_orders(tallied: DataFrame) -> dict[str, int]:
+    """The parts for `join_items`, from a stored `tally_orders` and without reading the items."""
+    long_orders = tallied.where(F.col(WEIGHT) > FEW_ROWS).groupBy("order_id")
+    return parts_for(long_orders.agg(F.count("*").alias("heads"), F.max(WEIGHT).alias("lines")))
+
+
 def join_items(
-    heads: DataFrame, items: DataFrame, how: str = "inner", stored_heads: DataFrame | None = None
+    heads: DataFrame, items: DataFrame, parts: Mapping[str, int], how: str = "inner"
 ) -> DataFrame:
-    """The enriched rows from stored clean items and stored `orders_with_customers`.
+    """The enriched rows from clean items and `orders_with_customers`, some orders in ``parts``.
 
-    A left join also keeps the items of no order. If ``heads`` only adds columns to a stored table,
-    name that as ``stored_heads``, so that finding the crowded orders repeats no work.
+    A left join also keeps the items of no order.
     """
-    parts = crowded_keys("order_id", heads if stored_heads is None else stored_heads, items)
-    return _as_enriched(salted_join(items, heads, "order_id", parts, how))
+    return _as_enriched(salted_join(items, heads.drop(WEIGHT), "order_id", parts, how))
 
 
 def tally(sales: Sales, *columns: str) -> DataFrame:

@@ -11,7 +11,7 @@ _BYTES_PER_FIELD = 16
 _ROUTE = "_route"
 
 # With few rows on one side, a key's pairs stay in proportion to what Spark sees and splits.
-_FEW_ROWS = 32
+FEW_ROWS = 32
 _PAIRS_PER_PART = 50_000
 _MOST_CROWDED_KEYS = 1_000
 
@@ -41,45 +41,37 @@ def crowded_keys(key: str, smaller: DataFrame, larger: DataFrame) -> dict[object
     table is read only if the smaller one has such a key, and then only for those.
     """
     counts = smaller.where(F.col(key).isNotNull()).groupBy(key).count()
-    most_first = counts.where(F.col("count") > _FEW_ROWS).orderBy(F.desc("count"))
-    many = dict(most_first.limit(_MOST_CROWDED_KEYS).collect())
+    many = _greatest(counts, over=FEW_ROWS)
     if not many:
         return {}
-    others = larger.where(F.col(key).isin(list(many))).groupBy(key).count().collect()
-    most = 4 * shuffle_partitions(smaller.sparkSession)
-    parts = {value: min(many[value] * rows // _PAIRS_PER_PART, most) for value, rows in others}
-    return {value: count for value, count in parts.items() if count > 1}
+    others = larger.where(F.col(key).isin(list(many))).groupBy(key).count()
+    return parts_for(others.withColumn("other_count", _look_up(many, key)))
+
+
+def parts_for(sizes: DataFrame) -> dict[object, int]:
+    """The `crowded_keys`, from a table of keys and their numbers of rows on both sides.
+
+    A key gets no more parts than either side has rows, so its copies never outnumber its pairs.
+    """
+    key, one_side, other_side = map(F.col, sizes.columns)
+    most = F.lit(4 * shuffle_partitions(sizes.sparkSession))
+    parts = F.least(F.floor(one_side / _PAIRS_PER_PART * other_side), one_side, other_side, most)
+    return _greatest(sizes.select(key, parts.alias("count")), over=1)
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, parts: Mapping[object, int], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join: `join_in_parts` for the `crowded_keys`, a plain one for the rest."""
+    """An inner or left join in which the `crowded_keys` are spread over their ``parts``."""
     if not parts:
         return splittable_join(left, right, [key], how)
     is_crowded = F.col(key).isin(list(parts))
     is_other = F.col(key).isNull() | ~is_crowded
-    crowded = join_in_parts(left.where(is_crowded), right.where(is_crowded), key, parts, how)
+    crowded = _join_in_parts(left.where(is_crowded), right.where(is_crowded), key, parts, how)
     others = splittable_join(left.where(is_other), right.where(is_other), [key], how)
     return stack([others, crowded])
 
 
-def join_in_parts(
-    left: DataFrame, right: DataFrame, key: str, parts: Mapping[object, int], how: str = "inner"
-) -> DataFrame:
-    """Deal each key's left rows into its number of ``parts``, and give each all its right rows."""
-    count = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))[F.col(key)]
-
-    def dealt(rows: DataFrame, part: Column) -> DataFrame:
-        # Left to itself, Spark would merge or broadcast so few rows and undo the salt.
-        tasks = shuffle_partitions(rows.sparkSession)
-        return rows.withColumn(_ROUTE, part).repartition(tasks, key, _ROUTE).hint("merge")
-
-    salted = dealt(left, F.pmod(F.hash(*left.columns), count))
-    copied = dealt(right, F.explode(F.sequence(F.lit(0), count - 1)))
-    return salted.join(copied, [key, _ROUTE], how).drop(_ROUTE)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
@@ -138,6 +130,31 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
+def _join_in_parts(
+    left: DataFrame, right: DataFrame, key: str, parts: Mapping[object, int], how: str = "inner"
+) -> DataFrame:
+    """Deal each key's left rows into its number of ``parts``, and give each all its right rows."""
+    count = _look_up(parts, key)
+
+    def dealt(rows: DataFrame, part: Column) -> DataFrame:
+        # Left to itself, Spark would merge or broadcast so few rows and undo the salt.
+        tasks = shuffle_partitions(rows.sparkSession)
+        return rows.withColumn(_ROUTE, part).repartition(tasks, key, _ROUTE).hint("merge")
+
+    salted = dealt(left, F.pmod(F.hash(*left.columns), count))
+    copied = dealt(right, F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted.join(copied, [key, _ROUTE], how).drop(_ROUTE)
+
+
+def _greatest(counts: DataFrame, over: int) -> dict[object, int]:
+    most_first = counts.where(F.col("count") > over).orderBy(F.desc("count"))
+    return dict(most_first.limit(_MOST_CROWDED_KEYS).collect())
+
+
+def _look_up(numbers: Mapping[object, int], key: str) -> Column:
+    return F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[F.col(key)]
+
+
 def _keeping_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A `splittable_join` in which rows with a null key, which match nothing, go to any task."""
     route = (F.hash(*keys) > 0).cast("int")

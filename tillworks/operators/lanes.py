@@ -22,6 +22,8 @@ _SAMPLED_SHARE = 0.002
 # A key is hot if it would fill a quarter of a shuffle partition, and is no fluke of the sample.
 _KEYS_PER_PARTITION = 4
 _LEAST_SAMPLED_ROWS = 10
+# Hot keys are written into the plan. Any key after this many has too small a share to matter.
+_MOST_HOT_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -153,7 +155,7 @@ def hot_keys(key: str, tables: Sequence[DataFrame]) -> list:
     This scans the key column, so the tables should be stored ones or plain filters on them.
     Shares add up to one, which bounds the number of hot keys whatever the size of the tables.
     """
-    most = _KEYS_PER_PARTITION * shuffle_partitions(tables[0].sparkSession)
+    most = min(_KEYS_PER_PARTITION * shuffle_partitions(tables[0].sparkSession), _MOST_HOT_KEYS)
     keys = stack(table.select(key) for table in tables).where(F.col(key).isNotNull())
     counts = keys.sample(_SAMPLED_SHARE, seed=0).rollup(key).count()
     common = counts.where(F.col("count") >= _LEAST_SAMPLED_ROWS)

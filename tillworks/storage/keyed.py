@@ -95,7 +95,8 @@ class RangeLog:
 class KeyedTable(RangeLog):
     """A log in which a row replaces the earlier one with the same key and ``further_keys``.
 
-    Its files hold replaced and removed rows too, so read it through `rows` or `near`.
+    Its files hold replaced and removed rows too, so read it through `rows` or `near`. A row with a
+    null key can be among the first rows, but cannot be added or changed later.
     """
 
     further_keys: Sequence[str] = ()

@@ -81,7 +81,8 @@ class EnrichedOrders(_OrderMatcher):
 
         def join(orders: DataFrame, items: DataFrame) -> DataFrame:
             heads = orders_with_customers(standardise(orders, ORDERS), accounts.near(orders))
-            return join_items(self._hold(heads, "heads"), items)
+            heads = self._hold(heads, "heads")
+            return join_items(heads, items, crowded_keys("order_id", heads, items))
 
         def write(rows: DataFrame, batch_id: int) -> None:
             self._table(batch_id).overwrite_partitions(rows)
