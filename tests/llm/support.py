@@ -18,6 +18,7 @@ DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars
 CLASHING_NAMES = """
     row score digest size draw node root count words number kind value target weight slice shard
     block fingerprint identity guess verdict encoded toxic n_tokens component_id replacements
+    held_out predicted lang_pred rank query_id kept taken copies
 """.split()
 
 LONG_TEXT = " ".join(f"word{index * index % 9973}" for index in range(200_000))
@@ -53,7 +54,8 @@ def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("clash") for name in [*CLASHING_NAMES, "dotted.name"]})
+    new_names = (name for name in [*CLASHING_NAMES, "dotted.name"] if name not in rows.columns)
+    return rows.withColumns({name: F.lit("clash") for name in new_names})
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
