@@ -3,8 +3,9 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import Stopped, data_files, frame_of, rows_of
+from tests.support import Stopped, data_files, final_plan, frame_of, rows_of, settings
 from tillworks.sources.schemas import LONG, TEXT, schema_of
 from tillworks.storage import keyed
 from tillworks.storage.partitioned import PartitionedTable
@@ -27,6 +28,19 @@ def test_a_lookup_opens_only_the_ranges_of_its_keys(spark, table):
     assert [file.split("/")[-2] for file in found.inputFiles()] == ["id_range=1"]
 
 
+def test_stragglers_are_searched_for_and_a_busy_range_is_read_whole(spark, tmp_path):
+    customer = F.format_string("C%05d", "id").alias("customer_id")
+    rows = spark.range(20_000).select(customer, F.col("id").alias("points"))
+    log = keyed.RangeLog(spark, str(tmp_path), SCHEMA, "customer_id")
+    log.start(rows)
+    batch = rows.where("points >= 15000 OR points IN (7, 6000)")
+    with mock.patch.object(keyed, "_MOST_SPANS", 10):
+        found = log.near(batch)
+    assert rows_of(found) == rows_of(batch)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "LessThanOrEqual(customer_id,C06000)" in final_plan(found)
+
+
 def test_a_busy_range_is_compacted_and_the_others_are_left_alone(spark, table, tmp_path):
     quiet = {name: time for name, time in data_files(tmp_path).items() if "id_range=0" not in name}
     table.remove(frame_of(spark, [("C2", 0)], SCHEMA))

@@ -1,18 +1,20 @@
 """Tables that a small batch reads and changes by id, at a cost that follows the batch.
 
-Ids are a letter and a number that grows with time, so a batch's ids fall into few ranges of
-numbers. Each range is a Parquet partition. A batch lists and reads only the ranges of its own ids,
-and appends to them. A range that has taken many batches is rewritten as one piece.
+Ids are a letter and a number that grows with time, so most of a batch's ids fall into few ranges of
+numbers. Each range is a sorted Parquet partition. A batch lists and reads only the ranges of its
+own ids, and of those that it names just for some stragglers, only their pages. It appends what it
+changes, and a range that has taken many batches is rewritten as one piece.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.joins import broadcast_if_small, stack, with_match, without_match
+from tillworks.operators.ordering import first_rows
 from tillworks.sources.schemas import BOOLEAN, LONG, schema_of
 from tillworks.storage import files
 from tillworks.storage.partitioned import PartitionedTable, by_id_range
@@ -22,6 +24,9 @@ FIRST_RANGES = 16
 NARROWEST_RANGE, WIDEST_RANGE = 5_000, 10_000_000
 COMPACT_AT_BATCHES = 12
 
+# A scan is given at most this many spans of ids to look for. Further ranges are read whole.
+_MOST_SPANS = 256
+
 _BATCH, _IS_REMOVED = "_batch", "_is_removed"
 # The batch of the rows that a table starts with, and of those that have been compacted.
 _SETTLED = -1
@@ -48,8 +53,7 @@ class RangeLog:
 
     def near(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows under the keys that occur in ``keys``, as they were ``before`` a batch."""
-        table = self._open()
-        entries = table.read(table.layout.partitions_of(table.layout.place(keys)))
+        entries = self._entries_around(keys)
         if before is not None:
             entries = entries.where(F.col(_BATCH) < before)
         return self._current(with_match(entries, keys, [self.key]))
@@ -69,6 +73,24 @@ class RangeLog:
             table.replace_partitions(crowded, self._entries(earlier.distinct(), _SETTLED))
         table.append(self._entries(rows, batch_id))
 
+    def _entries_around(self, keys: DataFrame) -> DataFrame:
+        table, key = self._open(), F.col(self.key)
+        # Ids that differ only in their last two characters form one span.
+        spans = table.layout.place(keys.where(key.isNotNull()))
+        spans = spans.groupBy("id_range", F.left(key, F.length(key) - 2))
+        spans = spans.agg(F.struct(F.min(key), F.max(key)).alias("span"))
+        spans = first_rows(spans, ["id_range"], ["span"], _MOST_SPANS + 1, "place")
+        ranges = spans.groupBy("id_range").agg(F.collect_list("span").alias("spans"))
+        # The layout bounds the number of ranges. Those with the fewest spans are searched.
+        spans_so_far = F.sum(F.size("spans")).over(Window.orderBy(F.size("spans"), "id_range"))
+        plan = ranges.select("id_range", F.when(spans_so_far <= _MOST_SPANS, F.col("spans")))
+        plan = plan.collect()
+
+        whole = table.read([(each,) for each, spans in plan if not spans])
+        searched = table.read([(each,) for each, spans in plan if spans])
+        wanted = [span for _, spans in plan for span in spans or ()]
+        return stack([whole, searched.where(_in_any(key, wanted))]) if wanted else whole
+
     def _current(self, entries: DataFrame) -> DataFrame:
         return entries.select(*self.schema.fieldNames())
 
@@ -126,3 +148,10 @@ class KeyedTable(RangeLog):
 
 def _range_width(first_rows: DataFrame) -> int:
     return min(max(first_rows.count() // FIRST_RANGES, NARROWEST_RANGE), WIDEST_RANGE)
+
+
+def _in_any(key: Column, spans: Sequence[Row]) -> Column:
+    """A balanced tree of comparisons, since Parquet would reduce a list to its two extremes."""
+    if len(spans) == 1:
+        return key.between(*spans[0])
+    return _in_any(key, spans[::2]) | _in_any(key, spans[1::2])

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,14 +21,20 @@ Partition = tuple[int | None, ...]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MOST_ID_RANGES = 8_192
+_SEARCHABLE_PAGE_ROWS = 500
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Integer partition columns, each computed from the ``source`` column of a row."""
+    """Integer partition columns, each computed from the ``source`` column of a row.
+
+    The files of a ``searchable`` layout are sorted by that column and written in small pages, so
+    that Parquet's page index can find a few values without reading the rest.
+    """
 
     source: str
     columns: Mapping[str, Column]
+    searchable: bool = False
 
     def place(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition columns."""
@@ -65,7 +71,7 @@ def by_id_range(column: str, ids_per_range: int) -> Layout:
     """
     number = F.regexp_extract(column, "[0-9]{1,18}", 0).try_cast("long")
     id_range = F.call_function("div", number, F.lit(ids_per_range)) % _MOST_ID_RANGES
-    return Layout(column, {"id_range": id_range.cast("int")})
+    return Layout(column, {"id_range": id_range.cast("int")}, searchable=True)
 
 
 @dataclass(frozen=True)
@@ -112,8 +118,7 @@ class PartitionedTable:
         self._write(self._place(rows), self.path, "dynamic")
 
     def append(self, rows: DataFrame) -> None:
-        gathered = self._place(rows).hint("rebalance", *self.layout.columns)
-        gathered.write.mode("append").partitionBy(*self.layout.columns).parquet(self.path)
+        self._writer(self._place(rows)).mode("append").parquet(self.path)
 
     def replace_keys(
         self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None
@@ -186,8 +191,15 @@ class PartitionedTable:
         return read_table(self.spark, path, self._placed_schema)
 
     def _write(self, placed: DataFrame, path: str, mode: str, rebalance: bool = True) -> None:
+        writer = self._writer(placed, rebalance).option("partitionOverwriteMode", mode)
+        writer.mode("overwrite").parquet(path)
+
+    def _writer(self, placed: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         if rebalance:
             # Gathers a small partition into one file and spreads a large one over many tasks.
             placed = placed.hint("rebalance", *self.layout.columns)
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.partitionBy(*self.layout.columns).parquet(path)
+        writer = placed.write
+        if self.layout.searchable:
+            writer = placed.sortWithinPartitions(*self.layout.columns, self.layout.source).write
+            writer = writer.option("parquet.page.row.count.limit", _SEARCHABLE_PAGE_ROWS)
+        return writer.partitionBy(*self.layout.columns)
