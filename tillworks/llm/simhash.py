@@ -64,7 +64,9 @@ def drop_near_duplicates(
     groups = _with_components(prints, F.col("identity"), max_distance)
     keepers = groups.select(F.col("component_id").alias("identity")).distinct()
 
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
+    # In the stored type, the join needs no cast and so reuses the shuffle of the aggregation.
+    as_stored = identity.cast(keepers.schema["identity"].dataType)
+    rows = docs.select(as_stored.alias("identity"), F.struct("*").alias("row"))
     first_row = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
     return rows.groupBy("identity").agg(first_row).join(keepers, "identity", "semi").select("row.*")
 
