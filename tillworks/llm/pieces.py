@@ -23,7 +23,7 @@ from tillworks.llm.tokenizer_files import read_tokenizer
 from tillworks.llm.viterbi import NO_PIECE, Segmenter
 from tillworks.llm.workers import over_texts, ship_library
 
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 
 
 def encode_documents(docs: DataFrame, model_file: Path | str) -> DataFrame:

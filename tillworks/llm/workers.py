@@ -42,7 +42,12 @@ def over_texts(
     ship_library(spark)
 
     def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, slice_bytes)])
+        results = []
+        for part in text_slices(texts, slice_bytes):
+            results.append(compute(texts[part]))
+            # Arrow would keep what the slice has freed, and executors share their memory with it.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(over_batch, returns)(whole_text("text"))
 
