@@ -17,7 +17,7 @@ DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars
 # Names that the operators use for their own intermediate and result columns.
 CLASHING_NAMES = """
     row score digest size draw node root count words number kind value target weight slice shard
-    block fingerprint identity guess verdict encoded toxic n_tokens component_id replacements
+    block fingerprint identity guess rating encoded toxic n_tokens component_id replacements
     held_out predicted lang_pred rank query_id kept taken copies
 """.split()
 

@@ -69,7 +69,7 @@ class Route:
 
 
 def gathered(blocks: DataFrame) -> DataFrame:
-    """Bring each target's blocks together, but let Spark split those of a target in great demand."""
+    """Bring each target's blocks together, but let Spark split those of a very busy one."""
     return blocks.hint("rebalance", "target").sortWithinPartitions("target")
 
 
@@ -85,7 +85,7 @@ def receive(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress integers with their bytes grouped by significance, and each group coded by itself."""
+    """Compress integers with their bytes grouped by significance, each group by itself."""
     planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
     stream = zstandard.ZstdCompressor(_COMPRESSION_LEVEL).compressobj(planes.size)
     end_of_plane = zstandard.COMPRESSOBJ_FLUSH_BLOCK

@@ -28,7 +28,7 @@ from tillworks.llm.tfidf import VECTOR_TYPE, SparseRows, inverse_document_freque
 from tillworks.llm.workers import over_texts, whole_text
 from tillworks.storage.scratch import materialize
 
-_VERDICT_TYPE = (
+_RATING_TYPE = (
     "struct<score: double, evidence: array<struct<example_id: long, toxic: int, cosine: double>>>"
 )
 _SKETCH_SHINGLES = 16
@@ -64,10 +64,10 @@ class ToxicityScorer:
         """
         spark = docs.sparkSession
         shared = spark.sparkContext.broadcast(self)
-        verdict = over_texts(spark, lambda texts: shared.value.judge(texts), _VERDICT_TYPE)
-        return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+        rating = over_texts(spark, lambda texts: shared.value.rate(texts), _RATING_TYPE)
+        return docs.select("doc_id", rating.alias("rating")).select("doc_id", "rating.*")
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def rate(self, texts: pa.Array) -> pa.StructArray:
         vectors = count_terms(texts, self.terms).tf_idf(self.idf)
         nearest = self.index.search(vectors, self.neighbours)
         found = nearest.filled

@@ -4,6 +4,7 @@ A worker's memory follows the size of a slice, or of the longest text, since no
 """
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -22,6 +23,8 @@ Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2**20
 
+_SHIPPING = threading.Lock()
+
 
 def whole_text(text: Column | str) -> Column:
     """A text as Python can take it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
@@ -66,12 +69,16 @@ def ship_library(spark: SparkSession) -> None:
     """
     context, package = spark.sparkContext, Path(tillworks.__file__).parent
     name = f"tillworks-{context.applicationId}.zip"
-    if not package.is_dir() or any(path.endswith(name) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if package.is_dir() and not any(path.endswith(name) for path in context.listFiles):
+            path = f"{shared_folder(spark)}/{name}"
+            write_bytes(spark, path, _zipped(package))
+            context.addPyFile(path)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
-    path = f"{shared_folder(spark)}/{name}"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
