@@ -63,12 +63,13 @@ def salted_join(
     left: DataFrame, right: DataFrame, key: str, parts: Mapping[object, int], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join in which the `crowded_keys` are spread over their ``parts``."""
+    plain_join = splittable_join if how == "inner" else _keeping_nulls
     if not parts:
-        return splittable_join(left, right, [key], how)
+        return plain_join(left, right, [key], how)
     is_crowded = F.col(key).isin(list(parts))
     is_other = F.col(key).isNull() | ~is_crowded
     crowded = _join_in_parts(left.where(is_crowded), right.where(is_crowded), key, parts, how)
-    others = splittable_join(left.where(is_other), right.where(is_other), [key], how)
+    others = plain_join(left.where(is_other), right.where(is_other), [key], how)
     return stack([others, crowded])
 
 
