@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.support import ODD_ROWS, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame_of, rows_of
@@ -79,6 +79,21 @@ def test_a_unigram_model_gets_the_path_with_the_best_score(content, library):
     assert [sum(map(library.get_score, path)) for path in paths] == expected
 
 
+def test_a_model_that_normalises_gives_what_the_library_gives(content):
+    rules = SentencePieceNormalizer(
+        rule_name="nmt_nfkc",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    altered = content + rules.serialized_model_proto()
+    library, codec = SentencePieceProcessor(model_proto=altered), piece_codec(altered)
+    texts = ["  ﬁve   Ｗｉｄｅ\twords ", "   ", ""]
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert codec.decode(ids).to_pylist() == [b"five Wide words", b"", b""]
+
+
 def test_without_byte_pieces_a_run_of_unknown_characters_is_one_piece(content):
     # The last field of each byte piece is its kind, which becomes that of a control piece.
     altered = content.replace(b"\x00\x00\x18\x06", b"\x00\x00\x18\x03") + WITHOUT_BYTE_FALLBACK

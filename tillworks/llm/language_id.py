@@ -94,7 +94,8 @@ def fit_language_identifier(
     """Learn from the ``text`` and ``lang`` of the rows that have both.
 
     The weights are fitted on at most ``max_examples`` distinct whole texts, shared evenly among
-    the languages. How common each language is enters afterwards, as a prior.
+    the languages. How common each language is enters afterwards, as a prior. More languages than
+    `tillworks.llm.sampling.MOST_LABELS` raise `ValueError`.
     """
     labelled = docs.select("lang", "text").dropna()
     idf = inverse_document_frequencies(labelled, count_grams, BUCKETS)
