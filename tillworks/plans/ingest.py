@@ -37,6 +37,11 @@ def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.file_summary(_checked_lines(spark, data_dir))
 
 
+def nulled_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per numeric column, the values that a lenient read turns into null."""
+    return ingest.audit_nulled_values(Tables(spark, data_dir).csv_lines)
+
+
 def header_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which files with a bad header can be mended, and how many lines that would win back."""
     return headers.repair_summary(headers.mend_headers(Tables(spark, data_dir).csv_lines))
