@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.operators.joins import narrow_to, with_match, without_match
+from tillworks.operators.joins import narrow_to, null_safe_join, with_match, without_match
 from tillworks.sources.schemas import INT, schema_of
 from tillworks.storage import files
 from tillworks.storage.outputs import read_table, report_rows
@@ -22,6 +22,8 @@ Partition = tuple[int | None, ...]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MOST_ID_RANGES = 8_192
 _SEARCHABLE_PAGE_ROWS = 500
+# The columns of Spark's ``binaryFile`` source.
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -98,8 +100,7 @@ class PartitionedTable:
         """
         if partitions is None:
             return self._read(self.path)
-        folders = (f"{self.path}/{self.layout.folder(partition)}" for partition in partitions)
-        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        present = [self._folder(partition) for partition in partitions if self.has(partition)]
         if not present:
             return report_rows(self.spark, [], self._placed_schema)
         reader = self.spark.read.schema(self._placed_schema).option("basePath", self.path)
@@ -109,6 +110,14 @@ class PartitionedTable:
         """The stored rows without the partition columns."""
         return self.read().drop(*self.layout.columns)
 
+    def has(self, partition: Partition) -> bool:
+        return files.exists(self.spark, self._folder(partition))
+
+    def data_files(self) -> DataFrame:
+        """One row for each stored file, also one that holds no row, with the partition columns."""
+        columns = ", ".join([_FILE_COLUMNS, *(f"{name} int" for name in self.layout.columns)])
+        return self.spark.read.format("binaryFile").schema(columns).load(self.path)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything that the folder holds."""
         self._write(self._place(rows), self.path, "static")
@@ -148,7 +157,26 @@ class PartitionedTable:
     ) -> None:
         """Make ``rows``, which may come from this table, all that the partitions hold."""
         self._write(self._place(rows), self._staged("rows"), "static")
-        note = {"id": uuid.uuid4().hex, "partitions": partitions, "batch_id": batch_id}
+        self.publish_staged(partitions, batch_id)
+
+    def stage_copy(self, partitions: list[Partition]) -> DataFrame:
+        """Stage the partitions as they are, without a shuffle, and return the copy as stored."""
+        self._write(self.read(partitions), self._staged("rows"), "static", rebalance=False)
+        return self._read(self._staged("rows"))
+
+    def publish_staged(
+        self,
+        partitions: list[Partition],
+        batch_id: int | None = None,
+        rows_per_file: int | None = None,
+    ) -> None:
+        """Make the staged rows all that the partitions hold, if asked in few and bounded files."""
+        note = {
+            "id": uuid.uuid4().hex,
+            "partitions": partitions,
+            "batch_id": batch_id,
+            "rows_per_file": rows_per_file,
+        }
         files.write_text(self.spark, self._staged("note.json"), json.dumps(note))
         self.recover()
         log.info("%d partitions of %s rewritten", len(partitions), self.path)
@@ -164,19 +192,41 @@ class PartitionedTable:
             # No note, or half of one: nothing has been copied into the table on its account.
             return None
         if files.read_text(self.spark, self._staged("applied")) != note["id"]:
-            self._copy_into_place(note["partitions"])
+            self._copy_into_place(note["partitions"], note.get("rows_per_file"))
             files.write_text(self.spark, self._staged("applied"), note["id"])
         return note["batch_id"]
 
-    def _copy_into_place(self, partitions: Iterable[Partition]) -> None:
+    def _copy_into_place(self, partitions: Iterable[Partition], rows_per_file: int | None) -> None:
         staged = self._read(self._staged("rows"))
-        self._write(staged, self.path, "dynamic", rebalance=False)
+        if rows_per_file:
+            self._write_full_files(staged, rows_per_file)
+        else:
+            self._write(staged, self.path, "dynamic", rebalance=False)
         # A dynamic overwrite does not visit a partition that has lost all of its rows.
         nothing = staged.drop(*self.layout.columns).limit(0)
         for folder in map(self.layout.folder, partitions):
             if not files.exists(self.spark, self._staged(f"rows/{folder}")):
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
+    def _write_full_files(self, staged: DataFrame, rows_per_file: int) -> None:
+        """Deal each partition's rows into as many shares as it needs files, a task for each.
+
+        Only a share's last file is short, so there are fewer than twice the files needed. Rows are
+        dealt by where they lie, which spreads equal ones and is the same when a task is retried.
+        """
+        columns = list(self.layout.columns)
+        needed = staged.groupBy(*columns).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+        placed = staged.withColumn("_at", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        # The layout bounds the broadcast: it has one row for each folder.
+        dealt = null_safe_join(placed, F.broadcast(needed), columns)
+        shares = dealt.repartition(*columns, F.pmod("_at", "_files")).drop("_at", "_files")
+        in_order = shares.sortWithinPartitions(*columns, self.layout.source)
+        writer = self._writer(in_order, rebalance=False).option("maxRecordsPerFile", rows_per_file)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+
+    def _folder(self, partition: Partition) -> str:
+        return f"{self.path}/{self.layout.folder(partition)}"
+
     def _place(self, rows: DataFrame) -> DataFrame:
         return self.layout.place(rows.select(*self.schema.fieldNames()))
 
