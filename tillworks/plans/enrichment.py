@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.jobs import publish
+from tillworks.jobs import mart, publish
 from tillworks.operators import enrichment
 from tillworks.operators.cleaning import clean_customers, clean_orders
 from tillworks.plans.inputs import load_sales
@@ -53,6 +53,13 @@ def publish_enriched_orders(
     return publish.partition_summary(publish.publish_enriched(load_sales(spark, data_dir), folder))
 
 
+def publish_sales_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish item sales with customer and product dimensions under keys that never change."""
+    return mart.publish_mart(Tables(spark, data_dir), output_dir or scratch_path(spark, "mart"))
+
+
 def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish behind the default and the strict quality gate, and report what each one found."""
     sales = load_sales(spark, data_dir)
