@@ -8,14 +8,16 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tillworks.jobs import etl, history, order_changes, publish
+from tillworks.jobs import etl, history, mart, order_changes, publish
 from tillworks.jobs.backfill import Backfill
+from tillworks.jobs.incremental import IncrementalRun, NotStartedError
 from tillworks.operators.headers import mend_headers
 from tillworks.operators.quality import GATE_MODES, QualityGateError
 from tillworks.plans import catalog
 from tillworks.session import get_session, one_machine
 from tillworks.sources.csv_files import OpenQuoteError, read_lines
 from tillworks.sources.tables import Tables
+from tillworks.storage.compaction import ROWS_PER_FILE, compact
 from tillworks.storage.outputs import write_table
 from tillworks.storage.scratch import clear_scratch
 from tillworks.streaming.ingest import CsvIngest
@@ -39,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session(f"tillworks {args.command}", settings | dict(args.conf))
     try:
         args.run(spark, args)
-    except (OpenQuoteError, QualityGateError) as error:
+    except (NotStartedError, OpenQuoteError, QualityGateError) as error:
         log.error("%s", error)
         return 1
     finally:
@@ -97,6 +99,27 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
         history.merge_updates(folder, tables.customer_updates)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the change feeds to all eight outputs, or with --first build them from the sources."""
+    tables = Tables(spark, args.data_dir)
+    run = IncrementalRun(spark, args.output_dir, GATE_MODES[args.gate])
+    if args.first:
+        run.start(tables)
+    else:
+        run.apply(tables.order_updates, tables.customer_updates)
+
+
+def _mart(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish item sales as a star schema, keeping the keys that were given before."""
+    mart.publish_mart(Tables(spark, args.data_dir), args.output_dir)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the stored enriched table."""
+    report = compact(publish.enriched_table(spark, args.output_dir), args.rows_per_file)
+    report.show(report.count())
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the plans that the list command shows, on a folder of raw Parquet tables."""
     plan = catalog.plans()[args.plan]
@@ -129,7 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     batch, drop, watch, backfill, update = (
         add(run, "data_dir", "output_dir") for run in (_batch, _drop, _watch, _backfill, _update)
     )
-    for command in (batch, drop):
+    load = add(_load, "data_dir", "output_dir")
+    for command in (batch, drop, load):
         command.add_argument(
             "--gate", choices=GATE_MODES, default="default", help="strict stops on negative amounts"
         )
@@ -145,6 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--interval", help='keep running, and look every "5 minutes" for example')
     backfill.add_argument("--months-per-step", type=int, default=Backfill.months_per_step)
     update.add_argument("table", choices=("orders", "enriched", "orphans", "history"))
+    load.add_argument("--first", action="store_true", help="start anew from the four sources")
+    add(_mart, "data_dir", "output_dir")
+    add(_compact, "output_dir").add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
 
     run = add(_run)
     run.add_argument("plan", choices=catalog.plans(), metavar="plan")
