@@ -94,3 +94,10 @@ def test_the_command_needs_only_the_stored_table(spark, odd_shop, tmp_path):
     assert main(["compact", str(tmp_path)]) == 0
     assert rows_of(table.rows()) == rows
     assert len(data_files(Path(table.path))) == files // 2
+
+
+def test_a_table_with_a_folder_per_micro_batch_is_refused(spark, tmp_path):
+    for batch, load in enumerate(LOADS[:2]):
+        frame_of(spark, load, SCHEMA).write.parquet(f"{tmp_path}/year=2024/month=1/batch={batch}")
+    with pytest.raises(ValueError, match="batch"):
+        compact(PartitionedTable(spark, str(tmp_path), SCHEMA, by_month()))

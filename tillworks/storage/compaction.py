@@ -50,7 +50,8 @@ def compact(
 ) -> DataFrame:
     """Rewrite the partitions that need it, and report each partition's files before and after.
 
-    ``partitions_per_step`` bounds the extra storage, and the work that a stop can waste.
+    ``partitions_per_step`` bounds the extra storage, and the work that a stop can waste. A table
+    with folders below those of its layout is refused: a stream needs them to replay a batch.
     """
     if min(rows_per_file, partitions_per_step) < 1:
         raise ValueError("rows_per_file and partitions_per_step must be at least 1.")
@@ -76,8 +77,11 @@ def compact(
 def take_stock(table: PartitionedTable) -> dict[Partition, Stock]:
     """What each partition holds, from the listing and the files' footers; no column is read."""
     columns, file_name = list(table.layout.columns), F.col("_metadata.file_name")
+    stored = table.read()
+    if deeper := stored.drop(*table.schema.fieldNames(), *columns).columns:
+        raise ValueError(f"{table.path} is also partitioned by {deeper}, which its layout is not.")
     listed = table.data_files().select(*columns, file_name, F.lit(0).alias("rows"))
-    filled = table.read().select(*columns, file_name, F.lit(1).alias("rows"))
+    filled = stored.select(*columns, file_name, F.lit(1).alias("rows"))
     sizes = stack([listed, filled]).groupBy(*columns, "file_name").agg(F.sum("rows").alias("rows"))
     stock = F.struct(F.count("*"), F.sum("rows"), F.min("rows"), F.max("rows"))
     found = sizes.groupBy(*columns).agg(stock).orderBy(*columns).collect()
