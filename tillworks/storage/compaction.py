@@ -76,12 +76,11 @@ def compact(
 
 def take_stock(table: PartitionedTable) -> dict[Partition, Stock]:
     """What each partition holds, from the listing and the files' footers; no column is read."""
-    columns, file_name = list(table.layout.columns), F.col("_metadata.file_name")
-    stored = table.read()
+    columns, stored = list(table.layout.columns), table.read()
     if deeper := stored.drop(*table.schema.fieldNames(), *columns).columns:
         raise ValueError(f"{table.path} is also partitioned by {deeper}, which its layout is not.")
-    listed = table.data_files().select(*columns, file_name, F.lit(0).alias("rows"))
-    filled = stored.select(*columns, file_name, F.lit(1).alias("rows"))
+    listed = table.data_files().withColumn("rows", F.lit(0))
+    filled = stored.select(*columns, "_metadata.file_name", F.lit(1).alias("rows"))
     sizes = stack([listed, filled]).groupBy(*columns, "file_name").agg(F.sum("rows").alias("rows"))
     stock = F.struct(F.count("*"), F.sum("rows"), F.min("rows"), F.max("rows"))
     found = sizes.groupBy(*columns).agg(stock).orderBy(*columns).collect()

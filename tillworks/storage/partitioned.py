@@ -22,8 +22,6 @@ Partition = tuple[int | None, ...]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MOST_ID_RANGES = 8_192
 _SEARCHABLE_PAGE_ROWS = 500
-# The columns of Spark's ``binaryFile`` source.
-_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -114,9 +112,14 @@ class PartitionedTable:
         return files.exists(self.spark, self._folder(partition))
 
     def data_files(self) -> DataFrame:
-        """One row for each stored file, also one that holds no row, with the partition columns."""
-        columns = ", ".join([_FILE_COLUMNS, *(f"{name} int" for name in self.layout.columns)])
-        return self.spark.read.format("binaryFile").schema(columns).load(self.path)
+        """The partition and ``file_name`` of each stored file, also of one that holds no row."""
+        listed = self.spark.read.format("binaryFile").load(self.path)
+        # An empty table has no folders to take the partition columns from.
+        places = (
+            (F.col(name) if name in listed.columns else F.lit(None)).cast(INT).alias(name)
+            for name in self.layout.columns
+        )
+        return listed.select(*places, "_metadata.file_name")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything that the folder holds."""
