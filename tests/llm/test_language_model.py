@@ -64,6 +64,10 @@ class PlainModel:
         return math.fsum(map(math.log10, map(self.probability, history, history[1:], tokens)))
 
 
+def scores_of(spark, model, texts):
+    return [row.score for row in sorted(model.score(documents(spark, enumerate(texts))).collect())]
+
+
 def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, corpus):
     rows = stored_rows(corpus, "documents", "doc_id", "text")
     plain = PlainModel([text for doc_id, text in rows if fold_of(doc_id, 10) != 0])
@@ -90,7 +94,7 @@ def test_many_shards_and_a_small_vocabulary_give_the_plain_model(spark, odd_docs
     )
     assert len(model.shards.first_keys) > 20 and len(model.vocabulary.words) <= 50
 
-    plain = PlainModel(training, least_count=model.vocabulary.counts[-1])
+    plain = PlainModel(training)
     rows = [*enumerate(texts[190:], 100), *ODD_ROWS]
     docs = documents(spark, rows[:30]).unionByName(odd_docs, allowMissingColumns=True)
     expected = [(doc_id, *plain.base_figures(text), plain.score(text)) for doc_id, text in rows]
@@ -98,6 +102,14 @@ def test_many_shards_and_a_small_vocabulary_give_the_plain_model(spark, odd_docs
     assert_same_rows(rows_of(reopened.score(docs)), expected)
 
 
+def test_words_that_are_not_broadcast_keep_their_own_phrases(spark, tmp_path):
+    training = ["the the the the red fox runs", "the blue owl sleeps"] * 2 + ["once"]
+    model = train_trigram_model(documents(spark, enumerate(training)), str(tmp_path), max_words=1)
+    texts, plain = ["red fox runs", "red owl runs", "once unseen fox"], PlainModel(training)
+    scores = scores_of(spark, model, texts)
+    assert scores == pytest.approx(list(map(plain.score, texts))) and scores[0] > scores[1]
+
+
 def test_the_probabilities_after_any_context_add_up_to_one():
     chance = random.Random(2)
     texts = [prose(chance, 30, "a b c") for _ in range(30)]

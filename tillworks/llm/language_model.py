@@ -5,46 +5,54 @@ is a trie in a file of its own (`tillworks.llm.ngram_trie`). To score, each slic
 distinct trigrams to their shards and gets three bytes back for each. Slices count before they
 shuffle, so a very common phrase costs one entry per slice.
 
-Only the vocabulary of frequent words is broadcast, and it is bounded. In an n-gram, all other words
-are one class. Their exact counts stay in a table and divide the probability of that class.
+Every word that reaches the least count has its own id in a table. The most frequent ones, the head,
+are also broadcast. A slice gives stand-ins to its other words, the tail, and gets their ids through
+a join. Only the trigrams that hold such a word wait for that join.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.array_files import open_arrays, save_arrays
-from tillworks.llm.arrays import as_lists, as_struct, offsets_of, run_offsets, run_sums
+from tillworks.llm.arrays import as_lists, offsets_of, run_sums
 from tillworks.llm.ngram_tokens import (
     END,
     FIRST_WORD,
     RARE,
     START,
+    Trigrams,
     tokens_of,
-    trigram_keys,
+    trigrams_around,
+    with_neighbours,
     words_of,
 )
 from tillworks.llm.ngram_trie import WORD_BITS, Smoothing, Trie, shares
 from tillworks.llm.packed_shuffle import BLOCK_SCHEMA, Route, gathered, pack, receive, unpack
 from tillworks.llm.workers import Batches, map_batches, text_slices, whole_text
 from tillworks.operators.joins import splittable_join
-from tillworks.storage.files import full_uri
-from tillworks.storage.scratch import materialize
+from tillworks.storage.files import full_uri, locate
+from tillworks.storage.scratch import materialize, supersede
 
 # Added to the count of each distinct token, and of one more that stands for all unseen ones.
 PSEUDO_COUNT = 0.1
 
 _SLICE_BYTES = 8 * 2**20
-_LONGEST_FREQUENT_WORD = 48
+_LONGEST_HEAD_WORD = 48
 # This bounds the list of their first keys, which is broadcast. Beyond it, shards grow instead.
 _MOST_SHARDS = 2**23
-# An answer finds its way back by the number of its slice, above its place among the slice's keys.
+# An answer finds its way back by its slice and part, above its place among that part's trigrams.
 _PLACE_BITS = 31
+# The two parts of a slice's trigrams: those without a word of the tail, and those with one.
+_HEAD_PART, _TAIL_PART = range(2)
+# What travels with a trigram's key: its third word, and its count or the way back.
+_LOAD = np.dtype([("third", np.int32), ("value", np.int64)])
 _WORD_COUNTS = "word string, count long"
+_WORDS = f"{_WORD_COUNTS}, id long, backoff double"
 _SUMMARY_FILE = "summary.arrow"
 # No word is empty, so that spelling is free for the end of a text.
 _END_WORD = ""
@@ -52,26 +60,39 @@ _END_WORD = ""
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent words, with ``counts`` by id and the number of distinct tokens in all."""
+    """The ``words`` of the head with their ``ids``, and the count of every id.
+
+    Ids go to the words by falling count, so the ids between two ``offsets`` share one of
+    ``counts``. N tokens have fewer than sqrt(2 * N) different counts, so both stay small.
+    """
 
     words: pa.Array
+    ids: np.ndarray
+    offsets: np.ndarray
     counts: np.ndarray
     distinct_tokens: int
 
+    @property
+    def first_stand_in(self) -> int:
+        return int(self.ids.max(initial=RARE)) + 1
+
     @property
     def train_tokens(self) -> int:
-        return int(self.counts.sum() - self.counts[START])
+        return int(self.counts @ np.diff(self.offsets) - self.counts[START])
 
     @property
     def smoothed_total(self) -> float:
         return self.train_tokens + PSEUDO_COUNT * (self.distinct_tokens + 1)
 
-    def probabilities(self) -> np.ndarray:
-        """By id, without context. `RARE` has the sum over all rare and unseen words."""
-        frequent_tokens = len(self.words) + (self.counts[END] > 0)
-        smoothed = self.counts + PSEUDO_COUNT
-        smoothed[RARE] += PSEUDO_COUNT * (self.distinct_tokens - frequent_tokens)
-        return smoothed / self.smoothed_total
+    @property
+    def rare_probability(self) -> float:
+        """The sum over all rare and unseen words, without context."""
+        with_own_id = self.offsets[-1] - FIRST_WORD + (self.counts[END] > 0)
+        pseudo_counts = PSEUDO_COUNT * (self.distinct_tokens - with_own_id + 1)
+        return (self.counts[RARE] + pseudo_counts) / self.smoothed_total
+
+    def count_of(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.offsets, ids, "right") - 1]
 
 
 @dataclass(frozen=True)
@@ -91,14 +112,18 @@ class Shards:
         def shard_of(keys: np.ndarray) -> np.ndarray:
             return np.searchsorted(later_firsts.value, keys, "right")
 
-        return Route(shard_of, len(self.first_keys))
+        return Route(shard_of, len(self.first_keys), value_type=_LOAD)
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The outcome of `train_trigram_model`. ``backoffs`` is what each word leaves to unigrams."""
+    """The outcome of `train_trigram_model`.
+
+    ``words`` has each word's count, id and the backoff that it leaves to unigrams. ``backoffs``
+    repeats the last for the ids of the head.
+    """
 
-    word_counts: DataFrame
+    words: DataFrame
     vocabulary: Vocabulary
     backoffs: np.ndarray
     shards: Shards
@@ -108,10 +133,10 @@ class TrigramModel:
         """The model that `train_trigram_model` has left in a folder."""
         folder = full_uri(spark, model_dir)
         words, *numbers = open_arrays(f"{folder}/{_SUMMARY_FILE}")
-        counts, (distinct_tokens,), backoffs, first_keys = (each.to_numpy() for each in numbers)
+        ids, offsets, counts, (distinct,), backoffs, first_keys = (x.to_numpy() for x in numbers)
         return cls(
-            spark.read.schema(_WORD_COUNTS).parquet(f"{model_dir}/words"),
-            Vocabulary(words, counts, int(distinct_tokens)),
+            spark.read.schema(_WORDS).parquet(f"{model_dir}/words"),
+            Vocabulary(words, ids, offsets, counts, int(distinct)),
             backoffs,
             Shards(folder, first_keys),
         )
@@ -124,78 +149,40 @@ class TrigramModel:
         or blank text is just an end. Repeated rows and rows without an id each get their result,
         and no rows give none.
         """
-        slices, slice_numbers = _numbered(self._slices(docs))
-        answers = self._look_up(slices.select("slice", "tokens"), slice_numbers)
-        texts = self._score_ids(slices.select("slice", "doc_ids", "tokens"), answers)
-        texts = texts.join(self._score_rare_words(slices), ["slice", "row"], "left")
-        base_score = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))
-        return texts.select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("context_gain")).alias("score"),
-        )
+        slices, slice_numbers = _numbered(_stored_slices(docs, self.vocabulary))
+        tails = materialize(_tails(slices, self.words, self.vocabulary))
+        answers = self._look_up(slices, tails, slice_numbers)
+        return self._score_ids(slices.drop("tail").join(tails, "slice", "left"), answers)
 
-    def _slices(self, docs: DataFrame) -> DataFrame:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(self.vocabulary.words)
-
-        def encode(batches: Batches) -> Batches:
-            for texts in _in_slices(batches):
-                tokens = tokens_of(texts["text"], vocabulary.value)
-                rare = as_struct(row=tokens.rare_rows, word=tokens.rare_words)
-                columns = _one_list(texts["doc_id"]), [pack(tokens.ids)], _one_list(rare)
-                yield pa.record_batch(list(columns), names=["doc_ids", "tokens", "rare"])
-
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-        schema = "doc_ids array<long>, tokens binary, rare array<struct<row: int, word: string>>"
-        return map_batches(texts, encode, schema)
-
-    def _look_up(self, slices: DataFrame, slice_numbers: int) -> DataFrame:
+    def _look_up(self, slices: DataFrame, tails: DataFrame, slice_numbers: int) -> DataFrame:
         """Blocks for each slice, with the codes of its distinct trigrams."""
         shards = slices.sparkSession.sparkContext.broadcast(self.shards)
         there = self.shards.route(slices.sparkSession)
-        back = Route(lambda origins: origins >> _PLACE_BITS, slice_numbers)
+        back = Route(lambda origins: origins >> (_PLACE_BITS + 1), slice_numbers)
 
-        def ask(batches: Batches) -> Batches:
-            for batch in batches:
-                for number, tokens in zip(batch["slice"].to_pylist(), batch["tokens"]):
-                    keys, _ = _count_trigrams(unpack(tokens.as_py(), np.int32))
-                    yield there.send(keys, (number << _PLACE_BITS) + np.arange(len(keys)))
+        def ask(trigrams: Trigrams, counts: np.ndarray, first_origin: int) -> pa.RecordBatch:
+            return _send(there, trigrams, first_origin + np.arange(len(counts)))
 
         def answer(batches: Batches) -> Batches:
-            for shard, keys, origins in receive(batches):
-                yield back.send(origins, Trie.open(shards.value.file(shard)).look_up(keys))
+            for shard, keys, loads in receive(batches, _LOAD):
+                codes = Trie.open(shards.value.file(shard)).look_up(keys, loads["third"])
+                yield back.send(loads["value"], codes)
 
-        requests = gathered(there.relay(map_batches(slices, ask, BLOCK_SCHEMA)))
+        requests = gathered(there.relay(_trigram_blocks(slices, tails, self.vocabulary, ask)))
         return back.relay(map_batches(requests, answer, BLOCK_SCHEMA))
 
     def _score_ids(self, slices: DataFrame, answers: DataFrame) -> DataFrame:
-        by_id = self.vocabulary.probabilities(), self.backoffs, self.vocabulary.counts > 0
-        shared = slices.sparkSession.sparkContext.broadcast(by_id)
+        counts = self.vocabulary.count_of(np.arange(self.vocabulary.first_stand_in))
+        shared = slices.sparkSession.sparkContext.broadcast((counts, self.backoffs))
+        total, rare_probability = self.vocabulary.smoothed_total, self.vocabulary.rare_probability
 
         def combine(own_row: pa.Table, answers: pa.Table) -> pa.Table:
-            return _score_slice(own_row, answers, *shared.value)
+            return _score_slice(own_row, answers, *shared.value, total, rare_probability)
 
-        schema = (
-            "slice long, row int, doc_id long, n_tokens long, n_frequent long,"
-            " frequent_score double, context_gain double"
-        )
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         answered = slices.groupBy("slice").cogroup(answers.groupBy("target"))
         return answered.applyInArrow(combine, schema)
 
-    def _score_rare_words(self, slices: DataFrame) -> DataFrame:
-        uses = slices.select("slice", F.inline("rare"))
-        smoothed = F.coalesce("count", F.lit(0)) + PSEUDO_COUNT
-        return (
-            splittable_join(uses, self.word_counts, ["word"], "left")
-            .groupBy("slice", "row")
-            .agg(
-                F.count("count").alias("n_rare"),
-                F.sum(F.log10(smoothed / self.vocabulary.smoothed_total)).alias("rare_score"),
-            )
-        )
-
 
 def train_trigram_model(
     docs: DataFrame,
@@ -207,29 +194,42 @@ def train_trigram_model(
     """Count every token of ``docs`` and write the model to a new folder that executors share.
 
     Tokens are words between ASCII white space, with A-Z in lower case, and one end for each text.
-    Up to ``max_words`` words take part in n-grams under their own name; words that tie at that
-    limit are all rare. A shard is built from about ``shard_tokens`` tokens, in some 100 bytes of
-    memory for each. Repeated rows count each time. Without any rows, every score is 0.
+    Every word that reaches the least count of ``smoothing`` takes part in n-grams under its own
+    name, and the others as one class. Up to ``max_words`` words are broadcast, which changes no
+    score. A shard is built from about ``shard_tokens`` tokens, in some 100 bytes of memory for
+    each. Repeated rows count each time. Without any rows, every score is 0.
     """
-    if max_words > 2**WORD_BITS - FIRST_WORD:
-        raise ValueError(f"At most {2**WORD_BITS - FIRST_WORD} words fit into a trigram's key.")
     spark, texts = docs.sparkSession, docs.select(whole_text("text").alias("text"))
     tallies = map_batches(texts, _count_words, _WORD_COUNTS)
-    tallies.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(f"{model_dir}/words")
-    word_counts = spark.read.schema(_WORD_COUNTS).parquet(f"{model_dir}/words")
-
-    vocabulary = _frequent_words(word_counts, max_words, smoothing.min_count)
-    planned = Shards(full_uri(spark, model_dir), _even_key_ranges(vocabulary.counts, shard_tokens))
-    built = _build_tries(texts, vocabulary, planned, smoothing).sort_by("shard")
-    shards, words, spent = (column.to_numpy() for column in built.columns)
-    backoffs = 1 - np.bincount(words, spent, minlength=len(vocabulary.counts))
-    first_keys = planned.first_keys[np.unique(shards)]
-    if len(built) == 0:
-        no_keys, first_keys = np.zeros(0, np.int64), planned.first_keys
-        Trie.build(no_keys, no_keys, vocabulary.counts, smoothing)[0].save(planned.file(0))
-
-    numbers = vocabulary.counts, np.array([vocabulary.distinct_tokens]), backoffs, first_keys
-    save_arrays(f"{planned.folder}/{_SUMMARY_FILE}", [vocabulary.words, *numbers])
+    word_counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
+    has_own_id = (F.col("word") != _END_WORD) & (F.col("count") >= smoothing.min_count)
+    has_own_id &= F.octet_length("word") <= _LONGEST_HEAD_WORD
+    named = _with_ids(word_counts.where(has_own_id))
+    vocabulary = _vocabulary(word_counts, named, max_words)
+
+    planned = Shards(full_uri(spark, model_dir), _even_key_ranges(vocabulary, shard_tokens))
+    file_system, location = locate(spark, model_dir)
+    if file_system.exists(locate(spark, f"{model_dir}/words")[1]):
+        raise FileExistsError(f"{model_dir} holds a model already.")
+    file_system.mkdirs(location)
+    built = _build_tries(texts, named, vocabulary, planned, smoothing)
+    shards = built.select("shard").distinct().toArrow()["shard"].to_numpy()
+    first_keys = planned.first_keys[np.sort(shards)]
+    if len(shards) == 0:
+        none, first_keys = np.zeros(0, np.int64), planned.first_keys
+        Trie.build(none, none, none, vocabulary.count_of, smoothing)[0].save(planned.file(0))
+
+    of_head = built.where(F.col("id") < vocabulary.first_stand_in).toArrow().sort_by("shard")
+    _, ids, spent = (column.to_numpy() for column in of_head.columns)
+    backoffs = 1.0 - np.bincount(ids, spent, minlength=vocabulary.first_stand_in)
+    named = named.join(built.groupBy("id").agg((1 - F.sum("spent")).alias("backoff")), "id")
+    as_rare = {"id": F.lit(RARE), "backoff": F.lit(float(backoffs[RARE]))}
+    rare = word_counts.where(~has_own_id).withColumns(as_rare)
+    named.unionByName(rare).write.parquet(f"{model_dir}/words")
+
+    numbers = vocabulary.offsets, vocabulary.counts, np.array([vocabulary.distinct_tokens])
+    summary = [vocabulary.words, vocabulary.ids, *numbers, backoffs, first_keys]
+    save_arrays(f"{planned.folder}/{_SUMMARY_FILE}", summary)
     return TrigramModel.open(spark, model_dir)
 
 
@@ -239,17 +239,98 @@ def _in_slices(batches: Batches) -> Batches:
             yield batch[part]
 
 
-def _numbered(slices: DataFrame) -> tuple[DataFrame, int]:
-    """Store the rows with a number ``slice``, and say below what it stays. It has few gaps."""
-    stored = materialize(slices.withColumn("slice", F.monotonically_increasing_id()))
-    # Spark's ids have the task above bit 33, and below it the row's place in that task.
-    task, place = F.shiftright("slice", 33), F.col("slice") % 2**33
+def _stored_slices(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    head = vocabulary.words, vocabulary.ids, vocabulary.first_stand_in
+    shared = docs.sparkSession.sparkContext.broadcast(head)
+
+    def encode(batches: Batches) -> Batches:
+        for texts in _in_slices(batches):
+            tokens = tokens_of(texts["text"], *shared.value)
+            columns = _one_list(texts["doc_id"]), [pack(tokens.ids)], _one_list(tokens.tail)
+            yield pa.record_batch(list(columns), names=["doc_ids", "tokens", "tail"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+    slices = map_batches(texts, encode, "doc_ids array<long>, tokens binary, tail array<string>")
+    return materialize(slices.withColumn("slice", F.monotonically_increasing_id()))
+
+
+def _task_and_place(row_id: str) -> tuple[Column, Column]:
+    """Spark's ids have the task above bit 33, and below it the row's place in that task."""
+    return F.shiftright(row_id, 33), F.col(row_id) % 2**33
+
+
+def _numbered(stored: DataFrame) -> tuple[DataFrame, int]:
+    """Renumber ``slice`` so that it has few gaps, and say below what it stays."""
+    task, place = _task_and_place("slice")
     tasks, places = (1 + (last or 0) for last in stored.agg(F.max(task), F.max(place)).first())
     return stored.withColumn("slice", task * places + place), tasks * places
 
 
-def _count_trigrams(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(trigram_keys(ids), return_counts=True)
+def _tails(slices: DataFrame, words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each ``slice``, what is ``found`` in ``words`` about its tail, by ``place`` in it."""
+    uses = slices.select("slice", F.posexplode("tail").alias("place", "word"))
+    found = splittable_join(uses, words.where(~_is_head(vocabulary.first_stand_in)), ["word"])
+    entry = F.struct("place", *words.drop("word").columns)
+    return found.groupBy("slice").agg(F.collect_list(entry).alias("found"))
+
+
+def _extended(
+    of_head: np.ndarray, ids: np.ndarray, found: pa.ListScalar, field: str, missing: float
+) -> np.ndarray:
+    """Values by id for the head, followed by the ``field`` of each stand-in among ``ids``."""
+    of_tail = np.full(max(0, ids.max() + 1 - len(of_head)), missing, of_head.dtype)
+    if found.is_valid:
+        of_tail[found.values.field("place").to_numpy()] = found.values.field(field).to_numpy()
+    return np.append(of_head, of_tail)
+
+
+def _trigram_blocks(
+    slices: DataFrame,
+    tails: DataFrame,
+    vocabulary: Vocabulary,
+    send: Callable[[Trigrams, np.ndarray, int], pa.RecordBatch],
+) -> DataFrame:
+    """What ``send`` makes of each part of each slice: its trigrams, counts and first origin."""
+    first_stand_in = vocabulary.first_stand_in
+
+    def unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for number, tokens in zip(batch["slice"].to_pylist(), batch["tokens"]):
+            ids = unpack(tokens.as_py(), np.int32)
+            yield number, ids, with_neighbours(ids >= first_stand_in)
+
+    def send_head(batches: Batches) -> Batches:
+        for batch in batches:
+            for number, ids, has_tail in unpacked(batch):
+                if not has_tail.all():
+                    trigrams, counts = trigrams_around(ids, ~has_tail).counted()
+                    yield send(trigrams, counts, (2 * number + _HEAD_PART) << _PLACE_BITS)
+
+    def excerpt(batches: Batches) -> Batches:
+        """Two tokens on either side of each stand-in make up all trigrams that hold it."""
+        for batch in batches:
+            for number, ids, has_tail in unpacked(batch):
+                if has_tail.any():
+                    tokens = pack(ids[with_neighbours(has_tail)])
+                    yield pa.record_batch({"slice": [number], "tokens": [tokens]})
+
+    def send_tail(batches: Batches) -> Batches:
+        for batch in batches:
+            for (number, ids, has_tail), found in zip(unpacked(batch), batch["found"]):
+                trigrams, counts = trigrams_around(ids, has_tail).counted()
+                real_ids = _extended(np.arange(first_stand_in), ids, found, "id", RARE)
+                first_origin = (2 * number + _TAIL_PART) << _PLACE_BITS
+                yield send(trigrams.renamed(real_ids), counts, first_origin)
+
+    slices = slices.select("slice", "tokens")
+    excerpts = map_batches(slices, excerpt, "slice long, tokens binary")
+    of_tail = map_batches(excerpts.join(tails, "slice", "left"), send_tail, BLOCK_SCHEMA)
+    return map_batches(slices, send_head, BLOCK_SCHEMA).union(of_tail)
+
+
+def _send(route: Route, trigrams: Trigrams, values: np.ndarray) -> pa.RecordBatch:
+    loads = np.empty(len(values), _LOAD)
+    loads["third"], loads["value"] = trigrams.thirds, values
+    return route.send(trigrams.pairs, loads)
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
@@ -263,112 +344,136 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": [_END_WORD], "count": [len(texts)]})
 
 
-def _frequent_words(word_counts: DataFrame, max_words: int, min_count: int) -> Vocabulary:
-    is_end = F.col("word") == _END_WORD
-    totals = F.count("*"), F.sum("count"), F.sum(F.when(is_end, F.col("count")))
-    distinct, tokens, texts = (total or 0 for total in word_counts.agg(*totals).first())
+def _with_ids(word_counts: DataFrame) -> DataFrame:
+    """Add an ``id`` without gaps, from `FIRST_WORD` on and by falling count."""
+    ordered = word_counts.orderBy(F.desc("count"), "word")
+    stored = materialize(ordered.withColumn("row", F.monotonically_increasing_id()))
+    task, place = _task_and_place("row")
+    sizes = stored.groupBy(task.alias("task")).count().toArrow().sort_by("task")
+    firsts = FIRST_WORD + offsets_of(sizes["count"].to_numpy())
+    if firsts[-1] > np.iinfo(np.int32).max:
+        raise OverflowError(f"{firsts[-1]} word ids do not fit 32 bits.")
+    starts = stored.sparkSession.createDataFrame(pa.table([sizes[0], firsts[:-1]], ["task", "id"]))
+    placed = stored.withColumn("task", task).join(F.broadcast(starts), "task")
+    return placed.select("word", "count", (F.col("id") + place).alias("id"))
 
-    is_short = F.octet_length("word") <= _LONGEST_FREQUENT_WORD
-    eligible = word_counts.where(~is_end & is_short & (F.col("count") >= min_count))
-    # N tokens have fewer than sqrt(2 * N) different counts, so this window stays small.
-    histogram = eligible.groupBy("count").agg(F.count("*").alias("words"))
-    from_the_top = F.sum("words").over(Window.orderBy(F.desc("count")))
-    fitting = histogram.withColumn("words", from_the_top).where(F.col("words") <= max_words)
-    least_count = fitting.agg(F.min("count")).first()[0]
-    frequent = eligible.where(F.col("count") >= least_count).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
 
-    counts = np.append(np.zeros(FIRST_WORD, np.int64), frequent["count"].to_numpy())
-    counts[[START, END, RARE]] = texts, texts, tokens - texts - counts.sum()
-    return Vocabulary(frequent["word"].combine_chunks(), counts, distinct)
+def _is_head(id_limit: int) -> Column:
+    is_short = F.octet_length("word") <= _LONGEST_HEAD_WORD
+    return is_short & F.col("id").between(FIRST_WORD, id_limit - 1)
+
+
+def _vocabulary(word_counts: DataFrame, named: DataFrame, max_words: int) -> Vocabulary:
+    totals = F.count("*"), F.sum("count"), F.sum(F.when(F.col("word") == _END_WORD, F.col("count")))
+    distinct, tokens, texts = (total or 0 for total in word_counts.agg(*totals).first())
+
+    histogram = named.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    counts, sizes = (each.to_numpy() for each in histogram.sort_by([("count", "descending")]))
+    counts = np.append([texts, texts, tokens - texts - counts @ sizes], counts)
+    offsets = offsets_of(np.append([1] * FIRST_WORD, sizes))
+    head = named.where(_is_head(FIRST_WORD + max_words)).select("word", F.col("id").cast("int"))
+    words, ids = head.toArrow().columns
+    return Vocabulary(words.combine_chunks(), ids.to_numpy(), offsets, counts, distinct)
 
 
-def _even_key_ranges(counts: np.ndarray, shard_tokens: int) -> np.ndarray:
+def _even_key_ranges(vocabulary: Vocabulary, shard_tokens: int) -> np.ndarray:
     """The first keys of ranges of about ``shard_tokens`` trigrams, cut between two bigrams.
 
     A frequent first word is cut by its second word, as if words were independent.
     """
-    before = offsets_of(counts)
+    before = offsets_of(vocabulary.counts * np.diff(vocabulary.offsets))
+
+    def word_and_share(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        run = np.searchsorted(before, tokens, "right") - 1
+        words, rest = np.divmod(tokens - before[run], vocabulary.counts[run])
+        return vocabulary.offsets[run] + words, rest / vocabulary.counts[run]
+
     step = max(shard_tokens, before[-1] // _MOST_SHARDS)
-    cuts = np.arange(step, before[-1], step)
-    first = np.searchsorted(before, cuts, "right") - 1
-    share_of_first = (cuts - before[first]) / counts[first]
-    second = np.searchsorted(before, share_of_first * before[-1], "right") - 1
-    return np.unique(np.append(0, (first << WORD_BITS | second) << WORD_BITS))
+    first, share_of_first = word_and_share(np.arange(step, before[-1], step))
+    second, _ = word_and_share((share_of_first * before[-1]).astype(np.int64))
+    return np.unique(np.append(0, first << WORD_BITS | second))
 
 
 def _build_tries(
-    texts: DataFrame, vocabulary: Vocabulary, shards: Shards, smoothing: Smoothing
-) -> pa.Table:
-    """Write each shard's trie. Returns ``shard``, first ``word`` and what that word has ``spent``.
-
-    Shards are key ranges, so these are at most as many rows as frequent words plus shards.
-    """
+    texts: DataFrame, named: DataFrame, vocabulary: Vocabulary, shards: Shards, smoothing: Smoothing
+) -> DataFrame:
+    """Write each shard's trie. Returns ``shard``, a first word's ``id`` and what it ``spent``."""
     context = texts.sparkSession.sparkContext
-    shared_vocabulary, shared_shards = context.broadcast(vocabulary), context.broadcast(shards)
+    without_head = replace(vocabulary, words=pa.array([], pa.string()), ids=np.zeros(0, np.int32))
+    count_of, shared_shards = context.broadcast(without_head.count_of), context.broadcast(shards)
     route = shards.route(texts.sparkSession)
 
-    def count(batches: Batches) -> Batches:
-        for texts in _in_slices(batches):
-            ids = tokens_of(texts["text"], shared_vocabulary.value.words).ids
-            yield route.send(*_count_trigrams(ids))
+    def count(trigrams: Trigrams, counts: np.ndarray, first_origin: int) -> pa.RecordBatch:
+        return _send(route, trigrams, counts)
 
     def build(
         shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        number, (keys, counts) = shard[0].as_py(), _total_counts(batches)
-        trie, words, spent = Trie.build(keys, counts, shared_vocabulary.value.counts, smoothing)
+        number, (trigrams, counts) = shard[0].as_py(), _total_counts(batches)
+        trie, ids, spent = Trie.build(*trigrams, counts, count_of.value, smoothing)
         trie.save(shared_shards.value.file(number))
-        yield pa.record_batch({"shard": np.full(len(words), number), "word": words, "spent": spent})
+        yield pa.record_batch({"shard": np.full(len(ids), number), "id": ids, "spent": spent})
 
-    counted = route.relay(map_batches(texts, count, BLOCK_SCHEMA))
-    built = counted.groupBy("target").applyInArrow(build, "shard long, word long, spent double")
-    return built.toArrow()
+    stored = _stored_slices(texts.withColumn("doc_id", F.lit(None)), vocabulary)
+    tails = _tails(stored, named.select("word", "id"), vocabulary)
+    counted = route.relay(_trigram_blocks(stored, tails, vocabulary, count))
+    built = counted.groupBy("target").applyInArrow(build, "shard long, id long, spent double")
+    return supersede(stored, built)
 
 
-def _total_counts(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
+def _total_counts(batches: Batches) -> tuple[Trigrams, np.ndarray]:
     """Add up blocks as they come, so that memory follows the distinct keys and not the blocks."""
-    keys = counts = np.zeros(0, np.int64)
-    for _, more_keys, more_counts in receive(batches):
-        keys, counts = np.append(keys, more_keys), np.append(counts, more_counts)
-        order = np.argsort(keys, kind="stable")
-        runs = run_offsets(keys[order])
-        keys, counts = keys[order[runs[:-1]]], run_sums(counts[order], runs)
-    return keys, counts
+    totals = np.zeros(0, np.int64)
+    trigrams = Trigrams(totals, totals)
+    for _, keys, loads in receive(batches, _LOAD):
+        both = Trigrams(np.append(trigrams.pairs, keys), np.append(trigrams.thirds, loads["third"]))
+        (trigrams, places), counts = both.distinct(), np.append(totals, loads["value"])
+        totals = np.zeros(len(trigrams.pairs), np.int64)
+        np.add.at(totals, places, counts)
+    return trigrams, totals
+
+
+def _codes_by_token(ids: np.ndarray, first_stand_in: int, answers: pa.Table) -> np.ndarray:
+    """What the shards have answered about the trigram around each token."""
+    by_origin = np.empty((2, len(ids)), np.int32)
+    for _, origins, answered in receive(answers.to_batches()):
+        by_origin[origins >> _PLACE_BITS & 1, origins & (2**_PLACE_BITS - 1)] = answered
+    has_tail, codes = with_neighbours(ids >= first_stand_in), np.empty(len(ids), np.int32)
+    for part, is_in_part in (_HEAD_PART, ~has_tail), (_TAIL_PART, has_tail):
+        codes[is_in_part] = by_origin[part, trigrams_around(ids, is_in_part).distinct()[1]]
+    return codes
 
 
 def _score_slice(
     own_row: pa.Table,
     answers: pa.Table,
-    unigrams: np.ndarray,
-    backoffs: np.ndarray,
-    is_known: np.ndarray,
+    head_counts: np.ndarray,
+    head_backoffs: np.ndarray,
+    smoothed_total: float,
+    rare_probability: float,
 ) -> pa.Table:
-    """The figures of each text, apart from the unigram probabilities of its rare words."""
-    ids = unpack(own_row["tokens"][0].as_py(), np.int32)
-    keys, trigrams = np.unique(trigram_keys(ids), return_inverse=True)
-    codes = np.empty(len(keys), np.int32)
-    for _, origins, answered in receive(answers.to_batches()):
-        codes[origins % 2**_PLACE_BITS] = answered
-    bigram_own, bigram_backoff, trigram_own = shares(codes[trigrams])
+    ids, found = unpack(own_row["tokens"][0].as_py(), np.int32), own_row["found"][0]
+    codes = _codes_by_token(ids, len(head_counts), answers)
+    bigram_own, bigram_backoff, trigram_own = shares(codes)
+    is_rare = (_extended(np.arange(len(head_counts)), ids, found, "id", RARE) == RARE)[ids]
+    counts = _extended(head_counts, ids, found, "count", 0)
+    backoffs = _extended(head_backoffs, ids, found, "backoff", head_backoffs[RARE])
+    unigrams = (counts[ids] + PSEUDO_COUNT) / smoothed_total
 
     # The trigram around a token starts with the bigram that predicts it, and predicts the next.
-    alone, previous = unigrams[ids], np.roll(ids, 1)
+    alone, previous = np.where(is_rare, rare_probability, unigrams), np.roll(ids, 1)
     after_one = bigram_own + backoffs[previous] * alone
     after_two = np.roll(trigram_own, 1) + np.roll(bigram_backoff, 1) * after_one
     in_context = np.where(previous == START, after_one, after_two).clip(max=1)
 
     is_token = ids != START
-    is_frequent = is_token & (ids != RARE)
     texts = np.append(np.flatnonzero(~is_token), len(ids))
-    doc_ids = own_row["doc_ids"][0].values
+    base_scores = run_sums(np.log10(unigrams) * is_token, texts)
     figures = {
-        "slice": pa.repeat(own_row["slice"][0], len(doc_ids)),
-        "row": np.arange(len(doc_ids), dtype=np.int32),
-        "doc_id": doc_ids,
+        "doc_id": own_row["doc_ids"][0].values,
         "n_tokens": run_sums(is_token, texts),
-        "n_frequent": run_sums(is_frequent & is_known[ids], texts),
-        "frequent_score": run_sums(np.log10(alone) * is_frequent, texts),
-        "context_gain": run_sums(np.log10(in_context / alone) * is_token, texts),
+        "n_known": run_sums(is_token & (counts > 0)[ids], texts),
+        "base_score": base_scores,
+        "score": base_scores + run_sums(np.log10(in_context / alone) * is_token, texts),
     }
     return pa.table(figures)

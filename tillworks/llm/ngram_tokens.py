@@ -6,41 +6,70 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillworks.llm.ngram_trie import WORD_BITS
+from tillworks.llm.ngram_trie import WORD_BITS, WORD_MASK
 from tillworks.llm.texts import Words, split_at_white_space
 
-# The ids before those of the vocabulary. `RARE` stands for every word outside of it.
+# The ids before those of the vocabulary. `RARE` stands for every word below the least count.
 START, END, RARE = range(3)
 FIRST_WORD = 3
 
 
 class Tokens(NamedTuple):
-    """Texts as one series of ids, each from `START` to `END`, and the words that `RARE` hides."""
+    """Texts as one series of ids, each from `START` to `END`.
+
+    ``tail`` lists the distinct words whose ids are not at hand. Each has a stand-in among ``ids``.
+    """
 
     ids: np.ndarray
-    rare_rows: np.ndarray
-    rare_words: pa.Array
+    tail: pa.Array
+
+
+class Trigrams(NamedTuple):
+    """The ids of each trigram's first two words side by side, and the id of its third."""
+
+    pairs: np.ndarray
+    thirds: np.ndarray
+
+    def distinct(self) -> tuple["Trigrams", np.ndarray]:
+        """The distinct trigrams in ascending order, and the place of each trigram among them."""
+        pairs, ranks = np.unique(self.pairs, return_inverse=True)
+        keys, places = np.unique(ranks << WORD_BITS | self.thirds, return_inverse=True)
+        return Trigrams(pairs[keys >> WORD_BITS], keys & WORD_MASK), places
+
+    def counted(self) -> tuple["Trigrams", np.ndarray]:
+        """The distinct trigrams in ascending order, and how often each occurs."""
+        pairs, ranks = np.unique(self.pairs, return_inverse=True)
+        keys, counts = np.unique(ranks << WORD_BITS | self.thirds, return_counts=True)
+        return Trigrams(pairs[keys >> WORD_BITS], keys & WORD_MASK), counts
+
+    def renamed(self, new_ids: np.ndarray) -> "Trigrams":
+        pairs = new_ids[self.pairs >> WORD_BITS] << WORD_BITS | new_ids[self.pairs & WORD_MASK]
+        return Trigrams(pairs, new_ids[self.thirds])
 
 
 def words_of(texts: pa.Array) -> Words:
     return split_at_white_space(pc.ascii_lower(texts))
 
 
-def tokens_of(texts: pa.Array, vocabulary: pa.Array) -> Tokens:
+def tokens_of(texts: pa.Array, head: pa.Array, head_ids: np.ndarray, first_stand_in: int) -> Tokens:
     words = words_of(texts)
-    # The slice's own words make the smaller hash table, so the vocabulary is looked up in them.
-    places = pc.index_in(vocabulary, words.distinct).fill_null(len(words.distinct)).to_numpy()
+    # The slice's own words make the smaller hash table, so the head is looked up in them.
+    places = pc.index_in(head, words.distinct).fill_null(len(words.distinct)).to_numpy()
     distinct_ids = np.full(len(words.distinct) + 1, RARE, np.int32)
-    distinct_ids[places] = np.arange(FIRST_WORD, FIRST_WORD + len(vocabulary))
-    ids = distinct_ids[words.indices]
+    distinct_ids[places] = head_ids
+    tail = np.flatnonzero(distinct_ids[:-1] == RARE)
+    distinct_ids[tail] = first_stand_in + np.arange(len(tail))
 
-    rare = np.flatnonzero(ids == RARE)
-    rare_rows = np.searchsorted(words.offsets, rare, "right").astype(np.int32) - 1
+    ids = distinct_ids[words.indices]
     marked = np.insert(ids, np.repeat(words.offsets, 2)[1:-1], np.tile([START, END], len(texts)))
-    return Tokens(marked, rare_rows, words.distinct.take(words.indices[rare]))
+    return Tokens(marked, words.distinct.take(tail))
+
+
+def with_neighbours(is_marked: np.ndarray) -> np.ndarray:
+    return np.roll(is_marked, 1) | is_marked | np.roll(is_marked, -1)
 
 
-def trigram_keys(ids: np.ndarray) -> np.ndarray:
-    """The trigram around each token. Any text follows an `END` and comes before a `START`."""
-    ids = ids.astype(np.int64)
-    return (np.roll(ids, 1) << WORD_BITS | ids) << WORD_BITS | np.roll(ids, -1)
+def trigrams_around(ids: np.ndarray, is_wanted: np.ndarray) -> Trigrams:
+    """The trigram around each wanted token. Any text follows an `END` and precedes a `START`."""
+    firsts = np.roll(ids, 1)[is_wanted].astype(np.int64)
+    return Trigrams(firsts << WORD_BITS | ids[is_wanted], np.roll(ids, -1)[is_wanted])

@@ -9,6 +9,7 @@ Probabilities are smoothed by interpolated absolute discounting. An n-gram keeps
 of its context, and the context keeps the ``backoff`` share that it leaves to the shorter context.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +18,8 @@ from tillworks.llm.array_files import open_arrays, save_arrays
 from tillworks.llm.arrays import offsets_of, run_offsets, run_sums
 from tillworks.llm.elias_fano import EliasFano
 
-# A trigram's key is the ids of its three words side by side, so keys sort like the trie.
-WORD_BITS = 21
+# A trigram's key is the ids of its first two words side by side, so keys sort like the trie.
+WORD_BITS = 32
 WORD_MASK = 2**WORD_BITS - 1
 
 # A probability takes one byte. Steps are finest near 1, and the same in every shard.
@@ -100,29 +101,33 @@ class Trie:
 
     @classmethod
     def build(
-        cls, keys: np.ndarray, counts: np.ndarray, word_counts: np.ndarray, smoothing: Smoothing
+        cls,
+        keys: np.ndarray,
+        thirds: np.ndarray,
+        counts: np.ndarray,
+        count_of: Callable[[np.ndarray], np.ndarray],
+        smoothing: Smoothing,
     ) -> tuple["Trie", np.ndarray, np.ndarray]:
-        """From distinct ascending trigram keys that include all trigrams of their first two words.
+        """From distinct ascending trigrams that include all trigrams of their first two words.
 
         Also returns each first word with the sum of its bigrams' own shares. A frequent word spans
         several shards, so only the caller can work out what it leaves to backoff.
         """
-        trigrams = run_offsets(keys >> WORD_BITS)
-        pairs, pair_counts = keys[trigrams[:-1]] >> WORD_BITS, run_sums(counts, trigrams)
+        trigrams = run_offsets(keys)
+        pairs, pair_counts = keys[trigrams[:-1]], run_sums(counts, trigrams)
         bigrams = run_offsets(pairs >> WORD_BITS)
         firsts = pairs[bigrams[:-1]] >> WORD_BITS
 
         trigram_own = smoothing.keep(counts) / np.repeat(pair_counts, np.diff(trigrams))
-        bigram_own = smoothing.keep(pair_counts) / word_counts[pairs >> WORD_BITS]
+        bigram_own = smoothing.keep(pair_counts) / np.repeat(count_of(firsts), np.diff(bigrams))
         bigram_backoff = run_sums(counts - smoothing.keep(counts), trigrams) / pair_counts
         spent = run_sums(bigram_own, bigrams)
 
         has_word, has_bigram, has_trigram = spent > 0, bigram_own > 0, trigram_own > 0
-        thirds = keys[has_trigram] & WORD_MASK
         levels = (
             _Level.build(firsts[has_word], np.array([has_word.sum()])),
             _Level.build(pairs[has_bigram] & WORD_MASK, run_sums(has_bigram, bigrams)[has_word]),
-            _Level.build(thirds, run_sums(has_trigram, trigrams)[has_bigram]),
+            _Level.build(thirds[has_trigram], run_sums(has_trigram, trigrams)[has_bigram]),
         )
         trie = cls(
             levels,
@@ -132,16 +137,16 @@ class Trie:
         )
         return trie, firsts, spent
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
+    def look_up(self, keys: np.ndarray, thirds: np.ndarray) -> np.ndarray:
         """For each trigram, three codes in one integer that `shares` takes apart."""
-        parts = np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1)
-        return np.concatenate([self._codes(part) for part in parts])
+        parts = (np.array_split(each, len(keys) // _KEYS_AT_ONCE + 1) for each in (keys, thirds))
+        return np.concatenate(list(map(self._codes, *parts)))
 
-    def _codes(self, keys: np.ndarray) -> np.ndarray:
+    def _codes(self, keys: np.ndarray, thirds: np.ndarray) -> np.ndarray:
         first, second, third = self.levels
-        words = first.find(np.zeros(len(keys), np.int64), keys >> 2 * WORD_BITS)
-        bigrams = second.find(words, keys >> WORD_BITS & WORD_MASK)
-        trigrams = third.find(bigrams, keys & WORD_MASK)
+        words = first.find(np.zeros(len(keys), np.int64), keys >> WORD_BITS)
+        bigrams = second.find(words, keys & WORD_MASK)
+        trigrams = third.find(bigrams, thirds)
         of_bigram = self.bigram_own[bigrams].astype(np.int32) << 8 | self.bigram_backoff[bigrams]
         return of_bigram << 8 | self.trigram_own[trigrams]
 

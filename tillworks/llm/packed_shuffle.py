@@ -19,7 +19,7 @@ from tillworks.llm.workers import Batches, map_batches
 
 BLOCK_SCHEMA = "target long, size long, keys binary, values binary"
 FAN_OUT = 512
-# Keys compress best as three fields of this width, such as the words of a trigram.
+# Keys are compressed as three fields of this width.
 FIELD_BITS = 21
 
 _FIELD_MASK = 2**FIELD_BITS - 1
@@ -34,6 +34,7 @@ class Route:
     target_of: Callable[[np.ndarray], np.ndarray]
     targets: int
     fan_out: int = FAN_OUT
+    value_type: np.dtype | type = np.int64
 
     @property
     def group_sizes(self) -> list[int]:
@@ -46,14 +47,14 @@ class Route:
     def send(self, keys: np.ndarray, values: np.ndarray, hop: int = 0) -> pa.RecordBatch:
         """Blocks in `BLOCK_SCHEMA` that hold the pairs. There must be some, and no negative key."""
         order = np.argsort(keys, kind="stable")
-        keys, values = keys[order], values[order]
+        keys, values = keys[order], values.take(order).astype(self.value_type, copy=False)
         groups = self.target_of(keys) // self.group_sizes[hop]
         runs = run_offsets(groups)
         blocks = {
             "target": groups[runs[:-1]],
             "size": np.diff(runs),
             "keys": [pack_keys(part) for part in np.split(keys, runs[1:-1])],
-            "values": [pack(part) for part in np.split(values.astype(np.int64), runs[1:-1])],
+            "values": [pack(part) for part in np.split(values, runs[1:-1])],
         }
         return pa.record_batch(blocks)
 
@@ -64,7 +65,7 @@ class Route:
         return blocks
 
     def _resend(self, batches: Batches, hop: int) -> Batches:
-        for _, keys, values in receive(batches):
+        for _, keys, values in receive(batches, self.value_type):
             yield self.send(keys, values, hop)
 
 
@@ -73,14 +74,16 @@ def gathered(blocks: DataFrame) -> DataFrame:
     return blocks.hint("rebalance", "target").sortWithinPartitions("target")
 
 
-def receive(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def receive(
+    batches: Batches, value_type: np.dtype | type = np.int64
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The pairs of adjacent blocks with the same target, a bounded number at a time."""
     for batch in batches:
         runs = run_offsets(batch["target"].to_numpy())
         for blocks in (batch[start:stop] for start, stop in zip(runs, runs[1:])):
             for part in bounded_slices(offsets_of(blocks["size"].to_numpy()), _PAIRS_AT_ONCE):
                 keys = [unpack_keys(each) for each in blocks["keys"][part].to_pylist()]
-                values = [unpack(each, np.int64) for each in blocks["values"][part].to_pylist()]
+                values = [unpack(each, value_type) for each in blocks["values"][part].to_pylist()]
                 yield blocks["target"][0].as_py(), np.concatenate(keys), np.concatenate(values)
 
 
@@ -93,7 +96,7 @@ def pack(values: np.ndarray) -> bytes:
     return b"".join(coded) + stream.flush()
 
 
-def unpack(block: bytes, dtype: type) -> np.ndarray:
+def unpack(block: bytes, dtype: np.dtype | type) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(block), np.uint8)
     return np.stack(planes.reshape(np.dtype(dtype).itemsize, -1), axis=1).view(dtype).ravel()
 
