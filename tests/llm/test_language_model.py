@@ -110,6 +110,16 @@ def test_words_that_are_not_broadcast_keep_their_own_phrases(spark, tmp_path):
     assert scores == pytest.approx(list(map(plain.score, texts))) and scores[0] > scores[1]
 
 
+def test_long_words_keep_their_own_phrases(spark, tmp_path):
+    first, second = "x" * 49, "語" * 17
+    training = [f"see {first} now", f"read {second} later"] * 3
+    model = train_trigram_model(documents(spark, enumerate(training)), str(tmp_path))
+    assert not {first, second} & set(model.vocabulary.words.to_pylist())
+    texts, plain = [f"see {first} now", f"see {second} now"], PlainModel(training)
+    scores = scores_of(spark, model, texts)
+    assert scores == pytest.approx(list(map(plain.score, texts))) and scores[0] > scores[1]
+
+
 def test_the_probabilities_after_any_context_add_up_to_one():
     chance = random.Random(2)
     texts = [prose(chance, 30, "a b c") for _ in range(30)]

@@ -42,6 +42,7 @@ from tillworks.storage.scratch import materialize, supersede
 PSEUDO_COUNT = 0.1
 
 _SLICE_BYTES = 8 * 2**20
+# This bounds the bytes of the broadcast. Longer words get their ids with the tail.
 _LONGEST_HEAD_WORD = 48
 # This bounds the list of their first keys, which is broadcast. Beyond it, shards grow instead.
 _MOST_SHARDS = 2**23
@@ -203,7 +204,6 @@ def train_trigram_model(
     tallies = map_batches(texts, _count_words, _WORD_COUNTS)
     word_counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
     has_own_id = (F.col("word") != _END_WORD) & (F.col("count") >= smoothing.min_count)
-    has_own_id &= F.octet_length("word") <= _LONGEST_HEAD_WORD
     named = _with_ids(word_counts.where(has_own_id))
     vocabulary = _vocabulary(word_counts, named, max_words)
 
