@@ -44,7 +44,9 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 # The prefixes by which well-known services mark their access keys.
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[oprsu]_|sk-|sk_live_|sk_test_|xox[abprs]-)"
-_KEY_BODY = r"(?![a-z-]{1,255}+(?!\w))[\w-]{16,255}"
+# A secret of any length is taken to the end of its word, so a match never has to step back.
+# Only a short lower-case phrase goes free: an endless one would be read again from each prefix.
+_KEY_BODY = r"(?![a-z-]{1,255}+(?![\w-]))[\w-]{16}[\w\p{LC}-]*+"
 _SECRET_LABEL = r"""(?i:api[_-]?key|passwd|password|secret|token)["']? {0,2}[=:] {0,2}["']?"""
 NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,2}+"
 
@@ -91,13 +93,14 @@ BY_CONTEXT = (
 )
 
 _LABELLED_SECRETS = (
-    r"""(?<=["'])\p{XDigit}{32,128}(?=["'])""",
-    rf"(?<={_SECRET_LABEL})(?=[A-Za-z_/+-]{{0,64}}\d)[\w/+-]{{8,512}}",
+    r"""(?<=["'])\p{XDigit}{32,}+(?=["'])""",
+    rf"(?<={_SECRET_LABEL})(?=[A-Za-z_/+-]*+\d)[\w/+-]{{8}}[\w\p{{LC}}/+-]*+",
 )
-# One cheap look ahead rules out ordinary words before any shape is tried.
-_HAS_DIGIT_OR_AT = r"(?=[^\s\d@]{0,64}+[\d@])"
+# One cheap look ahead rules out ordinary words before any shape is tried. It lets through those
+# with a digit or an at sign, and very long ones, as a secret's first digit can come at any place.
+_IS_UNUSUAL = r"(?=[^\s\d@]{0,64}+[\w@/+-])"
 _SHAPES = "|".join([*(kind.shape for kind in SELF_EVIDENT), *_LABELLED_SECRETS])
-IDENTIFIER = rf"{_HAS_DIGIT_OR_AT}(?:{_SHAPES})|{_KEY_PREFIX}{_KEY_BODY}"
+IDENTIFIER = rf"{_IS_UNUSUAL}(?:{_SHAPES})|{_KEY_PREFIX}{_KEY_BODY}"
 
 _TITLE = rf"(?:(?:{'|'.join(_SHORT_TITLES)})\.?|{'|'.join(_FULL_TITLES)})"
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
