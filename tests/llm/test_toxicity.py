@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -83,6 +84,20 @@ def test_the_words_of_a_much_copied_text_do_not_become_telling(scorer):
     assert sorted(scorer.terms.to_pylist()) == sorted(INSULTS)
 
 
+def test_every_telling_word_counts_however_many_there_are(spark):
+    # Insults made up for the test. The last few are the least common.
+    insults = ["zq" + "".join(letters) for letters in itertools.product("bcdfghjklmnpr", repeat=3)]
+    chance, common, scarce = random.Random(4), insults[:-30], insults[-30:]
+    toxic = [" ".join(chance.sample(each, len(each))) for each in [common] * 20 + [scarce] * 12]
+    texts = [*toxic, *(prose(chance, 60) for _ in range(60))]
+    labels = [(at, int(at < len(toxic))) for at in range(len(texts))]
+    docs = documents(spark, enumerate(texts))
+    fitted = fit_toxicity_scorer(docs, frame_of(spark, labels, LABEL_SCHEMA))
+    assert sorted(fitted.terms.to_pylist()) == insults
+    copy = fitted.score(documents(spark, [(1, toxic[-1])])).first()
+    assert copy.score > 0.5 and copy.evidence[0].cosine == pytest.approx(1, abs=1e-5)
+
+
 def test_odd_rows_get_the_score_of_a_text_without_evidence(scorer, odd_docs):
     rows = scorer.score(odd_docs).collect()
     assert_same_rows([(row.doc_id,) for row in rows], [row[:1] for row in ODD_ROWS])

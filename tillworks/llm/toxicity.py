@@ -6,7 +6,7 @@ Pedersen, "A Comparative Study on Feature Selection in Text Categorization", 199
 examples by exact cosine vote, each with less weight the further it is. A sigmoid that was fitted on
 the examples, each left out of its own vote, turns the votes into a probability.
 
-The index holds at most ``max_examples`` times ``max_terms`` postings. Scoring needs no shuffle.
+The index holds the telling words of at most ``max_examples`` texts. Scoring needs no shuffle.
 """
 
 import math
@@ -96,16 +96,15 @@ def fit_toxicity_scorer(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 16_000,
-    max_terms: int = 2_048,
     min_association: float = 10.83,
     neighbours: int = 30,
 ) -> ToxicityScorer:
     """Learn from the documents that ``labels`` marks with a ``toxic`` of 0 or 1.
 
-    At most ``max_examples`` whole texts become examples, half of them from each label. Of the
-    words that are far more common in the toxic ones, the ``max_terms`` with the greatest G
-    statistic are used, if it is at least ``min_association``; chance reaches the default once in a
-    thousand times. Document frequencies come from every row of ``docs``.
+    At most ``max_examples`` whole texts become examples, half of them from each label. Every
+    word that is far more common in the toxic ones is used, if its G statistic is at least
+    ``min_association``; chance reaches the default once in a thousand times. Document frequencies
+    come from every row of ``docs``.
 
     Labels that are null or lead to no document are ignored, and a document with both labels is
     toxic. Without any example, every score is 0.
@@ -115,7 +114,7 @@ def fit_toxicity_scorer(
     known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
     sample = balanced_sample(known, "toxic", "doc_id", max_examples)
     examples = _original_examples(docs, sample.rows)
-    terms = _telling_terms(examples, max_terms, min_association)
+    terms = _telling_terms(examples, min_association)
     idf = inverse_document_frequencies(docs, partial(count_terms, terms=terms), len(terms))
 
     def vectorise(texts: pa.Array) -> pa.Array:
@@ -178,7 +177,7 @@ def _original_examples(docs: DataFrame, sampled: DataFrame) -> DataFrame:
     return examples.join(own_shingles, "doc_id", "left").where(is_original)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_association: float) -> pa.Array:
+def _telling_terms(examples: DataFrame, min_association: float) -> pa.Array:
     def information(*counts: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count)).otherwise(0.0) for count in counts)
 
@@ -193,8 +192,8 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_association: float)
     leans_toxic = (toxic * all_clean >= _LEAST_LIFT * clean * all_toxic).alias("leans_toxic")
     ranked = uses.groupBy("term").agg(g_statistic.alias("association"), leans_toxic)
     telling = ranked.where(F.col("leans_toxic") & (F.col("association") >= min_association))
-    best = telling.orderBy(F.desc("association"), "term").limit(max_terms)
-    return pa.array([row.term for row in best.collect()], pa.string())
+    ordered = telling.toArrow().sort_by([("association", "descending"), ("term", "ascending")])
+    return ordered["term"].combine_chunks().cast(pa.string())
 
 
 def _calibrated(
