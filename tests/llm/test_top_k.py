@@ -38,6 +38,19 @@ def test_few_short_and_huge_vectors(spark):
     assert rows_of(found) == [(1, 1, 2, square + 1), (1, 2, 3, square), (1, 3, 4, 0)]
 
 
+def test_a_huge_vector_loses_only_the_pairs_that_overflow(spark):
+    huge = 2.0**100
+    vectors = [[1e7, 0, 0], [0.5, 0.5, 1], [-0.25, 1, 0], [huge, -huge, 1], [0, 0, 0], [0, 0, 3]]
+    rows = [(at, list(map(float, vector))) for at, vector in enumerate(vectors)]
+    whole = np.array([[math.floor(1024 * x) for x in vector] for vector in vectors], object)
+    expected = []
+    for query, scores in enumerate(whole @ whole.T):
+        best = sorted((-x, at) for at, x in enumerate(scores) if at != query and abs(x) < 2**63)
+        expected += [(query, rank, at, -x) for rank, (x, at) in enumerate(best, 1)]
+    found = nearest_by_inner_product(embeddings(spark, rows), F.lit(True))
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_the_tree_skips_most_points_of_clustered_data_and_more_with_a_floor():
     chance = np.random.default_rng(2)
     centres = chance.integers(-1000, 1000, (40, 16))

@@ -14,7 +14,7 @@ from tillworks.llm.arrays import Leaders
 NO_SCORE = np.int64(np.iinfo(np.int64).min + 1)
 
 _LEAF_POINTS = 128
-_EXACT_IN_DOUBLES = 2**52
+_EXACT_IN_DOUBLES, _EXACT_IN_LONGS = 2**52, 2**62
 # Bounds are computed in doubles. This share of their magnitude is more than rounding can take.
 _SLACK = 1e-9
 
@@ -47,7 +47,7 @@ class BallTree:
         """
         queries = queries.astype(np.float64)
         norms = np.linalg.norm(queries, axis=1)
-        exact = np.float64 if norms.max() * self._largest_norm < _EXACT_IN_DOUBLES else np.int64
+        fits_doubles = norms.max() * self._largest_norm < _EXACT_IN_DOUBLES
         leaders = Leaders(len(queries), k, NO_SCORE)
         waiting = [(0.0, 0, self._root, np.arange(len(queries)), np.full(len(queries), np.inf))]
         while waiting:
@@ -61,7 +61,8 @@ class BallTree:
                 heapq.heappush(waiting, (-bounds.max(), half.points.start, half, asking, bounds))
             if not ball.halves:
                 positions = self._order[ball.points]
-                scores = vectors.astype(exact) @ self._points[positions].astype(exact).T
+                points = self._points[positions]
+                scores = vectors @ points.T if fits_doubles else _large_scores(vectors, points)
                 scores = scores.astype(np.int64)
                 is_ignored = (positions == own[asking, None]) | (scores < floors[asking, None])
                 scores[is_ignored] = NO_SCORE
@@ -83,3 +84,17 @@ class BallTree:
             halves = self._grow(start, middle), self._grow(middle, stop)
         radius = distances.max() + _SLACK * self._largest_norm
         return _Ball(slice(start, stop), centre, radius, halves)
+
+
+def _large_scores(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The exact products of whole numbers of any size; `NO_SCORE` where a long cannot hold one."""
+    bound = _EXACT_IN_LONGS
+    left, right = (each.clip(-bound, bound).astype(np.int64) for each in (queries, points))
+    scores = left @ right.T
+    may_overflow = np.abs(queries) @ np.abs(points).T >= bound
+    unbounded = np.frompyfunc(int, 1, 1)
+    rows, columns = (np.flatnonzero(may_overflow.any(axis=axis)) for axis in (1, 0))
+    exact = unbounded(queries[rows]) @ unbounded(points[columns]).T
+    fits = (exact > int(NO_SCORE)) & (exact < 2**63)
+    scores[np.ix_(rows, columns)] = np.where(fits, exact, NO_SCORE)
+    return scores

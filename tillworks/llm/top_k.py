@@ -25,7 +25,8 @@ from tillworks.storage.scratch import materialize
 _HITS = pa.schema([(name, pa.int64()) for name in ("row", "query_id", "vec_id", "score")])
 _HIT_SCHEMA = "row long, query_id long, vec_id long, score long"
 _WAVE_GROWTH = 16
-_LARGEST_SQUARED_NORM = 2.0**62
+# From here on every double is a whole number, though not every one fits a long.
+_ALWAYS_WHOLE = 2.0**52
 
 
 def nearest_by_inner_product(
@@ -41,10 +42,11 @@ def nearest_by_inner_product(
     Components become ``floor(scale * x)``, so scores are exact. The queries are the rows that meet
     ``is_query``, and each is compared with every other row. Ties go to the smaller id.
 
-    A row takes no part if it has no id or no vector, if a component is null or not finite, or if
-    the vector is so long that a score would not fit 64 bits. A vector with fewer components than
-    others counts as ending in zeros. Repeated rows are separate queries and candidates. A query
-    with fewer than ``k`` candidates gets them all, and no rows give none.
+    A row takes no part if it has no id or no vector, or if a component is null or not finite. A
+    single pair is left out if its exact score is beyond 64 bits, of which the two lowest values are
+    reserved; both rows keep their other pairs. A vector with fewer components than others counts as
+    ending in zeros. Repeated rows are separate queries and candidates. A query with fewer than
+    ``k`` candidates gets them all, and no rows give none.
     """
     rows = materialize(_quantised(vectors, is_query, scale))
     count, queries, width = rows.agg(
@@ -71,12 +73,14 @@ def nearest_by_inner_product(
 
 
 def _quantised(vectors: DataFrame, is_query: Column, scale: int) -> DataFrame:
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(x) < _ALWAYS_WHOLE, F.floor(x).cast("double")).otherwise(x)
+
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < _LARGEST_SQUARED_NORM
-    return vectors.where(F.isnotnull("vec_id") & is_finite(F.col("embedding")) & fits).select(
+    return vectors.where(F.isnotnull("vec_id") & is_finite(F.col("embedding"))).select(
         F.monotonically_increasing_id().alias("row"),
         F.col("vec_id").cast("long"),
-        F.transform(scaled, lambda x: F.floor(x).cast("int")).alias("vector"),
+        F.transform(scaled, whole).alias("vector"),
         is_query.alias("is_query"),
     )
 
@@ -101,8 +105,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, width: int) -> pa.Ta
     if len(block) == 0 or len(shard) == 0:
         return _HITS.empty_table()
     shard = shard.sort_by("vec_id")
-    leaders = BallTree(as_matrix(shard["vector"], width, np.int64)).search(
-        as_matrix(block["vector"], width, np.int64),
+    leaders = BallTree(as_matrix(shard["vector"], width, np.float64)).search(
+        as_matrix(block["vector"], width, np.float64),
         k,
         floors=block["floor"].fill_null(NO_SCORE).to_numpy(),
         own=pc.index_in(block["row"], shard["row"]).fill_null(-1).to_numpy(),
