@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from tests.llm.support import ODD_ROWS, documents, plain_words, prose, stored_rows
-from tests.support import assert_same_rows, frame_of, rows_of
+from tests.support import assert_same_rows, final_plan, frame_of, rows_of
 from tillworks.llm import queries, simhash
 from tillworks.llm.components import LINK_SCHEMA, Forest, label_components
 
@@ -112,3 +112,8 @@ def test_dropping_keeps_all_columns_of_odd_rows(odd_docs):
 def test_no_rows_give_none(no_docs):
     assert simhash.near_duplicate_groups(no_docs).isEmpty()
     assert simhash.drop_near_duplicates(no_docs).isEmpty()
+
+
+def test_the_segment_index_never_passes_through_the_driver(spark):
+    nodes = frame_of(spark, [(bits,) for bits in range(50)], "node long")
+    assert "Broadcast" not in final_plan(simhash.link_fingerprints(nodes))

@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from tillworks.llm.arrays import bounded_slices, list_offsets, offsets_of, owners, ranges
 from tillworks.llm.components import LINK_SCHEMA, Forest, label_components
 from tillworks.llm.workers import Batches, map_batches, over_texts
-from tillworks.operators.joins import splittable_join, stack
+from tillworks.operators.joins import never_broadcast, splittable_join, stack
 from tillworks.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -68,7 +68,8 @@ def drop_near_duplicates(
     as_stored = identity.cast(keepers.schema["identity"].dataType)
     rows = docs.select(as_stored.alias("identity"), F.struct("*").alias("row"))
     first_row = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
-    return rows.groupBy("identity").agg(first_row).join(keepers, "identity", "semi").select("row.*")
+    firsts = rows.groupBy("identity").agg(first_row)
+    return firsts.join(never_broadcast(keepers), "identity", "semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -94,13 +95,14 @@ def link_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     segments = materialize(members.groupBy("segment").agg(F.count("*").alias("members")))
 
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / _TILE_SIDE)).alias("part")
-    sides = splittable_join(members, segments, ["segment"]).groupBy("segment", part)
-    sides = sides.agg(F.collect_list("node").alias("nodes"))
+    sides = splittable_join(members, never_broadcast(segments), ["segment"])
+    sides = sides.groupBy("segment", part).agg(F.collect_list("node").alias("nodes"))
     other_sides = sides.toDF("other", "other_part", "other_nodes")
 
     shared = segments.where(F.col("members") > 1).select("segment", F.col("segment").alias("other"))
     matches = stack([shared, _one_bit_apart(segments, -(-_BITS // count))])
-    tiles = splittable_join(splittable_join(matches, sides, ["segment"]), other_sides, ["other"])
+    tiles = splittable_join(matches, never_broadcast(sides), ["segment"])
+    tiles = splittable_join(tiles, never_broadcast(other_sides), ["other"])
     is_mirrored = (F.col("segment") == F.col("other")) & (F.col("part") > F.col("other_part"))
     tiles = tiles.where(~is_mirrored).repartition("segment", "other", "part", "other_part")
     verify = partial(_verify, max_distance=max_distance)
@@ -148,7 +150,7 @@ def _one_bit_apart(segments: DataFrame, width: int) -> DataFrame:
         (F.col("segment").bitwiseAND(bit) != 0).alias("hides_one"),
     )
     ones, zeros = variants.where("hides_one"), variants.where(~F.col("hides_one"))
-    return ones.join(zeros, ["variant", "wildcard"], "semi").select(
+    return ones.join(never_broadcast(zeros), ["variant", "wildcard"], "semi").select(
         (F.col("variant") - bit).alias("segment"), F.col("variant").alias("other")
     )
 
