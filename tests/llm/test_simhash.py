@@ -117,3 +117,8 @@ def test_no_rows_give_none(no_docs):
 def test_the_segment_index_never_passes_through_the_driver(spark):
     nodes = frame_of(spark, [(bits,) for bits in range(50)], "node long")
     assert "Broadcast" not in final_plan(simhash.link_fingerprints(nodes))
+
+
+def test_fingerprints_and_their_labels_never_pass_through_the_driver(odd_docs):
+    assert "Broadcast" not in final_plan(simhash.near_duplicate_groups(odd_docs))
+    assert "Broadcast" not in final_plan(simhash.drop_near_duplicates(odd_docs))

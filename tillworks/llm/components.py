@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.workers import Batches, map_batches
 from tillworks.operators.graphs import connected_components
-from tillworks.operators.joins import splittable_join
+from tillworks.operators.joins import never_broadcast, splittable_join
 
 LINK_SCHEMA = "node long, root long"
 LINKS_PER_TASK = 2**20
@@ -58,10 +58,10 @@ def label_components(
     """
     tasks = max(1, math.ceil(links.count() / links_per_task))
     flattened = map_batches(links.repartition(tasks), _flatten, LINK_SCHEMA)
-    roots = connected_components(flattened, "node", "root")
+    roots = never_broadcast(connected_components(flattened, "node", "root"))
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     labels = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return splittable_join(rooted, labels, ["root"]).drop("root")
+    return splittable_join(rooted, never_broadcast(labels), ["root"]).drop("root")
 
 
 def _flatten(batches: Batches) -> Batches:

@@ -123,7 +123,7 @@ def _with_components(prints: DataFrame, name: Column, max_distance: int) -> Data
     nodes = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(name).alias("first_id"))
     nodes = materialize(nodes)
     labels = label_components(nodes, materialize(link_fingerprints(nodes, max_distance)))
-    labels = labels.select(F.col("node").alias("fingerprint"), "component_id")
+    labels = never_broadcast(labels.select(F.col("node").alias("fingerprint"), "component_id"))
     return splittable_join(prints, labels, ["fingerprint"]).select(*prints.columns, "component_id")
 
 
