@@ -1,17 +1,48 @@
 """Large tables are shuffled no more often than a job needs, and the rows stay the same."""
 
 import re
+from contextlib import contextmanager
 from datetime import date, timedelta
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, final_plan, frame_of, rows_of
+from tests.support import data_files, final_plan, frame_of, rows_of, write_tables
+from tillworks.jobs import etl
 from tillworks.operators import joins, rolling
-from tillworks.sources.schemas import TEXT, schema_of
-from tillworks.storage.partitioned import PartitionedTable, by_month
+from tillworks.sources.schemas import FEEDS, TEXT, schema_of
+from tillworks.sources.tables import Tables
+from tillworks.storage import partitioned
+from tillworks.storage.partitioned import Layout, PartitionedTable, by_month
 
 SCHEMA = schema_of(order_id=TEXT, order_date=TEXT)
+# Four items in January, four in February and one in March.
+SHOP = {
+    "shop_customers": [("C1", None, "X", "basic", None)],
+    "shop_orders": [(f"O{at}", "C1", f"2024-0{at}-05", "sent", 1.0, 0.0) for at in (1, 2, 3)],
+    "shop_order_items": [(f"I{at}", f"O{at // 4 + 1}", "P1", 1, 1.0, "toys") for at in range(9)],
+}
+
+
+@pytest.fixture
+def shop(spark, tmp_path):
+    return Tables(spark, write_tables(tmp_path / "raw", SHOP))
+
+
+@contextmanager
+def items_shuffled_by_month():
+    """Collect the ids of those items, while a month of four rows counts as a large one."""
+    found, rebalance = [], Layout.rebalance
+
+    def recording(layout, placed):
+        if {"item_id", "month"} <= set(placed.columns):
+            found.extend(row.item_id for row in placed.collect())
+        return rebalance(layout, placed)
+
+    with mock.patch.object(partitioned, "_LEAST_ROWS_PER_SCAN", 4):
+        with mock.patch.object(Layout, "rebalance", recording):
+            yield found
 
 
 def three_months(spark):
@@ -59,3 +90,12 @@ def test_large_months_get_a_task_and_a_file_each(spark, tmp_path):
     assert len(data_files(tmp_path)) == 3
     dated = table.layout.gather(table.read([(2024, 1), (2024, 2)]))
     assert dated.select(F.spark_partition_id()).distinct().count() == 2
+
+
+def test_the_batch_run_publishes_large_months_without_a_shuffle(spark, shop, tmp_path):
+    for feed in FEEDS:
+        shop.feed(feed).write.csv(f"{tmp_path}/csv/{feed.name}.csv", header=True)
+    with items_shuffled_by_month() as shuffled:
+        etl.run_batch(spark, f"{tmp_path}/csv", f"{tmp_path}/out")
+    assert shuffled == ["I8"]
+    assert spark.read.parquet(f"{tmp_path}/out/enriched_orders").count() == 9
