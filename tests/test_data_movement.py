@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import data_files, final_plan, frame_of, rows_of, write_tables
 from tillworks.jobs import etl
 from tillworks.operators import joins, rolling
+from tillworks.plans import catalog
 from tillworks.sources.schemas import FEEDS, TEXT, schema_of
 from tillworks.sources.tables import Tables
 from tillworks.storage import partitioned
@@ -99,3 +100,9 @@ def test_the_batch_run_publishes_large_months_without_a_shuffle(spark, shop, tmp
         etl.run_batch(spark, f"{tmp_path}/csv", f"{tmp_path}/out")
     assert shuffled == ["I8"]
     assert spark.read.parquet(f"{tmp_path}/out/enriched_orders").count() == 9
+
+
+def test_the_stream_publishes_large_months_without_a_shuffle(spark, shop):
+    with items_shuffled_by_month() as shuffled:
+        assert catalog.plans()["stream_enriched_orders"](spark, shop.folder).count() == 9
+    assert shuffled == ["I8"]

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.storage import files
 from tillworks.storage.keyed import RangeLog
-from tillworks.storage.outputs import read_table
+from tillworks.storage.outputs import DENSE, read_table
 
 # State without a watermark outgrows the heap, so it is kept in RocksDB and saved as changes.
 _STATE_SETTINGS = {
@@ -104,7 +104,7 @@ class StreamJob(ABC):
         turns that off in the session of a stateful query.
         """
         path = f"{self.folder}/_work/{name}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(path, compression=DENSE)
         return read_table(self.spark, path, rows.schema)
 
     def _prepare(

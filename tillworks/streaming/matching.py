@@ -16,6 +16,7 @@ from tillworks.functions.money import net_amount
 from tillworks.operators.cleaning import clean_customers, having, identified, standardise
 from tillworks.operators.enrichment import join_items, orders_with_customers
 from tillworks.operators.joins import crowded_keys, salted_join, stack
+from tillworks.operators.lanes import Lane, per_key
 from tillworks.operators.returns import exceeds_order
 from tillworks.sources.schemas import (
     CUSTOMERS,
@@ -56,8 +57,13 @@ class _OrderMatcher(StreamJob):
 
         def handle(arrivals: DataFrame, batch_id: int) -> None:
             old = seen.near(arrivals, before=batch_id).withColumn("is_old", F.lit(True))
-            rows = stack([old, arrivals]).groupBy(*both.columns)
-            rows = self._hold(rows.agg(F.max("is_old").alias("is_old")))
+            known = stack([old, arrivals])
+
+            def merged(lane: Lane) -> DataFrame:
+                return lane.grouped(known, both.columns, is_old=F.max("is_old"))
+
+            # Rows that lie sorted by order compress well, on disk and in the shuffles that follow.
+            rows = self._hold(per_key("order_id", [known], merged))
             pairs = join(
                 rows.where(is_order).select(*orders.columns, is_new.alias("is_new_order")),
                 rows.where(~is_order).select(*others.columns, is_new.alias("is_new_other")),
@@ -85,7 +91,10 @@ class EnrichedOrders(_OrderMatcher):
             return join_items(heads, items, crowded_keys("order_id", heads, items))
 
         def write(rows: DataFrame, batch_id: int) -> None:
-            self._table(batch_id).overwrite_partitions(rows)
+            table = self._table(batch_id)
+            rows = rows.select(ENRICHED_ORDERS.names)
+            stored = table.layout.scatter(rows, f"{self.folder}/_work/enriched")
+            table.copy_partitions(table.layout.partitions_of(stored), stored)
 
         self._table().create_if_missing()
         sides = identified(orders, ORDERS), identified(items, ORDER_ITEMS)
