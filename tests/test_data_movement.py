@@ -15,6 +15,7 @@ from tillworks.plans import catalog
 from tillworks.sources.schemas import FEEDS, TEXT, schema_of
 from tillworks.sources.tables import Tables
 from tillworks.storage import partitioned
+from tillworks.storage.compaction import compact
 from tillworks.storage.partitioned import Layout, PartitionedTable, by_month
 
 SCHEMA = schema_of(order_id=TEXT, order_date=TEXT)
@@ -106,3 +107,13 @@ def test_the_stream_publishes_large_months_without_a_shuffle(spark, shop):
     with items_shuffled_by_month() as shuffled:
         assert catalog.plans()["stream_enriched_orders"](spark, shop.folder).count() == 9
     assert shuffled == ["I8"]
+
+
+def test_compaction_shuffles_only_small_months(spark, tmp_path):
+    table, rows = PartitionedTable(spark, str(tmp_path), SCHEMA, by_month()), three_months(spark)
+    table.layout.scatter(rows, table.path)
+    with mock.patch.object(partitioned, "null_safe_join", wraps=joins.null_safe_join) as dealing:
+        report = rows_of(compact(table, 8_000))
+    assert dealing.call_args.args[0].count() == 30
+    assert rows_of(table.rows()) == rows_of(rows)
+    assert all(after in ((2, 3) if year else (1,)) for year, _, _, after in report)

@@ -222,7 +222,8 @@ class PartitionedTable:
 
     def stage_copy(self, partitions: list[Partition]) -> DataFrame:
         """Stage the partitions as they are, without a shuffle, and return the copy as stored."""
-        self._write(self.read(partitions), self._staged("rows"), "static", rebalance=False)
+        rows = self.read_to_rewrite(partitions)
+        self._write(rows, self._staged("rows"), "static", rebalance=False)
         return self._read(self._staged("rows"))
 
     def publish_staged(
@@ -275,17 +276,23 @@ class PartitionedTable:
             report_rows(self.spark, [], self.schema).write.mode("overwrite").parquet(folder)
 
     def _write_full_files(self, staged: DataFrame, rows_per_file: int) -> None:
-        """Deal each partition's rows into as many shares as it needs files, a task for each.
+        """Bring each partition's rows into at most as many shares as it needs files, a task each.
 
-        Only a share's last file is short, so there are fewer than twice the files needed. Rows are
-        dealt by where they lie, which spreads equal ones and is the same when a task is retried.
+        Only a share's last file is short, so there are fewer than twice the files needed. Small
+        partitions are dealt by where their rows lie, which spreads equal ones and is the same when
+        a task is retried.
         """
         columns = list(self.layout.columns)
-        needed = staged.groupBy(*columns).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-        placed = staged.withColumn("_at", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-        # The layout bounds the broadcast: it has one row for each folder.
-        dealt = null_safe_join(placed, F.broadcast(needed), columns)
-        shares = dealt.repartition(*columns, F.pmod("_at", "_files")).drop("_at", "_files")
+
+        def deal(rows: DataFrame) -> DataFrame:
+            needed = F.ceil(F.count("*") / rows_per_file).alias("_files")
+            place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+            # The layout bounds the broadcast: it has one row for each folder.
+            sizes = F.broadcast(rows.groupBy(*columns).agg(needed))
+            dealt = null_safe_join(rows.withColumn("_at", place), sizes, columns)
+            return dealt.repartition(*columns, F.pmod("_at", "_files")).drop("_at", "_files")
+
+        shares = self.layout.gather(staged, rows_per_file, deal)
         in_order = shares.sortWithinPartitions(*columns, self.layout.source)
         writer = self._writer(in_order, rebalance=False).option("maxRecordsPerFile", rows_per_file)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
