@@ -117,3 +117,11 @@ def test_compaction_shuffles_only_small_months(spark, tmp_path):
     assert dealing.call_args.args[0].count() == 30
     assert rows_of(table.rows()) == rows_of(rows)
     assert all(after in ((2, 3) if year else (1,)) for year, _, _, after in report)
+
+
+def test_a_backfill_shuffles_no_row_by_month(spark, shop, tmp_path):
+    with items_shuffled_by_month() as shuffled:
+        report = catalog.plans()["resume_enriched_backfill"](spark, shop.folder, f"{tmp_path}/out")
+    assert shuffled == []
+    assert rows_of(report) == [(2024, 1, 1, 4, 1), (2024, 2, 2, 4, 1), (2024, 3, 2, 1, 1)]
+    assert len(data_files(tmp_path / "out/enriched_orders")) == 3

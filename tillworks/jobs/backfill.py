@@ -16,7 +16,8 @@ from tillworks.operators.enrichment import Sales, enrich
 from tillworks.operators.joins import null_safe_join, with_match
 from tillworks.sources.schemas import INT, ORDERS, schema_of
 from tillworks.storage import files
-from tillworks.storage.outputs import write_table
+from tillworks.storage.compaction import ROWS_PER_FILE
+from tillworks.storage.outputs import DENSE, write_table
 from tillworks.storage.partitioned import Partition, PartitionedTable
 from tillworks.storage.scratch import materialize, scratch_path
 
@@ -69,7 +70,7 @@ class Backfill:
         staged = replace(self.table, path=scratch_path(self.table.spark, "backfill"))
         while pending:
             step = pending[: self.months_per_step or None]
-            staged.overwrite(self._enriched(step))
+            staged.layout.scatter(self._enriched(step), staged.path)
             copies = (partial(self._finish, staged, month, run_id) for month in step)
             together(staged.spark, *copies)
             pending = pending[len(step) :]
@@ -82,7 +83,8 @@ class Backfill:
 
     def _finish(self, staged: PartitionedTable, month: Partition, run_id: int) -> None:
         rows = staged.read([month]).drop(*staged.layout.columns)
-        write_table(rows, f"{self.table.path}/{staged.layout.folder(month)}")
+        rows = rows.coalesce(rows.count() // ROWS_PER_FILE + 1)
+        write_table(rows, f"{self.table.path}/{staged.layout.folder(month)}", DENSE)
         entry = json.dumps(dict(zip(FINISHED_MONTHS.fieldNames(), (*month, run_id))))
         files.write_text(staged.spark, f"{self._record_path}/{month[0]}-{month[1]}.json", entry)
 

@@ -24,6 +24,7 @@ from tillworks.operators.joins import (
     narrow_to,
     parts_for,
     salted_join,
+    sift,
     splittable_join,
     stack,
     with_match,
@@ -89,6 +90,7 @@ class Sales(NamedTuple):
         """
         items = narrow_to(items, orders, "order_id")
         lanes, hot_customers = _skew_of(orders, customers, items)
+        items, _ = sift(items, orders, ["order_id"])
         parts = [SalesPart.from_raw(lane, orders, lane.matching(items, orders)) for lane in lanes]
         buyers = with_match(without_mass_copies(customers, "customer_id"), orders, ["customer_id"])
         return cls(clean_customers(buyers), parts, hot_customers)
