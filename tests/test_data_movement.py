@@ -2,13 +2,13 @@
 
 import re
 from contextlib import contextmanager
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, final_plan, frame_of, rows_of, write_tables
+from tests.support import data_files, final_plan, frame_of, rows_of, write_part, write_tables
 from tillworks.jobs import etl
 from tillworks.operators import joins, rolling
 from tillworks.plans import catalog
@@ -125,3 +125,12 @@ def test_a_backfill_shuffles_no_row_by_month(spark, shop, tmp_path):
     assert shuffled == []
     assert rows_of(report) == [(2024, 1, 1, 4, 1), (2024, 2, 2, 4, 1), (2024, 3, 2, 1, 1)]
     assert len(data_files(tmp_path / "out/enriched_orders")) == 3
+
+
+def test_a_refresh_shuffles_no_large_month(spark, shop, tmp_path):
+    deletion = (1, datetime(2026, 7, 1), True, "O2", *(None,) * 5)
+    write_part(tmp_path / "raw", "order_updates", [deletion], 1)
+    with items_shuffled_by_month() as shuffled:
+        report = catalog.plans()["refresh_changed_months"](spark, shop.folder)
+    assert shuffled == ["I8"]
+    assert rows_of(report.select("month", "rows_after")) == [(1, 4), (2, 0), (3, 1)]
