@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, final_plan, frame_of, rows_of, write_part, write_tables
 from tillworks.jobs import etl
-from tillworks.operators import joins, rolling
+from tillworks.operators import joins, rolling, star
 from tillworks.plans import catalog
 from tillworks.sources.schemas import FEEDS, TEXT, schema_of
 from tillworks.sources.tables import Tables
@@ -134,3 +134,18 @@ def test_a_refresh_shuffles_no_large_month(spark, shop, tmp_path):
         report = catalog.plans()["refresh_changed_months"](spark, shop.folder)
     assert shuffled == ["I8"]
     assert rows_of(report.select("month", "rows_after")) == [(1, 4), (2, 0), (3, 1)]
+
+
+def test_the_mart_publishes_large_months_without_a_shuffle(spark, shop):
+    with items_shuffled_by_month() as shuffled:
+        assert catalog.plans()["publish_sales_mart"](spark, shop.folder).count() == 9
+    assert shuffled == ["I8"]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_dimension_too_large_to_broadcast_joins_like_any_other(spark, how):
+    rows = frame_of(spark, enumerate(["a", "a", "a", "b", "unknown", None]), "id int, key string")
+    members = frame_of(spark, [("a", 1), ("b", 2), ("c", 3), (None, 0)], "key string, number int")
+    with mock.patch.multiple(star, broadcast_if_small=lambda rows: rows, _POPULAR_MEMBERS=1):
+        joined = star.look_up_in(rows, members, how)
+    assert rows_of(joined) == rows_of(rows.join(members, "key", how))

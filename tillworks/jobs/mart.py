@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.concurrency import together
-from tillworks.jobs.publish import publish_by_month
 from tillworks.operators import changes, entities, star
 from tillworks.operators.cleaning import clean_items
 from tillworks.operators.joins import null_safe_join, stack
@@ -18,7 +17,8 @@ from tillworks.operators.quality import Finding, enforce
 from tillworks.sources.schemas import LONG, schema_of
 from tillworks.sources.tables import Tables
 from tillworks.storage import files
-from tillworks.storage.outputs import read_table, write_table
+from tillworks.storage.outputs import DENSE, read_table, write_table
+from tillworks.storage.partitioned import PartitionedTable, by_month
 from tillworks.storage.scratch import materialize
 
 
@@ -58,7 +58,7 @@ def publish_mart(raw: Tables, folder: str) -> DataFrame:
     """
 
     def product_side() -> tuple[DataFrame, DataFrame]:
-        items = materialize(clean_items(raw.items))
+        items = materialize(clean_items(raw.items).sortWithinPartitions("order_id"), DENSE)
         return items, PRODUCT_DIMENSION.publish(star.products(items), folder)
 
     history = changes.build_history(raw.customers, raw.customer_updates)
@@ -66,10 +66,12 @@ def publish_mart(raw: Tables, folder: str) -> DataFrame:
         raw.spark,
         product_side,
         lambda: CUSTOMER_DIMENSION.publish(history, folder),
-        lambda: materialize(entities.latest_orders(raw.orders)),
+        lambda: materialize(entities.latest_orders(raw.orders), DENSE),
     )
     orders = star.with_customer_keys(orders, versions)
-    facts = materialize(star.sales_facts(items, orders, products))
+    facts = star.sales_facts(items, orders, products)
+    table = PartitionedTable(raw.spark, f"{folder}/fact_sales", facts.schema, by_month())
+    facts = table.layout.scatter(facts)
     checked = facts.count()
 
     def check(dimension: DataFrame, key: str) -> Finding:
@@ -77,4 +79,5 @@ def publish_mart(raw: Tables, folder: str) -> DataFrame:
         return Finding(f"unresolved_{key}", checked, strays, "fail" if strays else "pass")
 
     enforce([check(versions, CUSTOMER_DIMENSION.key), check(products, PRODUCT_DIMENSION.key)])
-    return star.described_sales(publish_by_month(facts, f"{folder}/fact_sales"), versions, products)
+    table.copy(facts)
+    return star.described_sales(table.rows(), versions, products)

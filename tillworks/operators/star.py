@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import line_value, or_zero
 from tillworks.operators.cleaning import having
-from tillworks.operators.joins import broadcast_if_small, null_safe_join, splittable_join
+from tillworks.operators.joins import (
+    broadcast_if_small,
+    null_safe_join,
+    splittable_join,
+    stack,
+    with_match,
+)
 from tillworks.operators.ordering import running_totals
+from tillworks.storage.scratch import materialize
 
 # Each dimension has a row of nulls under this key, for the facts that name no member.
 UNKNOWN_KEY = 0
 # No dimension has this key, so `unresolved_facts` counts a fact that fits several versions.
 _AMBIGUOUS_KEY = -1
+_POPULAR_MEMBERS = 200_000
 
 
 def products(items: DataFrame) -> DataFrame:
@@ -48,9 +56,8 @@ def with_customer_keys(orders: DataFrame, versions: DataFrame) -> DataFrame:
 
 def sales_facts(items: DataFrame, orders: DataFrame, stored_products: DataFrame) -> DataFrame:
     """One row for each clean item of the orders `with_customer_keys`, with both of its keys."""
-    product_keys = broadcast_if_small(stored_products.select("product_id", "product_key"))
-    sold = splittable_join(items, orders, ["order_id"])
-    return splittable_join(sold, product_keys, ["product_id"], "left").select(
+    keyed = look_up_in(items, stored_products.select("product_id", "product_key"), "left")
+    return splittable_join(keyed, orders, ["order_id"]).select(
         "item_id",
         "order_id",
         "customer_id",
@@ -74,6 +81,24 @@ def described_sales(facts: DataFrame, versions: DataFrame, stored_products: Data
     customer = ["customer_key", "version_no", "country", "customer_tier"]
     product = ["product_key", "product_id", "category"]
     measures = facts.drop("customer_key", "product_key").columns
-    for dimension, columns in ((versions, customer), (stored_products, product)):
-        facts = splittable_join(facts, broadcast_if_small(dimension.select(*columns)), columns[:1])
+    facts = look_up_in(facts, stored_products.select(*product))
+    facts = splittable_join(facts, broadcast_if_small(versions.select(*customer)), customer[:1])
     return facts.select(*measures, *customer, *product)
+
+
+def look_up_in(rows: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or left join of stored rows to a stored dimension, on its unique first column.
+
+    Of a dimension that is too large to broadcast, the members that most rows name still are. Only
+    the rows of the other members are shuffled.
+    """
+    key = dimension.columns[0]
+    if (small := broadcast_if_small(dimension)) is not dimension:
+        return rows.join(small, key, how)
+    uses = having(rows, key).groupBy(key).count().orderBy(F.desc("count"), key)
+    popular = materialize(with_match(dimension, uses.limit(_POPULAR_MEMBERS), [key]))
+    popular = broadcast_if_small(popular.withColumn("_found", F.lit(True)))
+    tried = splittable_join(rows, popular, [key], "left")
+    others = tried.where(F.isnull("_found")).select(rows.columns)
+    others = splittable_join(others, dimension, [key], how)
+    return stack([tried.where("_found").drop("_found"), others])
