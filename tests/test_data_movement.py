@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_files, final_plan, frame_of, rows_of, write_part, write_tables
-from tillworks.jobs import etl
-from tillworks.operators import joins, rolling, star
+from tillworks.jobs import etl, publish
+from tillworks.operators import joins, quality, rolling, star
 from tillworks.plans import catalog
 from tillworks.sources.schemas import FEEDS, TEXT, schema_of
 from tillworks.sources.tables import Tables
@@ -149,3 +149,13 @@ def test_a_dimension_too_large_to_broadcast_joins_like_any_other(spark, how):
     with mock.patch.multiple(star, broadcast_if_small=lambda rows: rows, _POPULAR_MEMBERS=1):
         joined = star.look_up_in(rows, members, how)
     assert rows_of(joined) == rows_of(rows.join(members, "key", how))
+
+
+def test_all_gates_share_one_join_of_the_sources(spark, shop, tmp_path):
+    with mock.patch.object(publish, "enrich", wraps=publish.enrich) as joining:
+        with mock.patch.object(quality, "check", wraps=quality.check) as checking:
+            catalog.plans()["quality_gate"](spark, shop.folder, f"{tmp_path}/out")
+    assert joining.call_count == 1
+    assert not any(shop.folder in file for file in checking.call_args.args[0].inputFiles())
+    for mode in quality.GATE_MODES:
+        assert publish.enriched_table(spark, f"{tmp_path}/out/{mode}").rows().count() == 9
