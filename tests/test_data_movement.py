@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, final_plan, frame_of, rows_of, write_part, write_tables
 from tillworks.jobs import etl, publish
-from tillworks.operators import joins, quality, rolling, star
+from tillworks.operators import joins, lanes, products, quality, rolling, star
 from tillworks.plans import catalog
 from tillworks.sources.schemas import FEEDS, TEXT, schema_of
 from tillworks.sources.tables import Tables
@@ -159,3 +159,18 @@ def test_all_gates_share_one_join_of_the_sources(spark, shop, tmp_path):
     assert not any(shop.folder in file for file in checking.call_args.args[0].inputFiles())
     for mode in quality.GATE_MODES:
         assert publish.enriched_table(spark, f"{tmp_path}/out/{mode}").rows().count() == 9
+
+
+@pytest.mark.parametrize("hot", [[], ["O1"]])
+def test_category_return_rates_come_from_product_counts_alone(shop, tmp_path, hot):
+    more = [("I9", "O1", "P2", 1, 1.0, "toys"), ("I10", "O1", "P2", 1, 1.0, None)]
+    write_part(tmp_path / "raw", "shop_order_items", more, 1)
+    write_part(tmp_path / "raw", "shop_returns", [("R1", "O1", None, None, 1.0)], 1)
+    with mock.patch.object(lanes, "hot_keys", return_value=hot):
+        rates = products.product_return_rates(shop.orders, shop.items, shop.returns)
+    assert rows_of(rates) == [
+        ("toys", "P1", 3, 1, 1 / 3, 1 / 3),
+        ("toys", "P2", 1, 1, 1.0, 1 / 3),
+        (None, "P2", 1, 1, 1.0, 1.0),
+    ]
+    assert "order_id" not in final_plan(rates)

@@ -15,7 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import broadcast_if_small, shuffle_partitions, splittable_join, stack
+from tillworks.operators.joins import (
+    broadcast_if_small,
+    null_safe_join,
+    shuffle_partitions,
+    splittable_join,
+    stack,
+)
 from tillworks.storage.scratch import materialize
 
 _SAMPLED_SHARE = 0.002
@@ -48,6 +54,13 @@ class Lane(ABC):
     def distinct(self, rows: DataFrame) -> DataFrame:
         """The rows that take this lane, each once."""
 
+    @abstractmethod
+    def distinct_with_firsts(self, rows: DataFrame, flag: str) -> DataFrame:
+        """The `distinct` rows, flagging the least of those that differ only in the last column.
+
+        That column must not be null.
+        """
+
     @abstractmethod
     def grouped(self, rows: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
         """The rows that take this lane, aggregated by some columns that include the key."""
@@ -73,6 +86,11 @@ class OrdinaryLane(Lane):
             return self.own(rows).distinct()
         return self.grouped(rows, rows.columns)
 
+    def distinct_with_firsts(self, rows: DataFrame, flag: str) -> DataFrame:
+        group = F.struct(*rows.columns[:-1])
+        before = F.lag(group).over(Window.partitionBy(self.key).orderBy(*rows.columns))
+        return self.distinct(rows).withColumn(flag, ~group.eqNullSafe(before))
+
     def grouped(self, rows: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
         in_order = Window.partitionBy(self.key).orderBy(*columns)
         equals = in_order.rangeBetween(Window.currentRow, Window.currentRow)
@@ -100,6 +118,12 @@ class HotLane(Lane):
     def distinct(self, rows: DataFrame) -> DataFrame:
         return self.own(rows).distinct()
 
+    def distinct_with_firsts(self, rows: DataFrame, flag: str) -> DataFrame:
+        *group, last = rows.columns
+        rows = self.distinct(rows)
+        marked = null_safe_join(rows, self.grouped(rows, group, _least=F.min(last)), group)
+        return marked.withColumn(flag, F.col(last) == F.col("_least")).drop("_least")
+
     def grouped(self, rows: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
         named = (total.alias(name) for name, total in totals.items())
         return self.own(rows).groupBy(*columns).agg(*named)

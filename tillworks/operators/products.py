@@ -74,18 +74,21 @@ def product_return_rates(orders: DataFrame, items: DataFrame, returns: DataFrame
     returned = having(returns, "return_id").select("order_id").distinct()
     order_ids = entities.placed_orders(orders).select("order_id").distinct()
     outcomes = order_ids.join(returned.withColumn("returned", F.lit(True)), "order_id", "left")
-    listed = having(items, "item_id", "product_id").select("category", "product_id", "order_id")
+    listed = having(items, "item_id", "product_id").select("order_id", "category", "product_id")
 
     def with_outcome(lane: Lane) -> DataFrame:
-        return lane.join(lane.own(outcomes), lane.distinct(listed))
+        return lane.join(lane.own(outcomes), lane.distinct_with_firsts(listed, "opens_category"))
 
     lines = per_key("order_id", [items], with_outcome)
-    rate = F.count_if("returned") / F.count("*")
+    # For its category, an order is counted under the first of its products there.
     products = lines.groupBy("category", "product_id").agg(
         F.count("*").alias("order_count"),
         F.count_if("returned").alias("returned_orders"),
-        rate.alias("return_rate"),
+        (F.count_if("returned") / F.count("*")).alias("return_rate"),
+        F.count_if("opens_category").alias("firsts"),
+        F.count_if(F.col("opens_category") & F.col("returned")).alias("returned_firsts"),
     )
-    category_orders = lines.drop("product_id").distinct()
-    categories = category_orders.groupBy("category").agg(rate.alias("category_return_rate"))
-    return null_safe_join(products, categories, ["category"])
+    products = materialize(products)
+    rate = F.sum("returned_firsts") / F.sum("firsts")
+    categories = products.groupBy("category").agg(rate.alias("category_return_rate"))
+    return null_safe_join(products.drop("firsts", "returned_firsts"), categories, ["category"])
