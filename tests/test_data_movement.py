@@ -8,7 +8,15 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, final_plan, frame_of, rows_of, write_part, write_tables
+from tests.support import (
+    data_files,
+    final_plan,
+    frame_of,
+    rows_of,
+    settings,
+    write_part,
+    write_tables,
+)
 from tillworks.jobs import etl, publish
 from tillworks.operators import joins, lanes, products, quality, rolling, star
 from tillworks.plans import catalog
@@ -174,3 +182,12 @@ def test_category_return_rates_come_from_product_counts_alone(shop, tmp_path, ho
         (None, "P2", 1, 1, 1.0, 1.0),
     ]
     assert "order_id" not in final_plan(rates)
+
+
+def test_items_are_cleaned_in_one_shuffle_and_no_hash_table(spark, shop, tmp_path):
+    free = [("I9", "O1", "P1", 1, price, None) for price in (-0.0, 0.0, -0.0)]
+    write_part(tmp_path / "raw", "shop_order_items", [*free, *SHOP["shop_order_items"]], 1)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cleaned = catalog.plans()["clean_order_items"](spark, shop.folder)
+        assert "Aggregate" not in final_plan(cleaned) and shuffles_of(cleaned, "item_id") == 1
+    assert repr(rows_of(cleaned)) == repr([*SHOP["shop_order_items"], free[1]])

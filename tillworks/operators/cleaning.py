@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import iso_date
 from tillworks.functions.text import lower_case
+from tillworks.operators.lanes import per_key
 from tillworks.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS, Feed
 
 
@@ -61,7 +62,14 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 
 
 def clean_items(items: DataFrame) -> DataFrame:
-    return clean(items, ORDER_ITEMS)
+    """`clean` for a whole stored table of items.
+
+    Few rows are repeats, so they are sorted after the shuffle, and no task builds a hash table of
+    all that it scans. Only ids with masses of rows are merged before the shuffle.
+    """
+    # Adding zero spells -0.0 as 0.0, so it does not matter which of two such repeats stays.
+    rows = identified(items, ORDER_ITEMS).withColumn("unit_price", F.col("unit_price") + 0)
+    return per_key("item_id", [items], lambda lane: lane.distinct(rows))
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:

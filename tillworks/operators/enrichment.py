@@ -11,8 +11,8 @@ from tillworks.functions.dates import iso_date
 from tillworks.functions.money import net_amount, or_zero, settled
 from tillworks.operators import entities
 from tillworks.operators.cleaning import (
+    clean,
     clean_customers,
-    clean_items,
     having,
     identified,
     standardise,
@@ -189,7 +189,7 @@ def weight(enriched: DataFrame) -> Column:
 def orphaned_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The clean items that belong to no order with a customer. Only these are deduplicated."""
     items = without_mass_copies(identified(items, ORDER_ITEMS), "item_id")
-    orphans = clean_items(without_match(items, having(orders, "customer_id"), ["order_id"]))
+    orphans = clean(without_match(items, having(orders, "customer_id"), ["order_id"]), ORDER_ITEMS)
     return orphans.select("order_id", *(name for name in items.columns if name != "order_id"))
 
 
