@@ -8,8 +8,16 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, frame_of, rows_of, settings
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    final_plan,
+    frame_of,
+    rows_of,
+    settings,
+)
 from tillworks.operators import lanes
+from tillworks.operators.cleaning import clean_items
 from tillworks.operators.enrichment import Sales, enrich
 from tillworks.operators.lanes import HotLane, OrdinaryLane, hot_keys, per_key, without_mass_copies
 from tillworks.plans import catalog
@@ -104,3 +112,43 @@ def test_the_items_are_shuffled_once(spark, small_shop, name):
         plan = final_plan(catalog.plans()[name](spark, small_shop))
     shuffled_columns = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert sum("item_id" in columns for columns in shuffled_columns) == 1
+
+
+def test_more_items_are_cleaned_in_more_tasks_and_not_in_larger_ones(spark):
+    ids = spark.range(2_400_000).selectExpr("string(id % 2300000) AS item_id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        cleaned = clean_items(ids.to(ORDER_ITEMS.schema))
+        sizes = [size for _, size in cleaned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_300_000 and max(sizes) <= 1_000_000
+
+
+def test_a_large_key_is_hot_however_small_its_share(spark):
+    number = F.col("id")
+    table = spark.range(20_000_000).select(F.greatest(number, F.lit(400_000)).alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert hot_keys("key", [table]) == [400_000]
+
+
+@pytest.mark.parametrize("name", ["clean_order_items", "enriched_orders", "product_revenue_pareto"])
+def test_more_partitions_change_no_row(spark, small_shop, name):
+    plan = catalog.plans()[name]
+    with mock.patch.object(lanes, "_ROWS_PER_PARTITION", 400):
+        assert_matches_sql(plan(spark, small_shop), small_shop, catalog.sql_for(name))
+
+
+def test_chained_steps_share_one_shuffle_into_the_partitions_of_the_lane(spark, rows):
+    def chain(lane):
+        matched = lane.distinct(lane.matching(rows, rows.where(F.col("key") != "b")))
+        sizes = lane.grouped(matched, ["key", "label"], size=F.count("*"))
+        return lane.join(lane.distinct(rows.select("key")), sizes)
+
+    takes = F.col("key").isNotNull()
+    as_written = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, as_written):
+        joined = chain(OrdinaryLane("key", takes, partitions=11))
+        shuffles = re.findall(r"\) Exchange\nInput .*label#.*\n.*, (\d+)\), ", final_plan(joined))
+    assert shuffles == ["11"]
+    assert rows_of(joined) == rows_of(chain(OrdinaryLane("key", takes)))

@@ -8,6 +8,7 @@ aggregates before it shuffles and every join can be split.
 Both lanes are exact: the sample only decides which one a key takes. Rows with a null key take none.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.concurrency import together
 from tillworks.operators.joins import (
     broadcast_if_small,
     null_safe_join,
@@ -24,6 +26,8 @@ from tillworks.operators.joins import (
 )
 from tillworks.storage.scratch import materialize
 
+# A task sorts its whole partition, so larger tables get more partitions instead of larger ones.
+_ROWS_PER_PARTITION = 1_000_000
 _SAMPLED_SHARE = 0.002
 # A key is hot if it would fill a quarter of a shuffle partition, and is no fluke of the sample.
 _KEYS_PER_PARTITION = 4
@@ -74,12 +78,20 @@ class Lane(ABC):
         """Add to each row of this lane some aggregates over all rows of its key."""
 
 
+@dataclass(frozen=True)
 class OrdinaryLane(Lane):
-    """Each table is shuffled and sorted by the key once, and all later steps reuse that."""
+    """Each table is shuffled and sorted by the key once, and all later steps reuse that.
+
+    The shuffle makes so many ``partitions``, or else as many as the session's settings give.
+    """
+
+    partitions: int | None = None
 
     def matching(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         # No hint here: if the keys are few, Spark broadcasts them and filters before the shuffle.
-        return self.own(rows).join(others.select(self.key).distinct(), self.key, "semi")
+        # Otherwise the rows follow the keys into the partitions that later steps need.
+        keys = self._spread(others.select(self.key).distinct())
+        return self.own(rows).join(keys, self.key, "semi")
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         if rows.columns == [self.key]:
@@ -97,7 +109,7 @@ class OrdinaryLane(Lane):
         named = (total.over(equals).alias(name) for name, total in totals.items())
         # Equal rows share a rank, and only the first of them has it for its number as well.
         is_first = F.row_number().over(in_order) == F.rank().over(in_order)
-        marked = self.own(rows).select(*columns, *named, is_first.alias("_is_first"))
+        marked = self._spread(self.own(rows)).select(*columns, *named, is_first.alias("_is_first"))
         return marked.where("_is_first").drop("_is_first")
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -107,6 +119,10 @@ class OrdinaryLane(Lane):
         whole_key = Window.partitionBy(self.key)
         return rows.withColumns({name: total.over(whole_key) for name, total in totals.items()})
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        # Spark leaves this shuffle out for rows that an earlier step has already spread.
+        return rows.repartition(self.partitions, self.key) if self.partitions else rows
+
 
 class HotLane(Lane):
     """No step brings the rows of a key together, so a key may be of any size."""
@@ -165,12 +181,16 @@ def without_mass_copies(rows: DataFrame, key: str) -> DataFrame:
 
 
 def lanes_for(key: str, tables: Sequence[DataFrame]) -> list[Lane]:
-    """The ordinary lane, and a hot one if some key of the tables needs it."""
-    hot = hot_keys(key, tables)
+    """The ordinary lane, sized for the tables, and a hot one if some key of theirs needs it."""
+    spark = tables[0].sparkSession
+    keys = stack(table.select(key) for table in tables)
+    hot, size = together(spark, lambda: hot_keys(key, tables), keys.count)
+    needed = math.ceil(size / _ROWS_PER_PARTITION)
+    partitions = needed if needed > shuffle_partitions(spark) else None
     if not hot:
-        return [OrdinaryLane(key, F.col(key).isNotNull())]
+        return [OrdinaryLane(key, F.col(key).isNotNull(), partitions)]
     is_hot = F.col(key).isin(hot)
-    return [OrdinaryLane(key, ~is_hot), HotLane(key, is_hot)]
+    return [OrdinaryLane(key, ~is_hot, partitions), HotLane(key, is_hot)]
 
 
 def hot_keys(key: str, tables: Sequence[DataFrame]) -> list:
@@ -179,11 +199,13 @@ def hot_keys(key: str, tables: Sequence[DataFrame]) -> list:
     This scans the key column, so the tables should be stored ones or plain filters on them.
     Shares add up to one, which bounds the number of hot keys whatever the size of the tables.
     """
-    most = min(_KEYS_PER_PARTITION * shuffle_partitions(tables[0].sparkSession), _MOST_HOT_KEYS)
     keys = stack(table.select(key) for table in tables).where(F.col(key).isNotNull())
     counts = keys.sample(_SAMPLED_SHARE, seed=0).rollup(key).count()
     common = counts.where(F.col("count") >= _LEAST_SAMPLED_ROWS)
-    sampled = dict(common.orderBy(F.desc("count")).limit(most + 1).collect())
+    sampled = dict(common.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 1).collect())
     # The rollup gives the size of the whole sample under a null key.
     total = sampled.pop(None, 0)
+    needed = total / _SAMPLED_SHARE / _ROWS_PER_PARTITION
+    partitions = max(needed, shuffle_partitions(tables[0].sparkSession))
+    most = min(_KEYS_PER_PARTITION * partitions, _MOST_HOT_KEYS)
     return sorted(value for value, count in sampled.items() if count * most >= total)
